@@ -16,7 +16,7 @@ _RELATIVE_TOLERANCE = 1e-10
 
 def max_lag(n: int) -> int:
     """The most lags worth trying for ``n`` points, by the rule of Schwert (1989)."""
-    return max(0, min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2))
+    return min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2) if n >= 4 else 0
 
 
 def block_factor(values: np.ndarray, lags: int) -> np.ndarray:

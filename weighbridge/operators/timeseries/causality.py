@@ -94,7 +94,9 @@ def _chosen_models(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
 
     model = F.col("model_type")
     p_value = F.when(model == ERROR_CORRECTION, F.col("p_ssr")).when(model.isNotNull(), F.col("p_var"))
-    return tests.withColumns({"p_value": p_value, "model_type": F.when(p_value.isNotNull(), model)})
+    fitted_model = F.when(p_value.isNotNull(), model)
+    n_points = F.col("n") + order
+    return tests.withColumns({"n": n_points, "model_type": fitted_model, "p_value": p_value})
 
 
 def _last_differences(blocks: Blocks, max_order: int) -> DataFrame:

@@ -88,7 +88,8 @@ class Panel:
                 F.sort_array(F.collect_list(F.when(is_point, F.struct("ts", *VARIABLES)))).alias("p"),
             )
         )
-        frame = packed.select(
+        is_needed = (F.size("p") > F.col("n_context")) | (F.col("n_context") == 0)
+        frame = packed.where(is_needed).select(
             *self.keys,
             F.xxhash64(RANGE, "block").alias("block_id"),
             F.col("n_context").cast("int"),

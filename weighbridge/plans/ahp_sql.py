@@ -164,7 +164,7 @@ LEAF_WEIGHTS = f"""
     ), with_siblings AS (
         SELECT * FROM criteria QUALIFY count(*) OVER (PARTITION BY parent_path) > 1
     ), covered AS (
-        SELECT profile_id, tree FROM local l GROUP BY ALL
+        SELECT profile_id, tree FROM local l GROUP BY profile_id, tree
         HAVING count(*) = (SELECT count(*) FROM with_siblings s WHERE s.tree = l.tree)
     )
     SELECT profile_id, leaf.tree, leaf.criterion, product(weight) AS weight

@@ -7,7 +7,7 @@ _EXACT_OFFERS = """
 """
 
 _EXACT_PORTFOLIOS = """
-    SELECT portfolio_id, value_target::DECIMAL(28, 2) AS value_target, count_target,
+    SELECT portfolio_id, least(value_target, 1e24)::DECIMAL(28, 2) AS value_target, count_target,
            cap::DECIMAL(3, 2) AS cap, boost::DECIMAL(23, 10) AS boost, max_rate
     FROM portfolios
 """

@@ -48,6 +48,6 @@ COLUMN_TYPES = f"""
 """
 
 COMPLETE_LINES = f"""
-    SELECT fields::DOUBLE[] AS numbers FROM ({_LINES})
+    SELECT try_cast(fields AS DOUBLE[]) AS numbers FROM ({_LINES})
     WHERE len(fields) = 13 AND list_bool_and([regexp_full_match(f, '{_DECIMAL}') FOR f IN fields])
 """
