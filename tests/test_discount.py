@@ -20,6 +20,7 @@ STATEMENTS = {
     discount.discount_scenario_sweep: discount_sql.SCENARIO_SWEEP,
     discount.discount_by_uplift: discount_sql.ALLOCATION_BY_UPLIFT,
     discount.discount_by_portfolio: discount_sql.ALLOCATION_BY_PORTFOLIO,
+    discount.discount_portfolio_budgets: discount_sql.PORTFOLIO_BUDGET_STATEMENTS,
     discount.discount_portfolio_audit: discount_sql.PORTFOLIO_AUDIT,
     discount.discount_capped_allocation: discount_sql.CAPPED_ALLOCATION,
     discount.discount_tier_rollup: discount_sql.TIER_ROLLUP,

@@ -13,6 +13,10 @@ from weighbridge.sources.tables import small_table
 EXACT = Context(prec=80, rounding=ROUND_HALF_UP)
 
 
+def value_of(factor) -> Decimal:
+    return factor.whole + Decimal(factor.steps) / 10**10
+
+
 def test_nets_are_exact_at_halves_and_extremes(spark):
     dice = random.Random(1)
     multipliers = ["1", "2", "2.5", "7.77", "1.0000000001", "0.9999999999", "123456.0000000005"]
@@ -24,23 +28,31 @@ def test_nets_are_exact_at_halves_and_extremes(spark):
         )
         for _ in range(20_000)
     ]
-    rows = small_table(spark, cases, f"cents long, points long, multiplier {money.MULTIPLIER}")
-    cents, points, multiplier = map(F.col, rows.columns)
-    nets = rows.select(
-        "*", money.net_cents(cents, points), money.scaled_net_cents(cents, points, multiplier)
+    rows = small_table(
+        spark,
+        [(cents, points, divmod(int(m * 10**10), 10**10)) for cents, points, m in cases],
+        "cents long, points long, factor struct<whole: long, steps: long>",
     )
+    nets = rows.select("*", money.net_cents("cents", "points"), money.scaled_net_cents(*rows.columns))
     with localcontext(EXACT):
-        for cents, points, multiplier, base, scaled in nets.collect():
+        for cents, points, factor, base, scaled in nets.collect():
             assert base == (cents * (1 - Decimal(points) / 100)).quantize(1)
-            assert scaled == (cents * (1 - points * multiplier / 100)).quantize(1)
+            assert scaled == (cents * (1 - points * value_of(factor) / 100)).quantize(1)
 
 
 def test_ratios_keep_ten_exact_places(spark):
-    cases = [(1, 3), (2, 3), (10**26 + 1, 3 * 10**24), (20_000_000_001, 20_000_000_000), (10**12, 1)]
+    cases = [(1, 3), (2, 3), (10**26 + 1, 3 * 10**24), (2 * 10**10 + 1, 2 * 10**10), (10**12, 1)]
     rows = small_table(spark, cases, "a decimal(38,0), b decimal(38,0)")
     with localcontext(EXACT):
         for a, b, ratio in rows.select("*", money.exact_ratio(F.col("a"), F.col("b"))).collect():
-            assert ratio == (a / b).quantize(Decimal("1e-10"))
+            assert value_of(ratio) == (a / b).quantize(Decimal("1e-10"))
+
+
+def test_totals_go_beyond_64_bits(spark):
+    values = [2**62 + 12_345] * 5 + [-70_001, None]
+    rows = small_table(spark, [(value,) for value in values], "cents long")
+    totals = rows.agg(money.total("cents"), money.total("cents", where="cents = 0")).first()
+    assert totals == (sum(values[:-1]), 0)
 
 
 def test_two_decimals_convert_exactly_and_more_are_refused(spark):

@@ -65,8 +65,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    arguments = parser.parse_args(argv)
+    arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("weighbridge").setLevel(logging.INFO)
     with build_session(f"weighbridge {arguments.job}") as spark:
@@ -84,6 +83,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
             _add_option(command, field.name, field.type, field.default)
     elif kind is Preferences:
         command.add_argument(flag, type=Preferences.from_file, default=default, metavar="JSON_FILE")
+    elif default is inspect.Parameter.empty:
+        command.add_argument(flag, type=kind, required=True)
     else:
         command.add_argument(
             flag,

@@ -85,3 +85,8 @@ def constants(one_row: DataFrame) -> dict[str, Column]:
     (text,) = one_row.select(to_constant(F.struct("*"))).first()
     row = constant(text, one_row.schema)
     return {name: row[name] for name in one_row.columns}
+
+
+def constant_rows(scenarios: DataFrame) -> Column:
+    """A table with one row per job parameter, such as a scenario, as a literal array of structs."""
+    return constants(scenarios.selectExpr("collect_list(struct(*)) AS rows"))["rows"]

@@ -1,4 +1,4 @@
-"""The augmented Dickey-Fuller regression on one block of a series, in NumPy.
+"""The augmented Dickey-Fuller regression on blocks of points, in NumPy.
 
 Its number of regressors grows with the series, which rules out fixed column expressions. A block
 is reduced to the triangular factor of its rows. Factors merge by being stacked and factored again,
@@ -6,12 +6,16 @@ and the merged one gives the fit for every number of lags.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_SLICE_ROWS = 4_096
+# How many rows of a regression are in memory at a time.
+SLICE_ROWS = 16_384
+
 _RELATIVE_TOLERANCE = 1e-10
+_WELL_CONDITIONED = 1e8
 
 
 def max_lag(n: int) -> int:
@@ -19,63 +23,131 @@ def max_lag(n: int) -> int:
     return min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2) if n >= 4 else 0
 
 
+def short_factors(series: Sequence[np.ndarray], lags: int) -> np.ndarray:
+    """The factors of several whole series, in one call to the solver."""
+    lengths = np.array([len(values) for values in series])
+    is_point = np.arange(lengths.max()) < lengths[:, None]
+    padded = np.zeros(is_point.shape)
+    padded[is_point] = np.concatenate(series)
+    return np.linalg.qr(_design(padded, lags) * is_point[:, lags + 1 :, None], mode="r")
+
+
 def block_factor(values: np.ndarray, lags: int) -> np.ndarray:
-    """The factor of the rows of all points that have ``lags + 1`` points before them."""
-    factor = np.zeros((lags + 3, lags + 3))
-    for start in range(0, len(values) - lags - 1, _SLICE_ROWS):
-        rows = _design(values[start : start + _SLICE_ROWS + lags + 1], lags)
+    """The factor of the rows of all points that have ``lags + 1`` points before them.
+
+    Going through the rows' cross-products is far faster than a QR decomposition but loses twice
+    the digits, so that way is taken only where the columns are far from dependent.
+    """
+    n_rows, factor = len(values) - lags - 1, np.zeros((lags + 3, lags + 3))
+    if n_rows > lags + 3:
+        means, products = _centred_products(values, lags)
+        if _is_well_conditioned(products):
+            factor[0] = np.append(1, means) * math.sqrt(n_rows)
+            factor[1:, 1:] = np.linalg.cholesky(products).T
+            return factor
+    for start in range(0, n_rows, SLICE_ROWS):
+        rows = _design(values[start : start + SLICE_ROWS + lags + 1], lags)
         factor = merge_factors([factor, rows])
     return factor
 
 
-def merge_factors(factors: list[np.ndarray]) -> np.ndarray:
+def differenced_factor(factor: np.ndarray, head: np.ndarray, order: int, lags: int) -> np.ndarray:
+    """The factor of a series differenced ``order`` times, from its own with more lags.
+
+    The new columns are differences of the old ones, and the earlier rows that fewer lags allow
+    come from the ``head`` of the series. So one pass over the points serves every order.
+    """
+    level, steps = factor[:, 1:2], np.roll(factor[:, 2:], 1, axis=1)
+    for _ in range(order):
+        level, steps = steps[:, 1:2], steps[:, :-1] - steps[:, 1:]
+    parts = [np.hstack([factor[:, :1], level, steps[:, 1 : lags + 1], steps[:, :1]])]
+    earlier = np.diff(head[: len(factor) - 2], order)
+    if len(earlier) > lags + 1:
+        parts.append(_design(earlier, lags))
+    return merge_factors(parts)
+
+
+def merge_factors(factors: Sequence[np.ndarray]) -> np.ndarray:
     """One factor for the rows behind all of these."""
     return np.linalg.qr(np.concatenate(factors), mode="r")
 
 
-def best_fit(
-    factor: np.ndarray, head: np.ndarray, n: int, noise: float
-) -> tuple[int, float] | tuple[None, None]:
-    """Choose the lags by AIC and return them with the t-ratio of the previous level.
+def best_fits(
+    factors: np.ndarray, heads: np.ndarray, n: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For series with the same ``max_lag``: the lags by AIC and the previous level's t-ratio.
 
-    ``factor`` covers the rows that ``max_lag(n)`` lags allow. The chosen fit also uses the earlier
-    rows that fewer lags free up, which come from ``head``, the start of the series. A singular or
-    perfect fit, up to a floating-point ``noise`` in the values, has no result.
+    A factor covers the rows that the most lags allow. The chosen fit also uses the earlier rows
+    that fewer lags free up, which come from ``heads``, the first ``max_lag + 1`` points. The ratio
+    is NaN for a singular or perfect fit, given each series' floating-point ``noise``.
     """
-    most = len(factor) - 3
-    shared_rows = n - 1 - most
-    usable = np.logical_and.accumulate(_independent(factor, noise)[1:-1])
-    errors = np.cumsum(factor[:1:-1, -1] ** 2)[::-1][usable]
-    if not len(errors):
-        return None, None
-    floor = max(noise**2 * shared_rows, np.finfo(float).tiny)
-    criterion = shared_rows * np.log(np.maximum(errors, floor)) + 2 * np.arange(len(errors))
-    lags = int(np.argmin(criterion))
-
-    chosen = factor[:, [*range(lags + 2), -1]]
-    if lags < most:
-        chosen = np.concatenate([chosen, _design(head[: most + 1], lags)])
-    level_last = [0, *range(2, lags + 2), 1, -1]
-    fit = merge_factors([chosen[:, level_last]])
-    if not _independent(fit, noise)[1:].all():
-        return None, None
-    freedom = (n - 1 - lags) - (lags + 2)
-    return lags, float(fit[-2, -1] * np.sign(fit[-2, -2]) * math.sqrt(freedom) / abs(fit[-1, -1]))
+    most = factors.shape[-1] - 3
+    shared_rows = (n - 1 - most)[:, None]
+    errors = np.cumsum(factors[:, :1:-1, -1] ** 2, axis=1)[:, ::-1]
+    errors = np.maximum(errors, noise[:, None] ** 2 * shared_rows + np.finfo(float).tiny)
+    criterion = shared_rows * np.log(errors) + 2 * np.arange(most + 1)
+    is_regular = np.logical_and.accumulate(_independent(factors, noise)[:, :-1], axis=1)
+    chosen = np.where(is_regular, criterion, np.inf).argmin(axis=1)
+
+    ratios = np.empty(len(factors))
+    for lags in np.unique(chosen):
+        these = chosen == lags
+        rows = factors[these][..., [*range(lags + 2), -1]]
+        if lags < most:
+            rows = np.concatenate([rows, _design(heads[these], lags)], axis=1)
+        level_last = [0, *range(2, lags + 2), 1, -1]
+        fit = np.linalg.qr(rows[..., level_last], mode="r")
+        error = abs(fit[:, -1, -1]) / np.sqrt((n[these] - 1 - lags) - (lags + 2))
+        error[~_independent(fit, noise[these]).all(axis=1)] = np.nan
+        ratios[these] = fit[:, -2, -1] * np.sign(fit[:, -2, -2]) / error
+    return chosen, ratios
 
 
 def _design(values: np.ndarray, lags: int) -> np.ndarray:
     """Columns: a constant, the previous level, ``lags`` previous differences, the difference."""
-    newest_first = sliding_window_view(values[1:] - values[:-1], lags + 1)[:, ::-1]
-    rows = np.empty((len(newest_first), lags + 3))
-    rows[:, 0] = 1
-    rows[:, 1] = values[lags:-1]
-    rows[:, 2:-1] = newest_first[:, 1:]
-    rows[:, -1] = newest_first[:, 0]
-    return rows
-
-
-def _independent(factor: np.ndarray, noise: float) -> np.ndarray:
-    """Per column, whether it is more than a combination of the columns before it."""
-    spread = np.sqrt((factor[1:] ** 2).sum(axis=0))
-    root_of_rows = abs(factor[0, 0])
-    return abs(factor.diagonal()) > np.maximum(spread * _RELATIVE_TOLERANCE, noise * root_of_rows)
+    newest_first = sliding_window_view(np.diff(values), lags + 1, axis=-1)[..., ::-1]
+    level = values[..., lags:-1, None]
+    columns = [np.ones_like(level), level, newest_first[..., 1:], newest_first[..., :1]]
+    return np.concatenate(columns, axis=-1)
+
+
+def _centred_products(values: np.ndarray, lags: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and centred cross-products of the columns of ``_design`` after the constant.
+
+    Each lag is the one before it moved by a row. So only the first needs a pass over the points,
+    and the others follow from the row that enters and the row that leaves.
+    """
+    level, steps = values[lags:-1], np.diff(values)
+    drift = steps.mean()
+    steps -= drift
+    entering, leaving = steps[:lags][::-1], steps[::-1][:lags]
+    sums = steps[lags:].sum() + np.append(0, np.cumsum(entering - leaving))
+
+    products = np.empty((lags + 2, lags + 2))
+    products[0, 0] = level.var() * len(level)
+    products[0, 1:] = products[1:, 0] = np.correlate(steps, level - level.mean())[::-1]
+    lagged = products[1:, 1:]
+    lagged[0] = lagged[:, 0] = np.correlate(steps, steps[lags:])[::-1]
+    for lag in range(lags):
+        lagged[lag + 1, 1:] = lagged[lag, :-1] + entering[lag] * entering - leaving[lag] * leaving
+    lagged -= np.outer(sums, sums) / len(level)
+
+    means = np.append(level.mean(), drift + sums / len(level))
+    response_last = [0, *range(2, lags + 2), 1]
+    return means[response_last], products[np.ix_(response_last, response_last)]
+
+
+def _is_well_conditioned(products: np.ndarray) -> bool:
+    if products.diagonal().min() <= 0:
+        return False
+    scale = np.sqrt(products.diagonal())
+    spectrum = np.linalg.eigvalsh(products / np.outer(scale, scale))
+    return spectrum[0] * _WELL_CONDITIONED > spectrum[-1]
+
+
+def _independent(factors: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """Per column after the constant, whether it is more than a combination of those before it."""
+    spread = np.sqrt((factors[:, 1:, 1:] ** 2).sum(axis=1))
+    root_of_rows = abs(factors[:, 0, :1])
+    left_over = abs(factors.diagonal(axis1=1, axis2=2)[:, 1:])
+    return left_over > np.maximum(spread * _RELATIVE_TOLERANCE, noise[:, None] * root_of_rows)

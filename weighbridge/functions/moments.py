@@ -5,10 +5,10 @@ A regression is then solved on the group's one row, by removing one regressor at
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from functools import cache
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import all_of
@@ -17,14 +17,14 @@ from weighbridge.functions.columns import all_of
 _RELATIVE_TOLERANCE = 1e-12
 
 
-@dataclass(frozen=True)
 class Moments:
     """The mean products of named variables: ``moments("a", "b")``, or ``moments("a")`` squared."""
 
-    product: Callable[[str, str], Column]
+    def __init__(self, product: Callable[[str, str], Column]) -> None:
+        self._product = cache(product)
 
     def __call__(self, first: str, second: str | None = None) -> Column:
-        return self.product(first, second or first)
+        return self._product(*sorted([first, second or first]))
 
     def slope(self, response: str, regressor: str) -> Column:
         """The coefficient of a regression on that one regressor."""
@@ -78,22 +78,55 @@ def stored(prefix: str) -> Moments:
     return Moments(lambda a, b: F.col(_label(prefix, a, b)))
 
 
-def covariances(prefix: str, variables: Mapping[str, Column]) -> list[Column]:
-    """Aggregates for regressions with a constant. The variables must be null in the same rows."""
-    means = [F.avg(value).alias(f"{prefix}_mean_{name}") for name, value in variables.items()]
-    return means + [
-        F.covar_pop(variables[a], variables[b]).alias(_label(prefix, a, b))
+def covariances(prefix: str, variables: Mapping[str, str]) -> list[Column]:
+    """Aggregates for regressions with a constant, of SQL expressions that are null together."""
+    means = [f"avg({value}) AS {prefix}_mean_{name}" for name, value in variables.items()]
+    products = [
+        f"covar_pop({variables[a]}, {variables[b]}) AS {_label(prefix, a, b)}"
         for a, b in _pairs(variables)
     ]
+    return list(map(F.expr, means + products))
 
 
-def raw_products(prefix: str, variables: Mapping[str, Column]) -> list[Column]:
+def raw_products(prefix: str, variables: Mapping[str, str]) -> list[Column]:
     """Aggregates for regressions without a constant."""
     return [
-        F.avg(variables[a] * variables[b]).alias(_label(prefix, a, b)) for a, b in _pairs(variables)
+        F.expr(f"avg({variables[a]} * {variables[b]}) AS {_label(prefix, a, b)}")
+        for a, b in _pairs(variables)
     ]
 
 
+def of_one_row(prefix: str, variables: Mapping[str, str]) -> dict[str, str]:
+    """The SQL for each column of ``covariances`` over a single row."""
+    means = {f"{prefix}_mean_{name}": value for name, value in variables.items()}
+    return means | {_label(prefix, a, b): "0" for a, b in _pairs(variables)}
+
+
+def pool(
+    parts: DataFrame,
+    keys: Sequence[str],
+    samples: Mapping[str, tuple[Sequence[str], str]],
+    *other_aggregates: Column,
+) -> DataFrame:
+    """Merge a few rows of ``covariances`` per key, as if taken over all their rows at once.
+
+    ``samples`` maps each prefix to its variables and to the column that counts its rows.
+    """
+    group, overall, merged = Window.partitionBy(*keys), {}, []
+    for prefix, (names, count) in samples.items():
+        means = {name: f"{prefix}_mean_{name}" for name in names}
+        n_rows = F.sum(count).over(group)
+        for own in means.values():
+            weighted = F.expr(f"sum({count} * {own})").over(group)
+            overall[f"overall_{own}"] = F.try_divide(weighted, n_rows)
+            merged.append(f"max(overall_{own}) AS {own}")
+        for a, b in _pairs(names):
+            within = _label(prefix, a, b)
+            between = " * ".join(f"({means[name]} - overall_{means[name]})" for name in (a, b))
+            merged.append(f"try_divide(sum({count} * ({within} + {between})), sum({count})) {within}")
+    return parts.withColumns(overall).groupBy(*keys).agg(*map(F.expr, merged), *other_aggregates)
+
+
 def mean(prefix: str, name: str) -> Column:
     """A mean aggregated by ``covariances``."""
     return F.col(f"{prefix}_mean_{name}")

@@ -1,7 +1,7 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic in 64-bit integers, which Spark handles far faster than decimals.
 
-Amounts are whole cents and rates are whole percentage points, so the work per row is integer
-arithmetic. Totals are wide decimals, because a large table's cents overflow 64 bits.
+Amounts are whole cents, below 10**11, and rates are whole percentage points. A *factor* on a rate
+has ten decimal places, and is a struct of its ``whole`` part and the ``steps`` of 10**-10 above it.
 """
 
 from decimal import Decimal
@@ -10,18 +10,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL_CENTS = "decimal(28,0)"
-MULTIPLIER = "decimal(23,10)"
 
-_MULTIPLIER_STEPS = 10**10
+_STEPS = 10**10
 _CENT = Decimal("0.01")
 
 
 def hundredths(name: str) -> Column:
-    """A column with at most two decimals, times 100. Finer values fail the job, not the price."""
-    scaled = F.col(name).cast("double") * 100
-    too_fine = F.raise_error(F.lit(f"Column {name} has a value with more than two decimals."))
-    nearest = F.rint(scaled)
-    return F.when(F.abs(scaled - nearest) > 1e-3, too_fine).otherwise(nearest.cast("long"))
+    """A column with at most two decimals, times 100. A finer value fails the job."""
+    scaled = f"double({name}) * 100"
+    refusal = f"raise_error('Column {name} has a value with more than two decimals.')"
+    return F.expr(f"IF(abs({scaled} - rint({scaled})) > 1e-3, {refusal}, bigint(rint({scaled})))")
 
 
 def as_money(cents: Column | str, digits: int = 18) -> Column:
@@ -35,47 +33,71 @@ def as_total(cents: Column | str) -> Column:
     return as_money(cents, digits=28)
 
 
-def net_cents(cents: Column, points: Column) -> Column:
+def total(cents: str, where: str = "true") -> Column:
+    """Aggregate: the sum of the expression ``cents`` as a wide decimal; 0 without rows.
+
+    A large table's cents overflow 64 bits, so the high and low bits are summed apart.
+    """
+    value = f"IF({where}, {cents}, 0)"
+    high = f"CAST(sum(shiftright({value}, 16)) AS DECIMAL(19, 0))"
+    return F.expr(f"CAST(nvl({high} * 65536 + sum({value} & 65535), 0) AS {TOTAL_CENTS})")
+
+
+def share(part: Column, whole: Column) -> Column:
+    """One total as a fraction of another; null if the other is 0."""
+    return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def net_cents(cents: str, points: str) -> Column:
     """What is left of an amount after a discount of 0 to 100 points; half a cent goes up."""
-    return _whole_quotient(cents * (100 - points) + 50, F.lit(100))
+    return F.expr(f"({cents} * (100 - {points}) + 50) DIV 100")
 
 
-def scaled_net_cents(cents: Column, points: Column, multiplier: Column) -> Column:
-    """What is left after ``multiplier`` times the discount; half a cent goes away from zero.
+def scaled_net_cents(cents: str, points: str, factor: str) -> Column:
+    """What is left after ``factor`` times the discount; half a cent goes away from zero.
 
-    Doubles settle the result wherever it is clearly nearer to one cent than to the next. The rest
-    is computed in decimals, which are exact but many times slower.
+    This is long multiplication: the steps are taken five digits at a time, so that every partial
+    product fits 64 bits.
     """
-    estimate = cents - cents * points * multiplier.cast("double") / 100
-    nearest = F.rint(estimate)
-    is_clear = (F.abs(estimate - nearest) < 0.495) & (F.abs(estimate) < 1e12)
+    base = f"({cents} * {points})"
+    by_whole = f"({base} * {factor}.whole)"
+    by_high = f"({base} * ({factor}.steps DIV 100000))"
+    by_low = f"({base} * ({factor}.steps % 100000))"
+    # What the discount holds beyond whole cents, in units of 10**-7 cents, plus half a cent.
+    rest = f"({by_whole} % 100 * 100000 + {by_high} + {by_low} DIV 100000 + 5000000)"
+    halves_down = f"({cents} - {by_whole} DIV 100 - {rest} DIV 10000000)"
+    is_half = f"{rest} % 10000000 = 0 AND {by_low} % 100000 = 0"
+    return F.expr(f"{halves_down} + IF({is_half} AND {halves_down} >= 0, 1, 0)")
+
+
+def scaled_rate(points: str, factor: str) -> Column:
+    """``factor`` times a rate, as the double nearest to the exact product."""
+    return F.expr(f"{points} * ({factor}.whole * 1e10 + {factor}.steps) / 1e12")
+
 
-    discount = (cents * points).cast("decimal(14,0)") * multiplier.cast(MULTIPLIER)
-    exact = _whole_quotient(F.round(cents * 100 - discount.cast("decimal(32,10)"), -2), F.lit(100))
-    return F.when(is_clear, nearest.cast("long")).otherwise(exact)
+def factor_value(factor: str) -> Column:
+    """A factor as a double."""
+    return F.expr(f"({factor}.whole * 1e10 + {factor}.steps) / 1e10")
 
 
-def scaled_rate(points: Column, multiplier: Column) -> Column:
-    """``multiplier`` times a rate, as the double nearest to the exact product."""
-    steps = F.rint(multiplier.cast("double") * _MULTIPLIER_STEPS)
-    return points * steps / (100 * _MULTIPLIER_STEPS)
+def factor_of(percent: Column) -> Column:
+    """The factor that is a whole number of hundredths."""
+    return _factor(_quotient(percent, F.lit(100)), percent % 100 * (_STEPS // 100))
 
 
 def exact_ratio(numerator: Column, denominator: Column) -> Column:
-    """The quotient of two positive whole decimals, rounded half up to ten places.
+    """The quotient of two positive whole decimals as a factor, rounded half up.
 
     Spark's own division of wide decimals keeps only six places, hence the long division.
     """
-    whole = _whole_quotient(numerator, denominator)
-    twice_rest = (numerator % denominator) * (2 * _MULTIPLIER_STEPS)
-    steps = _whole_quotient(twice_rest + denominator, denominator * 2)
-    return (whole + steps * F.lit(Decimal(1) / _MULTIPLIER_STEPS)).cast(MULTIPLIER)
+    twice_rest = (numerator % denominator) * (2 * _STEPS)
+    steps = _quotient(twice_rest + denominator, denominator * 2)
+    return _factor(_quotient(numerator, denominator), steps)
 
 
-def share(part: Column, whole: Column) -> Column:
-    """One total as a fraction of another; null if the other is 0."""
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+def _factor(whole: Column, steps: Column) -> Column:
+    return F.struct(whole.alias("whole"), steps.alias("steps"))
 
 
-def _whole_quotient(numerator: Column, denominator: Column) -> Column:
+def _quotient(numerator: Column, denominator: Column) -> Column:
     return F.call_function("div", numerator, denominator)

@@ -5,7 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import constants, named, null_if_nan, sum_present, with_count_below
+from weighbridge.functions.columns import (
+    constant_rows,
+    constants,
+    named,
+    null_if_nan,
+    sum_present,
+    with_count_below,
+)
 from weighbridge.operators.lookup import lookup
 from weighbridge.operators.running import with_rank
 from weighbridge.sources.tables import small_table
@@ -112,11 +119,10 @@ def sensitivity(
         [scenario(i, name, percent) for i, name in enumerate(weights) for percent in percents],
         "criterion string, weight_pct int, index int, extra double, floor double, total double",
     )
-    each = constants(scenarios.agg(F.collect_list(F.struct("*")).alias("all")))["all"]
     changed = F.col("score") + F.col("extra") * F.get("parts", "index")
     best_first = Window.partitionBy("criterion", "weight_pct").orderBy(F.desc("changed"), id_column)
     return (
-        scored.select("*", F.inline(each))
+        scored.select("*", F.inline(constant_rows(scenarios)))
         .withColumn("changed", changed)
         .where(F.col("changed") >= F.col("floor"))
         .withColumn("rank", F.row_number().over(best_first))

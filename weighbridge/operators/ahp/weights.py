@@ -45,6 +45,22 @@ def report(sets: DataFrame) -> DataFrame:
     return lines.withColumn("weight", _rounded(F.col("weight")))
 
 
+def review(sets: DataFrame) -> DataFrame:
+    """For each pair of every inconsistent set, the ratio given and the one its weights imply.
+
+    ``deviation`` is the factor between the two. The pair with the highest is the one to ask again.
+    """
+    pairs = F.expr(
+        """flatten(transform(sequence(1, n - 1), b -> transform(sequence(0, b - 1), a -> struct(
+               children[a] AS crit_a, children[b] AS crit_b,
+               exp(log_ratios[int(b * (b - 1) / 2) + a]) AS ratio,
+               try_divide(weights[a], weights[b]) AS implied_ratio))))"""
+    )
+    deviation = F.exp(F.abs(F.log("ratio") - F.log("implied_ratio")))
+    inconsistent = _with_consistency(sets).where("NOT consistent")
+    return inconsistent.select(*SET, F.inline(pairs)).withColumn("deviation", deviation)
+
+
 def consensus_weights(sets: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Per parent, the unrounded weights of the geometric mean of all its consistent sets."""
     means = (

@@ -10,20 +10,20 @@ from weighbridge.operators.discount.budget import portfolio_budgets, shared_budg
 from weighbridge.operators.discount.terms import BOOSTED_RULE, PORTFOLIO, Policy
 from weighbridge.operators.lookup import lookup
 from weighbridge.operators.ranges import split_ranges
-from weighbridge.operators.running import row_count, total, with_running
+from weighbridge.operators.running import Measure, row_count, total, with_running
 from weighbridge.sources.workspace import checkpointed
 
 # The part of a budget that is enough to price its offers.
-DECISION = ("cutoff", "boost", "multiplier")
+DECISION = ("cutoff", "boost", "rebalance")
 
 
 def quote(offers: DataFrame, boost: Column) -> DataFrame:
-    """Price every offer at its base rate and at ``boost`` times that rate. Works on streams."""
-    return terms.in_cents(offers).select(
+    """Price every offer at its base rate, and at the factor ``boost`` on it. Works on streams."""
+    return terms.in_cents(offers.withColumn("boost", boost)).select(
         "offer_id",
         money.as_money("base_cents").alias("base_net"),
-        money.scaled_rate(F.col("points"), boost).alias("boosted_rate"),
-        money.as_money(terms.net_at(boost)).alias("boosted_net"),
+        money.scaled_rate("points", "boost").alias("boosted_rate"),
+        money.as_money(terms.net_at("boost")).alias("boosted_net"),
     )
 
 
@@ -34,7 +34,7 @@ def first_pass(offers: DataFrame, policy: Policy) -> DataFrame:
     return boost_within_targets(running.withColumns(policy.columns()))
 
 
-def running_measures() -> dict:
+def running_measures() -> dict[str, Measure]:
     """The two running totals that are compared with the targets."""
     base = F.col("base_cents").cast(money.TOTAL_CENTS)
     return {"running_cents": total(base), "running_count": row_count()}
@@ -42,8 +42,8 @@ def running_measures() -> dict:
 
 def boost_within_targets(offers: DataFrame) -> DataFrame:
     """Add ``rule`` and ``net_cents`` to offers that carry their running totals and terms."""
-    is_boosted = terms.within_targets()
-    net = F.when(is_boosted, terms.net_at(F.col("boost"))).otherwise(F.col("base_cents"))
+    is_boosted = F.expr(terms.WITHIN_TARGETS)
+    net = F.when(is_boosted, terms.net_at("boost")).otherwise(F.col("base_cents"))
     return offers.withColumns({"rule": terms.rule(is_boosted), "net_cents": net})
 
 
@@ -71,14 +71,15 @@ def reprice(offers: DataFrame) -> DataFrame:
     The offers carry their budget's decision. Rates have no ceiling, so a net can be negative.
     """
     is_boosted = F.col("priority") <= F.col("cutoff")
-    factor = F.when(F.col("rule") == BOOSTED_RULE, F.col("boost")).otherwise(F.col("multiplier"))
+    factor = F.when(F.col("rule") == BOOSTED_RULE, F.col("boost")).otherwise(F.col("rebalance"))
     prices = {
-        "applied_rate": money.scaled_rate(F.col("points"), factor),
-        "net_cents": terms.net_at(factor),
-        "multiplier": factor.cast("double"),
+        "multiplier": money.factor_value("factor"),
+        "applied_rate": money.scaled_rate("points", "factor"),
+        "net_cents": terms.net_at("factor"),
     }
     return (
         offers.withColumn("rule", terms.rule(is_boosted))
+        .withColumn("factor", factor)
         .withColumns(prices)
         .withColumn("net_amount", money.as_money("net_cents"))
     )
@@ -100,12 +101,12 @@ def allocate_under_ceiling(offers: DataFrame, portfolios: DataFrame) -> DataFram
     by_rate = (
         lookup(offers, budgets.select(PORTFOLIO, "cutoff"), [PORTFOLIO], spread_by="offer_id")
         .groupBy(PORTFOLIO, is_boosted.alias("is_boosted"), "points")
-        .agg(F.sum(F.col("cents").cast(money.TOTAL_CENTS)).alias("gross"))
+        .agg(money.total("cents").alias("gross"))
     )
     multipliers = _filling_multipliers(by_rate.join(budgets.drop("cutoff"), PORTFOLIO))
     decisions = checkpointed(budgets.join(multipliers, PORTFOLIO))
 
-    factor = F.when(is_boosted, F.col("boost").cast("double")).otherwise(F.col("multiplier"))
+    factor = F.when(is_boosted, money.factor_value("boost")).otherwise(F.col("multiplier"))
     applied_rate = F.least(factor * F.col("points"), F.col("ceiling")) / 100
     return (
         lookup(offers, decisions, [PORTFOLIO], spread_by="offer_id")
@@ -130,7 +131,8 @@ def _filling_multipliers(by_rate: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("gross") * basis_points).otherwise(0))
 
     boosted, points, ceiling = F.col("is_boosted"), F.col("points"), F.col("ceiling")
-    boosted_rate = F.least((F.col("boost") * 100).cast("long") * points, ceiling * 100)
+    boost_percent = F.rint(money.factor_value("boost") * 100).cast("long")
+    boosted_rate = F.least(boost_percent * points, ceiling * 100)
     left = (
         spend(F.lit(True), F.col("cap_points") * 100).over(whole)
         - spend(boosted, boosted_rate).over(whole)

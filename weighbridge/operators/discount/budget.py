@@ -3,15 +3,17 @@
 Running totals never fall, so the boosted offers are a prefix of the priority order and one cutoff
 describes them all. A large set of offers is therefore never sorted. It is summed by range, and
 only the ranges in which a target is crossed are looked at priority by priority.
+
+The steps work on *bands*: one offer, or a run of them that all get the same rule. A band has its
+last ``priority``, its count ``n`` and its sums ``cents``, ``base_cents`` and ``boosted_cents``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions import money
-from weighbridge.functions.columns import all_of, sum_where
 from weighbridge.operators.discount import terms
 from weighbridge.operators.discount.terms import PORTFOLIO, Policy
 from weighbridge.operators.ranges import RANGE, Ranges, split_ranges
@@ -21,8 +23,7 @@ def shared_budget(offers: DataFrame, policy: Policy) -> DataFrame:
     """One row, as described in ``settle``, for ``prioritised`` offers that share a budget."""
     constants = policy.columns()
     ranges = split_ranges(offers, [], terms.priority_order(offers))
-    bands = _bands_under_own_terms(offers.withColumns(constants), ranges)
-    return settle(accumulate(bands, []).withColumns(constants), [])
+    return settle(_bands(offers.withColumns(constants), ranges).withColumns(constants), [])
 
 
 def portfolio_budgets(offers: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -30,16 +31,15 @@ def portfolio_budgets(offers: DataFrame, portfolios: DataFrame) -> DataFrame:
     all_terms = terms.portfolio_terms(portfolios)
     ranges = split_ranges(offers, [PORTFOLIO], terms.priority_order(offers))
 
-    small = offers.where(~ranges.is_split).join(all_terms, PORTFOLIO)
-    sums = _band_sums({"boosted": terms.net_at(F.col("boost"))})
-    budgets = settle(accumulate(small.withColumns(sums), [PORTFOLIO]), [PORTFOLIO])
+    small = offers.where(~ranges.is_split).withColumn("n", F.lit(1))
+    small = _accumulate(small, [PORTFOLIO], F.col("base_cents")).join(all_terms, PORTFOLIO)
+    budgets = settle(small.withColumn("boosted_cents", terms.net_at("boost")), [PORTFOLIO])
     if not ranges.n_cuts:
         return budgets
 
     # There are no more split portfolios than cuts.
     large_terms = F.broadcast(all_terms.where(ranges.is_split))
-    bands = _bands_under_own_terms(offers.join(large_terms, PORTFOLIO), ranges)
-    large = accumulate(bands, [PORTFOLIO]).join(large_terms, PORTFOLIO)
+    large = _bands(offers.join(large_terms, PORTFOLIO), ranges).join(large_terms, PORTFOLIO)
     return budgets.unionByName(settle(large, [PORTFOLIO]))
 
 
@@ -48,88 +48,89 @@ def condense(
     ranges: Ranges,
     value_targets: Sequence[Column],
     count_targets: Sequence[Column],
-    extra_sums: Mapping[str, Column],
+    extra_sums: Sequence[str],
 ) -> DataFrame:
-    """Sum offers into bands of consecutive priorities that pass or fail each target together.
+    """Sum offers into bands that pass or fail each target together, with their running totals.
 
     A range in which no target is crossed becomes one band, under the priority that closes it. In
     the other ranges, and in a group's last, each distinct priority is a band.
     """
-    piece = [*ranges.keys, RANGE]
+    piece, end = [*ranges.keys, RANGE], ranges.end_of(F.col(RANGE))
     targets = [("base", t) for t in value_targets] + [("n", t) for t in count_targets]
-    sums = _band_sums(extra_sums)
     placed = ranges.number(offers)
     totals = placed.groupBy(*piece).agg(
-        *[F.sum(sums[name]).alias(name) for name in ("n", "base")],
-        *[F.max(target).alias(f"target_{i}") for i, (_, target) in enumerate(targets)],
+        F.count("*").alias("n"),
+        F.sum("base_cents").cast(money.TOTAL_CENTS).alias("base"),
+        *[F.first(target).alias(f"target_{index}") for index, (_, target) in enumerate(targets)],
     )
+    is_open = end.isNull()
+    for index, (measure, _) in enumerate(targets):
+        reached = F.sum(measure).over(Window.partitionBy(*ranges.keys).orderBy(RANGE))
+        is_open |= F.col(f"target_{index}").between(reached - F.col(measure), reached - 1)
 
-    so_far = Window.partitionBy(*ranges.keys).orderBy(RANGE)
-
-    def on_one_side(measure: str, target: Column) -> Column:
-        reached = F.sum(measure).over(so_far)
-        return (reached <= target) | (reached - F.col(measure) > target)
-
-    is_uniform = all_of(on_one_side(m, F.col(f"target_{i}")) for i, (m, _) in enumerate(targets))
-    closing = totals.select(*piece, F.when(is_uniform, ranges.end_of(F.col(RANGE))).alias("end"))
     # At most two rows per cut, whatever the number of offers.
-    return (
-        placed.join(F.broadcast(closing), piece, "left")
-        .groupBy(*ranges.keys, F.coalesce("end", "priority").alias("priority"))
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    )
-
-
-def accumulate(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add running totals to bands, of which a group has no more than a few ranges' worth."""
-    so_far = Window.partitionBy(*keys).orderBy("priority")
-    return bands.withColumns(
-        {"running_cents": F.sum("base").over(so_far), "running_count": F.sum("n").over(so_far)}
+    verdicts = F.broadcast(totals.select(*piece, is_open.alias("is_open")))
+    bands = (
+        placed.join(verdicts, piece, "left")
+        .groupBy(*piece, F.when(F.col("is_open"), F.col("priority")).alias("priority"))
+        .agg(
+            F.count("*").alias("n"),
+            *[F.sum(name).alias(name) for name in ("cents", "base_cents", *extra_sums)],
+        )
+        .withColumn("priority", F.coalesce("priority", end))
     )
+    return _accumulate(bands, ranges.keys, F.col("base_cents").cast(money.TOTAL_CENTS))
 
 
 def settle(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce accumulated bands, which carry their terms, to one budget per group.
+    """Reduce bands, which carry their running totals and terms, to one budget per group.
 
-    ``cutoff`` is the last boosted priority, null if nothing is boosted, and ``multiplier`` applies
-    to all later ones. ``gross1``, ``gross2``, ``used1`` and ``used2`` are each rule's gross value
-    and first-pass discount in cents. ``available`` is what the budget leaves for rule 2, in
-    hundredths of a cent. A budget that the first pass already exceeds is ``over_cap``; nothing is
-    scaled down then.
+    ``cutoff`` is the last boosted priority, null if nothing is boosted, and the factor
+    ``rebalance`` applies to all later ones. ``gross1``, ``gross2``, ``used1`` and ``used2`` are
+    each rule's gross value and first-pass discount in cents. ``available`` is what the budget
+    leaves for rule 2, in hundredths of a cent. A budget that the first pass already exceeds is
+    ``over_cap``; nothing is scaled down then.
     """
-    is_boosted = terms.within_targets()
-    gross = F.col("gross")
+    tests = {"within_value": terms.WITHIN_VALUE, "within_count": terms.WITHIN_COUNT}
+    bands = bands.withColumns({name: F.expr(test) for name, test in tests.items()})
+    boosted, others = "within_value OR within_count", "NOT (within_value OR within_count)"
+
+    # Taking the structs field by field keeps this a hash aggregate in generated code.
+    depth = f"IF({boosted}, running_count, NULL)"
+    fields = bands.schema["priority"].dataType.names
+    last_boosted = ", ".join(f"max_by(priority.{name}, {depth}) AS {name}" for name in fields)
     totals = bands.groupBy(*keys).agg(
-        F.max(F.when(is_boosted, F.col("priority"))).alias("cutoff"),
-        F.max("boost").alias("boost"),
-        F.coalesce(F.max("cap_points"), F.lit(0)).alias("cap_points"),
-        sum_where(F.col("running_cents") <= F.col("target_cents"), "n").alias("n_within_value"),
-        sum_where(F.col("running_count") <= F.col("count_target"), "n").alias("n_within_count"),
-        sum_where(is_boosted, gross).alias("gross1"),
-        sum_where(~is_boosted, gross).alias("gross2"),
-        sum_where(is_boosted, gross - F.col("boosted")).alias("used1"),
-        sum_where(~is_boosted, gross - F.col("base")).alias("used2"),
-    )
-    available = (F.col("gross1") + F.col("gross2")) * F.col("cap_points") - F.col("used1") * 100
-    needed = F.col("used2") * 100
-    can_scale = (needed > 0) & ~F.col("over_cap")
-    multiplier = F.when(can_scale, money.exact_ratio(F.col("available"), needed)).otherwise(1)
-    return totals.withColumns({"available": available, "over_cap": needed > available}).withColumn(
-        "multiplier", multiplier.cast(money.MULTIPLIER)
+        F.expr(f"IF(bool_or({boosted}), struct({last_boosted}), NULL) AS cutoff"),
+        F.expr("struct(max(boost.whole) AS whole, max(boost.steps) AS steps) AS boost"),
+        F.expr("nvl(max(cap_points), 0) AS cap_points"),
+        F.expr("sum(IF(within_value, n, 0)) AS n_within_value"),
+        F.expr("sum(IF(within_count, n, 0)) AS n_within_count"),
+        money.total("cents", boosted).alias("gross1"),
+        money.total("cents", others).alias("gross2"),
+        money.total("cents - boosted_cents", boosted).alias("used1"),
+        money.total("cents - base_cents", others).alias("used2"),
     )
+    available, needed = F.col("available"), F.col("used2") * 100
+    rebalance = F.when((needed > 0) & (needed <= available), money.exact_ratio(available, needed))
+    unchanged = money.factor_of(F.lit(100).cast("long"))
+    return totals.withColumn(
+        "available", F.expr("(gross1 + gross2) * cap_points - used1 * 100")
+    ).withColumns({"over_cap": needed > available, "rebalance": rebalance.otherwise(unchanged)})
 
 
 def first_pass_rate() -> Column:
     """A budget's discount before rebalancing, as a share of its gross value."""
-    return money.share(F.col("used1") + F.col("used2"), F.col("gross1") + F.col("gross2"))
+    return money.share(F.expr("used1 + used2"), F.expr("gross1 + gross2"))
 
 
-def _bands_under_own_terms(offers: DataFrame, ranges: Ranges) -> DataFrame:
-    boosted = {"boosted": terms.net_at(F.col("boost"))}
-    return condense(offers, ranges, [F.col("target_cents")], [F.col("count_target")], boosted)
+def _bands(offers_with_terms: DataFrame, ranges: Ranges) -> DataFrame:
+    offers = offers_with_terms.withColumn("boosted_cents", terms.net_at("boost"))
+    targets = [F.col("target_cents")], [F.col("count_target")]
+    return condense(offers, ranges, *targets, extra_sums=["boosted_cents"])
 
 
-def _band_sums(extra: Mapping[str, Column]) -> dict[str, Column]:
-    """What one offer adds to its band."""
-    cents = {"gross": F.col("cents"), "base": F.col("base_cents"), **extra}
-    return {"n": F.lit(1), **{name: value.cast(money.TOTAL_CENTS) for name, value in cents.items()}}
+def _accumulate(bands: DataFrame, keys: Sequence[str], base_cents: Column) -> DataFrame:
+    """Add running totals to bands, of which a group has no more than a few ranges' worth."""
+    so_far = Window.partitionBy(*keys).orderBy(*terms.priority_order(bands))
+    running = {"running_cents": F.sum(base_cents), "running_count": F.sum("n")}
+    return bands.withColumns({name: value.over(so_far) for name, value in running.items()})

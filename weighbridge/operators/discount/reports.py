@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions import money
-from weighbridge.functions.columns import constants, sum_where
+from weighbridge.functions.columns import constant_rows, sum_where
 from weighbridge.operators.discount import budget, terms
 from weighbridge.operators.discount.allocation import DECISION, apply_budgets, reprice
 from weighbridge.operators.discount.terms import BOOSTED_RULE, PORTFOLIO, Policy
@@ -29,7 +29,7 @@ def budget_statement(budgets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         money.as_total("used2").alias("used2"),
         amount(F.col("available")).alias("available"),
         budget.first_pass_rate().alias("first_pass_rate"),
-        F.col("multiplier").cast("double").alias("multiplier"),
+        money.factor_value("rebalance").alias("multiplier"),
     )
 
 
@@ -38,9 +38,9 @@ def effective_rates(repriced: DataFrame) -> DataFrame:
     is_boosted, final = F.col("rule") == BOOSTED_RULE, F.col("net_cents")
     by_rule = repriced.groupBy("rule").agg(
         F.count("*").alias("n"),
-        _sum_cents("cents").alias("cents"),
-        _sum_cents("base_cents").alias("base_cents"),
-        _sum_cents("net_cents").alias("net_cents"),
+        money.total("cents").alias("cents"),
+        money.total("base_cents").alias("base_cents"),
+        money.total("net_cents").alias("net_cents"),
     )
 
     def line(stage: str, scope: str, covers: Column, net: Column) -> Column:
@@ -66,8 +66,8 @@ def tier_rollup(repriced: DataFrame) -> DataFrame:
     finest = repriced.groupBy("tier", "subtier").agg(
         F.count("*").alias("n_offers"),
         F.count_if(F.col("rule") == BOOSTED_RULE).alias("n_boosted"),
-        _sum_cents("cents").alias("cents"),
-        _sum_cents("net_cents").alias("net_cents"),
+        money.total("cents").alias("cents"),
+        money.total("net_cents").alias("net_cents"),
     )
     level = F.when(F.grouping("tier") == 1, "all").when(F.grouping("subtier") == 1, "tier")
     rolled = finest.rollup("tier", "subtier").agg(
@@ -131,9 +131,9 @@ def compare_policies(offers: DataFrame, policies: Sequence[Policy]) -> DataFrame
         f"{PORTFOLIO} int, value_target double, count_target long, cap double, boost double",
     )
     budgets = checkpointed(_scenario_budgets(offers, policies, terms.portfolio_terms(scenarios)))
-    decisions = constants(budgets.agg(F.collect_list(F.struct(PORTFOLIO, *DECISION)).alias("all")))
+    decisions = constant_rows(budgets.select(PORTFOLIO, *DECISION))
     outcomes = (
-        reprice(offers.select("priority", "cents", "points", F.inline(decisions["all"])))
+        reprice(offers.select("priority", "cents", "points", F.inline(decisions)))
         .groupBy(PORTFOLIO)
         .agg(*_outcome_columns())
     )
@@ -147,7 +147,7 @@ def compare_policies(offers: DataFrame, policies: Sequence[Policy]) -> DataFrame
             "cap",
             _count("n_boosted"),
             budget.first_pass_rate().alias("first_pass_rate"),
-            F.coalesce(F.col("multiplier").cast("double"), F.lit(1.0)).alias("multiplier"),
+            F.coalesce(money.factor_value("rebalance"), F.lit(1.0)).alias("multiplier"),
             _final_rate(),
             _count("n_negative"),
         )
@@ -158,22 +158,23 @@ def _scenario_budgets(
     offers: DataFrame, policies: Sequence[Policy], scenario_terms: DataFrame
 ) -> DataFrame:
     """Settle each scenario like a portfolio that holds all offers, from one set of bands."""
-    boosts = {f"at_{i}": F.lit(b) for i, b in enumerate({float(p.boost) for p in policies})}
+
+    def distinct(setting: str, term: str) -> list[Column]:
+        values = {getattr(policy, setting) for policy in policies}
+        return [Policy(**{setting: value}).columns()[term] for value in values]
+
+    boosts = {f"boost_{index}": boost for index, boost in enumerate(distinct("boost", "boost"))}
+    nets = {f"at_{name}": terms.net_at(name) for name in boosts}
     bands = budget.condense(
-        offers,
+        offers.withColumns(boosts).withColumns(nets),
         split_ranges(offers, [], terms.priority_order(offers)),
-        [Policy(value).columns()["target_cents"] for value in {p.value_target for p in policies}],
-        [F.lit(count) for count in {p.count_target for p in policies}],
-        {name: terms.net_at(boost) for name, boost in boosts.items()},
+        distinct("value_target", "target_cents"),
+        distinct("count_target", "count_target"),
+        extra_sums=list(nets),
     )
-    scenarios = constants(scenario_terms.agg(F.collect_list(F.struct("*")).alias("all")))["all"]
-    boosted = F.coalesce(*[F.when(F.col("boost") == b, F.col(name)) for name, b in boosts.items()])
-    per_scenario = budget.accumulate(bands, []).select("*", F.inline(scenarios))
-    return budget.settle(per_scenario.withColumn("boosted", boosted), [PORTFOLIO])
-
-
-def _sum_cents(name: str) -> Column:
-    return F.sum(F.col(name).cast(money.TOTAL_CENTS))
+    own_net = [F.when(F.col("boost") == boost, F.col(f"at_{name}")) for name, boost in boosts.items()]
+    per_scenario = bands.select("*", F.inline(constant_rows(scenario_terms)))
+    return budget.settle(per_scenario.withColumn("boosted_cents", F.coalesce(*own_net)), [PORTFOLIO])
 
 
 def _value_columns(gross: Column, net: Column) -> list[Column]:
@@ -188,7 +189,7 @@ def _outcome_columns() -> list[Column]:
     return [
         F.count_if(F.col("rule") == BOOSTED_RULE).alias("n_boosted"),
         F.count_if(F.col("net_cents") < 0).alias("n_negative"),
-        _sum_cents("net_cents").alias("net_cents"),
+        money.total("net_cents").alias("net_cents"),
     ]
 
 

@@ -14,8 +14,10 @@ PORTFOLIO = "portfolio_id"
 BOOSTED_RULE = 1
 REBALANCED_RULE = 2
 
-# No sum of offers reaches this value, so a higher target means the same and needn't be stored.
-_UNREACHABLE_TARGET = 1e24
+# The tests that earn the boost, on rows with running totals and terms.
+WITHIN_VALUE = "running_cents <= target_cents"
+WITHIN_COUNT = "running_count <= count_target"
+WITHIN_TARGETS = f"({WITHIN_VALUE} OR {WITHIN_COUNT})"
 
 
 @dataclass(frozen=True)
@@ -39,31 +41,41 @@ class Policy:
             raise ValueError("The cap is a share from 0 to 1.")
         if self.boost < 1:
             raise ValueError("The boost must be at least 1.")
-        for name in ("value_target", "cap", "boost"):
-            if Decimal(str(getattr(self, name))).normalize().as_tuple().exponent < -2:
-                raise ValueError(f"{name} may have at most two decimals.")
+        for value in (self.value_target, self.cap, self.boost):
+            _hundredths(value)
 
     def columns(self) -> dict[str, Column]:
         """The terms as constants, in the form that ``portfolio_terms`` gives per portfolio."""
-        return _terms(*map(F.lit, (self.value_target, self.count_target, self.cap, self.boost)))
+        return {
+            "target_cents": F.lit(str(_hundredths(self.value_target))).cast(money.TOTAL_CENTS),
+            "count_target": F.lit(self.count_target).cast("long"),
+            "cap_points": F.lit(_hundredths(self.cap)),
+            "boost": money.factor_of(F.lit(_hundredths(self.boost)).cast("long")),
+        }
 
 
 def portfolio_terms(portfolios: DataFrame) -> DataFrame:
     """One row of terms per portfolio, from columns named like the fields of ``Policy``."""
-    terms = _terms(*map(F.col, ("value_target", "count_target", "cap", "boost")))
-    return portfolios.withColumns(terms).select(PORTFOLIO, *terms)
+    # No sum of offers comes near 1e24, so any higher target means the same.
+    reachable = F.least(F.col("value_target"), F.lit(1e24)).cast("decimal(28,2)")
+    return portfolios.select(
+        PORTFOLIO,
+        (reachable * 100).cast(money.TOTAL_CENTS).alias("target_cents"),
+        "count_target",
+        money.hundredths("cap").cast("int").alias("cap_points"),
+        money.factor_of(money.hundredths("boost")).alias("boost"),
+    )
 
 
 def in_cents(offers: DataFrame) -> DataFrame:
-    """Add ``cents``, ``points`` and ``base_cents``: the amount, the rate and the net at that rate."""
+    """Add the amount as ``cents``, the rate as ``points`` and the net at it as ``base_cents``."""
     units = {"cents": money.hundredths("amount"), "points": money.hundredths("rate")}
-    base = money.net_cents(F.col("cents"), F.col("points"))
-    return offers.withColumns(units).withColumn("base_cents", base)
+    return offers.withColumns(units).withColumn("base_cents", money.net_cents("cents", "points"))
 
 
 def priced(offers: DataFrame) -> DataFrame:
     """The offers that have both an amount and a rate, ``in_cents``."""
-    return in_cents(offers.where(F.col("amount").isNotNull() & F.col("rate").isNotNull()))
+    return in_cents(offers.where("amount IS NOT NULL AND rate IS NOT NULL"))
 
 
 def prioritised(offers: DataFrame, by: Sequence[Column | str] = ("tier", "subtier")) -> DataFrame:
@@ -78,14 +90,7 @@ def prioritised(offers: DataFrame, by: Sequence[Column | str] = ("tier", "subtie
 
 def priority_order(offers: DataFrame) -> list[Column]:
     """The fields of ``priority``, as order columns for ``split_ranges``."""
-    return [F.col("priority")[name] for name in offers.schema["priority"].dataType.names]
-
-
-def within_targets() -> Column:
-    """Whether ``running_cents`` and ``running_count`` still earn the boost."""
-    return (F.col("running_cents") <= F.col("target_cents")) | (
-        F.col("running_count") <= F.col("count_target")
-    )
+    return [F.col(f"priority.{name}") for name in offers.schema["priority"].dataType.names]
 
 
 def rule(is_boosted: Column) -> Column:
@@ -93,16 +98,13 @@ def rule(is_boosted: Column) -> Column:
     return F.when(is_boosted, BOOSTED_RULE).otherwise(REBALANCED_RULE)
 
 
-def net_at(multiplier: Column) -> Column:
-    """The net cents of an offer ``in_cents`` when its rate is multiplied."""
-    return money.scaled_net_cents(F.col("cents"), F.col("points"), multiplier)
+def net_at(factor: str) -> Column:
+    """The net cents of an offer ``in_cents`` when its rate is multiplied by that column."""
+    return money.scaled_net_cents("cents", "points", factor)
 
 
-def _terms(value: Column, count: Column, cap: Column, boost: Column) -> dict[str, Column]:
-    reachable = F.least(value.cast("double"), F.lit(_UNREACHABLE_TARGET))
-    return {
-        "target_cents": (reachable.cast("decimal(28,2)") * 100).cast(money.TOTAL_CENTS),
-        "count_target": count.cast("long"),
-        "cap_points": (cap.cast("decimal(3,2)") * 100).cast("int"),
-        "boost": boost.cast(money.MULTIPLIER),
-    }
+def _hundredths(value: float) -> int:
+    scaled = Decimal(str(value)) * 100
+    if scaled != int(scaled):
+        raise ValueError(f"{value} has more than two decimals.")
+    return int(scaled)

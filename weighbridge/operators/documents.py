@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from weighbridge.functions.columns import named
 from weighbridge.operators.ranges import RANGE, split_ranges
 from weighbridge.operators.records import zipped
+from weighbridge.operators.running import total, with_running
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def fragments(
-    rows: DataFrame, key: str, list_name: Column, sequence: Column, records: Column
+    rows: DataFrame, keys: Sequence[str], list_name: Column, sequence: Column, records: Column
 ) -> DataFrame:
     """One fragment per row. ``records`` is an array of structs; ``sequence`` orders a list."""
     return rows.select(
-        key,
+        *keys,
         list_name.alias("list_name"),
         sequence.alias("sequence"),
         F.coalesce(F.array_size(records), F.lit(0)).cast("long").alias("n_records"),
@@ -38,7 +39,7 @@ def array_fragments(
     sequence: str = "row_id",
 ) -> DataFrame:
     """The fragments of rows of parallel arrays, which must be arrays of strings."""
-    return fragments(rows, key, F.col(list_name), F.col(sequence), zipped(rows, arrays))
+    return fragments(rows, [key], F.col(list_name), F.col(sequence), zipped(rows, arrays))
 
 
 def nest_documents(
@@ -55,6 +56,46 @@ def nest_documents(
     )
 
 
+def nest_pages(
+    headers: DataFrame,
+    rows: DataFrame,
+    key: str,
+    lists: Sequence[str],
+    arrays: Sequence[str],
+    page_size: int,
+) -> DataFrame:
+    """Like ``nest_documents``, but cut into numbered pages of at most ``page_size`` records.
+
+    ``rows`` are parallel arrays with a ``list_name`` and a ``row_id``. Every page repeats the
+    header, and the pages' lists, put end to end, are the document's. No task holds more than
+    a page of any header, so this works for headers of any size.
+    """
+    if page_size < 1:
+        raise ValueError("A page must hold at least one record.")
+    rows = rows.where(F.col(key).isNotNull() & F.col("list_name").isin(*lists))
+    rows = rows.select(key, "list_name", "row_id", zipped(rows, arrays).alias("records"))
+    size = F.coalesce(F.array_size("records"), F.lit(0))
+
+    order = [F.array_position(F.lit(list(lists)), F.col("list_name")), "row_id"]
+    numbered = with_running(rows, split_ranges(rows, [key], order), {"end": total(size)})
+    start, page = F.col("end") - size, F.col("page")
+    pages = F.sequence(F.floor(start / page_size) + 1, F.ceil(F.col("end") / page_size))
+    skipped = F.greatest((page - 1) * page_size - start, F.lit(0))
+    on_page = F.slice("records", skipped + 1, page * page_size - start - skipped)
+    paged = numbered.where(size > 0).withColumn("page", F.explode(pages))
+    parts = fragments(paged, [key, "page"], F.col("list_name"), F.col("row_id"), on_page)
+
+    counts = rows.groupBy(key).agg(F.ceil(F.sum(size) / page_size).alias("n_pages"))
+    sheets = (
+        headers.join(counts, key, "left")
+        .withColumn("n_pages", F.greatest("n_pages", F.lit(1)))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), "n_pages")))
+        .join(_join_lists(parts, [key, "page"], lists), [key, "page"], "left")
+    )
+    rendered = render(sheets, [*headers.columns, "page", "n_pages"], lists)
+    return rendered.select(key, "page", "n_pages", "n_records", "document")
+
+
 def gather_lists(
     parts: DataFrame, key: str, lists: Sequence[str], wanted: DataFrame | None = None
 ) -> DataFrame:
@@ -62,7 +103,7 @@ def gather_lists(
 
     A document is a single value, so its text has to end up in one task. The fragments of a
     frequent key are still sorted and joined by many tasks, and not at all unless the key is
-    among the ``wanted`` ones. For documents too large to be one value, see ``paginate``.
+    among the ``wanted`` ones. For documents too large to be one value, see ``nest_pages``.
     """
     parts = parts.where(F.col(key).isNotNull() & F.col("list_name").isin(*lists))
     ranges = split_ranges(parts, [key], ["sequence"])

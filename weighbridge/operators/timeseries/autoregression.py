@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions import moments
-from weighbridge.functions.columns import all_present, month_start
+from weighbridge.functions.columns import all_present
 from weighbridge.functions.distributions import f_tail
 from weighbridge.operators.latest import latest
 from weighbridge.operators.ranges import split_ranges
@@ -14,8 +14,8 @@ from weighbridge.operators.timeseries import levels
 from weighbridge.operators.timeseries.panel import MIN_POINTS, VARIABLES, Blocks, Panel, difference
 from weighbridge.sources.workspace import checkpointed
 
-_PREFIX = "step"
-_STEP = moments.stored(_PREFIX)
+STEP = "step"
+_MOMENTS = moments.stored(STEP)
 
 
 def fit_var(panel: Panel) -> DataFrame:
@@ -39,26 +39,6 @@ def granger(panel: Panel, order: int = 0) -> DataFrame:
     return with_p_values(summary.select(*panel.keys, "n", f_statistic()))
 
 
-def rolling_granger(panel: Panel, months: int = 3) -> DataFrame:
-    """Run ``granger`` for each month with a point, on the last ``months`` calendar months."""
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("ahead")
-    lag_is_inside = month_start("ts1") > F.add_months("month_start", -months)
-    steps = (
-        panel.blocks(1)
-        .lagged(1)
-        .where(F.col("ts0").isNotNull())
-        .select("*", ahead)
-        .withColumn("month_start", F.add_months(month_start("ts0"), "ahead"))
-        .withColumns({name: F.when(lag_is_inside, F.col(name)) for name in ("y1", "x1")})
-    )
-    summary = (
-        steps.groupBy(*panel.keys, "month_start")
-        .agg(F.min("ahead").alias("ahead"), *levels.aggregates(), *_step_aggregates())
-        .where(F.col("ahead") == 0)
-    )
-    return with_p_values(summary.select(*panel.keys, "month_start", "n", f_statistic()))
-
-
 def cross_granger(
     readings: DataFrame,
     group: str = "market_id",
@@ -86,8 +66,8 @@ def summarise(blocks: Blocks, orders: Sequence[int]) -> DataFrame:
     """One row of moments per series and ``diff_order``, for ``equation`` and ``f_statistic``."""
 
     def differenced(order: int) -> Column:
-        terms = [difference(v, order, lag).alias(f"{v}{lag}") for v in VARIABLES for lag in (0, 1)]
-        return F.struct(F.lit(order).alias("diff_order"), *terms)
+        terms = [f"{difference(v, order, lag)} AS {v}{lag}" for v in VARIABLES for lag in (0, 1)]
+        return F.expr(f"struct({order} AS diff_order, {', '.join(terms)})")
 
     steps = blocks.lagged(max(orders) + 1).select(
         *blocks.keys,
@@ -96,7 +76,7 @@ def summarise(blocks: Blocks, orders: Sequence[int]) -> DataFrame:
         F.inline(F.array(*map(differenced, orders))),
     )
     return steps.groupBy(*blocks.keys, "diff_order").agg(
-        *levels.aggregates(originals=("y", "x")), *_step_aggregates()
+        *levels.aggregates(originals=("y", "x")), *step_aggregates()
     )
 
 
@@ -104,9 +84,9 @@ def equation(variable: str) -> dict[str, Column]:
     """On a summary row: the fitted equation of ``variable``, all null if there is no sound fit."""
     # Regressing the change rather than the level gives the same residuals with less cancellation.
     change = f"d{variable}"
-    on_y, on_x = _STEP.given("x1").slope(change, "y1"), _STEP.given("y1").slope(change, "x1")
-    means = {name: moments.mean(_PREFIX, name) for name in (change, "y1", "x1")}
-    unexplained = _STEP.given("y1", "x1")(change) * (F.col("n") - 1)
+    on_y, on_x = _MOMENTS.given("x1").slope(change, "y1"), _MOMENTS.given("y1").slope(change, "x1")
+    means = {name: moments.mean(STEP, name) for name in (change, "y1", "x1")}
+    unexplained = _MOMENTS.given("y1", "x1")(change) * (F.col("n") - 1)
     values = {
         "intercept": means[change] - on_y * means["y1"] - on_x * means["x1"],
         "coef_y": on_y + int(variable == "y"),
@@ -119,7 +99,7 @@ def equation(variable: str) -> dict[str, Column]:
 
 def f_statistic() -> Column:
     """On a summary row: ``f_stat`` for the previous ``x`` in the equation of ``y``."""
-    t_ratio = _STEP.t_ratio("dy", ["y1", "x1"], _freedom())
+    t_ratio = _MOMENTS.t_ratio("dy", ["y1", "x1"], _freedom())
     return F.when(_is_sound("dy"), F.pow(t_ratio, 2)).alias("f_stat")
 
 
@@ -131,8 +111,9 @@ def with_p_values(tests: DataFrame) -> DataFrame:
     )
 
 
-def _step_aggregates() -> list[Column]:
-    return moments.covariances(_PREFIX, levels.step_terms(lags=0))
+def step_aggregates() -> list[Column]:
+    """Over lagged rows: the moments of the changes and the previous levels."""
+    return moments.covariances(STEP, levels.step_terms(lags=0))
 
 
 def _freedom() -> Column:
@@ -141,4 +122,4 @@ def _freedom() -> Column:
 
 
 def _is_sound(change: str) -> Column:
-    return levels.can_model_pair() & _STEP.independent(["y1", "x1", change], levels.noise)
+    return levels.can_model_pair() & _MOMENTS.independent(["y1", "x1", change], levels.noise)

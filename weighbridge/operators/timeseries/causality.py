@@ -103,8 +103,8 @@ def _last_differences(blocks: Blocks, max_order: int) -> DataFrame:
     """Per series, arrays of each variable's last value and last differences of rising order."""
 
     def last(name: str) -> Column:
-        values = [F.max_by(difference(name, order), "ts0") for order in range(max_order + 1)]
-        return F.array(*values).alias(f"last_{name}")
+        values = [f"max_by({difference(name, order)}, ts0)" for order in range(max_order + 1)]
+        return F.expr(f"array({', '.join(values)}) AS last_{name}")
 
     return blocks.lagged(max_order).groupBy(*blocks.keys).agg(*map(last, VARIABLES))
 

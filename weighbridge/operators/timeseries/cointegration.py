@@ -25,15 +25,15 @@ def engle_granger(blocks: Blocks, alpha: float = 0.05) -> DataFrame:
     The residual is linear in ``y`` and ``x``, so its moments follow from theirs and one pass over
     the points serves both regressions. A collinear pair counts as cointegrated without a test.
     """
-    is_first_step = F.col("y2").isNull()
     summary = (
         blocks.lagged(DEPTH)
         .groupBy(*blocks.keys)
         .agg(
             *levels.aggregates(),
             *moments.covariances("later", levels.step_terms(lags=1)),
+            *moments.raw_products("raw", levels.step_terms(lags=1)),
             *[
-                F.max(F.when(is_first_step, value)).alias(f"first_{name}")
+                F.expr(f"max(IF(y2 IS NULL, {value}, NULL)) AS first_{name}")
                 for name, value in levels.step_terms(lags=0).items()
             ],
         )
@@ -104,21 +104,30 @@ def _residual_moments() -> dict[str, Column]:
 
     ``shared`` covers the rows that allow one lag; ``every`` adds the series' first step.
     """
-    slope, intercept, n = F.col("slope"), F.col("intercept"), F.col("n")
-    sources = {"de": ("dy", "dx"), "e1": ("y1", "x1"), "de1": ("dy1", "dx1")}
+    slope, n = F.col("slope"), F.col("n")
+    # The fitted line passes through the means, so levels taken from there need no intercept.
+    origins = {f"{name}1": moments.mean(levels.PREFIX, name) for name in VARIABLES}
+
+    def from_origin(prefix: str, term: str) -> Column:
+        return F.col(f"{prefix}_{term}") - origins.get(term, 0)
 
-    def residual(name: str, prefix: str) -> Column:
-        y, x = (F.col(f"{prefix}_{term}") for term in sources[name])
-        return y - slope * x - (intercept if name == "e1" else 0)
+    def mean_product(a: str, b: str) -> Column:
+        if a not in origins and b not in origins:
+            return moments.stored("raw")(a, b)
+        of_means = from_origin("later_mean", a) * from_origin("later_mean", b)
+        return moments.stored("later")(a, b) + of_means
 
-    centred = moments.stored("later")
+    sources = {"de": ("dy", "dx"), "e1": ("y1", "x1"), "de1": ("dy1", "dx1")}
+    shared = Moments(mean_product)
     for name, (y, x) in sources.items():
-        centred = centred.with_sum(name, y, -slope, x)
-    means = {name: residual(name, "later_mean") for name in sources}
-    first = {name: residual(name, "first") for name in ("de", "e1")}
-    shared = Moments(lambda a, b: centred(a, b) + means[a] * means[b])
-    every = Moments(lambda a, b: F.try_divide(shared(a, b) * (n - 2) + first[a] * first[b], n - 1))
-    return shared.columns("shared", sources) | every.columns("every", first)
+        shared = shared.with_sum(name, y, -slope, x)
+
+    def first(name: str) -> Column:
+        y, x = sources[name]
+        return from_origin("first", y) - slope * from_origin("first", x)
+
+    every = Moments(lambda a, b: F.try_divide(shared(a, b) * (n - 2) + first(a) * first(b), n - 1))
+    return shared.columns("shared", sources) | every.columns("every", ["de", "e1"])
 
 
 def _with_long_run_relation(summary: DataFrame) -> DataFrame:

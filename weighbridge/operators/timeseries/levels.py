@@ -23,9 +23,9 @@ def aggregates(originals: tuple[str, str] = ("y0", "x0")) -> list[Column]:
     """
     return [
         F.count("y0").alias("n"),
-        *moments.covariances(PREFIX, {name: F.col(f"{name}0") for name in VARIABLES}),
+        *moments.covariances(PREFIX, {name: f"{name}0" for name in VARIABLES}),
         *[
-            (F.max(F.abs(original)) * RELATIVE_NOISE).alias(f"noise_{name}")
+            F.expr(f"max(abs({original})) * {RELATIVE_NOISE} AS noise_{name}")
             for name, original in zip(VARIABLES, originals, strict=True)
         ],
     ]
@@ -53,14 +53,13 @@ def can_model_pair() -> Column:
     return can_test("y", "x") & ~is_collinear()
 
 
-def step_terms(lags: int) -> dict[str, Column]:
-    """Over lagged rows: differences ``dy``, previous levels ``y1`` and, with a lag, ``dy1``.
+def step_terms(lags: int) -> dict[str, str]:
+    """SQL on lagged rows: differences ``dy``, previous levels ``y1`` and, with a lag, ``dy1``.
 
     The same terms exist for ``x``. All are null in the rows where any is.
     """
     terms = {}
     for name in VARIABLES:
-        terms |= {f"d{name}": difference(name), f"{name}1": F.col(f"{name}1")}
+        terms |= {f"d{name}": difference(name), f"{name}1": f"{name}1"}
         terms |= {f"d{name}{lag}": difference(name, lag=lag) for lag in range(1, lags + 1)}
-    is_usable = F.col(f"y{lags + 1}").isNotNull()
-    return {name: F.when(is_usable, value) for name, value in terms.items()}
+    return {name: f"IF(y{lags + 1} IS NULL, NULL, {value})" for name, value in terms.items()}

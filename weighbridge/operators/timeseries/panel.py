@@ -14,6 +14,7 @@ from weighbridge.session import BLOCK_ROWS
 from weighbridge.sources.workspace import checkpointed
 
 VARIABLES = ("y", "x")
+_POINT = ("ts", *VARIABLES)
 
 # Shorter series are not tested.
 MIN_POINTS = 20
@@ -76,25 +77,23 @@ class Panel:
 
         size = max(BLOCK_ROWS.read(self.points.sparkSession), depth)
         in_time = Window.partitionBy(*piece).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
-        index, is_point = F.col("index"), F.col("ts").isNotNull()
-        home = F.when(is_point, F.floor(index / size)).otherwise(0)
-        reach = F.when(is_point, F.floor((index + depth) / size)).otherwise(0)
-        packed = (
+        home, reach = (f"IF(ts IS NULL, 0, (index + {ahead}) DIV {size})" for ahead in (0, depth))
+        frame = (
             placed.withColumn("index", F.count("ts").over(in_time) - 1)
-            .withColumn("block", F.explode(F.sequence(home, reach)))
+            .withColumn("block", F.expr(f"explode(sequence({home}, {reach}))"))
             .groupBy(*piece, "block")
             .agg(
-                F.count_if(F.col("is_context") | (F.col("block") > home)).alias("n_context"),
-                F.sort_array(F.collect_list(F.when(is_point, F.struct("ts", *VARIABLES)))).alias("p"),
+                F.expr(f"int(count_if(is_context OR block > {home})) AS n_context"),
+                F.expr("sort_array(collect_list(IF(ts IS NULL, NULL, struct(ts, y, x)))) AS points"),
+            )
+            .where("size(points) > n_context OR n_context = 0")
+            .select(
+                *self.keys,
+                F.xxhash64(RANGE, "block").alias("block_id"),
+                "n_context",
+                F.expr("size(points) - n_context AS n_own"),
+                *[f"points.{name}" for name in _POINT],
             )
-        )
-        is_needed = (F.size("p") > F.col("n_context")) | (F.col("n_context") == 0)
-        frame = packed.where(is_needed).select(
-            *self.keys,
-            F.xxhash64(RANGE, "block").alias("block_id"),
-            F.col("n_context").cast("int"),
-            (F.size("p") - F.col("n_context")).cast("int").alias("n_own"),
-            *[F.col("p")[name].alias(name) for name in ("ts", *VARIABLES)],
         )
         return Blocks(frame, self.keys, depth)
 
@@ -138,22 +137,21 @@ class Blocks:
         """
         if depth > self.depth:
             raise ValueError(f"These blocks look back {self.depth} points, not {depth}.")
-        names = ("ts", *VARIABLES)
-        padded = {name: F.concat(F.array_repeat(F.lit(None), depth), name) for name in names}
-        shifted = [
-            F.slice(name, F.col("n_context") + (depth - lag + 1), "n_own").alias(f"{name}{lag}")
-            for name in names
+        padded = {n: F.expr(f"concat(array_repeat(NULL, {depth}), {n})") for n in _POINT}
+        shifted = {
+            f"{name}{lag}": f"slice({name}, n_context + {depth - lag + 1}, n_own)"
+            for name in _POINT
             for lag in range(depth + 1)
-        ]
-        points = F.inline_outer(F.arrays_zip(*shifted))
+        }
+        points = F.expr(f"inline_outer(arrays_zip({', '.join(shifted.values())}))").alias(*shifted)
         return self.frame.withColumns(padded).select(*self.keys, *carry, points)
 
 
-def difference(variable: str, order: int = 1, lag: int = 0) -> Column:
-    """In ``lagged`` rows: a variable differenced ``order`` times, ``lag`` points back."""
+def difference(variable: str, order: int = 1, lag: int = 0) -> str:
+    """SQL on ``lagged`` rows: a variable differenced ``order`` times, ``lag`` points back."""
     if order == 0:
-        return F.col(f"{variable}{lag}")
-    return difference(variable, order - 1, lag) - difference(variable, order - 1, lag + 1)
+        return f"{variable}{lag}"
+    return f"({difference(variable, order - 1, lag)} - {difference(variable, order - 1, lag + 1)})"
 
 
 def _standard_columns(rows: DataFrame, keep: Sequence[str], ts: str, y: str, x: str) -> DataFrame:

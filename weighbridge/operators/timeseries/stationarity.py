@@ -1,6 +1,6 @@
 """Augmented Dickey-Fuller tests for a unit root, and differencing until there is none."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,6 @@ from weighbridge.sources.workspace import checkpointed
 _FAN_IN = 16
 
 _FIT = "lags int, tau double"
-_ARROW_FIT = pa.struct([("lags", pa.int32()), ("tau", pa.float64())])
 
 
 def adf_fixed_lag(panel: Panel) -> DataFrame:
@@ -74,8 +73,8 @@ def make_stationary(panel: Panel, alpha: float = 0.05, max_order: int = 3) -> Da
     passing = lookup(blocks.frame, chosen, panel.keys, spread_by="block_id")
 
     def differenced(name: str) -> Column:
-        cases = [F.when(F.col("diff_order") == order, difference(name, order)) for order in orders]
-        return F.coalesce(*cases).alias(name)
+        cases = " ".join(f"WHEN {order} THEN {difference(name, order)}" for order in orders)
+        return F.expr(f"CASE diff_order {cases} END AS {name}")
 
     return (
         Blocks(passing, blocks.keys, blocks.depth)
@@ -123,69 +122,66 @@ def unit_root_tests(blocks: Blocks, orders: Sequence[int]) -> DataFrame:
     cases = (
         lookup(blocks.frame, long_series, keys, spread_by="block_id", how="left")
         .select(*keys, "block_id", "n_context", "n_own", "n", F.inline(F.array(*variables)))
-        .withColumn("diff_order", F.explode(F.lit(list(orders))))
-    )
-    fits = cases.where(F.col("n").isNull()).select(
-        *keys,
-        "variable",
-        "diff_order",
-        F.col("n_own").cast("long").alias("n"),
-        F.arrow_udf(_fit_whole, _FIT)("values", "diff_order").alias("fit"),
+        .withColumn("largest", F.expr("greatest(array_max(values), -array_min(values))"))
     )
+
+    def tested(rows: DataFrame, fit: Callable, *inputs: str) -> DataFrame:
+        result = F.arrow_udf(fit, _FIT)(*inputs, "diff_order", "largest").alias("fit")
+        by_order = rows.withColumn("diff_order", F.explode(F.lit(list(orders))))
+        return by_order.select(*keys, "variable", "diff_order", "n", result)
+
+    whole = cases.where(F.col("n").isNull()).withColumn("n", F.col("n_own").cast("long"))
+    fits = tested(whole, _fit_whole, "values")
     if most_blocks:
-        pieces = cases.where(F.col("n").isNotNull())
-        fits = fits.unionByName(_fit_in_pieces(pieces, keys, blocks.depth, most_blocks))
+        factors = _block_factors(cases.where(F.col("n").isNotNull()), blocks.depth, max(orders))
+        merged = _merge_in_a_tree(factors, [*keys, "variable", "n"], most_blocks)
+        fits = fits.unionByName(tested(merged, _fit_merged, "factor", "head", "n"))
     return fits.select(*keys, "variable", "diff_order", "n", "fit.*").withColumn(
         "p_value", DICKEY_FULLER.p_value(F.col("tau"))
     )
 
 
-def _fit_in_pieces(pieces: DataFrame, keys: list[str], depth: int, most_blocks: int) -> DataFrame:
-    test = [*keys, "variable", "diff_order", "n"]
-    factor = F.arrow_udf(_factor_block, "array<double>")("values", "diff_order", "n_context", "n")
-    partial = pieces.select(
-        *test,
-        F.col("block_id").alias("branch"),
-        factor.alias("factor"),
-        # A block with less than full context begins where its series begins.
-        F.when(F.col("n_context") < depth, F.slice("values", 1, depth)).alias("head"),
-        F.greatest(F.array_max("values"), -F.array_min("values")).alias("largest"),
-    )
+def _block_factors(pieces: DataFrame, depth: int, max_order: int) -> DataFrame:
+    """Add each block's ``factor``, with enough lags for all orders, and what it has of the ``head``."""
+
+    @F.arrow_udf("array<double>")
+    def factor(blocks: pa.Array, contexts: pa.Array, lengths: pa.Array) -> pa.Array:
+        def of_block(values: np.ndarray, n_context: int, n: int) -> np.ndarray:
+            lags = lag_regression.max_lag(n) + max_order
+            spare_context = max(0, n_context - (lags + 1))
+            return lag_regression.block_factor(values[spare_context:], lags).ravel()
+
+        return pa.array(per_row(of_block, blocks, contexts, lengths), DOUBLES)
+
+    # A block with less than full context begins where its series begins.
+    head = F.when(F.col("n_context") < depth, F.slice("values", 1, depth))
+    return pieces.withColumns({"factor": factor("values", "n_context", "n"), "head": head})
+
+
+def _merge_in_a_tree(factors: DataFrame, keys: list[str], most_blocks: int) -> DataFrame:
     branches = 1
     while branches < most_blocks:
         branches *= _FAN_IN
     while branches > 1:
         branches //= _FAN_IN
-        partial = partial.groupBy(*test, F.pmod("branch", F.lit(branches)).alias("branch")).agg(
+        factors = factors.groupBy(*keys, F.pmod("block_id", F.lit(branches)).alias("block_id")).agg(
             F.arrow_udf(_merge, "array<double>")(F.collect_list("factor")).alias("factor"),
+            # Each head is a start of the longest one, which is therefore the greatest.
             F.max("head").alias("head"),
             F.max("largest").alias("largest"),
         )
-    fit = F.arrow_udf(_fit_merged, _FIT)("factor", "head", "diff_order", "n", "largest")
-    return partial.select(*test, fit.alias("fit"))
+    return factors
 
 
-def _fit_whole(series: pa.Array, orders: pa.Array) -> pa.Array:
-    def fit(values: np.ndarray, order: int) -> tuple:
-        points = np.diff(values, order)
-        if len(points) < MIN_POINTS:
-            return None, None
-        factor = lag_regression.block_factor(points, lag_regression.max_lag(len(points)))
-        noise = abs(values).max() * RELATIVE_NOISE
-        return lag_regression.best_fit(factor, points, len(points), noise)
+def _fit_whole(series: pa.Array, orders: pa.Array, largest: pa.Array) -> pa.Array:
+    points = per_row(np.diff, series, orders)
 
-    return pa.array(per_row(fit, series, orders), _ARROW_FIT)
+    def factors(members: np.ndarray, most: int) -> np.ndarray:
+        step = max(1, lag_regression.SLICE_ROWS // len(points[members[0]]))
+        slices = [[points[i] for i in members[at : at + step]] for at in range(0, len(members), step)]
+        return np.concatenate([lag_regression.short_factors(some, most) for some in slices])
 
-
-def _factor_block(
-    blocks: pa.Array, orders: pa.Array, contexts: pa.Array, lengths: pa.Array
-) -> pa.Array:
-    def factor(values: np.ndarray, order: int, n_context: int, n: int) -> np.ndarray:
-        lags = lag_regression.max_lag(n - order)
-        spare_context = max(0, n_context - (order + lags + 1))
-        return lag_regression.block_factor(np.diff(values[spare_context:], order), lags).ravel()
-
-    return pa.array(per_row(factor, blocks, orders, contexts, lengths), DOUBLES)
+    return _fit_alike(factors, points, np.array([len(one) for one in points]), largest)
 
 
 def _merge(factor_lists: pa.Array) -> pa.Array:
@@ -196,15 +192,38 @@ def _merge(factor_lists: pa.Array) -> pa.Array:
 
 
 def _fit_merged(
-    factors: pa.Array, heads: pa.Array, orders: pa.Array, lengths: pa.Array, largest: pa.Array
+    factors: pa.Array, heads: pa.Array, lengths: pa.Array, orders: pa.Array, largest: pa.Array
 ) -> pa.Array:
-    def fit(factor: np.ndarray, head: np.ndarray, order: int, n: int, scale: float) -> tuple:
-        if n - order < MIN_POINTS:
-            return None, None
-        noise = scale * RELATIVE_NOISE
-        return lag_regression.best_fit(_square(factor), np.diff(head, order), n - order, noise)
+    def at_order(factor: np.ndarray, head: np.ndarray, n: int, order: int) -> np.ndarray:
+        lags = lag_regression.max_lag(n - order)
+        return lag_regression.differenced_factor(_square(factor), head, order, lags)
+
+    differenced = per_row(at_order, factors, heads, lengths, orders)
+    return _fit_alike(
+        lambda members, _: np.stack([differenced[i] for i in members]),
+        per_row(np.diff, heads, orders),
+        lengths.to_numpy() - orders.to_numpy(),
+        largest,
+    )
+
 
-    return pa.array(per_row(fit, factors, heads, orders, lengths, largest), _ARROW_FIT)
+def _fit_alike(
+    factors: Callable[[np.ndarray, int], np.ndarray],
+    heads: Sequence[np.ndarray],
+    n: np.ndarray,
+    largest: pa.Array,
+) -> pa.Array:
+    """Fit the series that are long enough, taking those with the same most lags together."""
+    noise = largest.to_numpy(zero_copy_only=False) * RELATIVE_NOISE
+    most_lags = np.where(n >= MIN_POINTS, list(map(lag_regression.max_lag, n.tolist())), 0)
+    lags, tau = np.zeros(len(n), np.int32), np.full(len(n), np.nan)
+    for most in set(most_lags.tolist()) - {0}:
+        members = np.flatnonzero(most_lags == most)
+        starts = np.stack([heads[i][: most + 1] for i in members])
+        lags[members], tau[members] = lag_regression.best_fits(
+            factors(members, most), starts, n[members], noise[members]
+        )
+    return pa.StructArray.from_arrays([lags, tau], ["lags", "tau"], mask=pa.array(np.isnan(tau)))
 
 
 def _square(flat: np.ndarray) -> np.ndarray:

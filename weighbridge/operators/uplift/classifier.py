@@ -34,6 +34,7 @@ HIDDEN_UNITS = 5
 SEED = 42
 
 _SAVED_MARKER = "_SAVED"
+_SLIVER = 0.005
 
 
 class Classifier:
@@ -98,7 +99,11 @@ class Classifier:
         kind, label, weight, settings = self._recipe
         stages = _stages(kind, self.features, label, weight, settings)
         lowest, highest = rows.agg(F.min(named(label)), F.max(named(label))).first()
-        self._model = Pipeline(stages=stages if lowest != highest else stages[:1]).fit(rows)
+        if lowest == highest:
+            stages = stages[:1]
+        elif isinstance(stages[-1], LinearSVC):
+            rows = _set_apart(rows, self.features)
+        self._model = Pipeline(stages=stages).fit(rows)
         return self
 
     def forget(self) -> None:
@@ -148,6 +153,21 @@ def logistic(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def _set_apart(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Move each training row by a seeded sliver of every feature's standard deviation.
+
+    Many identical rows put one large kink into the hinge loss, on which Spark's optimiser stalls
+    short of the minimum. Set apart, they make many small ones, and the minimum barely moves.
+    """
+    deviations = rows.agg(*[F.stddev_pop(named(name)) for name in features]).first()
+    return rows.withColumns(
+        {
+            name: named(name) + F.randn(SEED + (index << 32)) * (_SLIVER * deviation)
+            for index, (name, deviation) in enumerate(zip(features, deviations, strict=True))
+        }
+    )
+
+
 def _stages(
     kind: str, features: Sequence[str], label: str, weight: str | None, settings: dict[str, Any]
 ) -> list[VectorAssembler | Estimator]:

@@ -106,6 +106,11 @@ def ahp_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.consistency(_sets(spark, data_dir)[0])
 
 
+def ahp_judgment_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show buyers whose judgments contradict each other which answers stray, and how far."""
+    return weights.review(_sets(spark, data_dir)[0])
+
+
 def ahp_incomplete_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover weights for buyers who skipped or spoiled some comparisons."""
     return weights.completed_weights(_sets(spark, data_dir)[0])

@@ -146,6 +146,18 @@ CONSISTENCY = f"""
     )
 """
 
+JUDGMENT_REVIEW = f"""
+    WITH solved AS MATERIALIZED ({_SOLVED})
+    SELECT profile_id, parent_path, line AS crit_a, criterion AS crit_b, entry AS ratio,
+           a.weight / b.weight AS implied_ratio,
+           greatest(entry / implied_ratio, implied_ratio / entry) AS deviation
+    FROM ({MATRIX_CELLS})
+    JOIN ({CONSISTENCY}) USING (profile_id, parent_path)
+    JOIN (SELECT * RENAME (criterion AS line) FROM solved) a USING (profile_id, parent_path, line)
+    JOIN solved b USING (profile_id, parent_path, criterion)
+    WHERE NOT consistent AND line < criterion
+"""
+
 # The number of profiles takes the place of the profile, as the label of a consensus matrix.
 _CONSENSUS_CELLS = f"""
     SELECT count(*) AS profile_id, parent_path, line, criterion, geomean(entry) AS entry

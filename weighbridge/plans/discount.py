@@ -131,6 +131,13 @@ def discount_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return _repriced_by_portfolio(spark, data_dir).select("offer_id", PORTFOLIO, *_PRICE)
 
 
+def discount_portfolio_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State for each portfolio the discount allowed and used, and the multiplier for the rest."""
+    portfolios = read_table(spark, data_dir, "portfolios")
+    budgets = budget.portfolio_budgets(_offers(spark, data_dir), portfolios)
+    return reports.budget_statement(budgets, [PORTFOLIO])
+
+
 def discount_portfolio_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per portfolio which target decided, whether the cap held and if prices fell below 0."""
     return reports.audit_portfolios(
@@ -166,7 +173,7 @@ def discount_customer_documents(
     )
     entry = F.struct("offer_id", PORTFOLIO, F.col("net_amount").cast("string").alias("net_amount"))
     list_name = F.when(F.col("rule") == BOOSTED_RULE, lists[0]).otherwise(lists[1])
-    parts = documents.fragments(offers, key, list_name, F.col("offer_id"), F.array(entry))
+    parts = documents.fragments(offers, [key], list_name, F.col("offer_id"), F.array(entry))
     totals = offers.groupBy(key).agg(F.sum("net_amount").alias("total_net"))
 
     rendered = documents.render(documents.gather_lists(parts, key, lists), [key], lists)

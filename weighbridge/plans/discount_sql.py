@@ -92,15 +92,20 @@ ELIGIBILITY = f"""
     FROM ({_SHARED})
 """
 
-BUDGET_STATEMENT = f"""
-    SELECT coalesce(sum(cap * amount) FILTER (rule = 1), 0)::DECIMAL(28, 4) AS allowed1,
-           coalesce(sum(cap * amount) FILTER (rule = 2), 0)::DECIMAL(28, 4) AS allowed2,
-           coalesce(max(o.used1), 0)::DECIMAL(28, 2) AS used1,
-           coalesce(max(o.used2), 0)::DECIMAL(28, 2) AS used2,
-           coalesce(max(budget - o.used1), 0)::DECIMAL(28, 4) AS available,
-           max((o.used1 + o.used2)::DOUBLE / gross::DOUBLE) AS first_pass_rate,
-           coalesce(max(rebalance), 1)::DOUBLE AS multiplier
-    FROM ({_SHARED}) AS o
+_STATEMENT_LINES = """
+    coalesce(sum(cap * amount) FILTER (rule = 1), 0)::DECIMAL(28, 4) AS allowed1,
+    coalesce(sum(cap * amount) FILTER (rule = 2), 0)::DECIMAL(28, 4) AS allowed2,
+    coalesce(max(o.used1), 0)::DECIMAL(28, 2) AS used1,
+    coalesce(max(o.used2), 0)::DECIMAL(28, 2) AS used2,
+    coalesce(max(budget - o.used1), 0)::DECIMAL(28, 4) AS available,
+    max((o.used1 + o.used2)::DOUBLE / gross::DOUBLE) AS first_pass_rate,
+    coalesce(max(rebalance), 1)::DOUBLE AS multiplier
+"""
+
+BUDGET_STATEMENT = f"SELECT {_STATEMENT_LINES} FROM ({_SHARED}) o"
+
+PORTFOLIO_BUDGET_STATEMENTS = f"""
+    SELECT portfolio_id, {_STATEMENT_LINES} FROM ({_PER_PORTFOLIO}) o GROUP BY portfolio_id
 """
 
 EFFECTIVE_RATES = f"""

@@ -70,6 +70,17 @@ def records_documents(
     return nested
 
 
+def records_document_pages(
+    spark: SparkSession, data_dir: str, *, page_size: int = 100, output: str | None = None
+) -> DataFrame:
+    """Write the documents as pages of bounded size, for headers too large for one JSON line."""
+    rows = read_table(spark, data_dir, "doc_arrays")
+    headers = read_table(spark, data_dir, "doc_headers")
+    pages = checkpointed(documents.nest_pages(headers, rows, HEADER, LISTS, FIELDS, page_size))
+    json_lines.write_documents(pages, output or new_folder(spark, "document-pages"))
+    return pages
+
+
 def records_documents_readback(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -55,6 +55,19 @@ DOCUMENTS = f"""
     GROUP BY header_id, branch_no, revision, title
 """
 
+DOCUMENT_PAGES = f"""
+    SELECT header_id, page, n_pages, count(pos) AS n_records,
+           to_json(struct_pack(header_id, branch_no, revision, title, page, n_pages, {_LISTS}))
+               ::VARCHAR AS document
+    FROM (
+        SELECT *, (count(*) OVER header + 99) // 100 AS n_pages,
+               (row_number() OVER (header ORDER BY list_name DESC, row_id, pos) + 99) // 100 AS page
+        FROM doc_headers LEFT JOIN ({_LISTED}) USING (header_id)
+        WINDOW header AS (PARTITION BY header_id)
+    )
+    GROUP BY header_id, branch_no, revision, title, page, n_pages
+"""
+
 DOCUMENT_ARRAYS = f"""
     SELECT header_id, list_name,
            coalesce(list(code ORDER BY row_id, pos) FILTER (pos IS NOT NULL), []) AS code,

@@ -12,6 +12,7 @@ from weighbridge.operators.timeseries import (
     causality,
     cointegration,
     merge,
+    monthly,
     stationarity,
 )
 from weighbridge.operators.timeseries.panel import VARIABLES, Panel
@@ -99,7 +100,7 @@ def ts_granger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ts_rolling_granger(spark: SparkSession, data_dir: str, *, months: int = 3) -> DataFrame:
     """Follow, month by month, whether x has been leading y over the last few months."""
-    return autoregression.rolling_granger(_panel(spark, data_dir), months).drop("p_var")
+    return monthly.rolling_granger(_panel(spark, data_dir), months).drop("p_var")
 
 
 def ts_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:

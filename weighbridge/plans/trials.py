@@ -64,7 +64,7 @@ def model_comparison(
     """
     check_kinds(models)
     csv_dir = csv_dir or _restored_files(spark, data_dir)
-    names = csv_files.header_names(spark, csv_dir)
+    names = csv_files.header_names(spark, csv_dir) or TRIAL_SCHEMA.names
     numbers = StructType([StructField(name, DoubleType()) for name in names])
     rows = csv_files.read_good_rows(spark, csv_dir, numbers).drop("file_name")
     features = experiment.feature_names(rows, exclude=["id"])

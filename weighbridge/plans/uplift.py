@@ -103,9 +103,15 @@ def model_save_load(
     trained = Classifier(model, features, weight=WEIGHT)
     trained.fit(subjects.where(F.col("treatment") == ARMS["treated"])).save(spark, model_dir)
 
-    prospects = read_table(spark, data_dir, "prospects").dropDuplicates(["prospect_id"])
-    scored = Classifier.load(spark, model_dir).score(prospects, "loaded_prob")
-    return trained.score(scored, "trained_prob").select("prospect_id", "trained_prob", "loaded_prob")
+    scored = trained.score(_distinct_prospects(spark, data_dir), "trained_prob")
+    scored = Classifier.load(spark, model_dir).score(scored, "loaded_prob")
+    return scored.select("prospect_id", "trained_prob", "loaded_prob")
+
+
+def model_score(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Score prospects with a model that an earlier run saved, without training anything."""
+    model = Classifier.load(spark, model_dir)
+    return model.score(_distinct_prospects(spark, data_dir), "score").select("prospect_id", "score")
 
 
 def uplift_scores(
@@ -139,8 +145,7 @@ def uplift_best_model(
     winner = arm_models.best_model(write_table(report, f"{output}/report"), candidates)
     trained[winner].save(spark, f"{output}/winner")
 
-    prospects = read_table(spark, data_dir, "prospects").dropDuplicates(["prospect_id"])
-    scored = trained[winner].with_uplift(prospects)
+    scored = trained[winner].with_uplift(_distinct_prospects(spark, data_dir))
     return scored.select("prospect_id", F.lit(winner).alias("model"), *UPLIFT_COLUMNS)
 
 
@@ -240,6 +245,10 @@ def _weighted_subjects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, l
     return experiment.with_class_weights(experiment.usable(subjects, features)), features
 
 
+def _distinct_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "prospects").dropDuplicates(["prospect_id"])
+
+
 def _classify(
     spark: SparkSession,
     data_dir: str,

@@ -5,6 +5,7 @@ as text, and cast only if they have exactly the form of a number.
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """The column names in the header line of the files in ``folder``."""
-    return spark.read.csv(folder, header=True, recursiveFileLookup=True).columns
+    """The column names in the header that the files in ``folder`` share; none without files."""
+    files = spark.read.text(folder).inputFiles()
+    return spark.read.csv(unquote(files[0]), header=True).columns if files else []
 
 
 def read_good_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

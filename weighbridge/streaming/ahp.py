@@ -9,7 +9,7 @@ from weighbridge.operators.ahp.judgments import ANSWER, PROFILE, VERSION
 from weighbridge.operators.latest import latest
 from weighbridge.sources.batch_table import MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, per_batch, touched_history
+from weighbridge.streaming.job import StreamJob, only_touched, per_batch
 
 
 def current_leaf_weights(log: DataFrame, folder: str, hierarchy: Hierarchy) -> StreamJob:
@@ -25,7 +25,7 @@ def current_leaf_weights(log: DataFrame, folder: str, hierarchy: Hierarchy) -> S
     def handle(batch: DataFrame, batch_no: int) -> None:
         answers.write(batch_no, judgments.current_answers(batch, hierarchy))
         touched = checkpointed(batch.select(PROFILE).distinct())
-        known = latest(touched_history(answers, touched, VERSION), ANSWER, VERSION)
+        known = latest(only_touched(answers.history(), touched, VERSION), ANSWER, VERSION)
         per_profile = (
             weights.leaf_weights(judgments.judgment_sets(known, hierarchy), hierarchy)
             .groupBy(PROFILE)

@@ -33,14 +33,13 @@ def monthly_spend(offers: DataFrame, folder: str, portfolios: DataFrame) -> Stre
     """Keep each known portfolio's base discount per month current, and flag it above the cap."""
     table = MergedTable(offers.sparkSession, f"{folder}/table", keys=(PORTFOLIO, "month_start"))
     caps = terms.portfolio_terms(portfolios).select(PORTFOLIO, "cap_points")
-    cents = F.col("cents").cast(money.TOTAL_CENTS)
     totals = (
         terms.priced(offers.where(F.col(PORTFOLIO).isNotNull()))
         .groupBy(PORTFOLIO, month_start("created_at").alias("month_start"))
         .agg(
             F.count("*").alias("n_offers"),
-            F.sum(cents).alias("gross"),
-            F.sum(cents - F.col("base_cents")).alias("spent"),
+            money.total("cents").alias("gross"),
+            money.total("cents - base_cents").alias("spent"),
         )
     )
     gross, spent = F.col("gross"), F.col("spent")

@@ -1,8 +1,10 @@
 """Streaming queries with their result tables, and the folder source that feeds them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -52,9 +54,23 @@ def per_batch(
     return StreamJob(writer.option("checkpointLocation", f"{folder}/checkpoint"), result)
 
 
-def touched_history(table: AppendedTable, touched: DataFrame, spread_by: str) -> DataFrame:
-    """All stored rows of the keys in ``touched``, which has just the key columns."""
-    return lookup(table.history(), touched, touched.columns, spread_by, how="left_semi")
+def once_each(rows: DataFrame, id_column: str) -> DataFrame:
+    """Pass on the first row of each id, however late its copies come.
+
+    Spark sends all copies of an id to one task, so most of them are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch[id_column]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([id_column])
+
+
+def only_touched(stored: DataFrame, touched: DataFrame, spread_by: str) -> DataFrame:
+    """The stored rows of the keys in ``touched``, which has just the key columns."""
+    return lookup(stored, touched, touched.columns, spread_by, "left_semi").select(*stored.columns)
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.operators import documents, records
-from weighbridge.operators.lookup import lookup
-from weighbridge.sources.batch_table import BATCH, AppendedTable, MergedTable
+from weighbridge.sources.batch_table import AppendedTable, MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, appending, per_batch, touched_history
+from weighbridge.streaming.job import StreamJob, appending, only_touched, per_batch
 
 
 def zipped_records(
@@ -39,9 +38,8 @@ def current_documents(
     def handle(batch: DataFrame, batch_no: int) -> None:
         received.write(batch_no, batch)
         touched = checkpointed(batch.select(key).distinct())
-        parts = touched_history(received, touched, spread_by="sequence").drop(BATCH)
-        changed = lookup(headers, touched, [key], spread_by=key, how="left_semi")
-        nested = documents.nest_documents(changed.select(*headers.columns), parts, key, lists)
-        table.write(batch_no, nested)
+        parts = only_touched(received.read(), touched, spread_by="sequence")
+        changed = only_touched(headers, touched, spread_by=key)
+        table.write(batch_no, documents.nest_documents(changed, parts, key, lists))
 
     return per_batch(fragments.where(F.col("list_name").isin(*lists)), folder, handle, table.read)

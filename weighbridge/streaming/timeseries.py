@@ -3,28 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.operators.timeseries import autoregression, merge
+from weighbridge.functions.columns import month_start
+from weighbridge.operators.latest import latest
+from weighbridge.operators.timeseries import merge, monthly
+from weighbridge.operators.timeseries.monthly import MONTH
 from weighbridge.operators.timeseries.panel import Panel
 from weighbridge.sources.batch_table import MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, per_batch, touched_history
+from weighbridge.streaming.job import StreamJob, only_touched, per_batch
+
+SERIES = "series_id"
 
 
 def current_granger(readings: DataFrame, folder: str, alpha: float = 0.05) -> StreamJob:
     """Keep each series' lag-one Granger test current.
 
-    A late point or a correction changes which points are neighbours, so the series that a batch
-    touches are tested again from their stored points.
+    A late point or a correction changes which points are neighbours, so the months that a batch
+    touches are summarised again from their stored points. All other months keep their summaries.
     """
     spark = readings.sparkSession
     points = merge.stored_panel(spark, f"{folder}/points")
-    table = MergedTable(spark, f"{folder}/table", keys=("series_id",))
+    summaries = MergedTable(spark, f"{folder}/months", keys=(SERIES, MONTH))
+    table = MergedTable(spark, f"{folder}/table", keys=(SERIES,))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         merge.merge_delivery(points, batch_no, batch)
-        touched = checkpointed(batch.select(*table.keys).distinct())
-        panel = Panel.from_readings(touched_history(points, touched, points.version))
-        tests = autoregression.granger(panel).drop("p_var")
+        touched = checkpointed(batch.select(SERIES, month_start("ts").alias(MONTH)).distinct())
+        (earliest,) = touched.agg(F.min(MONTH)).first()
+        recent = points.history().where(F.col("ts") >= F.lit(earliest).cast("timestamp_ntz"))
+        changed = only_touched(recent.withColumn(MONTH, month_start("ts")), touched, points.version)
+        summaries.write(batch_no, monthly.summarise_months(Panel.from_readings(changed)))
+
+        of_series = only_touched(summaries.history(), touched.select(SERIES), MONTH)
+        current = latest(of_series, summaries.keys, summaries.version)
+        tests = monthly.granger_from_months(current, [SERIES]).drop("p_var")
         table.write(batch_no, tests.withColumn("causal", F.col("p_ssr") < alpha))
 
     return per_batch(readings, folder, handle, table.read)

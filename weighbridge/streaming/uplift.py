@@ -7,7 +7,7 @@ from weighbridge.operators.uplift import evaluation, score_log
 from weighbridge.operators.uplift.arm_models import ArmModels
 from weighbridge.sources.batch_table import AppendedTable, MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, appending, per_batch, touched_history
+from weighbridge.streaming.job import StreamJob, appending, once_each, only_touched, per_batch
 
 
 def scored_prospects(prospects: DataFrame, folder: str, model_dir: str, id_column: str) -> StreamJob:
@@ -15,7 +15,7 @@ def scored_prospects(prospects: DataFrame, folder: str, model_dir: str, id_colum
     models = ArmModels.load(prospects.sparkSession, model_dir)
     # Scoring first lets the shuffle carry three numbers instead of all features.
     scores = models.with_uplift(prospects).select(id_column, "treated_prob", "untreated_prob", "uplift")
-    return appending(scores.dropDuplicates([id_column]), folder)
+    return appending(once_each(scores, id_column), folder)
 
 
 def monthly_auc(log: DataFrame, folder: str) -> StreamJob:
@@ -30,14 +30,13 @@ def monthly_auc(log: DataFrame, folder: str) -> StreamJob:
         score_log.with_score(log)
         .where(score_log.is_verifiable())
         .select("score_id", "side", month_start("scored_at").alias("month_start"), "score", "label")
-        .dropDuplicates(["score_id"])
     )
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         sketch = checkpointed(evaluation.sketched_counts(batch, keys))
         sketches.write(batch_no, sketch)
         touched = checkpointed(sketch.select(*keys).distinct())
-        counts = evaluation.added_counts(touched_history(sketches, touched, "score"), keys)
+        counts = evaluation.added_counts(only_touched(sketches.history(), touched, "score"), keys)
         report.write(batch_no, evaluation.area_from_counts(counts, keys))
 
-    return per_batch(scores, folder, handle, report.read)
+    return per_batch(once_each(scores, "score_id"), folder, handle, report.read)
