@@ -15,7 +15,8 @@ import pyarrow.parquet as pq
 
 START = datetime(2025, 1, 1)
 HEADER = ",".join(["id", *[f"feature{number}" for number in range(1, 11)], "treatment", "label"])
-TEXTS = ["", " a ", 'say "hi"', "back\\slash", "tab\tline\nend\r", "ação", "日本語 😀", "[]", "null", None]
+TEXTS = ["", " a ", 'say "hi"', "back\\slash", "tab\tline\nend\r"]
+TEXTS += ["ação", "日本語 😀", "[]", "null", None]
 
 
 def write_all(folder: Path, like: Path) -> None:
@@ -63,14 +64,17 @@ def portfolios() -> list[tuple]:
 
 
 def offers(dice: random.Random) -> list[tuple]:
+    tiers, subtiers = [1, 2, 3, None], [1, 2, None]
+
     def ordinary() -> tuple:
         tied = dice.random() < 0.35
-        amount = dice.choice([0.01, 0.05, 10.1, None, round(dice.uniform(1, 9_000), 2)] + [749.9] * 2)
+        special = [0.01, 0.05, 10.1, None, round(dice.uniform(1, 9_000), 2), 749.9, 749.9]
+        amount = dice.choice(special)
         amount = round(dice.uniform(1, 12_000), 2) if dice.random() < 0.6 else amount
         return (
             dice.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 99, None]),
             dice.choice([1, dice.randrange(300), _sometimes_null(dice, dice.randrange(500))]),
-            *((2, 1, 249.9) if tied else (dice.choice([1, 2, 3, None]), dice.choice([1, 2, None]), amount)),
+            *((2, 1, 249.9) if tied else (*map(dice.choice, (tiers, subtiers)), amount)),
             _sometimes_null(dice, dice.choice([0, 5, 25, 50, 100] + list(range(20, 41))) / 100),
         )
 
@@ -82,7 +86,8 @@ def offers(dice: random.Random) -> list[tuple]:
 
 
 def features(dice: random.Random) -> list[float]:
-    return [dice.gauss(0, 1), dice.gauss(500, 90), *[round(dice.random(), 1) for _ in range(7)], 3.0]
+    unscaled = [dice.gauss(0, 1), dice.gauss(500, 90)]
+    return [*unscaled, *[round(dice.random(), 1) for _ in range(7)], 3.0]
 
 
 def outcome(dice: random.Random, values: list[float]) -> tuple[int, int]:
@@ -120,10 +125,12 @@ def trial_lines(dice: random.Random) -> list[tuple]:
 
     ones = ",1" * 9
     damaged = ["", " ", "\t", HEADER, ",", "," * 12, "," * 13, "1;2;3", "#1,2", "x" * 20_000]
-    damaged += [f"1,{field}{ones},0,1" for field in ("NA", " 1", "1 ", "+1", ".5", "1.", "NaN", "1d")]
-    damaged += [f"1,{field}{ones},0,1" for field in ("1e-3", "-2E5", "1e+2", "-0", "", "١", "1\\", "1,5")]
+    first_features = ["NA", " 1", "1 ", "+1", ".5", "1.", "NaN", "1d"]
+    first_features += ["1e-3", "-2E5", "1e+2", "-0", "", "١", "1\\", "1,5"]
+    damaged += [f"1,{field}{ones},0,1" for field in first_features]
     damaged += [f"{field},1{ones},0,1" for field in ("9" * 19, "9" * 18, "1.0", "-007", "")]
-    damaged += [f"1,1{ones},{field}" for field in ("2147483648,1", "7,-1", "1.0,0", "1,", "1", "1,1,")]
+    endings = ["2147483648,1", "7,-1", "1.0,0", "1,", "1", "1,1,"]
+    damaged += [f"1,1{ones},{ending}" for ending in endings]
     files = {
         "big.csv": [line(number) for number in range(260)] + damaged + [line(0)] * 2,
         "with space & sign=1%.csv": [line(number) for number in range(300, 340)] + damaged[:6],
@@ -141,7 +148,8 @@ def trial_lines(dice: random.Random) -> list[tuple]:
 def score_log(dice: random.Random) -> list[tuple]:
     rows = []
     for score_id in range(1_500):
-        score = dice.choice([0.5, 0.5, 0.0, 1.0, 0.3, round(dice.random(), 6), 0.41 + score_id * 1e-8])
+        crowded = 0.41 + score_id * 1e-8
+        score = dice.choice([0.5, 0.5, 0.0, 1.0, 0.3, round(dice.random(), 6), crowded])
         rows.append(
             (
                 score_id,
@@ -220,7 +228,7 @@ def series_pairs() -> list[tuple[np.ndarray, np.ndarray]]:
 
 def readings(dice: random.Random) -> list[tuple]:
     points = [
-        (series, series % 2, START + timedelta(hours=(24 if series else 6) * step), float(y), float(x))
+        (series, series % 2, START + timedelta(hours=24 if series else 6) * step, y, x)
         for series, pair in enumerate(series_pairs())
         for step, (y, x) in enumerate(zip(*pair, strict=True))
     ]
@@ -242,7 +250,8 @@ def doc_headers(dice: random.Random) -> list[tuple]:
 
 
 def doc_arrays(dice: random.Random) -> list[tuple]:
-    quantities = ["1", "-2.5", "0.001", "999999999.999", "1.0000", "1\n", " 1", "1,5", "١", "", None]
+    quantities = ["1", "-2.5", "0.001", "999999999.999"]
+    quantities += ["1.0000", "1\n", " 1", "1,5", "١", "", None]
 
     def array(choices: list) -> list | None:
         return _sometimes_null(dice, dice.choices(choices, k=dice.choice([0, 0, 2, 2, 3])))

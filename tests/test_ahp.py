@@ -24,7 +24,7 @@ STATEMENTS = {
     ahp.ahp_judgment_audit: ahp_sql.JUDGMENT_AUDIT,
     ahp.ahp_local_weights: ahp_sql.LOCAL_WEIGHTS,
     ahp.ahp_consistency: ahp_sql.CONSISTENCY,
-    ahp.ahp_judgment_review: ahp_sql.JUDGMENT_REVIEW,
+    ahp.ahp_judgment_deviations: ahp_sql.JUDGMENT_DEVIATIONS,
     ahp.ahp_group_weights: ahp_sql.CONSENSUS_WEIGHTS,
     ahp.ahp_global_weights: ahp_sql.LEAF_WEIGHTS,
     ahp.ahp_profile_ranking: ahp_sql.PROFILE_RANKING,

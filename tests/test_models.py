@@ -76,7 +76,8 @@ def test_logistic_regression_reaches_the_exact_minimum(spark, tables, tmp_path):
     for arm, area in zip(arms_of(result, tables), report[1:], strict=True):
         assert abs(arm.probability - textbook.elastic_net(arm[~arm.is_test])(arm)).max() < 0.002
         assert (arm.prediction == (arm.probability > 0.5)).all()
-        assert area == pytest.approx(pairwise_auc(arm.probability[arm.is_test], arm.label[arm.is_test]))
+        held_out = arm[arm.is_test]
+        assert area == pytest.approx(pairwise_auc(held_out.probability, held_out.label))
 
 
 def test_the_support_vector_classifier_nears_its_minimum(spark, tables):
@@ -166,7 +167,9 @@ def test_the_best_pair_is_reported_saved_and_not_trained_twice(
     spark, awkward, short_training, tmp_path, monkeypatch
 ):
     def run(*candidates: str) -> pd.DataFrame:
-        job = uplift.uplift_best_model(spark, awkward.path, candidates=candidates, output=str(tmp_path))
+        job = uplift.uplift_best_model(
+            spark, awkward.path, candidates=candidates, output=str(tmp_path)
+        )
         return job.orderBy("prospect_id").toPandas()
 
     run("GBT", "MLP")

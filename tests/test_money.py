@@ -33,7 +33,8 @@ def test_nets_are_exact_at_halves_and_extremes(spark):
         [(cents, points, divmod(int(m * 10**10), 10**10)) for cents, points, m in cases],
         "cents long, points long, factor struct<whole: long, steps: long>",
     )
-    nets = rows.select("*", money.net_cents("cents", "points"), money.scaled_net_cents(*rows.columns))
+    at_base, at_factor = money.net_cents("cents", "points"), money.scaled_net_cents(*rows.columns)
+    nets = rows.select("*", at_base, at_factor)
     with localcontext(EXACT):
         for cents, points, factor, base, scaled in nets.collect():
             assert base == (cents * (1 - Decimal(points) / 100)).quantize(1)

@@ -47,7 +47,8 @@ def test_effects_are_differences_of_weighted_rates(spark, tables):
         rates = [np.average(arm.label, weights=arm.weight) if len(arm) else None for arm in sides]
         effect = None if None in rates else rates[0] - rates[1]
         if any(map(len, sides)):
-            expected.append((None if pd.isna(campaign) else int(campaign), *map(len, sides), *rates, effect))
+            key = None if pd.isna(campaign) else int(campaign)
+            expected.append((key, *map(len, sides), *rates, effect))
     result = uplift.propensity_weighted_effect(spark, tables.path).collect()
     assert_same_rows(result, expected, absolute=2e-5)
 
@@ -102,7 +103,8 @@ def test_scores_are_null_without_a_finite_fit(spark, rows):
 
 def test_redundant_features_and_other_column_names_are_fine(spark):
     rows = [(age, 2 * age, 7, mailed) for age, mailed in OVERLAPPING]
-    subjects = small_table(spark, rows, "age double, twice double, same int, mailed int").coalesce(1)
+    schema = "age double, twice double, same int, mailed int"
+    subjects = small_table(spark, rows, schema).coalesce(1)
     model = PropensityModel(["age", "twice", "same"], treatment="mailed", score="chance")
     with pytest.raises(ValueError, match="not been trained"):
         model.transform(subjects)

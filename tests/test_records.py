@@ -21,7 +21,10 @@ STATEMENTS = {
 }
 
 SHAPES = {
-    "rows in order": ([(["p", "q"], ["1", "2"]), (["r"], ["3"])], [("p", "1"), ("q", "2"), ("r", "3")]),
+    "rows in order": (
+        [(["p", "q"], ["1", "2"]), (["r"], ["3"])],
+        [("p", "1"), ("q", "2"), ("r", "3")],
+    ),
     "null elements": ([(["p", None], [None, None])], [("p", None), (None, None)]),
     "unequal lengths": ([(["p", "q"], ["1"])], [("p", "1"), ("q", None)]),
     "a null array": ([(["p"], None)], []),
@@ -66,7 +69,9 @@ def test_any_lists_nest_and_replace_attributes_of_their_name(spark):
 
 def test_a_rerun_replaces_the_folder_with_compact_json_lines(spark, awkward, tmp_path):
     for lists in (["fees"], ["goods"]):
-        result = records.records_documents(spark, awkward.path, lists=lists, output=f"{tmp_path}/out")
+        result = records.records_documents(
+            spark, awkward.path, lists=lists, output=f"{tmp_path}/out"
+        )
     text = "".join(file.read_text(encoding="utf-8") for file in tmp_path.glob("out/part-*"))
     lines = text.split("\n")[:-1]
     assert sorted(lines) == sorted(row.document for row in result.collect())

@@ -20,8 +20,9 @@ FRAMES = {
 }
 
 
-@pytest.fixture
-def rows(spark, as_if_large):
+@pytest.fixture(params=[256, 20], ids=["literal cuts", "broadcast cuts"])
+def rows(spark, as_if_large, request, monkeypatch):
+    monkeypatch.setattr("weighbridge.operators.ranges._SIGNPOSTS", request.param)
     dice = random.Random(5)
     content = [
         (
@@ -32,7 +33,8 @@ def rows(spark, as_if_large):
         )
         for row_id in range(900)
     ]
-    return small_table(spark, content, "id long, key string, place double, value long").repartition(5)
+    schema = "id long, key string, place double, value long"
+    return small_table(spark, content, schema).repartition(5)
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
@@ -51,13 +53,17 @@ def test_measures_equal_a_plain_window(rows, keys, has_ties):
 
     ordered = Window.partitionBy(*keys).orderBy(*order)
     between = ordered.rangeBetween if has_ties else ordered.rowsBetween
-    plain = {name: m.aggregate(m.value).over(between(*FRAMES[m.span])) for name, m in measures.items()}
+    plain = {
+        name: measure.aggregate(measure.value).over(between(*FRAMES[measure.span]))
+        for name, measure in measures.items()
+    }
     assert_same_rows(result.collect(), rows.withColumns(plain).collect())
 
 
 def test_large_groups_are_cut_and_small_ones_stay_whole(spark):
     rows = spark.range(600_000).withColumn("key", F.expr("IF(id % 3 = 0, -1, id % 5000)"))
-    sizes = split_ranges(rows, ["key"], ["id"]).number(rows).groupBy("key", RANGE).count().toPandas()
+    numbered = split_ranges(rows, ["key"], ["id"]).number(rows)
+    sizes = numbered.groupBy("key", RANGE).count().toPandas()
     assert sizes["count"].max() < 10_000
     assert not sizes[sizes.key >= 0].key.duplicated().any()
 

@@ -33,7 +33,8 @@ def test_the_sketched_curve_follows_the_exact_one(spark, tables):
     for side, rows in tables.frame(uplift_sql.NEWEST_VERIFIABLE_SCORES).groupby("side"):
         curve = curves[curves.side == side]
         assert curve.fpr_pct.tolist() == list(range(1, 100)) and curve.tpr.is_monotonic_increasing
-        assert curve.auc.unique() == pytest.approx([pairwise_auc(rows.score, rows.label)], abs=0.0012)
+        exact_area = pairwise_auc(rows.score, rows.label)
+        assert curve.auc.unique() == pytest.approx([exact_area], abs=0.0012)
 
         steps = rows.assign(other=1 - rows.label).groupby("score")[["other", "label"]].sum()[::-1]
         corners = np.vstack([[0, 0], steps.cumsum() / steps.sum()])
@@ -48,7 +49,8 @@ def test_a_sketch_is_small_and_close_however_narrow_the_scores(spark):
         (F.col("id") % 5 == 0).cast("int").alias("label"),
     )
     sketch = evaluation.sketched_counts(scored, [])
-    exact, close = evaluation.roc_auc(scored).first(), evaluation.area_from_counts(sketch, []).first()
+    exact = evaluation.roc_auc(scored).first()
+    close = evaluation.area_from_counts(sketch, []).first()
     assert sketch.count() <= 2_000 and close[:2] == exact[:2] == (40_000, 160_000)
     assert close.auc == pytest.approx(exact.auc, abs=0.0012)
 

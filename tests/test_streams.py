@@ -82,7 +82,8 @@ def test_job_agrees_with_sql_after_a_replayed_batch(tables, interrupted, job, sq
 
 def test_streamed_uplift_equals_batch_scoring(spark, tables, interrupted):
     streamed = interrupted(streams.stream_uplift_scoring, tables.path)
-    assert_same_rows(streamed.collect(), uplift.uplift_scores(spark, tables.path).distinct().collect())
+    batch = uplift.uplift_scores(spark, tables.path).distinct()
+    assert_same_rows(streamed.collect(), batch.collect())
 
 
 def test_streamed_granger_equals_the_batch_test(spark, tables, interrupted):

@@ -61,7 +61,10 @@ def forecast_rows(rows):
 def rolling_rows(rows):
     months = rows.ts.dt.to_period("M")
     windows = {month: rows[months.between(month - 2, month)] for month in months.unique()}
-    return [(m.start_time.date(), len(w), *textbook.granger(*pair(w))[:2]) for m, w in windows.items()]
+    return [
+        (month.start_time.date(), len(window), *textbook.granger(*pair(window))[:2])
+        for month, window in windows.items()
+    ]
 
 
 PER_SERIES = {
@@ -148,7 +151,8 @@ def test_probabilities_match_published_critical_values(spark):
         DICKEY_FULLER.p_value(F.lit(-2.8615)),
         ENGLE_GRANGER.p_value(F.lit(-3.3361)),
     ]
-    assert list(spark.range(1).select(*probabilities).first()) == pytest.approx([0.05] * 4, abs=3e-4)
+    computed = spark.range(1).select(*probabilities).first()
+    assert list(computed) == pytest.approx([0.05] * 4, abs=3e-4)
 
 
 def test_fixed_lag_statistics_stay_in_the_jvm(spark, sample):

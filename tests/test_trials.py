@@ -52,7 +52,9 @@ def test_features_come_from_the_header_and_never_from_the_id(spark, tmp_path):
     # The id gives the label away and the feature says nothing. The control arm has one label.
     lines = [f"{i},{int(i >= 100)},1,1" for i in range(200)] + [f"{i},0,0,1" for i in range(50)]
     (tmp_path / "own.csv").write_text("\n".join(["id,label,treatment,visits", *lines]))
-    report = trials.model_comparison(spark, "", csv_dir=str(tmp_path), models=["LogisticRegression"])
+    report = trials.model_comparison(
+        spark, "", csv_dir=str(tmp_path), models=["LogisticRegression"]
+    )
     assert report.collect() == [("LogisticRegression", 200, 50, 0.5, None)]
 
 

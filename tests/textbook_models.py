@@ -30,7 +30,8 @@ def elastic_net(rows: pd.DataFrame) -> Predictor:
     for _ in range(50_000):
         gradient = (weight * (_sigmoid(design @ coefficients) - label)) @ design
         free = coefficients - rate * (gradient + penalty * coefficients)
-        before, coefficients = coefficients, np.sign(free) * np.maximum(abs(free) - rate * penalty, 0)
+        before = coefficients
+        coefficients = np.sign(free) * np.maximum(abs(free) - rate * penalty, 0)
         if abs(coefficients - before).max() < 1e-10:
             break
     return lambda others: _sigmoid(standardised(others) @ coefficients)
@@ -81,7 +82,8 @@ def hinge_objective_ratio(rows: pd.DataFrame) -> float:
 def _standardiser(rows: pd.DataFrame) -> tuple[np.ndarray, Predictor]:
     weight, values = (rows.weight / rows.weight.sum()).to_numpy(), rows[FEATURES].to_numpy()
     centre = weight @ values
-    deviation = np.where(np.ptp(values, axis=0) > 0, np.sqrt(weight @ (values - centre) ** 2), np.inf)
+    deviation = np.sqrt(weight @ (values - centre) ** 2)
+    deviation[np.ptp(values, axis=0) == 0] = np.inf
 
     def standardised(some: pd.DataFrame) -> np.ndarray:
         return np.column_stack([np.ones(len(some)), (some[FEATURES] - centre) / deviation])

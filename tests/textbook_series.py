@@ -41,7 +41,8 @@ def is_collinear(y: np.ndarray, x: np.ndarray) -> bool:
 
 def dickey_fuller_rows(z: np.ndarray, lags: int, skip: int, constant: bool) -> list[np.ndarray]:
     steps, t = np.diff(z), np.arange(skip, len(z) - 1)
-    return [steps[t], z[t], *[steps[t - k] for k in range(1, lags + 1)], *[np.ones(len(t))] * constant]
+    earlier = [steps[t - lag] for lag in range(1, lags + 1)]
+    return [steps[t], z[t], *earlier, *[np.ones(len(t))] * constant]
 
 
 def tau_at(z: np.ndarray, lags: int, constant: bool = True) -> float | None:
@@ -139,7 +140,10 @@ def forecast(y: np.ndarray, x: np.ndarray, model: str) -> list[tuple]:
     """The next seven points."""
     points, d = np.column_stack([y, x]), int(model[-1]) if "DIFF" in model else 0
     pair = np.diff(y, d), np.diff(x, d)
-    fit = vecm(y, x) if model == "VEC" else [v for one in pair for v in var_equation(one, *pair)[:3]]
+    if model == "VEC":
+        fit = vecm(y, x)
+    else:
+        fit = [value for one in pair for value in var_equation(one, *pair)[:3]]
     if None in fit:
         return [(None, None)] * 7
     for _ in range(7):

@@ -57,7 +57,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             return Policy(*[given[field.name] for field in dataclasses.fields(Policy)])
         return given[option.name]
 
-    result = job(spark, arguments.data_dir, **{option.name: value(option) for option in _options(job)})
+    settings = {option.name: value(option) for option in _options(job)}
+    result = job(spark, arguments.data_dir, **settings)
     if arguments.save:
         write_table(result, arguments.save)
     else:

@@ -37,7 +37,8 @@ def derivatives(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     chance = probability(margin)
     loss = weight @ (np.logaddexp(0, margin) - label * margin)
     hessian = (design.T * (weight * chance * (1 - chance))) @ design
-    return np.concatenate([[weight.sum(), loss], (weight * (chance - label)) @ design, hessian.flat])
+    gradient = (weight * (chance - label)) @ design
+    return np.concatenate([[weight.sum(), loss], gradient, hessian.flat])
 
 
 def probability(margin: np.ndarray) -> np.ndarray:

@@ -123,7 +123,8 @@ def pool(
         for a, b in _pairs(names):
             within = _label(prefix, a, b)
             between = " * ".join(f"({means[name]} - overall_{means[name]})" for name in (a, b))
-            merged.append(f"try_divide(sum({count} * ({within} + {between})), sum({count})) {within}")
+            products = f"sum({count} * ({within} + {between}))"
+            merged.append(f"try_divide({products}, sum({count})) AS {within}")
     return parts.withColumns(overall).groupBy(*keys).agg(*map(F.expr, merged), *other_aggregates)
 
 

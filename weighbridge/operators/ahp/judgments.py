@@ -15,7 +15,7 @@ VERSION = "judgment_id"
 
 
 def current_answers(judgments: DataFrame, hierarchy: Hierarchy) -> DataFrame:
-    """The newest judgment of each ``pair`` of siblings, whichever way round it was given.
+    """The newest judgment of each ``pair`` of siblings, in whichever order it names them.
 
     ``log_ratio`` compares the earlier child with the later. It is null if that newest judgment has
     no ratio above 0, even if an older one had.
@@ -25,7 +25,7 @@ def current_answers(judgments: DataFrame, hierarchy: Hierarchy) -> DataFrame:
 
 
 def judgment_sets(answers: DataFrame, hierarchy: Hierarchy) -> DataFrame:
-    """One row per set with its parent's ``children``, its ``log_ratios`` and ``n_unknown`` pairs."""
+    """One row per set, with its ``children``, its ``log_ratios`` and its ``n_unknown`` pairs."""
     # A profile has at most one answer per pair, so it is small, and no later step reshuffles it.
     return as_matrices(answers.repartition(PROFILE), list(SET), hierarchy)
 

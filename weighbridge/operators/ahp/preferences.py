@@ -51,7 +51,7 @@ class Preferences:
 
         unjudged = set(hierarchy.judged_parents) - {line.parent_path for line in lines}
         if unjudged:
-            raise ValueError(f"Every pair under {', '.join(sorted(unjudged))} needs a ratio above 0.")
+            raise ValueError(f"Every pair under {sorted(unjudged)} needs a ratio above 0.")
         local = {f"{line.parent_path}/{line.criterion}": line.weight for line in lines}
         by_name: dict[str, float] = {}
         for leaf in map(hierarchy.nodes.get, self.leaves):

@@ -11,6 +11,7 @@ from weighbridge.functions.columns import (
     named,
     null_if_nan,
     sum_present,
+    sum_where,
     with_count_below,
 )
 from weighbridge.operators.lookup import lookup
@@ -65,15 +66,19 @@ def with_standing(scored: DataFrame) -> DataFrame:
     return passed.withColumn("standing", F.col("standing") / _STANDING_STEPS)
 
 
-def mean_ratings(alternatives: DataFrame, by: str, criteria: Sequence[str], count: str) -> DataFrame:
+def mean_ratings(
+    alternatives: DataFrame, by: str, criteria: Sequence[str], count: str
+) -> DataFrame:
     """Merge the alternatives of each non-null ``by`` into one with their mean ratings."""
     means = [F.avg(rating).alias(name) for name, rating in _ratings(criteria).items()]
     return alternatives.dropna(subset=[by]).groupBy(by).agg(F.count("*").alias(count), *means)
 
 
-def weight_vectors(leaf_weights: DataFrame, keys: Sequence[str], criteria: Sequence[str]) -> DataFrame:
+def weight_vectors(
+    leaf_weights: DataFrame, keys: Sequence[str], criteria: Sequence[str]
+) -> DataFrame:
     """Turn rows of ``criterion`` and ``weight`` into one array ``weights`` per key."""
-    entries = [F.sum(F.when(F.col("criterion") == c, F.col("weight")).otherwise(0)) for c in criteria]
+    entries = [sum_where(F.col("criterion") == name, "weight") for name in criteria]
     return leaf_weights.groupBy(*keys).agg(F.array(*entries).alias("weights"))
 
 
@@ -105,9 +110,10 @@ def sensitivity(
     The present shortlist's worst score under changed weights is a floor for the new shortlist, so
     only the few alternatives that reach it are ranked again.
     """
-    parts = {name: F.coalesce(named(name), F.lit(0.0)) for name in weights}
-    scored = score(alternatives, weights).select(id_column, "score", F.array(*parts.values()).alias("parts"))
+    parts = F.array(*[F.coalesce(named(name), F.lit(0.0)) for name in weights])
+    scored = score(alternatives, weights).select(id_column, "score", parts.alias("parts"))
     present = scored.orderBy(F.desc("score"), id_column).take(shortlist)
+    was_shortlisted = F.col(id_column).isin([row[id_column] for row in present])
 
     def scenario(index: int, name: str, percent: int) -> tuple:
         extra = percent / 100 - 1
@@ -131,7 +137,7 @@ def sensitivity(
         .agg(
             F.min_by(id_column, "rank").alias("winner_id"),
             F.max(F.col("changed") / F.col("total")).alias("winner_score"),
-            F.count_if(F.col(id_column).isin([row[0] for row in present])).cast("int").alias("n_kept"),
+            F.count_if(was_shortlisted).cast("int").alias("n_kept"),
         )
     )
 

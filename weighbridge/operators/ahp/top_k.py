@@ -39,7 +39,9 @@ def best_alternatives(
 
     shares = F.array(*[F.coalesce(named(name), F.lit(0.0)) for name in criteria])
     contenders = normalize(alternatives, criteria).select(
-        F.lit(_EVERYONE).alias("cell"), F.col(id_column).cast("long").alias("id"), shares.alias("shares")
+        F.lit(_EVERYONE).alias("cell"),
+        F.col(id_column).cast("long").alias("id"),
+        shares.alias("shares"),
     )
     # Each shuffle brings the survivors of many tasks together, where they can beat each other.
     contenders = _sift(contenders, boxes, k).hint("rebalance", "id")
@@ -56,8 +58,9 @@ def best_alternatives(
         lookup(seekers, contenders, ["cell"], spread_by="seeker")
         .withColumn("score", _score(F.col("shares"), width))
         .where(F.col("score") >= F.col("floor"))
-        .select(*keys, F.row_number().over(best_first).alias("rank"), F.col("id").alias(id_column), "score")
+        .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
+        .select(*keys, "rank", F.col("id").alias(id_column), "score")
     )
 
 
@@ -73,7 +76,9 @@ def _boxes(vectors: DataFrame, width: int) -> dict[int, Box]:
     return boxes | {_EVERYONE: Box(corners.min(axis=(0, 1)), corners.max(axis=(0, 1)))}
 
 
-def _sift(contenders: DataFrame, boxes: dict[int, Box], k: int, into_cells: bool = False) -> DataFrame:
+def _sift(
+    contenders: DataFrame, boxes: dict[int, Box], k: int, into_cells: bool = False
+) -> DataFrame:
     """Sift each task's contenders within their cell, and optionally on into every finer cell.
 
     Adds ``promise``, the score at the centre of the cell.

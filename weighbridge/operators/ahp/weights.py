@@ -1,5 +1,7 @@
 """Criterion weights and consistency for any number of judgment sets."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,16 +21,20 @@ CONSISTENT_UP_TO = 0.1
 WEIGHT_STEPS = 10_000
 ROUNDING_SLACK = 1e-9
 
+_SOLUTION = "weights array<double>, lambda_max double"
+
 
 def local_weights(sets: DataFrame) -> DataFrame:
     """Per complete set and child ``criterion``, its ``weight`` among its siblings, to 4 places."""
-    return _by_criterion(_solved(_complete(sets)), SET).withColumn("weight", _rounded(F.col("weight")))
+    exact = _by_criterion(_solved(_complete(sets)), SET)
+    return exact.withColumn("weight", _rounded(F.col("weight")))
 
 
 def completed_weights(sets: DataFrame) -> DataFrame:
     """Unrounded weights for the sets that lack some pairs, but whose other pairs link all."""
     solved = _solved(sets.where(F.col("n_unknown") > 0))
-    return _by_criterion(solved, [*SET, "n_unknown"]).select(*SET, "criterion", "n_unknown", "weight")
+    weights = _by_criterion(solved, [*SET, "n_unknown"])
+    return weights.select(*SET, "criterion", "n_unknown", "weight")
 
 
 def consistency(sets: DataFrame) -> DataFrame:
@@ -36,7 +42,8 @@ def consistency(sets: DataFrame) -> DataFrame:
 
     The ratio is null for more children than ``RANDOM_INDEX`` covers.
     """
-    return _with_consistency(sets).select(*SET, "n", "lambda_max", "consistency_ratio", "consistent")
+    figures = ("n", "lambda_max", "consistency_ratio", "consistent")
+    return _with_consistency(sets).select(*SET, *figures)
 
 
 def report(sets: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def report(sets: DataFrame) -> DataFrame:
     return lines.withColumn("weight", _rounded(F.col("weight")))
 
 
-def review(sets: DataFrame) -> DataFrame:
+def deviations(sets: DataFrame) -> DataFrame:
     """For each pair of every inconsistent set, the ratio given and the one its weights imply.
 
     ``deviation`` is the factor between the two. The pair with the highest is the one to ask again.
@@ -113,7 +120,7 @@ def _rounded(weight: Column) -> Column:
     return F.floor((weight + ROUNDING_SLACK) * WEIGHT_STEPS + 0.5) / WEIGHT_STEPS
 
 
-def _by_criterion(solved: DataFrame, keys) -> DataFrame:
+def _by_criterion(solved: DataFrame, keys: Sequence[str]) -> DataFrame:
     entries = F.arrays_zip(F.col("children").alias("criterion"), F.col("weights").alias("weight"))
     return solved.select(*keys, F.inline(entries))
 
@@ -121,7 +128,7 @@ def _by_criterion(solved: DataFrame, keys) -> DataFrame:
 def _solved(sets: DataFrame) -> DataFrame:
     """Add ``weights`` and ``lambda_max``, null for a set whose pairs don't link all children."""
     # The flag only stops Spark from solving each set a second time for a filter on the result.
-    solve = F.arrow_udf(_solve_batch, "weights array<double>, lambda_max double").asNondeterministic()
+    solve = F.arrow_udf(_solve_batch, _SOLUTION).asNondeterministic()
     return sets.withColumn("solution", solve("log_ratios")).select(*sets.columns, "solution.*")
 
 

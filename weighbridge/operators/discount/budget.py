@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions import money
 from weighbridge.operators.discount import terms
 from weighbridge.operators.discount.terms import PORTFOLIO, Policy
-from weighbridge.operators.ranges import RANGE, Ranges, split_ranges
+from weighbridge.operators.ranges import END, RANGE, Ranges, split_ranges
 
 
 def shared_budget(offers: DataFrame, policy: Policy) -> DataFrame:
@@ -55,7 +55,7 @@ def condense(
     A range in which no target is crossed becomes one band, under the priority that closes it. In
     the other ranges, and in a group's last, each distinct priority is a band.
     """
-    piece, end = [*ranges.keys, RANGE], ranges.end_of(F.col(RANGE))
+    piece = [*ranges.keys, RANGE]
     targets = [("base", t) for t in value_targets] + [("n", t) for t in count_targets]
     placed = ranges.number(offers)
     totals = placed.groupBy(*piece).agg(
@@ -63,13 +63,13 @@ def condense(
         F.sum("base_cents").cast(money.TOTAL_CENTS).alias("base"),
         *[F.first(target).alias(f"target_{index}") for index, (_, target) in enumerate(targets)],
     )
-    is_open = end.isNull()
+    is_open = F.col(END).isNull()
     for index, (measure, _) in enumerate(targets):
         reached = F.sum(measure).over(Window.partitionBy(*ranges.keys).orderBy(RANGE))
         is_open |= F.col(f"target_{index}").between(reached - F.col(measure), reached - 1)
 
     # At most two rows per cut, whatever the number of offers.
-    verdicts = F.broadcast(totals.select(*piece, is_open.alias("is_open")))
+    verdicts = F.broadcast(ranges.with_end(totals).select(*piece, is_open.alias("is_open")))
     bands = (
         placed.join(verdicts, piece, "left")
         .groupBy(*piece, F.when(F.col("is_open"), F.col("priority")).alias("priority"))
@@ -77,8 +77,8 @@ def condense(
             F.count("*").alias("n"),
             *[F.sum(name).alias(name) for name in ("cents", "base_cents", *extra_sums)],
         )
-        .withColumn("priority", F.coalesce("priority", end))
     )
+    bands = ranges.with_end(bands).withColumn("priority", F.coalesce("priority", END))
     return _accumulate(bands, ranges.keys, F.col("base_cents").cast(money.TOTAL_CENTS))
 
 

@@ -1,6 +1,7 @@
 """Reports on budgets and on repriced offers."""
 
 from collections.abc import Sequence
+from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def compare_policies(offers: DataFrame, policies: Sequence[Policy]) -> DataFrame
         raise ValueError("Give at least one policy to compare.")
     scenarios = small_table(
         offers.sparkSession,
-        [(i, float(p.value_target), p.count_target, p.cap, p.boost) for i, p in enumerate(policies)],
+        [(number, *astuple(policy)) for number, policy in enumerate(policies)],
         f"{PORTFOLIO} int, value_target double, count_target long, cap double, boost double",
     )
     budgets = checkpointed(_scenario_budgets(offers, policies, terms.portfolio_terms(scenarios)))
@@ -172,9 +173,11 @@ def _scenario_budgets(
         distinct("count_target", "count_target"),
         extra_sums=list(nets),
     )
-    own_net = [F.when(F.col("boost") == boost, F.col(f"at_{name}")) for name, boost in boosts.items()]
+    own_net = F.coalesce(
+        *[F.when(F.col("boost") == boost, F.col(f"at_{name}")) for name, boost in boosts.items()]
+    )
     per_scenario = bands.select("*", F.inline(constant_rows(scenario_terms)))
-    return budget.settle(per_scenario.withColumn("boosted_cents", F.coalesce(*own_net)), [PORTFOLIO])
+    return budget.settle(per_scenario.withColumn("boosted_cents", own_net), [PORTFOLIO])
 
 
 def _value_columns(gross: Column, net: Column) -> list[Column]:

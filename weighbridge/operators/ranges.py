@@ -3,7 +3,7 @@
 A window or a join puts all rows of a key into one task. Here a bounded sample picks cut points
 inside the groups that are too large for that, and each row finds its range by binary search.
 Small groups get no cuts and stay whole. The sample only balances the work: it never affects a
-result. The cuts are literals, so a task that is run again sends every row to the same place.
+result. The cuts are fixed once, so a task that is run again sends every row to the same place.
 """
 
 import math
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import constant, named, quoted, to_constant, with_count_below
 from weighbridge.session import MIN_RANGE_ROWS
+from weighbridge.sources.workspace import checkpointed
 
 RANGE = "_range"
+END = "_end"
 
-# This bounds the sample, the list of cuts and every table that has one row per range.
+# This bounds the sample, the table of cuts and every table that has one row per range.
 MAX_RANGES = 65_536
 
 _MIN_RANGES = 256
@@ -26,44 +28,61 @@ _RANGES_PER_PARTITION = 4
 _COMFORTABLE_RANGE_ROWS = 1_000_000
 _SAMPLES_PER_RANGE = 16
 
+# Literals are copied into every task, so only this many cuts are part of the plan. A search that
+# needs more goes on in a broadcast table.
+_SIGNPOSTS = 256
+
 
 @dataclass(frozen=True)
 class Ranges:
     """Cut points in the groups ``keys``, whose rows ascend by ``order`` with nulls first.
 
-    The expressions work on any DataFrame that has the key and order columns.
+    The methods work on any DataFrame that has the key and order columns, and ``is_split`` tells
+    whether a row's group has cuts. Every ``spacing``-th cut is among the literal ``signposts``.
     """
 
     keys: tuple[str, ...]
     order: tuple[Column, ...]
     n_rows: int
     n_cuts: int
-    cuts: Column
-    place: Column
     is_split: Column
+    place: Column
+    cuts: DataFrame
+    signposts: Column
+    spacing: int
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``RANGE``. Numbers rise with the order, and tied rows share one."""
         placed = rows.withColumn("_place", F.when(self.is_split, self.place))
-        return with_count_below(placed, RANGE, self.cuts, self.n_cuts, "< _place").drop("_place")
+        return self._count_cuts(placed, RANGE, "< _place").drop("_place")
 
     def repeat_per_range(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``RANGE`` of its group. This needs only the key columns."""
-        groups = self.cuts["group"]
         rows = rows.withColumn("_group", F.when(self.is_split, _group(self.keys)))
-        rows = with_count_below(rows, "_first", groups, self.n_cuts, "< _group")
-        rows = with_count_below(rows, "_last", groups, self.n_cuts, "<= _group")
+        rows = self._count_cuts(rows, "_first", ".group < _group")
+        rows = self._count_cuts(rows, "_last", ".group <= _group")
         numbers = F.explode(F.sequence("_first", "_last"))
         return rows.withColumn(RANGE, numbers).drop("_group", "_first", "_last")
 
-    def end_of(self, number: Column) -> Column:
-        """The order values that close a range, as a struct; null for the last range of a group."""
-        cut = F.get(self.cuts, number)
-        return F.when(cut["group"] == _group(self.keys), cut["position"])
+    def with_end(self, numbered: DataFrame) -> DataFrame:
+        """Add ``END``, the last ``position`` within a row's range; null in a group's last range."""
+        end = F.when(F.col("_cut.group") == _group(self.keys), F.col("_cut.position"))
+        return self._with_cut(numbered, F.col(RANGE)).withColumn(END, end).drop("_cut")
 
-    def is_at_end(self, number: Column) -> Column:
-        """Whether the row ties with the cut that closes its range."""
-        return F.get(self.cuts, number).eqNullSafe(self.place)
+    def _count_cuts(self, rows: DataFrame, name: str, below: str) -> DataFrame:
+        rows = with_count_below(rows, name, self.signposts, self.n_cuts // self.spacing, below)
+        rows = rows.withColumn(name, F.col(name) * self.spacing)
+        stride = self.spacing
+        while stride := stride // 2:
+            advanced = F.expr(f"{name} + IF(_cut {below}, {stride}, 0)")
+            probed = self._with_cut(rows, F.col(name) + (stride - 1))
+            rows = probed.withColumn(name, advanced).drop("_cut")
+        return rows
+
+    def _with_cut(self, rows: DataFrame, index: Column) -> DataFrame:
+        if self.spacing == 1:
+            return rows.withColumn("_cut", F.get(self.signposts, index))
+        return rows.join(F.broadcast(self.cuts), index == F.col("_index"), "left").drop("_index")
 
 
 def split_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Ranges:
@@ -73,35 +92,36 @@ def split_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     the column.
     """
     order = tuple(named(column) if isinstance(column, str) else column for column in order)
+    place = F.struct(_group(keys).alias("group"), position(*order).alias("position"))
     n_rows = rows.count()
     range_rows = _range_rows(rows.sparkSession, n_rows)
-    stride = min(_SAMPLES_PER_RANGE, range_rows)
-
-    place = F.struct(_group(keys).alias("group"), position(*order).alias("position"))
-    sample = rows.sample(fraction=stride / range_rows, seed=1).agg(
-        F.sort_array(F.collect_list(place)).alias("places")
-    )
-    # Every stride-th place is a cut, if its group is so large as to hold the previous one too.
-    fills_a_range = f"(p, i) -> i % {stride} = 0 AND p.group = get(places, i - {stride}).group"
-    cuts = sample.selectExpr(f"filter(places, {fills_a_range}) AS cuts")
-    fields = ", ".join(f"cut.group.{quoted(key)}" for key in keys) or "0"
-    text, fingerprints = cuts.select(
-        to_constant(F.col("cuts")), F.expr(f"transform(cuts, cut -> xxhash64({fields}))")
+    spacing = 2 ** math.ceil(math.log2(max(1, n_rows / range_rows / _SIGNPOSTS)))
+
+    chosen = _choose_cuts(rows, place, range_rows)
+    if spacing > 1:
+        chosen = checkpointed(chosen)
+    key_fields = ", ".join(f"cut.group.{quoted(key)}" for key in keys) or "0"
+    signposts, fingerprints = chosen.select(
+        to_constant(F.expr(f"filter(cuts, (cut, i) -> (i + 1) % {spacing} = 0)")),
+        F.expr(f"transform(cuts, cut -> xxhash64({key_fields}))"),
     ).first()
-    cuts_type = cuts.schema["cuts"].dataType.toNullable()
+
+    cuts_type = chosen.schema["cuts"].dataType.toNullable()
     return Ranges(
         keys=tuple(keys),
         order=order,
         n_rows=n_rows,
         n_cuts=len(fingerprints),
-        cuts=constant(text, cuts_type),
-        place=place.cast(cuts_type.elementType),
         is_split=_has_fingerprint(rows, keys, set(fingerprints)),
+        place=place.cast(cuts_type.elementType),
+        cuts=chosen.selectExpr("posexplode(cuts) AS (_index, _cut)"),
+        signposts=constant(signposts, cuts_type),
+        spacing=spacing if fingerprints else 1,
     )
 
 
 def position(*order: Column) -> Column:
-    """Pack order columns into one value that sorts like them and compares with ``end_of``."""
+    """Pack order columns into one value that sorts like them and compares with ``END``."""
     return F.struct(*[column.alias(f"by_{index}") for index, column in enumerate(order)])
 
 
@@ -112,6 +132,17 @@ def _range_rows(spark: SparkSession, n_rows: int) -> int:
     return max(MIN_RANGE_ROWS.read(spark), math.ceil(n_rows / min(wanted, MAX_RANGES)))
 
 
+def _choose_cuts(rows: DataFrame, place: Column, range_rows: int) -> DataFrame:
+    """One row with the sorted array ``cuts``."""
+    stride = min(_SAMPLES_PER_RANGE, range_rows)
+    sample = rows.sample(fraction=stride / range_rows, seed=1).agg(
+        F.sort_array(F.collect_list(place)).alias("places")
+    )
+    # Every stride-th place is a cut, if its group is so large as to hold the previous one too.
+    fills_a_range = f"(p, i) -> i % {stride} = 0 AND p.group = get(places, i - {stride}).group"
+    return sample.selectExpr(f"filter(places, {fills_a_range}) AS cuts")
+
+
 def _group(keys: Sequence[str]) -> Column:
     return F.struct(*map(named, keys)) if keys else F.lit(0)
 

@@ -28,7 +28,7 @@ def require_string_arrays(rows: DataFrame, arrays: Sequence[str]) -> None:
 
 
 def zipped(rows: DataFrame, arrays: Sequence[str]) -> Column:
-    """A row's records as an array of structs, whose fields are named after the string ``arrays``."""
+    """A row's records as an array of structs, with a field for each of the string ``arrays``."""
     require_string_arrays(rows, arrays)
     return F.arrays_zip(*[named(name).alias(name) for name in arrays])
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import all_of
-from weighbridge.operators.ranges import MAX_RANGES, RANGE, Ranges, split_ranges
+from weighbridge.operators.ranges import END, MAX_RANGES, RANGE, Ranges, position, split_ranges
 
 _AT_END = "_at_end"
 _LANE = "_lane"
@@ -74,9 +74,10 @@ def with_running(
     if has_ties and any(measure.span is Span.BEFORE for measure in measures.values()):
         raise ValueError("Span.BEFORE needs an order without ties.")
 
-    placed = ranges.number(rows).withColumn(
-        _AT_END, ranges.is_at_end(F.col(RANGE)) if has_ties else F.lit(False)
-    )
+    placed = ranges.number(rows).withColumn(_AT_END, F.lit(False))
+    if has_ties:
+        is_at_end = F.col(END).eqNullSafe(position(*ranges.order))
+        placed = ranges.with_end(placed).withColumn(_AT_END, is_at_end)
     carried = _carried(placed.where(ranges.is_split), ranges.keys, measures)
     piece = [*ranges.keys, RANGE]
     if has_ties:

@@ -50,7 +50,8 @@ def cross_granger(
     Two series are paired at the times they share and differenced once. The result has a row per
     ordered pair with enough of those, so groups are meant to hold tens of series, not thousands.
     """
-    current = latest(readings.select(series, "ts", version, group, "y", "x"), [series, "ts"], version)
+    readings = readings.select(series, "ts", version, group, *VARIABLES)
+    current = latest(readings, [series, "ts"], version)
     points = checkpointed(current.where(all_present(VARIABLES)).drop(version))
     leaders = points.select(group, "ts", F.col(series).alias("leader_id"), "x")
     followers = points.select(group, "ts", F.col(series).alias("follower_id"), "y")
@@ -58,7 +59,8 @@ def cross_granger(
         F.col("leader_id") != F.col("follower_id")
     )
     # A long pair lies in a large group, so cutting the groups by time cuts the pairs.
-    panel = Panel(paired, (group, "leader_id", "follower_id"), split_ranges(points, [group], ["ts"]))
+    ranges = split_ranges(points, [group], ["ts"])
+    panel = Panel(paired, (group, "leader_id", "follower_id"), ranges)
     return granger(panel, order=1).where(F.col("n") >= MIN_POINTS)
 
 

@@ -15,14 +15,15 @@ ON_DIFFERENCES = "VAR_DIFF_%d"
 
 
 def causality(panel: Panel, alpha: float = 0.05, max_order: int = 3) -> DataFrame:
-    """Per series, the ``model_type`` that suits it and the ``p_value`` that ``x`` doesn't lead ``y``.
+    """Per series, a suitable ``model_type``, and the ``p_value`` of ``x`` not leading ``y`` in it.
 
     Stationary pairs get an autoregression on levels (``VAR``) and cointegrated ones an
     error-correction model (``VEC``). All others are differenced until they are stationary
     (``VAR_DIFF_1`` and up). Both columns are null if none of these can be fitted.
     """
     blocks = stationarity.blocks_for_tests(panel, _checked(alpha, max_order))
-    return _chosen_models(blocks, alpha, max_order).select(*panel.keys, "n", "model_type", "p_value")
+    models = _chosen_models(blocks, alpha, max_order)
+    return models.select(*panel.keys, "n", "model_type", "p_value")
 
 
 def forecast(panel: Panel, steps: int = 7, alpha: float = 0.05, max_order: int = 3) -> DataFrame:
@@ -93,7 +94,8 @@ def _chosen_models(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
     tests = autoregression.with_p_values(routes.join(summaries, [*keys, "diff_order"]))
 
     model = F.col("model_type")
-    p_value = F.when(model == ERROR_CORRECTION, F.col("p_ssr")).when(model.isNotNull(), F.col("p_var"))
+    wald_p_value = F.when(model.isNotNull(), F.col("p_var"))
+    p_value = F.when(model == ERROR_CORRECTION, F.col("p_ssr")).otherwise(wald_p_value)
     fitted_model = F.when(p_value.isNotNull(), model)
     n_points = F.col("n") + order
     return tests.withColumns({"n": n_points, "model_type": fitted_model, "p_value": p_value})

@@ -54,7 +54,8 @@ def engle_granger(blocks: Blocks, alpha: float = 0.05) -> DataFrame:
     # Over the n - 2 shared rows, one more coefficient costs 2 in AIC.
     penalty = F.exp(F.try_divide(F.lit(2), n - 2))
     wants_lag = shared.given("e1", "de1")("de") * penalty < shared.given("e1")("de")
-    chosen = F.when(wants_lag, tau(shared, ["de1", "e1"], n - 4)).otherwise(tau(every, ["e1"], n - 2))
+    with_lag, without_lag = tau(shared, ["de1", "e1"], n - 4), tau(every, ["e1"], n - 2)
+    chosen = F.when(wants_lag, with_lag).otherwise(without_lag)
     tested = residuals.select(
         *blocks.keys,
         "intercept",

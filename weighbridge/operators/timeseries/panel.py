@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import all_present, null_if_nan
 from weighbridge.operators.latest import latest
 from weighbridge.operators.ranges import RANGE, Ranges, split_ranges
-from weighbridge.operators.running import Span, highest, with_running
+from weighbridge.operators.running import Measure, Span, highest, with_running
 from weighbridge.session import BLOCK_ROWS
 from weighbridge.sources.workspace import checkpointed
 
@@ -55,7 +55,7 @@ class Panel:
         """Per point, ``dy`` and ``dx``: each variable's change since its last known value."""
         known = {name: null_if_nan(name) for name in VARIABLES}
 
-        def last_known(name: str):
+        def last_known(name: str) -> Measure:
             value = F.col(name)
             return highest(F.when(value.isNotNull(), F.struct("ts", value)), Span.BEFORE)
 
@@ -78,13 +78,14 @@ class Panel:
         size = max(BLOCK_ROWS.read(self.points.sparkSession), depth)
         in_time = Window.partitionBy(*piece).orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
         home, reach = (f"IF(ts IS NULL, 0, (index + {ahead}) DIV {size})" for ahead in (0, depth))
+        point = F.expr("IF(ts IS NULL, NULL, struct(ts, y, x))")
         frame = (
             placed.withColumn("index", F.count("ts").over(in_time) - 1)
             .withColumn("block", F.expr(f"explode(sequence({home}, {reach}))"))
             .groupBy(*piece, "block")
             .agg(
                 F.expr(f"int(count_if(is_context OR block > {home})) AS n_context"),
-                F.expr("sort_array(collect_list(IF(ts IS NULL, NULL, struct(ts, y, x)))) AS points"),
+                F.sort_array(F.collect_list(point)).alias("points"),
             )
             .where("size(points) > n_context OR n_context = 0")
             .select(
@@ -105,11 +106,14 @@ class Panel:
             .withColumn("age", F.row_number().over(newest_first))
             .where(F.col("age") <= depth)
         )
-        ahead = Window.partitionBy(*self.keys).orderBy("ts").rowsBetween(1, depth)
-        reached = F.array_remove(F.collect_set(RANGE).over(ahead), F.col(RANGE))
+        # This window sees only the tails. A range that is shorter than one is in it whole.
+        in_time = Window.partitionBy(*self.keys).orderBy("ts")
+        whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        reach = F.coalesce(F.lead(RANGE, depth).over(in_time), F.max(RANGE).over(whole))
         return (
-            tails.withColumns({"reached": reached, "is_context": F.lit(True)})
-            .withColumn(RANGE, F.explode("reached"))
+            tails.withColumns({"reach": reach, "is_context": F.lit(True)})
+            .where(F.col("reach") > F.col(RANGE))
+            .withColumn(RANGE, F.explode(F.sequence(F.col(RANGE) + 1, "reach")))
             .select(*placed.columns)
         )
 

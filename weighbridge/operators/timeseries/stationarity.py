@@ -48,7 +48,8 @@ def adf_fixed_lag(panel: Panel) -> DataFrame:
         is_sound = levels.can_test(name) & sample.independent([*regressors, change], levels.noise)
         freedom = (F.col("n") - 1 - lags) - (2 + lags)
         tau = F.when(is_sound, sample.t_ratio(change, regressors, freedom))
-        return F.struct(F.lit(name).alias("variable"), F.lit(lags).alias("lags"), "n", tau.alias("tau"))
+        labels = [F.lit(name).alias("variable"), F.lit(lags).alias("lags")]
+        return F.struct(*labels, "n", tau.alias("tau"))
 
     lines = [line(name, lags) for name in VARIABLES for lags in samples]
     return summary.select(*panel.keys, F.inline(F.array(*lines)))
@@ -142,7 +143,7 @@ def unit_root_tests(blocks: Blocks, orders: Sequence[int]) -> DataFrame:
 
 
 def _block_factors(pieces: DataFrame, depth: int, max_order: int) -> DataFrame:
-    """Add each block's ``factor``, with enough lags for all orders, and what it has of the ``head``."""
+    """Add each block's ``factor``, with enough lags for all orders, and any ``head``."""
 
     @F.arrow_udf("array<double>")
     def factor(blocks: pa.Array, contexts: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -178,7 +179,8 @@ def _fit_whole(series: pa.Array, orders: pa.Array, largest: pa.Array) -> pa.Arra
 
     def factors(members: np.ndarray, most: int) -> np.ndarray:
         step = max(1, lag_regression.SLICE_ROWS // len(points[members[0]]))
-        slices = [[points[i] for i in members[at : at + step]] for at in range(0, len(members), step)]
+        chosen = [points[member] for member in members]
+        slices = [chosen[start : start + step] for start in range(0, len(chosen), step)]
         return np.concatenate([lag_regression.short_factors(some, most) for some in slices])
 
     return _fit_alike(factors, points, np.array([len(one) for one in points]), largest)

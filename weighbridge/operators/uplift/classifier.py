@@ -33,6 +33,7 @@ PRESETS = {
 HIDDEN_UNITS = 5
 SEED = 42
 
+_LINEAR_MODELS = (LogisticRegressionModel, LinearSVCModel)
 _SAVED_MARKER = "_SAVED"
 _SLIVER = 0.005
 
@@ -47,23 +48,22 @@ class Classifier:
 
     def __init__(
         self,
-        kind: str,
+        kind: str | None,
         features: Sequence[str],
         label: str = "label",
         weight: str | None = None,
         **settings: Any,
     ) -> None:
-        check_kinds([kind])
-        self.features = list(features)
-        self._recipe = (kind, label, weight, settings)
+        self.features, self.label = list(features), label
+        self._stages = None if kind is None else _stages(kind, features, label, weight, settings)
         self._model: PipelineModel | None = None
 
     @classmethod
     def of(cls, model: PipelineModel) -> "Classifier":
         """Wrap any fitted Spark ML pipeline that assembles features and ends in a classifier."""
         assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
-        classifier = cls.__new__(cls)
-        classifier.features, classifier._model = assembler.getInputCols(), model
+        classifier = cls(None, assembler.getInputCols())
+        classifier._model = model
         return classifier
 
     @classmethod
@@ -96,9 +96,10 @@ class Classifier:
 
     def fit(self, rows: DataFrame) -> "Classifier":
         """Train on rows that have all features and a label of 0 or 1."""
-        kind, label, weight, settings = self._recipe
-        stages = _stages(kind, self.features, label, weight, settings)
-        lowest, highest = rows.agg(F.min(named(label)), F.max(named(label))).first()
+        if self._stages is None:
+            raise ValueError("A model that was loaded or wrapped can't be trained again.")
+        stages, label = self._stages, named(self.label)
+        lowest, highest = rows.agg(F.min(label), F.max(label)).first()
         if lowest == highest:
             stages = stages[:1]
         elif isinstance(stages[-1], LinearSVC):
@@ -118,7 +119,7 @@ class Classifier:
         last = self.model.stages[-1]
         if not self.has_learnt:
             return rows.withColumn(name, F.lit(None).cast("double"))
-        if len(self.model.stages) == 2 and isinstance(last, (LogisticRegressionModel, LinearSVCModel)):
+        if len(self.model.stages) == 2 and isinstance(last, _LINEAR_MODELS):
             # Plain arithmetic stays in generated code and builds no vector per row.
             coefficients = map(F.lit, [last.intercept, *last.coefficients.toArray().tolist()])
             scored, value = rows, linear_margin(list(coefficients), self.features)
@@ -171,6 +172,7 @@ def _set_apart(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def _stages(
     kind: str, features: Sequence[str], label: str, weight: str | None, settings: dict[str, Any]
 ) -> list[VectorAssembler | Estimator]:
+    check_kinds([kind])
     estimator_class, preset = PRESETS[kind]
     stages = [VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")]
     if estimator_class is MultilayerPerceptronClassifier:

@@ -44,8 +44,9 @@ def uplift_per_group(
 
     The probabilities and ``uplift`` are null unless both arms of the group hold both labels.
     """
+    as_doubles = [named(name).cast("double").alias(name) for name in features]
     subjects = subjects.where(F.col(group).isNotNull()).select(
-        id_column, group, "treatment", "label", *[named(f).cast("double").alias(f) for f in features]
+        id_column, group, "treatment", "label", *as_doubles
     )
     block_rows = BLOCK_ROWS.read(subjects.sparkSession)
     large = checkpointed(

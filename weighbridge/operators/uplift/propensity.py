@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import all_present, named, null_if_nan, quoted
 from weighbridge.operators.ranges import split_ranges
-from weighbridge.operators.running import Span, lowest, with_running
+from weighbridge.operators.running import Measure, Span, lowest, with_running
 from weighbridge.operators.uplift.classifier import Classifier
 from weighbridge.operators.uplift.experiment import is_binary
 
@@ -107,7 +107,7 @@ def match_controls(scored: DataFrame, id_column: str, by: Sequence[str]) -> Data
     subjects = subjects.dropna(subset=[*by, SCORE])
     score, is_control = F.col(SCORE), F.col("treatment") == _SIDES["control"]
 
-    def nearest_control(remoteness: Column, span: Span):
+    def nearest_control(remoteness: Column, span: Span) -> Measure:
         control = F.struct(remoteness.alias("remoteness"), id_column, SCORE)
         return lowest(F.when(is_control, control), span)
 
@@ -148,11 +148,11 @@ def _is_diverging(scored: DataFrame, features: Sequence[str]) -> bool:
     The optimiser stops in either case. At a maximum, one more Newton step would change nothing.
     Under separation it would raise some subject's log odds by 1 or more, however long training ran.
     """
-    names = [quoted(name) for name in features]
-    extremes = [f"array({', '.join(f'double({f}({name}))' for name in names)})" for f in ("min", "max")]
+    names = [f"double({quoted(name)})" for name in features]
+    extremes = [F.array(*[pick(F.expr(name)) for name in names]) for pick in (F.min, F.max)]
     terms = ["1D"] + [
         f"(({name} - {low!r}D) / {high - low!r}D)"
-        for name, low, high in zip(names, *scored.selectExpr(*extremes).first(), strict=True)
+        for name, low, high in zip(names, *scored.select(*extremes).first(), strict=True)
         if high > low
     ]
 

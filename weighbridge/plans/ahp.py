@@ -61,7 +61,8 @@ def ahp_rescale_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def ahp_rescale_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Express each contribution and the score as a fraction of its best value."""
     scored = _standard_scores(spark, data_dir)
-    return scored.select(BID, *_suffixed(scoring.relative_to_best(scored, [*RATINGS, "score"]), "rel"))
+    relative = scoring.relative_to_best(scored, [*RATINGS, "score"])
+    return scored.select(BID, *_suffixed(relative, "rel"))
 
 
 def ahp_percentile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,8 @@ def ahp_judgment_audit(
 ) -> DataFrame:
     """Say why a buyer's judgment set can't be used. Unusable rows go to ``quarantine``."""
     log_rows, hierarchy = read_table(spark, data_dir, "judgments"), _hierarchy(spark, data_dir)
-    write_table(judgments.rejected(log_rows, hierarchy), quarantine or new_folder(spark, "rejected"))
+    rejected = judgments.rejected(log_rows, hierarchy)
+    write_table(rejected, quarantine or new_folder(spark, "rejected-judgments"))
     return judgments.audit(log_rows, hierarchy)
 
 
@@ -106,9 +108,9 @@ def ahp_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.consistency(_sets(spark, data_dir)[0])
 
 
-def ahp_judgment_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def ahp_judgment_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show buyers whose judgments contradict each other which answers stray, and how far."""
-    return weights.review(_sets(spark, data_dir)[0])
+    return weights.deviations(_sets(spark, data_dir)[0])
 
 
 def ahp_incomplete_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +136,8 @@ def ahp_profile_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ahp_profile_top_k(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Recommend to every buyer the best of all bids on the market, by that buyer's weights."""
-    return best_alternatives(_bids(spark, data_dir), BID, RATINGS, _weight_vectors(spark, data_dir), k)
+    vectors = _weight_vectors(spark, data_dir)
+    return best_alternatives(_bids(spark, data_dir), BID, RATINGS, vectors, k)
 
 
 def _bids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ SENSITIVITY = f"""
         SELECT criterion, weight_pct, bid_id, rank,
                ({_each("coalesce({c}_part, 0) * {c}_factor", " + ")})
                    / ({_each("{w} * {c}_factor", " + ")}) AS new_score,
-               row_number() OVER (PARTITION BY criterion, weight_pct ORDER BY new_score DESC, bid_id)
+               row_number() OVER (
+                   PARTITION BY criterion, weight_pct ORDER BY new_score DESC, bid_id)
                    AS new_rank
         FROM scenarios, ({RANKING})
     )
@@ -146,7 +147,7 @@ CONSISTENCY = f"""
     )
 """
 
-JUDGMENT_REVIEW = f"""
+JUDGMENT_DEVIATIONS = f"""
     WITH solved AS MATERIALIZED ({_SOLVED})
     SELECT profile_id, parent_path, line AS crit_a, criterion AS crit_b, entry AS ratio,
            a.weight / b.weight AS implied_ratio,

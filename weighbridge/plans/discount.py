@@ -56,7 +56,7 @@ def discount_boost(spark: SparkSession, data_dir: str, *, boost: float = Policy.
 def discount_eligibility(
     spark: SparkSession, data_dir: str, *, policy: Policy = Policy()
 ) -> DataFrame:
-    """Show each offer's running totals in priority order, and the rule and first price they give."""
+    """Show each offer's running totals in priority order, with the rule and price they give."""
     return allocation.first_pass(_offers(spark, data_dir), policy).select(
         "offer_id",
         money.as_total("running_cents").alias("running_net"),

@@ -33,7 +33,8 @@ _BY_TIER = "tier NULLS FIRST, subtier NULLS FIRST, amount DESC"
 def _repriced(offers: str, order: str = _BY_TIER) -> str:
     return f"""
         WITH running AS (
-            SELECT *, sum(base_net) OVER so_far AS running_net, count(*) OVER so_far AS running_count
+            SELECT *, sum(base_net) OVER so_far AS running_net,
+                   count(*) OVER so_far AS running_count
             FROM ({offers})
             WINDOW so_far AS (PARTITION BY budget_id ORDER BY {order})
         ), ruled AS (
@@ -116,7 +117,8 @@ EFFECTIVE_RATES = f"""
                coalesce(sum(if(stage = 'final', net_amount, first_pass_net)), 0)
                    ::DECIMAL(28, 2) AS net
         FROM (VALUES ('first_pass', 'all', 1, 2), ('final', 'all', 1, 2),
-                     ('final', 'rule_1', 1, 1), ('final', 'rule_2', 2, 2)) s(stage, scope, low, high)
+                     ('final', 'rule_1', 1, 1), ('final', 'rule_2', 2, 2)
+                     ) AS scopes(stage, scope, low, high)
         LEFT JOIN ({_SHARED}) ON rule BETWEEN low AND high
         GROUP BY stage, scope
     )

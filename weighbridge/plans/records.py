@@ -88,5 +88,6 @@ def records_documents_readback(
     output = output or new_folder(spark, "documents")
     records_documents(spark, data_dir, output=output)
     header = read_table(spark, data_dir, "doc_headers").schema
-    parsed = json_lines.read_documents(spark, output, json_lines.document_schema(header, LISTS, FIELDS))
+    schema = json_lines.document_schema(header, LISTS, FIELDS)
+    parsed = json_lines.read_documents(spark, output, schema)
     return documents.unnest_documents(parsed, HEADER, LISTS, FIELDS)

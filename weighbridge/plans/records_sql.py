@@ -21,7 +21,8 @@ SHAPE_AUDIT = """
            sum(if(dropped, 0, longest))::BIGINT AS n_records,
            sum(if(dropped, 0, 3 * longest - elements))::BIGINT AS n_padded
     FROM (
-        SELECT list_name, [len(code), len(descr), len(qty)] AS sizes, list_count(sizes) < 3 AS dropped,
+        SELECT list_name, [len(code), len(descr), len(qty)] AS sizes,
+               list_count(sizes) < 3 AS dropped,
                list_sum(sizes) AS elements, list_max(sizes) AS longest
         FROM doc_arrays
     )
@@ -44,13 +45,15 @@ _LISTED = f"SELECT * FROM ({RECORDS}) WHERE list_name IN ('remarks', 'goods', 'f
 
 _LISTS = ", ".join(
     f"""{name} := coalesce(
-        list(struct_pack(code, descr, qty) ORDER BY row_id, pos) FILTER (list_name = '{name}'), [])"""
+        list(struct_pack(code, descr, qty) ORDER BY row_id, pos) FILTER (list_name = '{name}'),
+        [])"""
     for name in ("remarks", "goods", "fees")
 )
 
 DOCUMENTS = f"""
     SELECT header_id, count(pos) AS n_records,
-           to_json(struct_pack(header_id, branch_no, revision, title, {_LISTS}))::VARCHAR AS document
+           to_json(struct_pack(header_id, branch_no, revision, title, {_LISTS}))
+               ::VARCHAR AS document
     FROM doc_headers LEFT JOIN ({_LISTED}) USING (header_id)
     GROUP BY header_id, branch_no, revision, title
 """

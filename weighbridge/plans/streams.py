@@ -73,7 +73,9 @@ def stream_documents_upsert(
 ) -> DataFrame:
     """Keep a table of JSON documents current as more of their lists arrive."""
     headers = read_table(spark, data_dir, "doc_headers")
-    job = partial(records.current_documents, headers=headers, key=HEADER, lists=LISTS, arrays=FIELDS)
+    job = partial(
+        records.current_documents, headers=headers, key=HEADER, lists=LISTS, arrays=FIELDS
+    )
     return _replay(spark, data_dir, "doc_arrays", job, folder, deliveries)
 
 

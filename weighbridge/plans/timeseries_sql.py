@@ -1,7 +1,8 @@
 """The results of the time-series jobs that fit no model, as plain SQL for DuckDB."""
 
 CURRENT_POINTS = """
-    SELECT series_id, ts, reading_id, market_id, if(isnan(y), NULL, y) AS y, if(isnan(x), NULL, x) AS x
+    SELECT series_id, ts, reading_id, market_id,
+           if(isnan(y), NULL, y) AS y, if(isnan(x), NULL, x) AS x
     FROM readings
     QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY reading_id DESC) = 1
 """

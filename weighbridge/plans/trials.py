@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from weighbridge.functions.columns import constants
 from weighbridge.operators.uplift import arm_models, experiment
 from weighbridge.operators.uplift.classifier import PRESETS, check_kinds
 from weighbridge.operators.uplift.experiment import ARMS
@@ -72,12 +73,10 @@ def model_comparison(
     subjects = experiment.with_class_weights(checkpointed(experiment.usable(rows, names)))
     subjects = experiment.with_test_flag(subjects, names, test_share, seed)
     trained = arm_models.fit_arm_models(subjects.where("NOT is_test"), features, models)
-    sizes = subjects.agg(*[F.count_if(F.col("treatment") == code) for code in ARMS.values()]).first()
-    return arm_models.held_out_auc(trained, subjects.where("is_test")).select(
-        "model",
-        *[F.lit(n).cast("long").alias(f"n_{arm}") for arm, n in zip(ARMS, sizes, strict=True)],
-        *[f"{arm}_auc" for arm in ARMS],
-    )
+    counts = [F.count_if(F.col("treatment") == c).alias(f"n_{arm}") for arm, c in ARMS.items()]
+    sizes = constants(subjects.agg(*counts))
+    areas = arm_models.held_out_auc(trained, subjects.where("is_test"))
+    return areas.withColumns(sizes).select("model", *sizes, *[f"{arm}_auc" for arm in ARMS])
 
 
 def _restored_files(spark: SparkSession, data_dir: str) -> str:

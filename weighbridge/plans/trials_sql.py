@@ -27,7 +27,8 @@ _VALUES = ", ".join(
 
 LOADED_LINES = f"""
     SELECT file_name,
-           CASE WHEN len(fields) <> 13 THEN 'field_count' WHEN {_FITS} THEN 'ok' ELSE 'bad_value' END
+           CASE WHEN len(fields) <> 13 THEN 'field_count'
+                WHEN {_FITS} THEN 'ok' ELSE 'bad_value' END
                AS status,
            {_VALUES}
     FROM ({_LINES})

@@ -18,21 +18,20 @@ from weighbridge.operators.uplift import (
     score_log,
     tuning,
 )
-from weighbridge.operators.uplift.arm_models import ArmModels
+from weighbridge.operators.uplift.arm_models import UPLIFT_COLUMNS, ArmModels
 from weighbridge.operators.uplift.classifier import Classifier
 from weighbridge.operators.uplift.experiment import ARMS, WEIGHT
 from weighbridge.operators.uplift.per_group import uplift_per_group
 from weighbridge.sources.tables import read_table, write_table
 from weighbridge.sources.workspace import new_folder
 
-UPLIFT_COLUMNS = ("treated_prob", "untreated_prob", "uplift")
 PROPENSITY_FEATURES = ("feature1", "feature2", "feature3")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, *, report: str | None = None) -> DataFrame:
     """Pack each subject's features into one vector. Those who lack one are listed in ``report``."""
     subjects, features = _subjects(spark, data_dir)
-    lacking = experiment.missing_features(subjects, features).select("subject_id", "missing_features")
+    lacking = experiment.missing_features(subjects.select("subject_id", *features), features)
     write_table(lacking, report or new_folder(spark, "missing-features"))
     return experiment.with_feature_vector(subjects, features).select(
         "subject_id", vector_to_array(F.col("features")).alias("features"), "treatment", "label"
@@ -117,7 +116,7 @@ def model_score(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFr
 def uplift_scores(
     spark: SparkSession, data_dir: str, *, model: str = "LogisticRegression"
 ) -> DataFrame:
-    """Train a response model per arm; give each prospect the difference of the two probabilities."""
+    """Train a model per arm, and give each prospect the difference of their probabilities."""
     prospects = read_table(spark, data_dir, "prospects")
     scored = train_arm_models(spark, data_dir, model).with_uplift(prospects)
     return scored.select("prospect_id", *UPLIFT_COLUMNS)
@@ -183,7 +182,8 @@ def propensity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each treated subject with the control of its campaign that is nearest in propensity."""
-    return propensity.match_controls(_with_propensity(spark, data_dir), "subject_id", ["campaign_id"])
+    scored = _with_propensity(spark, data_dir)
+    return propensity.match_controls(scored, "subject_id", ["campaign_id"])
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ FEATURE_VECTORS = r"""
 
 ARM_SUMMARY = """
     SELECT campaign_id, if(treatment = 1, 'treated', 'untreated') AS arm, count(*) AS n_subjects,
-           count(*) FILTER (label IN (0, 1)) AS n_labelled, count(*) FILTER (label = 1) AS n_positive,
+           count(*) FILTER (label IN (0, 1)) AS n_labelled,
+           count(*) FILTER (label = 1) AS n_positive,
            avg(label) FILTER (label IN (0, 1)) AS response_rate
     FROM subjects WHERE treatment IN (0, 1) GROUP BY ALL
 """

@@ -20,9 +20,15 @@ BAD_VALUE = "bad_value"
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
-_LINES_PER_PART = 1_000_000
 _UNPARSED = "_unparsed"
 
+_LINES_PER_PART = 1_000_000
+_FEWEST_SHELVES = 48
+_RESTORED = "restored"
+
+# Keeps Spark from reading a restored file's name as a number or a date.
+_NAME_PREFIX = "file-"
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read clean CSV files with headers. Without a schema, an extra pass infers the types."""
@@ -113,12 +119,17 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         F.floor(F.max("line_no") / _LINES_PER_PART).alias("last"),
     )
     parts = F.explode(F.sequence(F.lit(0), "last")).alias("part")
+    heads = headers.select("file_name", F.lit(1).alias("line_no"), "line_text", parts)
+    # Spark lists a wide folder with one task per entry, so the files are grouped on shelves.
+    n_shelves = max(_FEWEST_SHELVES, lines.sparkSession.sparkContext.defaultParallelism)
     (
-        body.unionByName(headers.select("file_name", F.lit(1).alias("line_no"), "line_text", parts))
+        body.unionByName(heads)
+        .withColumn("shelf", F.pmod(F.xxhash64("file_name"), F.lit(n_shelves)))
+        .withColumn(_RESTORED, F.concat(F.lit(_NAME_PREFIX), "file_name"))
         .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", "line_no")
-        .drop("line_no", "part")
-        .write.partitionBy("file_name")
+        .sortWithinPartitions("shelf", _RESTORED, "part", "line_no")
+        .select("shelf", _RESTORED, "line_text")
+        .write.partitionBy("shelf", _RESTORED)
         .text(folder)
     )
 
@@ -141,5 +152,6 @@ def _all_fit(texts: Sequence[str], schema: StructType) -> Column:
 
 def _file_name(rows: DataFrame) -> Column:
     """Restored files carry their name as a partition; other files just have it."""
-    source = "file_name" if "file_name" in rows.columns else "_metadata.file_name"
-    return F.col(source).cast("string").alias("file_name")
+    if _RESTORED in rows.columns:
+        return F.substr(_RESTORED, F.lit(len(_NAME_PREFIX) + 1)).alias("file_name")
+    return F.col("_metadata.file_name")

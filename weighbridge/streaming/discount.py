@@ -26,7 +26,8 @@ def quotes(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJob:
         joined = lookup(batch, boosts, [PORTFOLIO], spread_by="offer_id", how="left")
         table.write(batch_no, allocation.quote(joined, boost))
 
-    return per_batch(offers.select("offer_id", PORTFOLIO, "amount", "rate"), folder, handle, table.read)
+    narrow = offers.select("offer_id", PORTFOLIO, "amount", "rate")
+    return per_batch(narrow, folder, handle, table.read)
 
 
 def monthly_spend(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJob:
@@ -51,7 +52,8 @@ def monthly_spend(offers: DataFrame, folder: str, portfolios: DataFrame) -> Stre
     ]
 
     def handle(changed: DataFrame, batch_no: int) -> None:
-        table.write(batch_no, changed.join(caps, PORTFOLIO).select(*table.keys, "n_offers", *figures))
+        known = changed.join(caps, PORTFOLIO)
+        table.write(batch_no, known.select(*table.keys, "n_offers", *figures))
 
     return per_batch(totals, folder, handle, table.read, mode="update")
 
@@ -79,7 +81,8 @@ def first_come(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJ
             f"before_{name}": F.lit(0) if opening is None else F.coalesce(name, F.lit(0))
             for name in measures
         }
-        accounts = checkpointed(added.withColumns(before).drop(*measures).join(all_terms, PORTFOLIO))
+        accounts = added.withColumns(before).drop(*measures)
+        accounts = checkpointed(accounts.join(all_terms, PORTFOLIO))
 
         within_batch = with_running(batch, split_ranges(batch, [PORTFOLIO], ["offer_id"]), measures)
         running = lookup(within_batch, accounts, [PORTFOLIO], spread_by="offer_id").withColumns(

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 
 from weighbridge.functions.columns import month_start
 from weighbridge.operators.uplift import evaluation, score_log
-from weighbridge.operators.uplift.arm_models import ArmModels
+from weighbridge.operators.uplift.arm_models import UPLIFT_COLUMNS, ArmModels
 from weighbridge.sources.batch_table import AppendedTable, MergedTable
 from weighbridge.sources.workspace import checkpointed
 from weighbridge.streaming.job import StreamJob, appending, once_each, only_touched, per_batch
 
 
-def scored_prospects(prospects: DataFrame, folder: str, model_dir: str, id_column: str) -> StreamJob:
+def scored_prospects(
+    prospects: DataFrame, folder: str, model_dir: str, id_column: str
+) -> StreamJob:
     """Append each prospect's uplift once, by the pair of models saved in ``model_dir``."""
     models = ArmModels.load(prospects.sparkSession, model_dir)
     # Scoring first lets the shuffle carry three numbers instead of all features.
-    scores = models.with_uplift(prospects).select(id_column, "treated_prob", "untreated_prob", "uplift")
+    scores = models.with_uplift(prospects).select(id_column, *UPLIFT_COLUMNS)
     return appending(once_each(scores, id_column), folder)
 
 
