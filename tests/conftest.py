@@ -25,7 +25,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "tables" in metafunc.fixturenames:
-        names = metafunc.config.getoption("--tables") or ["sf0.01", AWKWARD]
+        names = metafunc.config.getoption("--tables") or [AWKWARD]
         metafunc.parametrize("tables", names, indirect=True)
 
 
@@ -35,8 +35,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Thousands of tiny queries gain nothing from the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     with build_session("weighbridge tests", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

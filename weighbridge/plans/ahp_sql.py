@@ -172,19 +172,20 @@ CONSENSUS_WEIGHTS = f"""
 """
 
 LEAF_WEIGHTS = f"""
-    WITH local AS MATERIALIZED (
-        SELECT * FROM ({LOCAL_WEIGHTS}) JOIN criteria USING (parent_path, criterion)
-    ), with_siblings AS (
+    WITH with_siblings AS (
         SELECT * FROM criteria QUALIFY count(*) OVER (PARTITION BY parent_path) > 1
+    ), steps AS (
+        SELECT step.tree, step.parent_path, step.criterion, leaf.criterion AS leaf_name,
+               count(*) OVER (PARTITION BY step.tree) AS n_steps
+        FROM with_siblings step
+        JOIN criteria leaf ON starts_with(leaf.node_path || '/', step.node_path || '/')
+        WHERE leaf.node_path NOT IN (SELECT parent_path FROM criteria)
     ), covered AS (
-        SELECT profile_id, tree FROM local l GROUP BY profile_id, tree
-        HAVING count(*) = (SELECT count(*) FROM with_siblings s WHERE s.tree = l.tree)
+        SELECT * FROM ({LOCAL_WEIGHTS}) JOIN steps USING (parent_path, criterion)
+        QUALIFY count(*) OVER (PARTITION BY profile_id, tree) = n_steps
     )
-    SELECT profile_id, leaf.tree, leaf.criterion, product(weight) AS weight
-    FROM covered JOIN local USING (profile_id, tree)
-    JOIN criteria leaf ON starts_with(leaf.node_path || '/', local.node_path || '/')
-    WHERE leaf.node_path NOT IN (SELECT parent_path FROM criteria)
-    GROUP BY ALL
+    SELECT profile_id, tree, leaf_name AS criterion, product(weight) AS weight
+    FROM covered GROUP BY profile_id, tree, leaf_name
 """
 
 _PROFILE_WEIGHTS = f"""

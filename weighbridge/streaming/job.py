@@ -73,9 +73,14 @@ def only_touched(stored: DataFrame, touched: DataFrame, spread_by: str) -> DataF
     return lookup(stored, touched, touched.columns, spread_by, "left_semi").select(*stored.columns)
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """Stream the Parquet files of the delivery folders that appear in ``inbox``."""
-    return spark.readStream.schema(schema).parquet(f"{inbox}/*")
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: StructType | str, **options: str
+) -> DataFrame:
+    """Stream the Parquet files of the delivery folders that appear in ``inbox``.
+
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
+    """
+    return spark.readStream.schema(schema).options(**options).parquet(f"{inbox}/*")
 
 
 def backfill(
