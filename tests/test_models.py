@@ -102,6 +102,13 @@ def test_uplift_is_the_difference_of_the_exact_arm_models(spark, tables):
     np.testing.assert_allclose(result[SCORES], expected, atol=0.002)
 
 
+def test_class_weights_can_be_switched_off(spark, sample):
+    result = uplift.uplift_scores(spark, sample.path, weighted=False).orderBy("prospect_id")
+    subjects = textbook.usable_subjects(sample).assign(weight=1.0)
+    expected = textbook.uplift(subjects, sample.frame("FROM prospects ORDER BY prospect_id"))
+    np.testing.assert_allclose(result.toPandas()[SCORES], expected, atol=0.002)
+
+
 def test_every_campaign_gets_its_own_exact_models(spark, tables):
     result = uplift.uplift_by_campaign(spark, tables.path).toPandas().set_index("subject_id")
     usable = textbook.usable_subjects(tables).dropna(subset="campaign_id")

@@ -1,9 +1,12 @@
 """Streaming jobs and merged tables: right in the end, and right after a stop at a bad moment."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, named_cases, pairwise_auc
+from weighbridge.operators.ahp.hierarchy import Hierarchy
 from weighbridge.operators.timeseries import merge
 from weighbridge.plans import (
     ahp_sql,
@@ -17,9 +20,10 @@ from weighbridge.plans import (
 )
 from weighbridge.sources import workspace
 from weighbridge.sources.batch_table import MergedTable
+from weighbridge.sources.schemas import STREAM_SCHEMAS
 from weighbridge.sources.tables import small_table
-from weighbridge.streaming import records
-from weighbridge.streaming.job import StreamJob, read_inbox
+from weighbridge.streaming import ahp, records
+from weighbridge.streaming.job import StreamJob, appending, backfill, once_each, read_inbox
 
 STATEMENTS = {
     streams.stream_discount_pricing: streams_sql.PORTFOLIO_QUOTES,
@@ -139,3 +143,29 @@ def test_a_stream_of_other_types_is_refused_before_it_starts(spark, tmp_path):
     stream = read_inbox(spark, str(tmp_path), "row_id long, code array<int>")
     with pytest.raises(ValueError, match="array of strings"):
         records.zipped_records(stream, str(tmp_path), ["code"], ["row_id"])
+
+
+def test_a_copy_in_a_later_batch_is_dropped(spark, tmp_path):
+    schema = "id long, value double"
+    batches = [[(1, 0.5), (1, 0.5), (2, None)], [(2, None), (3, 1.5)], [(1, 0.5)]]
+    result = backfill(
+        [small_table(spark, rows, schema) for rows in batches],
+        schema,
+        lambda rows, folder: appending(once_each(rows, "id"), folder),
+        str(tmp_path),
+    )
+    assert sorted(result.collect()) == [(1, 0.5), (2, None), (3, 1.5)]
+
+
+def test_a_newer_bad_answer_deletes_weights_and_an_older_one_does_not(spark, tmp_path):
+    schema = STREAM_SCHEMAS["judgments"]
+    job = partial(ahp.current_leaf_weights, hierarchy=Hierarchy.from_paths(["r/a", "r/b"]))
+
+    def delivery(*answers: tuple):
+        rows = [(number, buyer, "r", "a", "b", ratio, None) for number, buyer, ratio in answers]
+        return small_table(spark, rows, schema)
+
+    first, second = delivery((5, 1, 3.0), (6, 2, 1.0)), delivery((4, 1, None), (7, 2, 0.0))
+    assert backfill([first], schema, job, str(tmp_path)).count() == 4
+    after = backfill([first, second], schema, job, str(tmp_path))
+    assert sorted(after.collect()) == [(1, "r", "a", 0.75), (1, "r", "b", 0.25)]

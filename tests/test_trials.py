@@ -1,6 +1,7 @@
 """Loading an experiment's CSV files, and comparing classifiers on them."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, named_cases
 from weighbridge.operators.uplift.classifier import PRESETS
@@ -29,6 +30,13 @@ def test_files_restored_in_parts_lose_nothing(spark, awkward, tmp_path, monkeypa
     assert len(quarantined) + spark.read.parquet(f"{tmp_path}/trial").count() == result.count()
 
 
+def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("size,id\n2,1\n")
+    rows = csv_files.read_good_rows(spark, str(tmp_path), StructType.fromDDL("id int, size int"))
+    with pytest.raises(Exception, match="header does not conform"):
+        rows.collect()
+
+
 def test_clean_files_are_read_with_inferred_or_declared_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,size\n1,2.5\n2,\n")
     inferred = csv_files.read_csv(spark, str(tmp_path))

@@ -84,6 +84,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
             _add_option(command, field.name, field.type, field.default)
     elif kind is Preferences:
         command.add_argument(flag, type=Preferences.from_file, default=default, metavar="JSON_FILE")
+    elif kind is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif default is inspect.Parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:

@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 _FIRST_CHAMPIONS = 8
+_MOST_CHAMPIONS_AT_ONCE = 64
 _CHAMPIONS_PER_PLACE = 32
 
 # A lead smaller than this share of a score might be floating-point error.
@@ -41,7 +42,7 @@ class Sieve:
         while start < len(self.ids):
             defeats += self._defeats(slice(start, end), ids[alive], shares[alive])
             alive, defeats = alive[defeats < self.k], defeats[defeats < self.k]
-            start, end = end, 2 * end
+            start, end = end, end + min(end, _MOST_CHAMPIONS_AT_ONCE)
         return alive
 
     def _defeats(self, champions: slice, ids: np.ndarray, shares: np.ndarray) -> np.ndarray:

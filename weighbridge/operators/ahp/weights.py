@@ -1,6 +1,6 @@
 """Criterion weights and consistency for any number of judgment sets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +37,13 @@ def completed_weights(sets: DataFrame) -> DataFrame:
     return weights.select(*SET, "criterion", "n_unknown", "weight")
 
 
-def consistency(sets: DataFrame) -> DataFrame:
+def consistency(sets: DataFrame, random_index: Mapping[int, float] = RANDOM_INDEX) -> DataFrame:
     """Per complete set, its principal eigenvalue and how far its judgments contradict each other.
 
-    The ratio is null for more children than ``RANDOM_INDEX`` covers.
+    The ratio is null for more children than ``random_index`` covers.
     """
     figures = ("n", "lambda_max", "consistency_ratio", "consistent")
-    return _with_consistency(sets).select(*SET, *figures)
+    return _with_consistency(sets, random_index).select(*SET, *figures)
 
 
 def report(sets: DataFrame) -> DataFrame:
@@ -106,11 +106,13 @@ def _complete(sets: DataFrame) -> DataFrame:
     return sets.where(F.col("n_unknown") == 0)
 
 
-def _with_consistency(sets: DataFrame) -> DataFrame:
+def _with_consistency(
+    sets: DataFrame, random_index: Mapping[int, float] = RANDOM_INDEX
+) -> DataFrame:
     n = F.size("children")
-    random_index = F.coalesce(*[F.when(n == size, index) for size, index in RANDOM_INDEX.items()])
+    by_chance = F.coalesce(*[F.when(n == size, index) for size, index in random_index.items()])
     index = F.greatest((F.col("lambda_max") - n) / (n - 1), F.lit(0.0))
-    ratio = F.when(n == 2, 0.0).otherwise(F.round(index / random_index, 4))
+    ratio = F.when(n == 2, 0.0).otherwise(F.round(index / by_chance, 4))
     return _solved(_complete(sets)).withColumns(
         {"n": n, "consistency_ratio": ratio, "consistent": ratio <= CONSISTENT_UP_TO}
     )

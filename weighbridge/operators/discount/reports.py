@@ -176,7 +176,8 @@ def _scenario_budgets(
     own_net = F.coalesce(
         *[F.when(F.col("boost") == boost, F.col(f"at_{name}")) for name, boost in boosts.items()]
     )
-    per_scenario = bands.select("*", F.inline(constant_rows(scenario_terms)))
+    scenarios = F.inline(constant_rows(scenario_terms))
+    per_scenario = bands.repartition("priority").select("*", scenarios)
     return budget.settle(per_scenario.withColumn("boosted_cents", own_net), [PORTFOLIO])
 
 

@@ -97,7 +97,8 @@ def split_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     range_rows = _range_rows(rows.sparkSession, n_rows)
     spacing = 2 ** math.ceil(math.log2(max(1, n_rows / range_rows / _SIGNPOSTS)))
 
-    chosen = _choose_cuts(rows, place, range_rows)
+    # A table that fits in one range needs no cuts, and isn't read again.
+    chosen = _choose_cuts(rows if n_rows > range_rows else rows.limit(0), place, range_rows)
     if spacing > 1:
         chosen = checkpointed(chosen)
     key_fields = ", ".join(f"cut.group.{quoted(key)}" for key in keys) or "0"

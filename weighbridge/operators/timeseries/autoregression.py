@@ -18,14 +18,17 @@ STEP = "step"
 _MOMENTS = moments.stored(STEP)
 
 
-def fit_var(panel: Panel) -> DataFrame:
-    """Per series and ``equation``, regress that variable on a constant and the previous point."""
+def fit_var(panel: Panel, order: int = 0) -> DataFrame:
+    """Per series and ``equation``, regress that variable on a constant and the previous point.
+
+    Both variables are first differenced ``order`` times.
+    """
 
     def line(name: str) -> Column:
         values = [value.alias(label) for label, value in equation(name).items()]
         return F.struct(F.lit(name).alias("equation"), "n", *values)
 
-    summary = summarise(panel.blocks(1), orders=[0])
+    summary = summarise(panel.blocks(order + 1), [order])
     return summary.select(*panel.keys, F.inline(F.array(*map(line, VARIABLES))))
 
 

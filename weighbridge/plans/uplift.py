@@ -4,6 +4,7 @@ They learn from the table ``subjects``, score the table ``prospects``, and evalu
 of an outside scorer in the table ``score_log``.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +26,8 @@ from weighbridge.operators.uplift.per_group import uplift_per_group
 from weighbridge.sources.tables import read_table, write_table
 from weighbridge.sources.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 PROPENSITY_FEATURES = ("feature1", "feature2", "feature3")
 
 
@@ -114,11 +117,14 @@ def model_score(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFr
 
 
 def uplift_scores(
-    spark: SparkSession, data_dir: str, *, model: str = "LogisticRegression"
+    spark: SparkSession, data_dir: str, *, model: str = "LogisticRegression", weighted: bool = True
 ) -> DataFrame:
-    """Train a model per arm, and give each prospect the difference of their probabilities."""
+    """Train a model per arm, and give each prospect the difference of their probabilities.
+
+    Unless ``weighted`` is off, both labels count equally, which overstates a rare response.
+    """
     prospects = read_table(spark, data_dir, "prospects")
-    scored = train_arm_models(spark, data_dir, model).with_uplift(prospects)
+    scored = train_arm_models(spark, data_dir, model, weighted).with_uplift(prospects)
     return scored.select("prospect_id", *UPLIFT_COLUMNS)
 
 
@@ -225,9 +231,13 @@ def uplift_thresholds_approx(
     return score_log.thresholds(_logged_uplift(spark, data_dir), percents)
 
 
-def train_arm_models(spark: SparkSession, data_dir: str, model: str) -> ArmModels:
-    """Train one model per arm on all usable subjects."""
+def train_arm_models(
+    spark: SparkSession, data_dir: str, model: str, weighted: bool = True
+) -> ArmModels:
+    """Train one model per arm on all usable subjects, with class weights or without."""
     subjects, features = _weighted_subjects(spark, data_dir)
+    if not weighted:
+        subjects = subjects.withColumn(WEIGHT, F.lit(1.0))
     return arm_models.fit_arm_models(subjects, features, [model])[model]
 
 
@@ -261,7 +271,8 @@ def _classify(
     subjects = experiment.with_test_flag(subjects, ["subject_id"])
     trained = arm_models.fit_arm_models(subjects.where("NOT is_test"), features, [model])
     areas = arm_models.held_out_auc(trained, subjects.where("is_test"))
-    write_table(areas, report or new_folder(spark, "held-out-auc"))
+    stored = write_table(areas, report or new_folder(spark, "held-out-auc"))
+    log.info("Held-out ROC areas: %s", stored.first().asDict())
 
     prediction = (F.col(score) > threshold).cast("int").alias("prediction")
     scored = trained[model].score_own_arm(subjects, score)

@@ -42,10 +42,18 @@ def header_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_good_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The lines that fit ``schema``, typed, with their ``file_name``. An empty field is null."""
+    """The lines that fit ``schema``, typed, with their ``file_name``.
+
+    An empty field is null. A file whose header differs from the schema fails the read.
+    """
     as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _UNPARSED]])
     rows = spark.read.csv(
-        folder, schema=as_text, header=True, quote="", columnNameOfCorruptRecord=_UNPARSED
+        folder,
+        schema=as_text,
+        header=True,
+        enforceSchema=False,
+        quote="",
+        columnNameOfCorruptRecord=_UNPARSED,
     )
     texts = [quoted(name) for name in schema.names]
     typed = [
