@@ -11,6 +11,7 @@ from weighbridge.operators.timeseries import (
     autoregression,
     causality,
     cointegration,
+    leaders,
     merge,
     monthly,
     stationarity,
@@ -105,7 +106,7 @@ def ts_rolling_granger(spark: SparkSession, data_dir: str, *, months: int = 3) -
 
 def ts_market_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test, within each market, whether one series' x leads another series' y."""
-    return autoregression.cross_granger(read_table(spark, data_dir, "readings")).drop("p_var")
+    return leaders.cross_granger(read_table(spark, data_dir, "readings")).drop("p_var")
 
 
 def _panel(spark: SparkSession, data_dir: str) -> Panel:

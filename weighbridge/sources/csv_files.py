@@ -134,7 +134,7 @@ def restore_files(lines: DataFrame, folder: str) -> None:
         body.unionByName(heads)
         .withColumn("shelf", F.pmod(F.xxhash64("file_name"), F.lit(n_shelves)))
         .withColumn(_RESTORED, F.concat(F.lit(_NAME_PREFIX), "file_name"))
-        .repartition("file_name", "part")
+        .repartition("shelf", "part")
         .sortWithinPartitions("shelf", _RESTORED, "part", "line_no")
         .select("shelf", _RESTORED, "line_text")
         .write.partitionBy("shelf", _RESTORED)
