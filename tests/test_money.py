@@ -56,11 +56,13 @@ def test_totals_go_beyond_64_bits(spark):
     assert totals == (sum(values[:-1]), 0)
 
 
-def test_two_decimals_convert_exactly_and_more_are_refused(spark):
+def test_two_decimals_convert_exactly_and_other_values_are_refused(spark):
     def convert(*values):
-        rows = small_table(spark, [(value,) for value in values], "rate double")
-        return [row[0] for row in rows.select(money.hundredths("rate")).collect()]
+        rows = small_table(spark, [(value,) for value in values], "amount double")
+        cents = money.hundredths("amount", at_most=money.MAX_AMOUNT)
+        return [row[0] for row in rows.select(cents).collect()]
 
     assert convert(0.29, 1.15, 999_999_999.99, None) == [29, 115, 99_999_999_999, None]
-    with pytest.raises(SparkRuntimeException, match="more than two decimals"):
-        convert(0.125)
+    for value in (0.125, -1.0, 2e9, float("nan")):
+        with pytest.raises(SparkRuntimeException, match="more than two decimals"):
+            convert(value)

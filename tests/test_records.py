@@ -67,6 +67,16 @@ def test_any_lists_nest_and_replace_attributes_of_their_name(spark):
     )
 
 
+def test_each_list_can_come_from_a_table_with_its_own_fields(spark):
+    keys, texts = "id long, row_id long", "array<string>"
+    lists = {
+        "tags": small_table(spark, [(1, 1, ["new"])], f"{keys}, tag {texts}"),
+        "sizes": small_table(spark, [(1, 1, ["2"], [])], f"{keys}, w {texts}, h {texts}"),
+    }
+    (row,) = documents.nest_tables(small_table(spark, [(1,)], "id long"), lists, "id").collect()
+    assert row == (1, 2, '{"id":1,"tags":[{"tag":"new"}],"sizes":[{"w":"2","h":null}]}')
+
+
 def test_a_rerun_replaces_the_folder_with_compact_json_lines(spark, awkward, tmp_path):
     for lists in (["fees"], ["goods"]):
         result = records.records_documents(

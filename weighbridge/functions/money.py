@@ -1,7 +1,7 @@
 """Exact money arithmetic in 64-bit integers, which Spark handles far faster than decimals.
 
-Amounts are whole cents, below 10**11, and rates are whole percentage points. A *factor* on a rate
-has ten decimal places, and is a struct of its ``whole`` part and the ``steps`` of 10**-10 above it.
+Amounts are whole cents and rates are whole percentage points. A *factor* on a rate has ten decimal
+places, and is a struct of its ``whole`` part and the ``steps`` of 10**-10 above it.
 """
 
 from decimal import Decimal
@@ -9,17 +9,19 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MAX_AMOUNT = 10**9
 TOTAL_CENTS = "decimal(28,0)"
 
 _STEPS = 10**10
 _CENT = Decimal("0.01")
 
 
-def hundredths(name: str) -> Column:
-    """A column with at most two decimals, times 100. A finer value fails the job."""
+def hundredths(name: str, at_most: float) -> Column:
+    """A column times 100. A value that can't be priced exactly fails the job."""
     scaled = f"double({name}) * 100"
-    refusal = f"raise_error('Column {name} has a value with more than two decimals.')"
-    return F.expr(f"IF(abs({scaled} - rint({scaled})) > 1e-3, {refusal}, bigint(rint({scaled})))")
+    is_exact = f"{name} >= 0 AND {name} <= {at_most} AND abs({scaled} - rint({scaled})) < 1e-3"
+    refusal = f"raise_error('{name} is not from 0 to {at_most}, or has more than two decimals.')"
+    return F.expr(f"IF(NOT ({is_exact}), {refusal}, bigint(rint({scaled})))")
 
 
 def as_money(cents: Column | str, digits: int = 18) -> Column:

@@ -92,7 +92,7 @@ def allocate_under_ceiling(offers: DataFrame, portfolios: DataFrame) -> DataFram
     ``rule``, ``applied_rate`` and ``discount``, none of them rounded.
     """
     ceilings = portfolios.select(
-        PORTFOLIO, F.coalesce(money.hundredths("max_rate"), F.lit(100)).alias("ceiling")
+        PORTFOLIO, F.coalesce(money.hundredths("max_rate", at_most=1), F.lit(100)).alias("ceiling")
     )
     budgets = portfolio_budgets(offers, portfolios).join(ceilings, PORTFOLIO)
     budgets = checkpointed(budgets.select(PORTFOLIO, "cutoff", "boost", "cap_points", "ceiling"))

@@ -62,14 +62,17 @@ def portfolio_terms(portfolios: DataFrame) -> DataFrame:
         PORTFOLIO,
         (reachable * 100).cast(money.TOTAL_CENTS).alias("target_cents"),
         "count_target",
-        money.hundredths("cap").cast("int").alias("cap_points"),
-        money.factor_of(money.hundredths("boost")).alias("boost"),
+        money.hundredths("cap", at_most=1).cast("int").alias("cap_points"),
+        money.factor_of(money.hundredths("boost", at_most=10**15)).alias("boost"),
     )
 
 
 def in_cents(offers: DataFrame) -> DataFrame:
     """Add the amount as ``cents``, the rate as ``points`` and the net at it as ``base_cents``."""
-    units = {"cents": money.hundredths("amount"), "points": money.hundredths("rate")}
+    units = {
+        "cents": money.hundredths("amount", at_most=money.MAX_AMOUNT),
+        "points": money.hundredths("rate", at_most=1),
+    }
     return offers.withColumns(units).withColumn("base_cents", money.net_cents("cents", "points"))
 
 

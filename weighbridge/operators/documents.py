@@ -5,7 +5,9 @@ Records are turned into JSON where they are read, as *fragments*: rows of a key,
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +58,22 @@ def nest_documents(
     )
 
 
+def nest_tables(
+    headers: DataFrame, lists: Mapping[str, DataFrame], key: str, sequence: str = "row_id"
+) -> DataFrame:
+    """``nest_documents`` with each list taken from its own table of parallel arrays.
+
+    A table's columns, other than ``key`` and ``sequence``, are the fields of its records.
+    """
+
+    def parts(name: str, rows: DataFrame) -> DataFrame:
+        records = zipped(rows, [field for field in rows.columns if field not in (key, sequence)])
+        return fragments(rows, [key], F.lit(name), F.col(sequence), records)
+
+    every_part = reduce(lambda a, b: a.unionByName(b), starmap(parts, lists.items()))
+    return nest_documents(headers, every_part, key, list(lists))
+
+
 def nest_pages(
     headers: DataFrame,
     rows: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from weighbridge.operators.ranges import split_ranges
 from weighbridge.operators.running import Span, lowest, row_count, with_running
 from weighbridge.operators.timeseries import autoregression, cointegration, stationarity
+from weighbridge.operators.timeseries.lag_search import blocks_for_tests
 from weighbridge.operators.timeseries.panel import VARIABLES, Blocks, Panel, difference
 from weighbridge.sources.workspace import checkpointed
 
@@ -21,7 +22,7 @@ def causality(panel: Panel, alpha: float = 0.05, max_order: int = 3) -> DataFram
     error-correction model (``VEC``). All others are differenced until they are stationary
     (``VAR_DIFF_1`` and up). Both columns are null if none of these can be fitted.
     """
-    blocks = stationarity.blocks_for_tests(panel, _checked(alpha, max_order))
+    blocks = _stored_blocks(panel, alpha, max_order)
     models = _chosen_models(blocks, alpha, max_order)
     return models.select(*panel.keys, "n", "model_type", "p_value")
 
@@ -31,7 +32,7 @@ def forecast(panel: Panel, steps: int = 7, alpha: float = 0.05, max_order: int =
     if steps < 1:
         raise ValueError("Forecast at least one step.")
     keys = list(panel.keys)
-    blocks = stationarity.blocks_for_tests(panel, _checked(alpha, max_order))
+    blocks = _stored_blocks(panel, alpha, max_order)
     is_vec = F.col("model_type") == ERROR_CORRECTION
     modelled_order = F.when(is_vec, 1).otherwise(F.col("diff_order"))
     start = [F.slice(f"last_{name}", 1, modelled_order + 1).alias(name) for name in VARIABLES]
@@ -66,12 +67,12 @@ def control_false_discoveries(tests: DataFrame, id_column: str, rate: float = 0.
     )
 
 
-def _checked(alpha: float, max_order: int) -> int:
+def _stored_blocks(panel: Panel, alpha: float, max_order: int) -> Blocks:
     if not 0 < alpha < 1:
         raise ValueError("The test level must lie between 0 and 1.")
     if max_order < 0:
         raise ValueError("max_order can't be negative.")
-    return max_order
+    return blocks_for_tests(panel, max_order)
 
 
 def _chosen_models(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:

@@ -28,7 +28,10 @@ RELATIVE_NOISE = 1e-14
 
 @dataclass(frozen=True)
 class Panel:
-    """Points ``(keys..., ts, y, x)``, one per series and time, and where to cut long series."""
+    """Points ``(keys..., ts, y, x)``, one per series and time, and where to cut long series.
+
+    Keys and times must not be null. Values may be null or NaN.
+    """
 
     points: DataFrame
     keys: tuple[str, ...]

@@ -1,32 +1,17 @@
 """Augmented Dickey-Fuller tests for a unit root, and differencing until there is none."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions import lag_regression, moments
-from weighbridge.functions.arrow import DOUBLES, per_row
-from weighbridge.functions.distributions import DICKEY_FULLER
+from weighbridge.functions import moments
 from weighbridge.operators.lookup import lookup
 from weighbridge.operators.timeseries import levels
-from weighbridge.operators.timeseries.panel import (
-    MIN_POINTS,
-    RELATIVE_NOISE,
-    VARIABLES,
-    Blocks,
-    Panel,
-    difference,
-)
+from weighbridge.operators.timeseries.lag_search import blocks_for_tests, unit_root_tests
+from weighbridge.operators.timeseries.panel import VARIABLES, Blocks, Panel, difference
 from weighbridge.sources.workspace import checkpointed
 
-# How many factors of one series a task merges at a time, on average.
-_FAN_IN = 16
-
-_FIT = "lags int, tau double"
-
 
 def adf_fixed_lag(panel: Panel) -> DataFrame:
     """The statistic ``tau`` of each variable with zero lags and with one, from aggregates alone."""
@@ -85,11 +70,6 @@ def make_stationary(panel: Panel, alpha: float = 0.05, max_order: int = 3) -> Da
     )
 
 
-def blocks_for_tests(panel: Panel, max_order: int) -> Blocks:
-    """Stored blocks that look back far enough to test any series differenced up to that often."""
-    return panel.blocks(lag_regression.max_lag(panel.ranges.n_rows) + max_order + 2).stored()
-
-
 def lowest_stationary_order(blocks: Blocks, orders: Sequence[int], alpha: float) -> DataFrame:
     """Per series, the lowest ``diff_order`` at which both variables pass, where there is one."""
 
@@ -103,130 +83,3 @@ def lowest_stationary_order(blocks: Blocks, orders: Sequence[int], alpha: float)
         .agg(F.array_min(F.array_intersect(*map(passing, VARIABLES))).alias("diff_order"))
         .where(F.col("diff_order").isNotNull())
     )
-
-
-def unit_root_tests(blocks: Blocks, orders: Sequence[int]) -> DataFrame:
-    """One row per series, ``variable`` and ``diff_order``, from ``blocks_for_tests``.
-
-    A series in one block is tested where it lies. The blocks of a longer one are reduced to small
-    factors, which Spark merges in a tree.
-    """
-    keys = list(blocks.keys)
-    long_series = checkpointed(
-        blocks.frame.groupBy(*keys)
-        .agg(F.sum("n_own").alias("n"), F.count("*").alias("n_blocks"))
-        .where(F.col("n_blocks") > 1)
-    )
-    (most_blocks,) = long_series.agg(F.max("n_blocks")).first()
-
-    variables = [F.struct(F.lit(v).alias("variable"), F.col(v).alias("values")) for v in VARIABLES]
-    cases = (
-        lookup(blocks.frame, long_series, keys, spread_by="block_id", how="left")
-        .select(*keys, "block_id", "n_context", "n_own", "n", F.inline(F.array(*variables)))
-        .withColumn("largest", F.expr("greatest(array_max(values), -array_min(values))"))
-    )
-
-    def tested(rows: DataFrame, fit: Callable, *inputs: str) -> DataFrame:
-        result = F.arrow_udf(fit, _FIT)(*inputs, "diff_order", "largest").alias("fit")
-        by_order = rows.withColumn("diff_order", F.explode(F.lit(list(orders))))
-        return by_order.select(*keys, "variable", "diff_order", "n", result)
-
-    whole = cases.where(F.col("n").isNull()).withColumn("n", F.col("n_own").cast("long"))
-    fits = tested(whole, _fit_whole, "values")
-    if most_blocks:
-        factors = _block_factors(cases.where(F.col("n").isNotNull()), blocks.depth, max(orders))
-        merged = _merge_in_a_tree(factors, [*keys, "variable", "n"], most_blocks)
-        fits = fits.unionByName(tested(merged, _fit_merged, "factor", "head", "n"))
-    return fits.select(*keys, "variable", "diff_order", "n", "fit.*").withColumn(
-        "p_value", DICKEY_FULLER.p_value(F.col("tau"))
-    )
-
-
-def _block_factors(pieces: DataFrame, depth: int, max_order: int) -> DataFrame:
-    """Add each block's ``factor``, with enough lags for all orders, and any ``head``."""
-
-    @F.arrow_udf("array<double>")
-    def factor(blocks: pa.Array, contexts: pa.Array, lengths: pa.Array) -> pa.Array:
-        def of_block(values: np.ndarray, n_context: int, n: int) -> np.ndarray:
-            lags = lag_regression.max_lag(n) + max_order
-            spare_context = max(0, n_context - (lags + 1))
-            return lag_regression.block_factor(values[spare_context:], lags).ravel()
-
-        return pa.array(per_row(of_block, blocks, contexts, lengths), DOUBLES)
-
-    # A block with less than full context begins where its series begins.
-    head = F.when(F.col("n_context") < depth, F.slice("values", 1, depth))
-    return pieces.withColumns({"factor": factor("values", "n_context", "n"), "head": head})
-
-
-def _merge_in_a_tree(factors: DataFrame, keys: list[str], most_blocks: int) -> DataFrame:
-    branches = 1
-    while branches < most_blocks:
-        branches *= _FAN_IN
-    while branches > 1:
-        branches //= _FAN_IN
-        factors = factors.groupBy(*keys, F.pmod("block_id", F.lit(branches)).alias("block_id")).agg(
-            F.arrow_udf(_merge, "array<double>")(F.collect_list("factor")).alias("factor"),
-            # Each head is a start of the longest one, which is therefore the greatest.
-            F.max("head").alias("head"),
-            F.max("largest").alias("largest"),
-        )
-    return factors
-
-
-def _fit_whole(series: pa.Array, orders: pa.Array, largest: pa.Array) -> pa.Array:
-    points = per_row(np.diff, series, orders)
-
-    def factors(members: np.ndarray, most: int) -> np.ndarray:
-        step = max(1, lag_regression.SLICE_ROWS // len(points[members[0]]))
-        chosen = [points[member] for member in members]
-        slices = [chosen[start : start + step] for start in range(0, len(chosen), step)]
-        return np.concatenate([lag_regression.short_factors(some, most) for some in slices])
-
-    return _fit_alike(factors, points, np.array([len(one) for one in points]), largest)
-
-
-def _merge(factor_lists: pa.Array) -> pa.Array:
-    def merge(factors: np.ndarray) -> np.ndarray:
-        return lag_regression.merge_factors([_square(factor) for factor in factors]).ravel()
-
-    return pa.array(per_row(merge, factor_lists), DOUBLES)
-
-
-def _fit_merged(
-    factors: pa.Array, heads: pa.Array, lengths: pa.Array, orders: pa.Array, largest: pa.Array
-) -> pa.Array:
-    def at_order(factor: np.ndarray, head: np.ndarray, n: int, order: int) -> np.ndarray:
-        lags = lag_regression.max_lag(n - order)
-        return lag_regression.differenced_factor(_square(factor), head, order, lags)
-
-    differenced = per_row(at_order, factors, heads, lengths, orders)
-    return _fit_alike(
-        lambda members, _: np.stack([differenced[i] for i in members]),
-        per_row(np.diff, heads, orders),
-        lengths.to_numpy() - orders.to_numpy(),
-        largest,
-    )
-
-
-def _fit_alike(
-    factors: Callable[[np.ndarray, int], np.ndarray],
-    heads: Sequence[np.ndarray],
-    n: np.ndarray,
-    largest: pa.Array,
-) -> pa.Array:
-    """Fit the series that are long enough, taking those with the same most lags together."""
-    noise = largest.to_numpy(zero_copy_only=False) * RELATIVE_NOISE
-    most_lags = np.where(n >= MIN_POINTS, list(map(lag_regression.max_lag, n.tolist())), 0)
-    lags, tau = np.zeros(len(n), np.int32), np.full(len(n), np.nan)
-    for most in set(most_lags.tolist()) - {0}:
-        members = np.flatnonzero(most_lags == most)
-        starts = np.stack([heads[i][: most + 1] for i in members])
-        lags[members], tau[members] = lag_regression.best_fits(
-            factors(members, most), starts, n[members], noise[members]
-        )
-    return pa.StructArray.from_arrays([lags, tau], ["lags", "tau"], mask=pa.array(np.isnan(tau)))
-
-
-def _square(flat: np.ndarray) -> np.ndarray:
-    return flat.reshape(round(len(flat) ** 0.5), -1)

@@ -12,6 +12,7 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,6 +131,11 @@ class Classifier:
         working = set(scored.columns) - {*rows.columns, name}
         return scored.withColumn(name, F.when(all_present(self.features), value)).drop(*working)
 
+    def area_under_roc(self, held_out: DataFrame) -> float:
+        """The unweighted ROC area on labelled rows that have all features, from 1,000 bins."""
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol=self.label)
+        return evaluator.evaluate(self.score(held_out, "_score"))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model at ``path``, in place of any model there."""
         self.model.write().overwrite().save(path)
