@@ -7,7 +7,7 @@ from weighbridge.functions.columns import month_start
 from weighbridge.operators.latest import latest
 from weighbridge.operators.timeseries import merge, monthly
 from weighbridge.operators.timeseries.monthly import MONTH
-from weighbridge.operators.timeseries.panel import Panel
+from weighbridge.operators.timeseries.panel import VARIABLES, Panel
 from weighbridge.sources.batch_table import MergedTable
 from weighbridge.sources.workspace import checkpointed
 from weighbridge.streaming.job import StreamJob, only_touched, per_batch
@@ -32,7 +32,9 @@ def current_granger(readings: DataFrame, folder: str, alpha: float = 0.05) -> St
         (earliest,) = touched.agg(F.min(MONTH)).first()
         recent = points.history().where(F.col("ts") >= F.lit(earliest).cast("timestamp_ntz"))
         changed = only_touched(recent.withColumn(MONTH, month_start("ts")), touched, points.version)
-        summaries.write(batch_no, monthly.summarise_months(Panel.from_readings(changed)))
+        newest = latest(changed, points.keys, points.version).select(*points.keys, *VARIABLES)
+        panel = Panel.of(checkpointed(newest), [SERIES])
+        summaries.write(batch_no, monthly.summarise_months(panel))
 
         of_series = only_touched(summaries.history(), touched.select(SERIES), MONTH)
         current = latest(of_series, summaries.keys, summaries.version)
