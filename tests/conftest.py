@@ -35,6 +35,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        # Any join that would pair all rows with all rows fails its test.
+        "spark.sql.crossJoin.enabled": "false",
     }
     with build_session("weighbridge tests", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, named_cases
 from weighbridge.functions.dominance import Box, Sieve
 from weighbridge.functions.eigenvector import priorities
 from weighbridge.operators.ahp.preferences import STANDARD, STANDARD_WEIGHTS, Preferences
+from weighbridge.operators.ahp.top_k import best_alternatives
 from weighbridge.plans import ahp, ahp_sql
+from weighbridge.sources.tables import small_table
 
 STATEMENTS = {
     ahp.ahp_ranking: ahp_sql.RANKING,
@@ -83,6 +85,22 @@ def test_standing_is_close_and_never_falls_as_scores_rise(spark, tables):
     assert estimated.standing.is_monotonic_increasing and estimated.standing.iloc[-1] == 1
 
 
+def test_top_k_is_exact_when_every_rating_trades_off_against_the_others(spark):
+    dice = np.random.default_rng(9)
+    ratings, weights = dice.multinomial(30, [1 / 3] * 3, 3_000), dice.dirichlet([1] * 3, 60)
+    bids = small_table(
+        spark, [(i, *row) for i, row in enumerate(ratings.tolist())], "id long, a int, b int, c int"
+    )
+    buyers = small_table(spark, enumerate(weights.tolist()), "buyer int, weights array<double>")
+    expected = [
+        (buyer, rank, bid, scores[bid])
+        for buyer, own in enumerate(weights)
+        for scores in [(ratings / ratings.sum(axis=0) * own).sum(axis=1)]
+        for rank, bid in enumerate(np.argsort(-scores, kind="stable")[:3], start=1)
+    ]
+    assert_same_rows(best_alternatives(bids, "id", ["a", "b", "c"], buyers, 3).collect(), expected)
+
+
 def test_the_standard_weights_follow_from_the_standard_judgments(spark):
     weights, report = STANDARD.solve(spark)
     assert weights == pytest.approx(STANDARD_WEIGHTS, rel=1e-14)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import textbook_series as textbook
 from tests.support import Tables, assert_same_rows, named_cases, physical_plan
+from weighbridge.functions import lag_regression
 from weighbridge.functions.distributions import DICKEY_FULLER, ENGLE_GRANGER, f_tail
 from weighbridge.operators.timeseries import stationarity
 from weighbridge.operators.timeseries.panel import Panel
@@ -144,6 +145,24 @@ def test_tau_depends_neither_on_units_nor_on_how_a_series_is_cut(spark, as_if_la
     assert_close(stationarity.adf(panel).collect(), expected)
 
 
+@pytest.mark.parametrize("unit_roots", [0, 1, 2])
+def test_block_factors_of_a_long_series_serve_every_order(unit_roots):
+    values = np.random.default_rng(unit_roots).normal(0.1, 1, 6_000)
+    for _ in range(unit_roots):
+        values = values.cumsum()
+    depth = lag_regression.max_lag(len(values)) + 3
+    blocks = [values[max(0, start - depth - 1) : start + 900] for start in range(0, 6_000, 900)]
+    merged = lag_regression.merge_factors([lag_regression.block_factor(b, depth) for b in blocks])
+    for order in range(4):
+        points = np.diff(values, order)
+        most = lag_regression.max_lag(len(points))
+        factor = lag_regression.differenced_factor(merged, values, order, most)
+        (lags,), (tau,) = lag_regression.best_fits(
+            factor[None], points[None, : most + 1], np.array([len(points)]), np.zeros(1)
+        )
+        assert (lags, tau) == pytest.approx(textbook.adf(points)[:2], rel=1e-7)
+
+
 def test_probabilities_match_published_critical_values(spark):
     probabilities = [
         f_tail(F.lit(4.9646), F.lit(10)),

@@ -3,12 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every id they have seen, which belongs on disk and not on the heap.
@@ -39,6 +38,14 @@ BLOCK_ROWS = Setting("spark.weighbridge.blockRows", 65_536)
 def build_session(
     app_name: str = "weighbridge", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with defaults that suit the library. Any other session works too."""
-    conf = SparkConf().setAll(list({**_DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start a session with defaults that suit the library. Any other session works too.
+
+    ``settings`` and the cluster's own configuration both take precedence over those defaults.
+    """
+    chosen = list((settings or {}).items())
+    # The cluster's configuration can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAll(chosen)
+    for key, value in _DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
