@@ -1,8 +1,11 @@
 """NumPy helpers for flat arrays that hold many runs of values, such as the words of many texts."""
 
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # The golden-ratio multiplier, and the two multipliers of the SplitMix64 finaliser.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -34,6 +37,17 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows of integers from 0 to 2**36, packing as many columns as fit into one key."""
+    keys, used = np.zeros(len(columns[0]), np.int64), 0
+    for column in columns:
+        width = int(column.max(initial=0)).bit_length()
+        if used + width > 63:
+            keys, used = np.unique(keys, return_inverse=True)[1], len(keys).bit_length()
+        keys, used = keys << width | column, used + width
+    return np.argsort(keys)
+
+
 def hash_rows(*columns: np.ndarray) -> np.ndarray:
     """A non-negative 63-bit hash of each row of 64-bit integers, for spreading rows evenly."""
     state = np.zeros(len(columns[0]), np.uint64)
@@ -46,6 +60,12 @@ def hash_rows(*columns: np.ndarray) -> np.ndarray:
     return ((state ^ (state >> np.uint64(31))) >> np.uint64(1)).view(np.int64)
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """The XXH64 of each byte string with the seed 42, as Spark's ``xxhash64`` gives it."""
+    hashes = map(xxhash.xxh64_intdigest, strings.to_numpy(zero_copy_only=False), repeat(42))
+    return np.fromiter(hashes, np.uint64, len(strings)).view(np.int64)
+
+
 def is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Whether each value is one of ``members``. A hash table makes this faster than sorting."""
     return pc.is_in(values, value_set=pa.array(members)).to_numpy(zero_copy_only=False)

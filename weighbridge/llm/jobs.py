@@ -4,10 +4,20 @@ Long results, such as texts and token ids, appear as SHA-256 digests, so that tw
 compared without storing either.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.llm import bpe, packing, search, sharding, substrings
+from weighbridge.llm import (
+    bpe,
+    credentials,
+    language_model,
+    packing,
+    quality,
+    search,
+    sharding,
+    simhash,
+    substrings,
+)
 from weighbridge.llm.texts import whole_text, word_array
 from weighbridge.sources.tables import read_table
 
@@ -45,6 +55,39 @@ def length_batches(
     return packing.batch_by_length(sequences, n_buckets, token_budget)
 
 
+def quality_scores(
+    spark: SparkSession, data_dir: str, *, threshold: float = quality.THRESHOLD
+) -> DataFrame:
+    """Score the quality of every document, having learnt from three quarters of the labels."""
+    docs, held_out = _texts(spark, data_dir), in_fold(2, of=4)
+    model = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int")
+    return quality.with_score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def secret_scan(
+    spark: SparkSession, data_dir: str, *, min_cost: float = credentials.MIN_COST
+) -> DataFrame:
+    """Count and locate each document's secrets. The digest covers those known by their form."""
+
+    def listed(spans: Column) -> Column:
+        names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(names, ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    docs, by_form = _texts(spark, data_dir), ("assign", "access", "hex")
+    return credentials.with_secrets(docs, credentials.frequent_words(docs), min_cost).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_form],
+        F.sha2(listed(of_kind(*by_form)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def nearest_vectors(
     spark: SparkSession, data_dir: str, *, k: int = 5, query_every: int = 50
 ) -> DataFrame:
@@ -55,6 +98,21 @@ def nearest_vectors(
     return search.top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 3) -> DataFrame:
+    """Score every document under an n-gram model of four fifths of them, and under its unigrams."""
+    docs, held_out = _texts(spark, data_dir), in_fold(1, of=5)
+    model = language_model.train(docs.where(~held_out), order)
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def shard_placement(spark: SparkSession, data_dir: str, *, n_shards: int = 16) -> DataFrame:
     """Place the documents on shards by id, and say where one more shard would put them.
 
@@ -78,5 +136,18 @@ def shard_placement(spark: SparkSession, data_dir: str, *, n_shards: int = 16) -
     )
 
 
+def simhash_groups(
+    spark: SparkSession, data_dir: str, *, shingle: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """Give every document its SimHash, and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicates(_texts(spark, data_dir), shingle, max_distance)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def in_fold(fold: int, of: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a document into this one of several folds."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -5,7 +5,7 @@ rows, the sender, packs all its records for one other group, the receiver, into
 and Spark groups those rows by receiver. A record is a few integers and, optionally, some words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -48,7 +48,7 @@ def pack(
             "sender": np.full(len(bounds) - 1, sender, np.int64),
             "size": np.diff(bounds),
             "numbers": pa.array(
-                [compress(matrix[:, start:end], compressor) for start, end in pairwise(bounds)],
+                [_compress(matrix[:, start:end], compressor) for start, end in pairwise(bounds)],
                 pa.binary(),
             ),
             "words": pa.array(
@@ -63,7 +63,8 @@ def unpack(parcels: pa.Table | pa.RecordBatch, n_columns: int) -> Received:
     parcels = parcels.sort_by("sender")
     sizes = arrays.numbers(parcels["size"])
     decompressor = zstandard.ZstdDecompressor()
-    matrices = [decompress(b, n_columns, decompressor) for b in parcels["numbers"].to_pylist()]
+    blobs = parcels["numbers"].drop_null().to_pylist()
+    matrices = [_decompress(blob, n_columns, decompressor) for blob in blobs]
     texts = map(decompressor.decompress, parcels["words"].drop_null().to_pylist())
     return Received(
         senders=np.repeat(arrays.numbers(parcels["sender"]), sizes),
@@ -72,7 +73,15 @@ def unpack(parcels: pa.Table | pa.RecordBatch, n_columns: int) -> Received:
     )
 
 
-def compress(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches of parcels into portions of at most ``size`` records plus one parcel."""
+    for batch in batches:
+        records_before = arrays.bounds_of(arrays.numbers(batch["size"]))[:-1]
+        for start, end in pairwise(arrays.run_bounds(records_before // size)):
+            yield batch[start:end]
+
+
+def _compress(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress rows of 64-bit integers by byte planes, leaving out high planes that are zero."""
     widths = [(int(top).bit_length() + 7) // 8 or 1 for top in matrix.view("<u8").max(1, initial=0)]
     stream = compressor.compressobj(sum(widths) * matrix.shape[1])
@@ -85,8 +94,7 @@ def compress(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def decompress(blob: bytes, n_rows: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    """Undo ``compress``."""
+def _decompress(blob: bytes, n_rows: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
     widths = blob[:n_rows]
     data = np.frombuffer(decompressor.decompress(blob[n_rows:]), np.uint8)
     size = len(data) // sum(widths)

@@ -18,7 +18,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -88,10 +87,8 @@ class _Block:
         self.words = Words(self.rows["text"].combine_chunks())
         self.doc_ids = np.repeat(arrays.numbers(self.rows["doc_id"]), self.words.counts)
         encoded = self.words.strings.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         self.word_ids = encoded.indices.to_numpy()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        self._word_hashes = hashes[self.word_ids]
+        self._word_hashes = arrays.hash_strings(encoded.dictionary)[self.word_ids]
         n_windows = np.maximum(self.words.counts - window + 1, 0)
         self.places = arrays.spans(self.words.bounds[:-1], n_windows)
         self.hashes = self.phrase_hashes(window)[self.places]
