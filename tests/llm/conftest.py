@@ -5,13 +5,14 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from weighbridge.llm.language_model import FAN_IN
 from weighbridge.llm.search import BLOCK_POSTINGS
 from weighbridge.llm.texts import BLOCK_BYTES
 
 
 @pytest.fixture
 def small_blocks(spark: SparkSession, as_if_large: None) -> Iterator[None]:
-    limits = {BLOCK_BYTES.key: 12_000, BLOCK_POSTINGS.key: 300}
+    limits = {BLOCK_BYTES.key: 12_000, BLOCK_POSTINGS.key: 300, FAN_IN.key: 3}
     for key, value in limits.items():
         spark.conf.set(key, value)
     yield

@@ -136,6 +136,6 @@ def _parts(buffer: pa.Buffer) -> Iterator[np.ndarray]:
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    file_system, location = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    is_mounted = isinstance(file_system, fs.LocalFileSystem)
-    return fs.LocalFileSystem(use_mmap=True) if is_mounted else file_system, location
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

@@ -1,7 +1,7 @@
 """Score the quality of a text by which of two zstandard dictionaries compresses it better.
 
-One dictionary is built from good texts and one from bad. A logistic curve, fitted on other labelled
-texts, turns the difference of the two compressed sizes per byte into a probability. The curve also
+One dictionary is built from good texts and one from bad. A logistic curve, fitted on texts they
+haven't seen, turns the difference of the two compressed sizes per byte into a probability. The curve also
 sees how far the text compresses at all, since neither dictionary helps a text that repeats itself.
 """
 
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import named
@@ -26,6 +26,7 @@ THRESHOLD = 0.7
 
 _DICTIONARY_BYTES = 256 << 10
 _LEVEL = 3
+_FOLDS = 4
 # A long text soon becomes its own dictionary, so every text is compressed in chunks of this size.
 _CHUNK_BYTES = 1024
 # Each text is measured as if this much typical good text were added, which steadies short ones.
@@ -55,9 +56,9 @@ def train(
     """Learn from the documents whose ``doc_id`` has the ``label`` 1 (good) or 0 (bad) in ``labels``.
 
     The model is fitted on a random sample of whole, different texts: for each label at most
-    ``max_rows`` of them, with at most ``max_bytes`` together. Half build the dictionary, and half
-    calibrate the score to the labels' shares among all labelled texts. Rows with a null id or any
-    other label are ignored. Without labelled texts, every score is 0.5.
+    ``max_rows`` of them, with at most ``max_bytes`` together. Cross-validation within it calibrates
+    the score to the labels' shares among all labelled texts. Rows with a null id or any
+    other label are ignored. Unless both labels occur, all scores are equal: 0.5 if neither does.
     """
     keyed = docs.select("doc_id", whole_text().alias("text"), F.xxhash64(whole_text()).alias("key"))
     known = labels.where(named(label).isin(0, 1)).select("doc_id", named(label).alias("label"))
@@ -72,14 +73,13 @@ def train(
         log.warning("The labelled texts aren't of both kinds, so all scores will be alike.")
     samples = _sample(keyed, catalogue, max_rows, max_bytes)
 
-    dictionaries = tuple(_dictionary(texts[1::2]) for texts in samples)
-    bad, good = (_sizes(texts[::2], dictionaries) for texts in samples)
+    bad, good = map(np.vstack, zip(*[_unseen_sizes(samples, fold) for fold in range(_FOLDS)]))
     typical = good[:, :2].sum(axis=0) / max(good[:, 2].sum(), 1)
     is_good = np.repeat([0, 1], [len(bad), len(good)])
     stands_for = [totals.get(0, 0) / max(len(bad), 1), totals.get(1, 0) / max(len(good), 1)]
     features = _features(np.vstack([bad, good]), typical)
     weights = _calibrate(features, is_good, np.take(stands_for, is_good))
-    return QualityModel(dictionaries, typical, weights)
+    return QualityModel(tuple(map(_dictionary, samples)), typical, weights)
 
 
 def with_score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -95,7 +95,7 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
     return docs.where(_score(model) >= threshold)
 
 
-def _score(model: QualityModel):
+def _score(model: QualityModel) -> Column:
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(texts.cast(pa.large_binary()).to_pylist()))
 
@@ -141,6 +141,13 @@ def _sizes(texts: Sequence[bytes], dictionaries: Sequence[bytes]) -> np.ndarray:
     return np.array([*sizes, list(map(len, texts))], float).T
 
 
+def _unseen_sizes(samples: Sequence[Sequence[bytes]], fold: int) -> list[np.ndarray]:
+    """The ``_sizes`` of one fold of either sample, under dictionaries of all the other folds."""
+    others = [[t for index, t in enumerate(texts) if index % _FOLDS != fold] for texts in samples]
+    dictionaries = list(map(_dictionary, others))
+    return [_sizes(texts[fold::_FOLDS], dictionaries) for texts in samples]
+
+
 def _features(sizes: np.ndarray, typical: np.ndarray) -> np.ndarray:
     bad, good = ((sizes[:, :2] + _PRIOR_BYTES * typical) / (sizes[:, 2:] + _PRIOR_BYTES)).T
     return np.column_stack([np.ones(len(sizes)), bad - good, good - typical[1]])
@@ -149,7 +156,8 @@ def _features(sizes: np.ndarray, typical: np.ndarray) -> np.ndarray:
 def _calibrate(features: np.ndarray, is_good: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
     """Weighted logistic regression on Platt's softened labels, which keep the fit finite."""
     weights = np.zeros(features.shape[1])
-    if not len(features):
+    if is_good.all() or not is_good.any():
+        weights[0] = np.log((is_good.sum() + 1) / ((1 - is_good).sum() + 1))
         return weights
     counts = stands_for / stands_for.mean()
     n_good, n_bad = counts @ is_good, counts @ (1 - is_good)
