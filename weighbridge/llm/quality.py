@@ -1,8 +1,9 @@
 """Score the quality of a text by which of two zstandard dictionaries compresses it better.
 
-One dictionary is built from good texts and one from bad. A logistic curve, fitted on texts they
-haven't seen, turns the difference of the two compressed sizes per byte into a probability. The curve also
-sees how far the text compresses at all, since neither dictionary helps a text that repeats itself.
+One dictionary is built from good texts and one from bad. A logistic curve, fitted on texts that they
+haven't seen, turns the difference of the two compressed sizes per byte into a probability. Neither
+dictionary helps a text that mostly repeats itself, so the curve also sees by how much a text
+compresses better than good ones do.
 """
 
 import logging
@@ -150,7 +151,7 @@ def _unseen_sizes(samples: Sequence[Sequence[bytes]], fold: int) -> list[np.ndar
 
 def _features(sizes: np.ndarray, typical: np.ndarray) -> np.ndarray:
     bad, good = ((sizes[:, :2] + _PRIOR_BYTES * typical) / (sizes[:, 2:] + _PRIOR_BYTES)).T
-    return np.column_stack([np.ones(len(sizes)), bad - good, good - typical[1]])
+    return np.column_stack([np.ones(len(sizes)), bad - good, np.minimum(good - typical[1], 0)])
 
 
 def _calibrate(features: np.ndarray, is_good: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
