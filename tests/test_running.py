@@ -96,3 +96,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, rows, how):
 def test_a_small_lookup_is_broadcast(spark):
     joined = lookup(spark.range(100), spark.range(5), ["id"], "id")
     assert "BroadcastHashJoin" in physical_plan(joined) and RANGE not in physical_plan(joined)
+
+
+def test_a_few_very_wide_rows_are_not_broadcast(spark):
+    wide = spark.range(5).select("id", F.array(F.repeat(F.col("id").cast("string"), 20 << 20)))
+    assert RANGE in physical_plan(lookup(spark.range(100), wide, ["id"], "id"))

@@ -2,26 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from weighbridge.operators.ranges import RANGE, split_ranges
-from weighbridge.session import BROADCAST_ROWS
+from weighbridge.session import BROADCAST_BYTES, BROADCAST_ROWS
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``table``, whose rows are narrow, onto ``rows``.
+    """Join ``table`` onto ``rows``.
 
-    If a count shows the table to be small, it is broadcast and ``rows`` don't move. Otherwise
-    both sides are shuffled, and each frequent key is salted in proportion to its share of the
-    rows. ``spread_by`` names a column that differs among the rows of one key. ``how`` is an
+    If the table proves small in rows and in bytes, it is broadcast and ``rows`` don't move.
+    Otherwise both sides are shuffled, and each frequent key is salted in proportion to its share of
+    the rows. ``spread_by`` names a column that differs among the rows of one key. ``how`` is an
     inner, left, semi or anti join. Either side may be read more than once.
     """
-    limit = BROADCAST_ROWS.read(rows.sparkSession)
-    if table.count() <= limit:
+    spark = rows.sparkSession
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(_bytes(F.struct("*"), table.schema))).first()
+    if n_rows <= BROADCAST_ROWS.read(spark) and (n_bytes or 0) <= BROADCAST_BYTES.read(spark):
         return rows.join(F.broadcast(table), list(keys), how)
 
     ranges = split_ranges(rows, keys, [F.xxhash64(spread_by)])
     return ranges.number(rows).join(ranges.repeat_per_range(table), [*keys, RANGE], how).drop(RANGE)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes."""
+    own = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), own)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, own, lambda so_far, one: so_far + _bytes(one, kind.elementType))
+        return F.coalesce(total, own)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(own + F.octet_length(value), own)
+    return own

@@ -31,8 +31,10 @@ class Setting:
 
 
 BROADCAST_ROWS = Setting("spark.weighbridge.broadcastRows", 500_000)
+BROADCAST_BYTES = Setting("spark.weighbridge.broadcastBytes", 64 << 20)
 MIN_RANGE_ROWS = Setting("spark.weighbridge.minRangeRows", 2_000)
 BLOCK_ROWS = Setting("spark.weighbridge.blockRows", 65_536)
+STORE_BUCKETS = Setting("spark.weighbridge.storeBuckets", 16)
 
 
 def build_session(
