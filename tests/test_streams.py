@@ -1,11 +1,14 @@
 """Streaming jobs and merged tables: right in the end, and right after a stop at a bad moment."""
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, named_cases, pairwise_auc
+from tests.support import Tables, assert_same_rows, named_cases, pairwise_auc
 from weighbridge.operators.ahp.hierarchy import Hierarchy
 from weighbridge.operators.timeseries import merge
 from weighbridge.plans import (
@@ -18,12 +21,14 @@ from weighbridge.plans import (
     uplift,
     uplift_sql,
 )
+from weighbridge.plans.records import FIELDS, HEADER, LISTS
 from weighbridge.sources import workspace
-from weighbridge.sources.batch_table import MergedTable
+from weighbridge.sources.batch_table import AppendedTable, MergedTable
 from weighbridge.sources.schemas import STREAM_SCHEMAS
-from weighbridge.sources.tables import small_table
+from weighbridge.sources.tables import read_table, small_table
 from weighbridge.streaming import ahp, records
 from weighbridge.streaming.job import StreamJob, appending, backfill, once_each, read_inbox
+from weighbridge.streaming.uplift import monthly_auc
 
 STATEMENTS = {
     streams.stream_discount_pricing: streams_sql.PORTFOLIO_QUOTES,
@@ -39,9 +44,20 @@ class PowerCut(Exception):
     """A made-up failure that stops a job."""
 
 
+def part_of(tables: Tables, folder: Path) -> str:
+    """Copy the tables as they were earlier: without the last offers, and with gaps in the others."""
+    conditions = {name: "hash(#1) % 4 > 0" for name in STREAM_SCHEMAS}
+    conditions["offers"] = "offer_id < (SELECT median(offer_id) FROM offers)"
+    for name in [*STREAM_SCHEMAS, "portfolios", "subjects", "criteria", "doc_headers"]:
+        rows = tables.db.sql(f"FROM {name} WHERE {conditions.get(name, 'true')}")
+        pq.write_table(rows.to_arrow_table(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
-def interrupted(spark, tmp_path, monkeypatch):
-    """Run a job, stop it after its second batch is written but not yet noted, and run it again."""
+def interrupted(spark, tables, tmp_path, tmp_path_factory, monkeypatch):
+    """Run a job on part of its table, and stop it after its second batch is written but not yet
+    noted. Then run it on the whole table, with the same folder."""
 
     def run(job, data_dir: str):
         catch_up, note = StreamJob.catch_up, tmp_path / "checkpoint" / "commits" / "1"
@@ -55,7 +71,7 @@ def interrupted(spark, tmp_path, monkeypatch):
 
         with monkeypatch.context() as patch, pytest.raises(PowerCut):
             patch.setattr(StreamJob, "catch_up", catch_up_until_cut)
-            job(spark, data_dir, folder=str(tmp_path))
+            job(spark, part_of(tables, tmp_path_factory.mktemp("part")), folder=str(tmp_path))
         return job(spark, data_dir, folder=str(tmp_path))
 
     return run
@@ -119,14 +135,67 @@ def test_a_panel_merge_resumes_and_ignores_repeats(spark, awkward, tmp_path, cut
     cut_before_marker("batch-1")
     with pytest.raises(PowerCut):
         timeseries.ts_panel_merge(spark, awkward.path, output=str(tmp_path))
-    finished = sorted(tmp_path.glob("batch-0/*"))
+    finished = sorted(tmp_path.glob("_deliveries/batch-0/*/*"))
     timeseries.ts_panel_merge(spark, awkward.path, output=str(tmp_path))
-    assert sorted(tmp_path.glob("batch-0/*")) == finished
+    assert finished and sorted(tmp_path.glob("_deliveries/batch-0/*/*")) == finished
 
-    panel = merge.stored_panel(spark, str(tmp_path))
+    panel = merge.stored_panel(spark, f"{tmp_path}/_deliveries")
     oldest = spark.read.parquet(f"{awkward.path}/readings.parquet").where("reading_id < 500")
-    merge.merge_delivery(panel, 3, oldest)
-    awkward.assert_states(panel.read(), timeseries_sql.CURRENT_POINTS)
+    merge.merge_delivery(panel, panel.next_number(), oldest)
+    awkward.assert_states(panel.read().drop("month_start"), timeseries_sql.CURRENT_POINTS)
+
+
+def test_a_later_panel_merge_adds_new_readings_to_a_plain_table(spark, awkward, tmp_path):
+    output = f"{tmp_path}/panel"
+    timeseries.ts_panel_merge(spark, part_of(awkward, tmp_path), output=output)
+    result = timeseries.ts_panel_merge(spark, awkward.path, output=output)
+    for table in (result, spark.read.parquet(output).drop("month_start")):
+        awkward.assert_states(table, timeseries_sql.CURRENT_POINTS)
+    published = sorted(tmp_path.glob("panel/month_start=*/*"))
+    timeseries.ts_panel_merge(spark, awkward.path, output=output, deliveries=1)
+    assert sorted(tmp_path.glob("panel/month_start=*/*")) == published
+
+
+def test_a_finished_stream_takes_new_rows_and_refuses_lost_ones(spark, awkward, tmp_path):
+    run = partial(streams.stream_records_zip, spark, folder=f"{tmp_path}/stream")
+    run(earlier := part_of(awkward, tmp_path))
+    awkward.assert_states(run(awkward.path), records_sql.RECORDS)
+    with pytest.raises(ValueError, match="changed or gone"):
+        run(earlier)
+
+
+def test_an_offer_that_would_change_earlier_decisions_is_refused(spark, awkward_dir, tmp_path):
+    for name, kept in {"offers": "offer_id > 100", "portfolios": "true"}.items():
+        rows = read_table(spark, str(awkward_dir), name).where(kept)
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    run = partial(streams.stream_discount_first_come, spark, folder=f"{tmp_path}/s", deliveries=1)
+    run(str(tmp_path))
+    with pytest.raises(StreamingQueryException, match="after later ones were decided"):
+        run(str(awkward_dir))
+
+
+def test_documents_follow_row_ids_and_not_arrival(spark, awkward_dir, tmp_path):
+    rows, headers = (read_table(spark, str(awkward_dir), f"doc_{n}") for n in ("arrays", "headers"))
+    job = partial(records.current_documents, headers=headers, key=HEADER, lists=LISTS, arrays=FIELDS)
+    mixed = [rows.where(f"row_id % 2 = {rest}") for rest in (1, 0)]
+    result = backfill(mixed, STREAM_SCHEMAS["doc_arrays"], job, str(tmp_path))
+    Tables(awkward_dir).assert_states(result, streams_sql.RECEIVED_DOCUMENTS)
+
+
+def test_the_auc_monitor_ignores_a_score_that_comes_again_later(spark, awkward_dir, tmp_path):
+    log, schema = read_table(spark, str(awkward_dir), "score_log"), STREAM_SCHEMAS["score_log"]
+    once = backfill([log], schema, monthly_auc, str(tmp_path)).collect()
+    assert_same_rows(backfill([log], schema, monthly_auc, str(tmp_path)).collect(), once)
+
+
+def test_a_batch_with_one_key_reads_only_its_bucket(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), bucket_by="id", snapshot_every=2)
+    for number, size in enumerate([0, 500, 500, 500]):
+        table.write(number, spark.range(size))
+    rows = table.rows_of(spark.range(7, 8), spread_by="id")
+    assert rows.collect() == [(7,)] * 3
+    folders = {Path(file).parts[-3:-1] for file in rows.inputFiles() if "bucket=" in file}
+    assert sorted(batch for batch, _ in folders) == ["batch-3", "snapshot-2"]
 
 
 def test_a_merged_table_reads_the_same_across_snapshots(spark, tmp_path):

@@ -11,10 +11,10 @@ from tests import textbook_series as textbook
 from tests.support import Tables, assert_same_rows, named_cases, physical_plan
 from weighbridge.functions import lag_regression
 from weighbridge.functions.distributions import DICKEY_FULLER, ENGLE_GRANGER, f_tail
-from weighbridge.operators.timeseries import stationarity
+from weighbridge.operators.timeseries import causality, stationarity
 from weighbridge.operators.timeseries.panel import Panel
 from weighbridge.plans import discount, discount_sql, timeseries, timeseries_sql
-from weighbridge.session import MIN_RANGE_ROWS
+from weighbridge.session import BLOCK_ROWS, MIN_RANGE_ROWS
 from weighbridge.sources.tables import small_table
 
 STATEMENTS = {
@@ -53,12 +53,23 @@ def var_rows(rows):
     return [(v, len(rows), *textbook.var_equation(rows[v].to_numpy(), *pair(rows))) for v in "yx"]
 
 
-def forecast_rows(rows):
+def forecast_rows(rows, method=textbook.forecast):
     model, _ = textbook.causality(*pair(rows))
-    points = textbook.forecast(*pair(rows), model) if model else []
+    points = method(*pair(rows), model) if model else []
     return [(step, model, *point) for step, point in enumerate(points, start=1)]
 
 
+def backtest_rows(rows):
+    for held_out, (index, name) in itertools.product((7, 14, 21), enumerate("yx")):
+        history, actual = rows.iloc[:-held_out], rows[name].iloc[-held_out:].iloc[:7]
+        forecasts, figures = forecast_rows(history), [None] * 3
+        if forecasts:
+            values = [row[2 + index] for row in forecasts]
+            error = None if None in values else (actual - values).abs().mean()
+            figures = [forecasts[0][1], error, (actual - history[name].iloc[-1]).abs().mean()]
+        yield held_out, name, len(history), *figures
+
+
 def rolling_rows(rows):
     months = rows.ts.dt.to_period("M")
     windows = {month: rows[months.between(month - 2, month)] for month in months.unique()}
@@ -78,6 +89,8 @@ PER_SERIES = {
     timeseries.ts_vecm_fit: lambda rows: [textbook.vecm(*pair(rows))],
     timeseries.ts_causality: lambda rows: [(len(rows), *textbook.causality(*pair(rows)))],
     timeseries.ts_forecast: forecast_rows,
+    timeseries.ts_forecast_backtest: backtest_rows,
+    timeseries.ts_impulse_response: lambda rows: forecast_rows(rows, textbook.impulse_response),
     timeseries.ts_rolling_granger: rolling_rows,
 }
 
@@ -145,6 +158,25 @@ def test_tau_depends_neither_on_units_nor_on_how_a_series_is_cut(spark, as_if_la
     assert_close(stationarity.adf(panel).collect(), expected)
 
 
+def test_huge_values_in_some_series_leave_the_others_alone(spark, as_if_large):
+    # The series of 22 points are one block each, and those of 200 points are many.
+    spark.conf.set(MIN_RANGE_ROWS.key, 100_000)
+    spark.conf.set(BLOCK_ROWS.key, 60)
+    y, x = np.random.default_rng(5).normal(size=(2, 200))
+    cases = list(itertools.product([22, 200], [y[9], 1e200, -1.7e308]))
+    rows = [
+        (series, step, spike if step == 9 else y[step], x[step])
+        for series, (n, spike) in enumerate(cases)
+        for step in range(n)
+    ]
+    panel = Panel.of(small_table(spark, rows, "series int, ts int, y double, x double"), ["series"])
+    expected = [
+        (series, n, *(textbook.causality(y[:n], x[:n]) if spike == y[9] else (None, None)))
+        for series, (n, spike) in enumerate(cases)
+    ]
+    assert_close(causality.causality(panel).collect(), expected)
+
+
 @pytest.mark.parametrize("unit_roots", [0, 1, 2])
 def test_block_factors_of_a_long_series_serve_every_order(unit_roots):
     values = np.random.default_rng(unit_roots).normal(0.1, 1, 6_000)

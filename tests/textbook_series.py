@@ -1,6 +1,7 @@
 """The time-series statistics for one series at a time, straight from their definitions."""
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from numpy.polynomial.legendre import leggauss
@@ -136,25 +137,50 @@ def causality(y: np.ndarray, x: np.ndarray) -> tuple:
     return (None, None) if p_value is None else (model, p_value)
 
 
-def forecast(y: np.ndarray, x: np.ndarray, model: str) -> list[tuple]:
-    """The next seven points."""
-    points, d = np.column_stack([y, x]), int(model[-1]) if "DIFF" in model else 0
+def predictor(y: np.ndarray, x: np.ndarray, model: str) -> Callable | None:
+    """The fitted model, as a function from earlier points to the next one."""
+    d = int(model[-1]) if "DIFF" in model else 0
     pair = np.diff(y, d), np.diff(x, d)
     if model == "VEC":
         fit = vecm(y, x)
     else:
         fit = [value for one in pair for value in var_equation(one, *pair)[:3]]
-    if None in fit:
-        return [(None, None)] * 7
-    for _ in range(7):
+
+    def following(points: np.ndarray) -> np.ndarray:
         if model == "VEC":
             pull = np.array(fit[1:3]) * (points[-1] @ [1, fit[0]])
-            following = points[-1] + pull + np.reshape(fit[3:], (2, 2)) @ (points[-1] - points[-2])
-        else:
-            following = np.reshape(fit, (2, 3)) @ [1, *np.diff(points, d, axis=0)[-1]]
-            following += sum(np.diff(points, order, axis=0)[-1] for order in range(d))
-        points = np.vstack([points, following])
-    return list(map(tuple, points[-7:]))
+            return points[-1] + pull + np.reshape(fit[3:], (2, 2)) @ (points[-1] - points[-2])
+        last = [np.diff(points[-d - 1 :], order, axis=0)[-1] for order in range(d + 1)]
+        return np.reshape(fit, (2, 3)) @ [1, *last[-1]] + sum(last[:-1])
+
+    return None if None in fit else following
+
+
+def continued(points: np.ndarray, following: Callable, steps: int, shock=(0, 0)) -> np.ndarray:
+    for step in range(steps):
+        points = np.vstack([points, following(points) + (0 if step else shock)])
+    return points[-steps:]
+
+
+def forecast(y: np.ndarray, x: np.ndarray, model: str) -> list[tuple]:
+    """The next seven points."""
+    if not (following := predictor(y, x, model)):
+        return [(None, None)] * 7
+    return list(map(tuple, continued(np.column_stack([y, x]), following, 7)))
+
+
+def impulse_response(y: np.ndarray, x: np.ndarray, model: str) -> list[tuple]:
+    """Both responses to a shock to x, and the share of x, at steps 1 to 7."""
+    if not (following := predictor(y, x, model)):
+        return [(None,) * 3] * 7
+    points = np.column_stack([y, x])
+    first = {"VAR": 1, "VEC": 2}.get(model) or int(model[-1]) + 1
+    residuals = np.array([points[t] - following(points[:t]) for t in range(first, len(y))])
+    (yy, xy), (_, xx) = residuals.T @ residuals
+    calm, *shocked = (continued(0 * points, following, 8, s) for s in [(0, 0), (1, 0), (0, 1)])
+    (a, _), (b, of_x) = ((path - calm).T for path in shocked)
+    share = (b**2 * (xx - xy**2 / yy)).cumsum() / (a**2 * yy + 2 * a * b * xy + b**2 * xx).cumsum()
+    return list(zip(b, of_x, share, strict=True))[1:]
 
 
 def _tau_probability(tau: float, curve: list[float], lowest: float, highest: float) -> float:

@@ -16,6 +16,8 @@ SLICE_ROWS = 16_384
 
 _RELATIVE_TOLERANCE = 1e-10
 _WELL_CONDITIONED = 1e8
+# Below this, products have lost digits to underflow.
+_SMALLEST_PRODUCT = 1e-280
 
 
 def max_lag(n: int) -> int:
@@ -40,7 +42,8 @@ def block_factor(values: np.ndarray, lags: int) -> np.ndarray:
     """
     n_rows, factor = len(values) - lags - 1, np.zeros((lags + 3, lags + 3))
     if n_rows > lags + 3:
-        means, products = _centred_products(values, lags)
+        with np.errstate(over="ignore", invalid="ignore"):
+            means, products = _centred_products(values, lags)
         if _is_well_conditioned(products):
             factor[0] = np.append(1, means) * math.sqrt(n_rows)
             factor[1:, 1:] = np.linalg.cholesky(products).T
@@ -138,7 +141,7 @@ def _centred_products(values: np.ndarray, lags: int) -> tuple[np.ndarray, np.nda
 
 
 def _is_well_conditioned(products: np.ndarray) -> bool:
-    if products.diagonal().min() <= 0:
+    if not np.isfinite(products).all() or products.diagonal().min() < _SMALLEST_PRODUCT:
         return False
     scale = np.sqrt(products.diagonal())
     spectrum = np.linalg.eigvalsh(products / np.outer(scale, scale))

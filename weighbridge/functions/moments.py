@@ -4,6 +4,7 @@ Spark merges the cross-products like any other aggregate, so a group can have an
 A regression is then solved on the group's one row, by removing one regressor at a time.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 from itertools import combinations_with_replacement
@@ -134,9 +135,9 @@ def mean(prefix: str, name: str) -> Column:
 
 
 def varies(left_over: Column, original: Column, noise: Column) -> Column:
-    """Whether a left-over variance is more than floating-point error. Never null."""
+    """Whether a left-over variance is finite and more than floating-point error. Never null."""
     floor = F.greatest(original * _RELATIVE_TOLERANCE, noise * noise)
-    return F.coalesce(left_over > floor, F.lit(False))
+    return F.coalesce((left_over > floor) & (left_over < math.inf), F.lit(False))
 
 
 def _pairs(names: Iterable[str]) -> Iterable[tuple[str, str]]:

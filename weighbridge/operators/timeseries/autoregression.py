@@ -62,7 +62,7 @@ def equation(variable: str) -> dict[str, Column]:
     change = f"d{variable}"
     on_y, on_x = _MOMENTS.given("x1").slope(change, "y1"), _MOMENTS.given("y1").slope(change, "x1")
     means = {name: moments.mean(STEP, name) for name in (change, "y1", "x1")}
-    unexplained = _MOMENTS.given("y1", "x1")(change) * (F.col("n") - 1)
+    unexplained = residuals()(change) * (F.col("n") - 1)
     values = {
         "intercept": means[change] - on_y * means["y1"] - on_x * means["x1"],
         "coef_y": on_y + int(variable == "y"),
@@ -73,6 +73,11 @@ def equation(variable: str) -> dict[str, Column]:
     return {name: F.when(is_sound, value) for name, value in values.items()}
 
 
+def residuals() -> moments.Moments:
+    """On a summary row: the moments of what the two equations leave of ``dy`` and ``dx``."""
+    return _MOMENTS.given("y1", "x1")
+
+
 def f_statistic() -> Column:
     """On a summary row: ``f_stat`` for the previous ``x`` in the equation of ``y``."""
     t_ratio = _MOMENTS.t_ratio("dy", ["y1", "x1"], _freedom())

@@ -1,13 +1,13 @@
 """Choose a model for each series pair, test causality in it and forecast with it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.operators.ranges import split_ranges
 from weighbridge.operators.running import Span, lowest, row_count, with_running
 from weighbridge.operators.timeseries import autoregression, cointegration, stationarity
 from weighbridge.operators.timeseries.lag_search import blocks_for_tests
-from weighbridge.operators.timeseries.panel import VARIABLES, Blocks, Panel, difference
+from weighbridge.operators.timeseries.panel import Blocks, Panel
 from weighbridge.sources.workspace import checkpointed
 
 ON_LEVELS = "VAR"
@@ -22,35 +22,11 @@ def causality(panel: Panel, alpha: float = 0.05, max_order: int = 3) -> DataFram
     error-correction model (``VEC``). All others are differenced until they are stationary
     (``VAR_DIFF_1`` and up). Both columns are null if none of these can be fitted.
     """
-    blocks = _stored_blocks(panel, alpha, max_order)
-    models = _chosen_models(blocks, alpha, max_order)
+    blocks = stored_blocks(panel, alpha, max_order)
+    models = chosen_models(blocks, alpha, max_order)
     return models.select(*panel.keys, "n", "model_type", "p_value")
 
 
-def forecast(panel: Panel, steps: int = 7, alpha: float = 0.05, max_order: int = 3) -> DataFrame:
-    """Forecast each pair that ``causality`` finds a model for, in the original units."""
-    if steps < 1:
-        raise ValueError("Forecast at least one step.")
-    keys = list(panel.keys)
-    blocks = _stored_blocks(panel, alpha, max_order)
-    is_vec = F.col("model_type") == ERROR_CORRECTION
-    modelled_order = F.when(is_vec, 1).otherwise(F.col("diff_order"))
-    start = [F.slice(f"last_{name}", 1, modelled_order + 1).alias(name) for name in VARIABLES]
-    models = (
-        _chosen_models(blocks, alpha, max_order)
-        .where(F.col("model_type").isNotNull())
-        .join(cointegration.fit_vecm(blocks), keys)
-        .join(_last_differences(blocks, max(max_order, 1)), keys)
-        .withColumns({f"rule_{name}": _rule(name, is_vec) for name in VARIABLES})
-        .select(*keys, "model_type", "rule_y", "rule_x", F.struct(*start).alias("start"))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
-    )
-    state = F.aggregate(F.sequence(F.lit(1), "step"), "start", lambda state, _: _advance(state))
-    return models.withColumn("state", state).select(
-        *keys, "step", "model_type", *[F.col("state")[name][0].alias(name) for name in VARIABLES]
-    )
-
-
 def control_false_discoveries(tests: DataFrame, id_column: str, rate: float = 0.05) -> DataFrame:
     """Add ``q_value`` and ``discovered`` to the rows with a ``p_value``.
 
@@ -67,7 +43,8 @@ def control_false_discoveries(tests: DataFrame, id_column: str, rate: float = 0.
     )
 
 
-def _stored_blocks(panel: Panel, alpha: float, max_order: int) -> Blocks:
+def stored_blocks(panel: Panel, alpha: float, max_order: int) -> Blocks:
+    """Check the settings of a model choice, and store the blocks that it needs."""
     if not 0 < alpha < 1:
         raise ValueError("The test level must lie between 0 and 1.")
     if max_order < 0:
@@ -75,7 +52,7 @@ def _stored_blocks(panel: Panel, alpha: float, max_order: int) -> Blocks:
     return blocks_for_tests(panel, max_order)
 
 
-def _chosen_models(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
+def chosen_models(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
     """Per series, ``model_type``, ``p_value`` and the summary of the chosen ``diff_order``."""
     keys, orders = list(blocks.keys), range(max_order + 1)
     stationary = stationarity.lowest_stationary_order(blocks, orders, alpha)
@@ -100,46 +77,3 @@ def _chosen_models(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
     fitted_model = F.when(p_value.isNotNull(), model)
     n_points = F.col("n") + order
     return tests.withColumns({"n": n_points, "model_type": fitted_model, "p_value": p_value})
-
-
-def _last_differences(blocks: Blocks, max_order: int) -> DataFrame:
-    """Per series, arrays of each variable's last value and last differences of rising order."""
-
-    def last(name: str) -> Column:
-        values = [f"max_by({difference(name, order)}, ts0)" for order in range(max_order + 1)]
-        return F.expr(f"array({', '.join(values)}) AS last_{name}")
-
-    return blocks.lagged(max_order).groupBy(*blocks.keys).agg(*map(last, VARIABLES))
-
-
-def _rule(name: str, is_vec: Column) -> Column:
-    """Either model as one linear rule for the next value of the differences that it describes."""
-    var = autoregression.equation(name)
-    pull = F.col(f"alpha_{name}")
-    terms = {
-        "constant": (F.lit(0.0), var["intercept"]),
-        "on_y": (F.col(f"gamma_{name}y"), var["coef_y"]),
-        "on_x": (F.col(f"gamma_{name}x"), var["coef_x"]),
-        "on_level_y": (pull, F.lit(0.0)),
-        "on_level_x": (pull * F.col("beta_x"), F.lit(0.0)),
-    }
-    return F.struct(*[F.when(is_vec, a).otherwise(b).alias(term) for term, (a, b) in terms.items()])
-
-
-def _advance(state: Column) -> Column:
-    """Step a state forward. It holds, per variable, the level and its differences by order."""
-
-    def advanced(name: str) -> Column:
-        rule, own = F.col(f"rule_{name}"), state[name]
-        highest = rule["constant"]
-        for other in VARIABLES:
-            highest += rule[f"on_{other}"] * F.element_at(state[other], -1)
-            highest += rule[f"on_level_{other}"] * state[other][0]
-
-        def summed_back(_: Column, order: Column) -> Column:
-            between = F.slice(own, order + 1, F.size(own) - 1 - order)
-            return F.aggregate(between, highest, lambda total, value: total + value)
-
-        return F.transform(own, summed_back).alias(name)
-
-    return F.struct(*map(advanced, VARIABLES))

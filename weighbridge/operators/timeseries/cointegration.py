@@ -15,6 +15,9 @@ DEPTH = 2
 
 VECM_COEFFICIENTS = ("beta_x", "alpha_y", "alpha_x", "gamma_yy", "gamma_yx", "gamma_xy", "gamma_xx")
 
+# On a row of ``vecm_with_residuals``: the moments of what the model leaves of ``dy`` and ``dx``.
+RESIDUALS = moments.stored("residual")
+
 # A squared canonical correlation above this is a perfect fit.
 _PERFECT = 1 - 1e-10
 
@@ -79,6 +82,11 @@ def fit_vecm(blocks: Blocks) -> DataFrame:
     With ``e`` the previous ``y + beta_x * x``, the change of ``y`` is ``alpha_y * e`` plus
     ``gamma_yy`` and ``gamma_yx`` times the previous changes of ``y`` and ``x``. Likewise for ``x``.
     """
+    return vecm_with_residuals(blocks).select(*blocks.keys, *VECM_COEFFICIENTS)
+
+
+def vecm_with_residuals(blocks: Blocks) -> DataFrame:
+    """``fit_vecm``, with the columns that ``RESIDUALS`` reads."""
     summary = (
         blocks.lagged(DEPTH)
         .groupBy(*blocks.keys)
@@ -97,7 +105,9 @@ def fit_vecm(blocks: Blocks) -> DataFrame:
 
     gammas = {f"gamma_{name}y": gamma(name, "dy1", "dx1") for name in VARIABLES}
     gammas |= {f"gamma_{name}x": gamma(name, "dx1", "dy1") for name in VARIABLES}
-    return related.withColumns(alphas).withColumns(gammas).select(*blocks.keys, *VECM_COEFFICIENTS)
+    residuals = with_error.given("e").columns("residual", ["dy", "dx"])
+    fitted = related.withColumns(alphas).withColumns(gammas | residuals)
+    return fitted.select(*blocks.keys, *VECM_COEFFICIENTS, *residuals)
 
 
 def _residual_moments() -> dict[str, Column]:

@@ -141,15 +141,20 @@ def _fit_alike(
     n: np.ndarray,
     largest: pa.Array,
 ) -> pa.Array:
-    """Fit the series that are long enough, taking those with the same most lags together."""
-    noise = largest.to_numpy(zero_copy_only=False) * RELATIVE_NOISE
+    """Fit the series that are long enough, taking those with the same most lags together.
+
+    Each is measured in units of its largest value, so that no square overflows.
+    """
+    fractions, exponents = np.frexp(largest.to_numpy(zero_copy_only=False))
     most_lags = np.where(n >= MIN_POINTS, list(map(lag_regression.max_lag, n.tolist())), 0)
     lags, tau = np.zeros(len(n), np.int32), np.full(len(n), np.nan)
     for most in set(most_lags.tolist()) - {0}:
         members = np.flatnonzero(most_lags == most)
-        starts = np.stack([heads[i][: most + 1] for i in members])
+        starts = np.stack([np.ldexp(heads[i][: most + 1], -exponents[i]) for i in members])
+        scaled = factors(members, most)
+        scaled[..., 1:] = np.ldexp(scaled[..., 1:], -exponents[members, None, None])
         lags[members], tau[members] = lag_regression.best_fits(
-            factors(members, most), starts, n[members], noise[members]
+            scaled, starts, n[members], fractions[members] * RELATIVE_NOISE
         )
     return pa.StructArray.from_arrays([lags, tau], ["lags", "tau"], mask=pa.array(np.isnan(tau)))
 

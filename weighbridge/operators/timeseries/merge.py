@@ -1,20 +1,51 @@
 """A stored panel that absorbs deliveries of readings, with their repeats and corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import null_if_nan
+from weighbridge.functions.columns import month_start, null_if_nan
 from weighbridge.operators.latest import latest
+from weighbridge.operators.timeseries.monthly import MONTH
 from weighbridge.operators.timeseries.panel import VARIABLES
-from weighbridge.sources.batch_table import MergedTable
+from weighbridge.sources import workspace
+from weighbridge.sources.batch_table import BATCH, MergedTable
+
+_PUBLISHED = "_PUBLISHED-"
 
 
 def stored_panel(spark: SparkSession, path: str) -> MergedTable:
-    """The table of the highest reading per series and time, whichever delivery brought it."""
-    return MergedTable(spark, path, keys=("series_id", "ts"), version="reading_id")
+    """The table of the highest reading per series and time, whichever delivery brought it.
+
+    Each point has its ``MONTH``. A delivery usually touches all series but only a few months.
+    """
+    return MergedTable(spark, path, ("series_id", "ts"), "reading_id", bucket_by=MONTH)
+
+
+def unmerged(panel: MergedTable, readings: DataFrame) -> DataFrame:
+    """The readings that would change the panel: those of new points, and newer ones of old."""
+    stored = panel.read()
+    if stored is None:
+        return readings
+    known = stored.select(*panel.keys, F.col(panel.version).alias("_stored"))
+    is_newer = F.col("_stored").isNull() | (F.col(panel.version) > F.col("_stored"))
+    joined = readings.join(known, list(panel.keys), "left")
+    return workspace.checkpointed(joined.where(is_newer).drop("_stored"))
 
 
 def merge_delivery(panel: MergedTable, delivery_no: int, readings: DataFrame) -> None:
     """Merge one delivery. Merging it again, under this number or a later one, changes nothing."""
     values = [null_if_nan(name).alias(name) for name in VARIABLES]
     points = readings.select(*panel.keys, panel.version, "market_id", *values)
-    panel.write(delivery_no, latest(points, panel.keys, panel.version))
+    newest = latest(points, panel.keys, panel.version)
+    panel.write(delivery_no, newest.withColumn(MONTH, month_start("ts")))
+
+
+def publish(panel: MergedTable, path: str) -> None:
+    """Keep the current points at ``path`` as plain Parquet, rewriting only the changed months."""
+    markers = workspace.find(panel.spark, f"{panel.path}/{_PUBLISHED}*")
+    first_new = max((int(marker.rpartition("-")[2]) for marker in markers), default=0)
+    months = panel.history().where(F.col(BATCH) >= first_new).select(MONTH).distinct()
+    changed = panel.rows_of(workspace.checkpointed(months), spread_by=panel.version)
+    writer = changed.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").partitionBy(MONTH).parquet(path)
+    workspace.touch(panel.spark, f"{panel.path}/{_PUBLISHED}{panel.next_number()}")

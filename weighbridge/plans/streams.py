@@ -1,7 +1,8 @@
 """Backfills of the streaming jobs: each replays a stored table as a stream of deliveries.
 
 A job's inbox, checkpoint and tables lie in ``folder``. Run again on the same folder, it goes on
-where it stopped. The result is the job's table after the last delivery.
+where it stopped and takes in the rows that the table has gained. The result is the job's table after
+the last delivery.
 """
 
 from collections.abc import Callable
@@ -14,23 +15,23 @@ from weighbridge.operators.records import require_string_arrays
 from weighbridge.operators.uplift.arm_models import ArmModels
 from weighbridge.plans.records import FIELDS, HEADER, LABELS, LISTS
 from weighbridge.plans.uplift import train_arm_models
-from weighbridge.sources.deliveries import cut_deliveries
+from weighbridge.sources.deliveries import cut_deliveries, undelivered
 from weighbridge.sources.schemas import STREAM_SCHEMAS
 from weighbridge.sources.tables import read_table
 from weighbridge.sources.workspace import new_folder
 from weighbridge.streaming import ahp, discount, records, timeseries, uplift
-from weighbridge.streaming.job import StreamJob, backfill
+from weighbridge.streaming.job import StreamJob, backfill, inbox_of
 
 DELIVERIES = 3
 
-# The column that tells in what order each table's rows arrived.
-_ARRIVAL = {
-    "offers": "offer_id",
-    "doc_arrays": "row_id",
-    "prospects": "seen_at",
-    "score_log": "score_id",
-    "judgments": "submitted_at",
-    "readings": "received_at",
+# Each table's id, and the column that tells in what order its rows arrived.
+_ID_AND_ARRIVAL = {
+    "offers": ("offer_id", "offer_id"),
+    "doc_arrays": ("row_id", "row_id"),
+    "prospects": ("prospect_id", "seen_at"),
+    "score_log": ("score_id", "score_id"),
+    "judgments": ("judgment_id", "submitted_at"),
+    "readings": ("reading_id", "received_at"),
 }
 
 
@@ -131,5 +132,7 @@ def _replay(
     folder: str | None,
     deliveries: int,
 ) -> DataFrame:
-    parts = cut_deliveries(read_table(spark, data_dir, table), _ARRIVAL[table], deliveries)
-    return backfill(parts, STREAM_SCHEMAS[table], job, folder or new_folder(spark, "stream"))
+    folder = folder or new_folder(spark, "stream")
+    id_column, arrival = _ID_AND_ARRIVAL[table]
+    new = undelivered(read_table(spark, data_dir, table), inbox_of(spark, folder).read(), id_column)
+    return backfill(cut_deliveries(new, arrival, deliveries), STREAM_SCHEMAS[table], job, folder)

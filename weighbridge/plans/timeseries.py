@@ -4,6 +4,8 @@ The newest reading of a series and time counts. The tests use only the points th
 values, in time order, and take no notice of gaps.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from weighbridge.operators.timeseries import (
     autoregression,
     causality,
     cointegration,
+    forecasts,
     leaders,
     merge,
     monthly,
@@ -39,7 +42,19 @@ def ts_causality_screen(
 
 def ts_forecast(spark: SparkSession, data_dir: str, *, steps: int = 7) -> DataFrame:
     """Forecast each series pair with the model chosen for it."""
-    return causality.forecast(_panel(spark, data_dir), steps)
+    return forecasts.forecast(_panel(spark, data_dir), steps)
+
+
+def ts_forecast_backtest(
+    spark: SparkSession, data_dir: str, *, held_out: Sequence[int] = (7, 14, 21), steps: int = 7
+) -> DataFrame:
+    """Replay model choice and forecast from earlier points; compare with assuming no change."""
+    return forecasts.backtest(_panel(spark, data_dir), held_out, steps)
+
+
+def ts_impulse_response(spark: SparkSession, data_dir: str, *, steps: int = 7) -> DataFrame:
+    """Measure, in each series' chosen model, how strongly and how long a shock to x moves y."""
+    return forecasts.impulse_response(_panel(spark, data_dir), steps)
 
 
 def ts_panel_merge(
@@ -47,13 +62,17 @@ def ts_panel_merge(
 ) -> DataFrame:
     """Merge the readings, delivery by delivery, into a table of one point per series and time.
 
-    Run again with the same ``output``, it goes on with the first unfinished delivery.
+    ``output`` is a plain Parquet table by month, with the log of deliveries in ``_deliveries``. Run
+    again with the same ``output``, the job merges whatever readings would still change it.
     """
-    panel = merge.stored_panel(spark, output or new_folder(spark, "panel"))
-    readings = read_table(spark, data_dir, "readings")
-    for number, delivery in enumerate(cut_deliveries(readings, "received_at", deliveries)):
+    output = output or new_folder(spark, "panel")
+    panel = merge.stored_panel(spark, f"{output}/_deliveries")
+    readings = merge.unmerged(panel, read_table(spark, data_dir, "readings"))
+    parts = cut_deliveries(readings, "received_at", deliveries)
+    for number, delivery in enumerate(parts, panel.next_number()):
         merge.merge_delivery(panel, number, delivery)
-    return panel.read()
+    merge.publish(panel, output)
+    return panel.read().drop(monthly.MONTH)
 
 
 def ts_difference(spark: SparkSession, data_dir: str) -> DataFrame:

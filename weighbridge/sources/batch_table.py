@@ -7,61 +7,104 @@ as the batch, not as much as the table.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weighbridge.operators.latest import latest
+from weighbridge.operators.lookup import lookup
+from weighbridge.session import STORE_BUCKETS
 from weighbridge.sources import workspace
 
 BATCH = "batch_no"
 
 _MARKER = "_COMMITTED"
+_BUCKET_COUNT = "_BUCKETS-"
 _FOLDER = re.compile(rf"/(batch|snapshot)-(\d+)/{_MARKER}$")
 
 
 @dataclass(frozen=True)
 class AppendedTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches, which must be written in rising order.
+
+    With ``bucket_by``, each batch has a folder per hash of that column, so that ``rows_of`` reads
+    only some. After every ``snapshot_every`` batches the rows are written out together, so that
+    reads don't slow down as files pile up. Folders older than the newest snapshot are no longer
+    read; they are left to the owner's retention rule.
+    """
 
     spark: SparkSession
     path: str
+    _: KW_ONLY
+    bucket_by: str | None = None
+    snapshot_every: int | None = 32
 
-    def has(self, batch_no: int) -> bool:
-        """Whether this batch is stored in full."""
-        return workspace.exists(self.spark, f"{self.path}/batch-{batch_no}/{_MARKER}")
-
-    def has_begun(self, batch_no: int) -> bool:
-        """Whether a write of this batch was started, finished or not."""
-        return workspace.exists(self.spark, f"{self.path}/batch-{batch_no}")
+    def next_number(self) -> int:
+        """The number after that of the last batch that is stored in full."""
+        return max(self._numbers()["batch"], default=-1) + 1
 
     def write(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already."""
-        if not self.has(batch_no):
+        if not workspace.exists(self.spark, f"{self.path}/batch-{batch_no}/{_MARKER}"):
             self._commit(f"batch-{batch_no}", rows.withColumn(BATCH, F.lit(batch_no).cast("long")))
+        if self.snapshot_every and len(self._live_folders(batch_no + 1)) > self.snapshot_every:
+            self._commit(f"snapshot-{batch_no}", self._current(self.history(batch_no + 1)))
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table now, or as it was before some batch. ``None`` if nothing was stored by then."""
         rows = self.history(before)
-        return None if rows is None else rows.drop(BATCH)
-
-    def history(self, before: int | None = None) -> DataFrame | None:
+        return None if rows is None else self._current(rows).drop(BATCH)
+
+    def rows_of(self, keys: DataFrame, spread_by: str) -> DataFrame:
+        """The rows that match one of ``keys``, a checkpoint that has the ``bucket_by`` column."""
+        buckets = [number for (number,) in keys.select(self._bucket()).distinct().collect()]
+        stored = self.history(buckets=buckets)
+        matching = lookup(stored, keys, keys.columns, spread_by, "semi").select(*stored.columns)
+        return self._current(matching).drop(BATCH)
+
+    def history(
+        self, before: int | None = None, buckets: Sequence[int] | None = None
+    ) -> DataFrame | None:
         """The stored rows, each with the number of the batch that brought it."""
         folders = self._live_folders(before)
-        return self.spark.read.parquet(*folders) if folders else None
+        if folders and self.bucket_by:
+            parts = [p for folder in folders for p in workspace.find(self.spark, f"{folder}/*=*")]
+            chosen = [p for p in parts if buckets is None or int(p.rpartition("=")[2]) in buckets]
+            folders = [f"{self.path}/schema", *chosen]
+        return self.spark.read.parquet(*folders, recursiveFileLookup=True) if folders else None
+
+    def _current(self, history: DataFrame) -> DataFrame:
+        return history
 
     def _commit(self, name: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        writer = rows.write
+        if self.bucket_by:
+            if not workspace.find(self.spark, f"{self.path}/{_BUCKET_COUNT}*"):
+                # A batch without rows has no bucket, and so no file to tell the table's columns.
+                rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/schema")
+                n_buckets = STORE_BUCKETS.read(self.spark)
+                workspace.touch(self.spark, f"{self.path}/{_BUCKET_COUNT}{n_buckets}")
+            bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            writer = bucketed.write.partitionBy("bucket")
+        writer.mode("overwrite").parquet(f"{self.path}/{name}")
         workspace.touch(self.spark, f"{self.path}/{name}/{_MARKER}")
 
-    def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest snapshot, if any, and the batches after it."""
+    def _bucket(self) -> Column:
+        (marker,) = workspace.find(self.spark, f"{self.path}/{_BUCKET_COUNT}*")
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(int(marker.rpartition("-")[2])))
+
+    def _numbers(self, before: int | None = None) -> dict[str, list[int]]:
         found = {"batch": [], "snapshot": []}
         for marker in workspace.find(self.spark, f"{self.path}/*/{_MARKER}"):
             match = _FOLDER.search(marker)
             if match and (before is None or int(match[2]) < before):
                 found[match[1]].append(int(match[2]))
+        return found
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        """The newest snapshot, if any, and the batches after it."""
+        found = self._numbers(before)
         covered = max(found["snapshot"], default=-1)
         names = [f"snapshot-{covered}"] if found["snapshot"] else []
         names += [f"batch-{number}" for number in sorted(found["batch"]) if number > covered]
@@ -70,24 +113,10 @@ class AppendedTable:
 
 @dataclass(frozen=True)
 class MergedTable(AppendedTable):
-    """A table with one row per key: that of the highest ``version``, by default the newest batch.
-
-    Batches must be written in rising order. After every ``snapshot_every`` of them the current
-    rows are written out together, so that reads don't slow down as replaced rows pile up. Folders
-    older than the newest snapshot are no longer read; they are left to the owner's retention rule.
-    """
+    """A table with one row per key: that of the highest ``version``, by default the newest batch."""
 
     keys: Sequence[str]
     version: str = BATCH
-    snapshot_every: int = 32
 
-    def write(self, batch_no: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, unless this batch is stored already."""
-        super().write(batch_no, rows)
-        if len(self._live_folders(before=batch_no + 1)) > self.snapshot_every:
-            current = latest(self.history(before=batch_no + 1), self.keys, self.version)
-            self._commit(f"snapshot-{batch_no}", current)
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        rows = self.history(before)
-        return None if rows is None else latest(rows, self.keys, self.version).drop(BATCH)
+    def _current(self, history: DataFrame) -> DataFrame:
+        return latest(history, self.keys, self.version)

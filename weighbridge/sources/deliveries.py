@@ -5,13 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weighbridge.functions.columns import named
+from weighbridge.sources.workspace import checkpointed
 
-def cut_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Split ``rows`` into ``count`` equal spans of ``arrival``, a never-null number or time.
 
-    The spans depend only on the first and last arrival, so the same table is always cut in the
-    same way and an interrupted backfill can go on.
-    """
+def cut_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
+    """Split ``rows`` into ``count`` equal spans of ``arrival``, a never-null number or time."""
     if count < 1:
         raise ValueError("There must be at least one delivery.")
     place = F.col(arrival)
@@ -21,3 +20,20 @@ def cut_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]
     first, last = (value or 0 for value in rows.agg(F.min(place), F.max(place)).first())
     edges = [first + (last + 1 - first) * index // count for index in range(count + 1)]
     return [rows.where((place >= start) & (place < end)) for start, end in pairwise(edges)]
+
+
+def undelivered(rows: DataFrame, delivered: DataFrame | None, id_column: str) -> DataFrame:
+    """The rows of a table that has grown since some were delivered, wherever in it they lie.
+
+    What was delivered can't be taken back, so a row that has changed or gone is a ``ValueError``.
+    """
+    if delivered is None:
+        return rows
+    digest = F.xxhash64(F.to_json(F.struct(*map(named, rows.columns)))).alias("_digest")
+    before, now = (table.select(id_column, digest) for table in (delivered, rows))
+    if lost := before.join(now, before.columns, "anti").take(1):
+        raise ValueError(
+            f"The row with {id_column} {lost[0][0]} has changed or gone since it was delivered."
+            " Start again in a new folder."
+        )
+    return checkpointed(rows.join(delivered, id_column, "anti").select(*map(named, rows.columns)))

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from weighbridge.operators.ahp import judgments, weights
 from weighbridge.operators.ahp.hierarchy import Hierarchy
 from weighbridge.operators.ahp.judgments import ANSWER, PROFILE, VERSION
-from weighbridge.operators.latest import latest
 from weighbridge.sources.batch_table import MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, only_touched, per_batch
+from weighbridge.streaming.job import StreamJob, per_batch
 
 
 def current_leaf_weights(log: DataFrame, folder: str, hierarchy: Hierarchy) -> StreamJob:
@@ -19,13 +18,13 @@ def current_leaf_weights(log: DataFrame, folder: str, hierarchy: Hierarchy) -> S
     deletes weights alike, so a tree that a newer answer spoils simply drops out.
     """
     spark = log.sparkSession
-    answers = MergedTable(spark, f"{folder}/answers", ANSWER, VERSION)
+    answers = MergedTable(spark, f"{folder}/answers", ANSWER, VERSION, bucket_by=PROFILE)
     table = MergedTable(spark, f"{folder}/table", keys=(PROFILE,))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         answers.write(batch_no, judgments.current_answers(batch, hierarchy))
         touched = checkpointed(batch.select(PROFILE).distinct())
-        known = latest(only_touched(answers.history(), touched, VERSION), ANSWER, VERSION)
+        known = answers.rows_of(touched, spread_by=VERSION)
         per_profile = (
             weights.leaf_weights(judgments.judgment_sets(known, hierarchy), hierarchy)
             .groupBy(PROFILE)

@@ -17,7 +17,7 @@ from weighbridge.streaming.job import StreamJob, per_batch
 
 def quotes(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJob:
     """Append each offer's base and boosted price. Unknown portfolios get the default boost."""
-    table = AppendedTable(offers.sparkSession, f"{folder}/table")
+    table = AppendedTable(offers.sparkSession, f"{folder}/table", snapshot_every=None)
     boosts = terms.portfolio_terms(portfolios).select(PORTFOLIO, "boost")
     boost = F.coalesce("boost", Policy().columns()["boost"])
 
@@ -61,18 +61,21 @@ def monthly_spend(offers: DataFrame, folder: str, portfolios: DataFrame) -> Stre
 def first_come(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJob:
     """Boost offers in id order until their portfolio has passed both targets.
 
-    Batches must come in id order. The running totals are kept in a table and not in Spark's
-    per-key state, which would pass all of a large portfolio's offers through one task.
+    Batches must come in id order: an offer below one that its portfolio has already decided on stops
+    the stream. The running totals are kept in a table and not in Spark's per-key state, which would
+    pass all of a large portfolio's offers through one task.
     """
     spark = offers.sparkSession
-    decisions = AppendedTable(spark, f"{folder}/table")
+    decisions = AppendedTable(spark, f"{folder}/table", snapshot_every=None)
     balances = MergedTable(spark, f"{folder}/balances", keys=(PORTFOLIO,))
     all_terms = terms.portfolio_terms(portfolios)
     measures = allocation.running_measures()
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         added = batch.groupBy(PORTFOLIO).agg(
-            *[F.sum(measure.value).alias(f"added_{name}") for name, measure in measures.items()]
+            *[F.sum(measure.value).alias(f"added_{name}") for name, measure in measures.items()],
+            F.min("offer_id").alias("first_id"),
+            F.max("offer_id").alias("last_id"),
         )
         opening = balances.read(before=batch_no)
         if opening is not None:
@@ -83,6 +86,8 @@ def first_come(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJ
         }
         accounts = added.withColumns(before).drop(*measures)
         accounts = checkpointed(accounts.join(all_terms, PORTFOLIO))
+        if opening is not None and (late := accounts.where("first_id <= decided_to").take(1)):
+            raise ValueError(f"Offer {late[0].first_id} came after later ones were decided.")
 
         within_batch = with_running(batch, split_ranges(batch, [PORTFOLIO], ["offer_id"]), measures)
         running = lookup(within_batch, accounts, [PORTFOLIO], spread_by="offer_id").withColumns(
@@ -98,7 +103,8 @@ def first_come(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJ
         )
         decisions.write(batch_no, decided)
         closing = [(F.col(f"before_{n}") + F.col(f"added_{n}")).alias(n) for n in measures]
-        balances.write(batch_no, accounts.select(PORTFOLIO, *closing))
+        decided_to = F.col("last_id").alias("decided_to")
+        balances.write(batch_no, accounts.select(PORTFOLIO, *closing, decided_to))
 
     priced = terms.priced(offers.where(F.col(PORTFOLIO).isNotNull()))
     narrow = priced.select("offer_id", PORTFOLIO, "cents", "points", "base_cents")

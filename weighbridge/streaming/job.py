@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from weighbridge.operators.lookup import lookup
-from weighbridge.sources import workspace
 from weighbridge.sources.batch_table import AppendedTable
 
 
@@ -46,9 +44,13 @@ def per_batch(
     """Call ``handle`` with each batch and its number. It must tolerate a repeat of the last one."""
 
     def run(batch: DataFrame, batch_no: int) -> None:
-        # Computing the batch exactly once, in full, commits the state of any step before it, even
-        # when the handler has nothing left to do.
-        handle(workspace.checkpointed(batch), batch_no)
+        # Computing the batch in full commits the state of any step before it, even when the handler
+        # has nothing left to do.
+        try:
+            batch.persist().count()
+            handle(batch, batch_no)
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(run)
     return StreamJob(writer.option("checkpointLocation", f"{folder}/checkpoint"), result)
@@ -68,9 +70,9 @@ def once_each(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([id_column])
 
 
-def only_touched(stored: DataFrame, touched: DataFrame, spread_by: str) -> DataFrame:
-    """The stored rows of the keys in ``touched``, which has just the key columns."""
-    return lookup(stored, touched, touched.columns, spread_by, "left_semi").select(*stored.columns)
+def inbox_of(spark: SparkSession, folder: str) -> AppendedTable:
+    """The deliveries that ``backfill`` has made to the job in ``folder``."""
+    return AppendedTable(spark, f"{folder}/inbox", snapshot_every=None)
 
 
 def read_inbox(
@@ -91,15 +93,13 @@ def backfill(
 ) -> DataFrame:
     """Put deliveries into an inbox one by one, let the job catch up after each, return its result.
 
-    Every delivery is one batch, and the query restarts from its checkpoint each time. Run again on
-    the same folder, this goes on with the first delivery that wasn't finished.
+    Every delivery is one batch, and the query restarts from its checkpoint each time. The deliveries
+    follow those of earlier runs. The first takes the place of any that a stop left half written.
     """
     spark = deliveries[0].sparkSession
-    inbox = AppendedTable(spark, f"{folder}/inbox")
+    inbox = inbox_of(spark, folder)
     job = build(read_inbox(spark, inbox.path, schema), folder)
-    for number, delivery in enumerate(deliveries):
-        # If the next delivery was begun then this one is done, and that one may be half written.
-        if not inbox.has_begun(number + 1):
-            inbox.write(number, delivery)
-            job.catch_up()
+    for number, delivery in enumerate(deliveries, inbox.next_number()):
+        inbox.write(number, delivery)
+        job.catch_up()
     return job.result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weighbridge.operators import documents, records
 from weighbridge.sources.batch_table import AppendedTable, MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, appending, only_touched, per_batch
+from weighbridge.streaming.job import StreamJob, appending, per_batch
 
 
 def zipped_records(
@@ -31,15 +31,15 @@ def current_documents(
     Rows are turned into JSON once and kept. A batch rebuilds only the documents that it touches.
     """
     spark = rows.sparkSession
-    received = AppendedTable(spark, f"{folder}/fragments")
+    received = AppendedTable(spark, f"{folder}/fragments", bucket_by=key)
     table = MergedTable(spark, f"{folder}/table", keys=(key,))
     fragments = documents.array_fragments(rows, key, arrays)
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         received.write(batch_no, batch)
         touched = checkpointed(batch.select(key).distinct())
-        parts = only_touched(received.read(), touched, spread_by="sequence")
-        changed = only_touched(headers, touched, spread_by=key)
+        parts = received.rows_of(touched, spread_by="sequence")
+        changed = headers.join(touched, key, "semi").select(*headers.columns)
         table.write(batch_no, documents.nest_documents(changed, parts, key, lists))
 
     return per_batch(fragments.where(F.col("list_name").isin(*lists)), folder, handle, table.read)

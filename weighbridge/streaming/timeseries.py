@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import month_start
-from weighbridge.operators.latest import latest
 from weighbridge.operators.timeseries import merge, monthly
 from weighbridge.operators.timeseries.monthly import MONTH
 from weighbridge.operators.timeseries.panel import VARIABLES, Panel
 from weighbridge.sources.batch_table import MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, only_touched, per_batch
+from weighbridge.streaming.job import StreamJob, per_batch
 
 SERIES = "series_id"
 
@@ -23,21 +22,17 @@ def current_granger(readings: DataFrame, folder: str, alpha: float = 0.05) -> St
     """
     spark = readings.sparkSession
     points = merge.stored_panel(spark, f"{folder}/points")
-    summaries = MergedTable(spark, f"{folder}/months", keys=(SERIES, MONTH))
+    summaries = MergedTable(spark, f"{folder}/months", keys=(SERIES, MONTH), bucket_by=SERIES)
     table = MergedTable(spark, f"{folder}/table", keys=(SERIES,))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         merge.merge_delivery(points, batch_no, batch)
         touched = checkpointed(batch.select(SERIES, month_start("ts").alias(MONTH)).distinct())
-        (earliest,) = touched.agg(F.min(MONTH)).first()
-        recent = points.history().where(F.col("ts") >= F.lit(earliest).cast("timestamp_ntz"))
-        changed = only_touched(recent.withColumn(MONTH, month_start("ts")), touched, points.version)
-        newest = latest(changed, points.keys, points.version).select(*points.keys, *VARIABLES)
+        newest = points.rows_of(touched, spread_by=points.version).select(*points.keys, *VARIABLES)
         panel = Panel.of(checkpointed(newest), [SERIES])
         summaries.write(batch_no, monthly.summarise_months(panel))
 
-        of_series = only_touched(summaries.history(), touched.select(SERIES), MONTH)
-        current = latest(of_series, summaries.keys, summaries.version)
+        current = summaries.rows_of(touched.select(SERIES), spread_by=MONTH)
         tests = monthly.granger_from_months(current, [SERIES]).drop("p_var")
         table.write(batch_no, tests.withColumn("causal", F.col("p_ssr") < alpha))
 

@@ -7,7 +7,7 @@ from weighbridge.operators.uplift import evaluation, score_log
 from weighbridge.operators.uplift.arm_models import UPLIFT_COLUMNS, ArmModels
 from weighbridge.sources.batch_table import AppendedTable, MergedTable
 from weighbridge.sources.workspace import checkpointed
-from weighbridge.streaming.job import StreamJob, appending, once_each, only_touched, per_batch
+from weighbridge.streaming.job import StreamJob, appending, once_each, per_batch
 
 
 def scored_prospects(
@@ -26,7 +26,7 @@ def monthly_auc(log: DataFrame, folder: str) -> StreamJob:
     A batch is stored as a small quantile sketch, so earlier scores are never read again.
     """
     spark, keys = log.sparkSession, ["side", "month_start"]
-    sketches = AppendedTable(spark, f"{folder}/sketches")
+    sketches = AppendedTable(spark, f"{folder}/sketches", bucket_by="month_start")
     report = MergedTable(spark, f"{folder}/table", keys)
     scores = (
         score_log.with_score(log)
@@ -38,7 +38,7 @@ def monthly_auc(log: DataFrame, folder: str) -> StreamJob:
         sketch = checkpointed(evaluation.sketched_counts(batch, keys))
         sketches.write(batch_no, sketch)
         touched = checkpointed(sketch.select(*keys).distinct())
-        counts = evaluation.added_counts(only_touched(sketches.history(), touched, "score"), keys)
+        counts = evaluation.added_counts(sketches.rows_of(touched, spread_by="score"), keys)
         report.write(batch_no, evaluation.area_from_counts(counts, keys))
 
     return per_batch(once_each(scores, "score_id"), folder, handle, report.read)
