@@ -36,6 +36,7 @@ def write_all(folder: Path, like: Path) -> None:
         "readings": readings(dice),
         "doc_headers": doc_headers(dice),
         "doc_arrays": doc_arrays(dice),
+        **customer_tables(dice),
     }
     for name, rows in contents.items():
         dice.shuffle(rows)
@@ -75,7 +76,7 @@ def offers(dice: random.Random) -> list[tuple]:
             dice.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 99, None]),
             dice.choice([1, dice.randrange(300), _sometimes_null(dice, dice.randrange(500))]),
             *((2, 1, 249.9) if tied else (*map(dice.choice, (tiers, subtiers)), amount)),
-            _sometimes_null(dice, dice.choice([0, 5, 25, 50, 100] + list(range(20, 41))) / 100),
+            _sometimes_null(dice, dice.choice([0, 12.5, 33.3333, 50, 100] + list(range(20, 41))) / 100),
         )
 
     rows = [ordinary() for _ in range(4_500)]
@@ -131,6 +132,7 @@ def trial_lines(dice: random.Random) -> list[tuple]:
     damaged += [f"{field},1{ones},0,1" for field in ("9" * 19, "9" * 18, "1.0", "-007", "")]
     endings = ["2147483648,1", "7,-1", "1.0,0", "1,", "1", "1,1,"]
     damaged += [f"1,1{ones},{ending}" for ending in endings]
+    damaged += ["1," * 25_000, f"1,\x001\x00{ones},0,1", f"1,1e999{ones},0,1"]
     files = {
         "big.csv": [line(number) for number in range(260)] + damaged + [line(0)] * 2,
         "with space & sign=1%.csv": [line(number) for number in range(300, 340)] + damaged[:6],
@@ -269,5 +271,23 @@ def doc_arrays(dice: random.Random) -> list[tuple]:
     ]
 
 
+def customer_tables(dice: random.Random) -> dict[str, list[tuple]]:
+    def owner() -> int | None:
+        return dice.choice([1, 99, _sometimes_null(dice, dice.randrange(20))])
+
+    def time() -> datetime | None:
+        return _sometimes_null(dice, START + timedelta(hours=dice.randrange(30)))
+
+    def text() -> str | None:
+        return dice.choice(TEXTS)
+
+    events = [(number % 9, time(), owner(), text(), 1.0, text()) for number in range(300)]
+    return {
+        "customer": [(number, text(), 1, 1.0, text()) for number in range(25)],
+        "orders": [(number, owner(), text(), 1.0, time(), text()) for number in range(120)],
+        "events": events + events[:20],
+    }
+
+
 def _sometimes_null(dice: random.Random, value):
     return None if dice.random() < 0.08 else value

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import named_cases, physical_plan
-from weighbridge.operators.discount import allocation, terms
+from weighbridge.operators.discount import allocation, reports, terms
 from weighbridge.operators.discount.terms import Policy
 from weighbridge.plans import discount, discount_sql
 
@@ -19,6 +19,7 @@ STATEMENTS = {
     discount.discount_remainder_preview: discount_sql.REMAINDER_PREVIEW,
     discount.discount_scenario_sweep: discount_sql.SCENARIO_SWEEP,
     discount.discount_by_uplift: discount_sql.ALLOCATION_BY_UPLIFT,
+    discount.discount_price_list: discount_sql.ALLOCATION_AT_LIST_RATES,
     discount.discount_by_portfolio: discount_sql.ALLOCATION_BY_PORTFOLIO,
     discount.discount_portfolio_budgets: discount_sql.PORTFOLIO_BUDGET_STATEMENTS,
     discount.discount_portfolio_audit: discount_sql.PORTFOLIO_AUDIT,
@@ -77,6 +78,11 @@ def test_worked_cases(spark):
         assert [row.net_amount for row in own] == list(map(Decimal, nets.split())), name
 
 
+def test_the_rollup_of_no_offers_has_its_overall_row(spark):
+    nothing = spark.createDataFrame([], "tier int, subtier int, rule int, cents long, net_cents long")
+    assert reports.tier_rollup(nothing).collect() == [("all", None, None, 0, 0, 0, 0, None)]
+
+
 def test_a_rerun_replaces_the_stored_prices(spark, sample, tmp_path):
     output = str(tmp_path / "prices")
     n_offers = discount.discount_allocation(spark, sample.path, output=output).count()

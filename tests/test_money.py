@@ -23,7 +23,7 @@ def test_nets_are_exact_at_halves_and_extremes(spark):
     cases = [
         (
             dice.choice([1, 5, 50, 99_999_999_999, dice.randrange(1, 10 ** dice.randint(2, 11))]),
-            dice.choice([0, 10, 50, 100, dice.randrange(101)]),
+            dice.choice([0, 1, 10**5, 125_000, 500_000, 10**6, dice.randrange(10**6)]),
             Decimal(dice.choice([*multipliers, f"{dice.uniform(1, 9):.10f}"])),
         )
         for _ in range(20_000)
@@ -37,8 +37,8 @@ def test_nets_are_exact_at_halves_and_extremes(spark):
     nets = rows.select("*", at_base, at_factor)
     with localcontext(EXACT):
         for cents, points, factor, base, scaled in nets.collect():
-            assert base == (cents * (1 - Decimal(points) / 100)).quantize(1)
-            assert scaled == (cents * (1 - points * value_of(factor) / 100)).quantize(1)
+            assert base == (cents * (1 - Decimal(points) / 10**6)).quantize(1)
+            assert scaled == (cents * (1 - points * value_of(factor) / 10**6)).quantize(1)
 
 
 def test_ratios_keep_ten_exact_places(spark):

@@ -16,6 +16,7 @@ STATEMENTS = {
     records.records_shape_audit: records_sql.SHAPE_AUDIT,
     records.records_code_totals: records_sql.CODE_TOTALS,
     records.records_documents: records_sql.DOCUMENTS,
+    records.records_table_documents: records_sql.CUSTOMER_HISTORIES,
     records.records_document_pages: records_sql.DOCUMENT_PAGES,
     records.records_documents_readback: records_sql.DOCUMENT_ARRAYS,
 }

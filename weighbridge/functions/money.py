@@ -1,6 +1,6 @@
 """Exact money arithmetic in 64-bit integers, which Spark handles far faster than decimals.
 
-Amounts are whole cents and rates are whole percentage points. A *factor* on a rate has ten decimal
+Amounts are whole cents, and rates are whole *points* of a millionth. A *factor* on a rate has ten
 places, and is a struct of its ``whole`` part and the ``steps`` of 10**-10 above it.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_AMOUNT = 10**9
+POINTS = 10**6
 TOTAL_CENTS = "decimal(28,0)"
 
 _STEPS = 10**10
@@ -18,10 +19,12 @@ _CENT = Decimal("0.01")
 
 def hundredths(name: str, at_most: float) -> Column:
     """A column times 100. A value that can't be priced exactly fails the job."""
-    scaled = f"double({name}) * 100"
-    is_exact = f"{name} >= 0 AND {name} <= {at_most} AND abs({scaled} - rint({scaled})) < 1e-3"
-    refusal = f"raise_error('{name} is not from 0 to {at_most}, or has more than two decimals.')"
-    return F.expr(f"IF(NOT ({is_exact}), {refusal}, bigint(rint({scaled})))")
+    return _whole_units(name, at_most, 100, "two")
+
+
+def in_points(name: str) -> Column:
+    """A column of rates from 0 to 1 in points. One with more than six decimals fails the job."""
+    return _whole_units(name, 1, POINTS, "six")
 
 
 def as_money(cents: Column | str, digits: int = 18) -> Column:
@@ -51,8 +54,8 @@ def share(part: Column, whole: Column) -> Column:
 
 
 def net_cents(cents: str, points: str) -> Column:
-    """What is left of an amount after a discount of 0 to 100 points; half a cent goes up."""
-    return F.expr(f"({cents} * (100 - {points}) + 50) DIV 100")
+    """What is left of an amount after a discount of at most all of it; half a cent goes up."""
+    return F.expr(f"({cents} * ({POINTS} - {points}) + {POINTS // 2}) DIV {POINTS}")
 
 
 def scaled_net_cents(cents: str, points: str, factor: str) -> Column:
@@ -61,20 +64,22 @@ def scaled_net_cents(cents: str, points: str, factor: str) -> Column:
     This is long multiplication: the steps are taken five digits at a time, so that every partial
     product fits 64 bits.
     """
-    base = f"({cents} * {points})"
-    by_whole = f"({base} * {factor}.whole)"
-    by_high = f"({base} * ({factor}.steps DIV 100000))"
-    by_low = f"({base} * ({factor}.steps % 100000))"
-    # What the discount holds beyond whole cents, in units of 10**-7 cents, plus half a cent.
-    rest = f"({by_whole} % 100 * 100000 + {by_high} + {by_low} DIV 100000 + 5000000)"
-    halves_down = f"({cents} - {by_whole} DIV 100 - {rest} DIV 10000000)"
-    is_half = f"{rest} % 10000000 = 0 AND {by_low} % 100000 = 0"
+    base_cents, base_rest = (f"({cents} * {points} {part} {POINTS})" for part in ("DIV", "%"))
+    high, low = (f"({factor}.steps {part} 100000)" for part in ("DIV", "%"))
+    # Parts of the discount in units of 10**-16, 10**-10 and 10**-6 cents. Each carries into the
+    # next, and the last also holds half a cent.
+    finest = f"({base_rest} * {factor}.steps)"
+    finer = f"({base_cents} * {low} + {finest} DIV 1000000)"
+    own = f"{base_cents} * {high} * 10 + {base_rest} * {factor}.whole"
+    fine = f"({own} + {finer} DIV 10000 + 500000)"
+    halves_down = f"({cents} - {base_cents} * {factor}.whole - {fine} DIV 1000000)"
+    is_half = f"{fine} % 1000000 = 0 AND {finer} % 10000 = 0 AND {finest} % 1000000 = 0"
     return F.expr(f"{halves_down} + IF({is_half} AND {halves_down} >= 0, 1, 0)")
 
 
 def scaled_rate(points: str, factor: str) -> Column:
-    """``factor`` times a rate, as the double nearest to the exact product."""
-    return F.expr(f"{points} * ({factor}.whole * 1e10 + {factor}.steps) / 1e12")
+    """``factor`` times a rate, as a double."""
+    return F.expr(f"{points} / 1e4 * ({factor}.whole * 1e10 + {factor}.steps) / 1e12")
 
 
 def factor_value(factor: str) -> Column:
@@ -97,6 +102,13 @@ def exact_ratio(numerator: Column, denominator: Column) -> Column:
     return _factor(_quotient(numerator, denominator), steps)
 
 
+def _whole_units(name: str, at_most: float, per_one: int, places: str) -> Column:
+    scaled = f"double({name}) * {per_one}"
+    is_exact = f"{name} >= 0 AND {name} <= {at_most} AND abs({scaled} - rint({scaled})) < 1e-3"
+    refusal = f"'{name} is not from 0 to {at_most}, or has more than {places} decimals.'"
+    return F.expr(f"IF(NOT ({is_exact}), raise_error({refusal}), bigint(rint({scaled})))")
+
+
 def _factor(whole: Column, steps: Column) -> Column:
     return F.struct(whole.alias("whole"), steps.alias("steps"))
 

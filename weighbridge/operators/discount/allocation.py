@@ -92,7 +92,7 @@ def allocate_under_ceiling(offers: DataFrame, portfolios: DataFrame) -> DataFram
     ``rule``, ``applied_rate`` and ``discount``, none of them rounded.
     """
     ceilings = portfolios.select(
-        PORTFOLIO, F.coalesce(money.hundredths("max_rate", at_most=1), F.lit(100)).alias("ceiling")
+        PORTFOLIO, F.coalesce(money.in_points("max_rate"), F.lit(money.POINTS)).alias("ceiling")
     )
     budgets = portfolio_budgets(offers, portfolios).join(ceilings, PORTFOLIO)
     budgets = checkpointed(budgets.select(PORTFOLIO, "cutoff", "boost", "cap_points", "ceiling"))
@@ -107,7 +107,7 @@ def allocate_under_ceiling(offers: DataFrame, portfolios: DataFrame) -> DataFram
     decisions = checkpointed(budgets.join(multipliers, PORTFOLIO))
 
     factor = F.when(is_boosted, money.factor_value("boost")).otherwise(F.col("multiplier"))
-    applied_rate = F.least(factor * F.col("points"), F.col("ceiling")) / 100
+    applied_rate = F.least(factor * F.col("points"), F.col("ceiling")) / money.POINTS
     return (
         lookup(offers, decisions, [PORTFOLIO], spread_by="offer_id")
         .withColumns({"rule": terms.rule(is_boosted), "applied_rate": applied_rate})
@@ -116,7 +116,7 @@ def allocate_under_ceiling(offers: DataFrame, portfolios: DataFrame) -> DataFram
 
 
 def _filling_multipliers(by_rate: DataFrame) -> DataFrame:
-    """The least multiplier, at least 1, that spends each budget. A portfolio has up to 202 rows.
+    """The least multiplier, at least 1, that spends each budget. Rows are per rule and rate.
 
     Suppose that exactly the rates above some rate are at the ceiling. That can only overstate the
     spending, so the multiplier it asks for is a lower bound, and it is exact for the right
@@ -127,14 +127,16 @@ def _filling_multipliers(by_rate: DataFrame) -> DataFrame:
     higher = portfolio.rowsBetween(Window.unboundedPreceding, -1)
     whole = portfolio.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def spend(condition: Column, basis_points: Column) -> Column:
-        return F.sum(F.when(condition, F.col("gross") * basis_points).otherwise(0))
+    def spend(condition: Column, rate_times_100: Column) -> Column:
+        return F.sum(F.when(condition, F.col("gross") * rate_times_100).otherwise(0))
 
     boosted, points, ceiling = F.col("is_boosted"), F.col("points"), F.col("ceiling")
-    boost_percent = F.rint(money.factor_value("boost") * 100).cast("long")
+    # Any higher boost lifts even the least rate to the ceiling.
+    boost = F.least(money.factor_value("boost"), F.lit(money.POINTS))
+    boost_percent = F.rint(boost * 100).cast("long")
     boosted_rate = F.least(boost_percent * points, ceiling * 100)
     left = (
-        spend(F.lit(True), F.col("cap_points") * 100).over(whole)
+        spend(F.lit(True), F.col("cap_points") * money.POINTS).over(whole)
         - spend(boosted, boosted_rate).over(whole)
         - F.coalesce(spend(~boosted, ceiling * 100).over(higher), F.lit(0))
     )

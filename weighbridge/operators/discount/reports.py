@@ -63,21 +63,25 @@ def effective_rates(repriced: DataFrame) -> DataFrame:
 
 
 def tier_rollup(repriced: DataFrame) -> DataFrame:
-    """Counts and values by tier and subtier, by tier, and overall."""
+    """Counts and values by tier and subtier, by tier, and overall even without offers."""
     finest = repriced.groupBy("tier", "subtier").agg(
         F.count("*").alias("n_offers"),
         F.count_if(F.col("rule") == BOOSTED_RULE).alias("n_boosted"),
         money.total("cents").alias("cents"),
         money.total("net_cents").alias("net_cents"),
     )
-    level = F.when(F.grouping("tier") == 1, "all").when(F.grouping("subtier") == 1, "tier")
-    rolled = finest.rollup("tier", "subtier").agg(
-        level.otherwise("subtier").alias("level"),
-        F.sum("n_offers").alias("n_offers"),
-        F.sum("n_boosted").alias("n_boosted"),
-        *_value_columns(F.sum("cents"), F.sum("net_cents")),
+    finest = checkpointed(finest)
+
+    def subtotals(level: str, *by: str) -> DataFrame:
+        counts = [F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in ("n_offers", "n_boosted")]
+        values = _value_columns(*[F.coalesce(F.sum(n), F.lit(0)) for n in ("cents", "net_cents")])
+        return finest.groupBy(*by).agg(*counts, *values).select(F.lit(level).alias("level"), "*")
+
+    return (
+        subtotals("subtier", "tier", "subtier")
+        .unionByName(subtotals("tier", "tier"), allowMissingColumns=True)
+        .unionByName(subtotals("all"), allowMissingColumns=True)
     )
-    return rolled.select("level", *[name for name in rolled.columns if name != "level"])
 
 
 def monthly_reach(repriced: DataFrame, month: Column) -> DataFrame:

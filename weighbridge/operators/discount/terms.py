@@ -71,7 +71,7 @@ def in_cents(offers: DataFrame) -> DataFrame:
     """Add the amount as ``cents``, the rate as ``points`` and the net at it as ``base_cents``."""
     units = {
         "cents": money.hundredths("amount", at_most=money.MAX_AMOUNT),
-        "points": money.hundredths("rate", at_most=1),
+        "points": money.in_points("rate"),
     }
     return offers.withColumns(units).withColumn("base_cents", money.net_cents("cents", "points"))
 

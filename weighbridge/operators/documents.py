@@ -11,8 +11,9 @@ from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from weighbridge.functions.columns import named
+from weighbridge.functions.columns import named, sum_where
 from weighbridge.operators.ranges import RANGE, split_ranges
 from weighbridge.operators.records import zipped
 from weighbridge.operators.running import total, with_running
@@ -45,33 +46,46 @@ def array_fragments(
 
 
 def nest_documents(
-    headers: DataFrame, parts: DataFrame, key: str, lists: Sequence[str]
+    headers: DataFrame, parts: DataFrame, key: str, lists: Sequence[str], counts: bool = False
 ) -> DataFrame:
     """One row per header: ``key``, ``n_records`` and ``document``.
 
     A document holds the header's columns, then the named ``lists`` made of the fragments
-    ``parts``. A list takes the place of a header column of the same name.
+    ``parts``. A list takes the place of a header column of the same name. With ``counts``, a
+    column ``n_<name>`` for each list takes the place of ``n_records``.
     """
     gathered = gather_lists(parts, key, lists, wanted=headers.select(key))
-    return render(headers.join(gathered, key, "left"), headers.columns, lists).select(
-        key, "n_records", "document"
-    )
+    rendered = render(headers.join(gathered, key, "left"), headers.columns, lists)
+    sizes = [F.coalesce(F.col("_sizes")[i], F.lit(0)).alias(f"n_{n}") for i, n in enumerate(lists)]
+    return rendered.select(key, *(sizes if counts else ["n_records"]), "document")
 
 
 def nest_tables(
-    headers: DataFrame, lists: Mapping[str, DataFrame], key: str, sequence: str = "row_id"
+    headers: DataFrame,
+    lists: Mapping[str, DataFrame],
+    key: str,
+    sequence: str = "row_id",
+    counts: bool = False,
 ) -> DataFrame:
-    """``nest_documents`` with each list taken from its own table of parallel arrays.
+    """``nest_documents`` with each list taken from a table of its own, in the order of ``sequence``.
 
-    A table's columns, other than ``key`` and ``sequence``, are the fields of its records.
+    A table's other columns, but for ``key``, are the fields of its records. If they are all arrays,
+    they are zipped; otherwise each row is one record. ``sequence`` may differ in type between the
+    tables.
     """
 
     def parts(name: str, rows: DataFrame) -> DataFrame:
-        records = zipped(rows, [field for field in rows.columns if field not in (key, sequence)])
-        return fragments(rows, [key], F.lit(name), F.col(sequence), records)
-
-    every_part = reduce(lambda a, b: a.unionByName(b), starmap(parts, lists.items()))
-    return nest_documents(headers, every_part, key, list(lists))
+        fields = rows.drop(key, sequence).schema
+        if all(isinstance(field.dataType, ArrayType) for field in fields):
+            records = zipped(rows, fields.names)
+        else:
+            records = F.array(F.struct(*map(named, fields.names)))
+        return fragments(rows, [key], F.lit(name), F.struct(named(sequence).alias(name)), records)
+
+    every_part = reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), starmap(parts, lists.items())
+    )
+    return nest_documents(headers, every_part, key, list(lists), counts)
 
 
 def nest_pages(
@@ -171,8 +185,11 @@ def unnest_documents(
 
 def _join_lists(parts: DataFrame, keys: Sequence[str], lists: Sequence[str]) -> DataFrame:
     texts = [_text_in_sequence(F.col("list_name") == name) for name in lists]
+    sizes = [sum_where(F.col("list_name") == name, "n_records") for name in lists]
     return parts.groupBy(*keys).agg(
-        F.sum("n_records").alias("_n_records"), F.array(*texts).alias("_lists")
+        F.sum("n_records").alias("_n_records"),
+        F.array(*sizes).alias("_sizes"),
+        F.array(*texts).alias("_lists"),
     )
 
 

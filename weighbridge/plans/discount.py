@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions import money
 from weighbridge.functions.columns import month_start
 from weighbridge.operators import documents
-from weighbridge.operators.discount import allocation, budget, reports, terms
+from weighbridge.operators.discount import allocation, budget, price_list, reports, terms
 from weighbridge.operators.discount.terms import BOOSTED_RULE, PORTFOLIO, REBALANCED_RULE, Policy
 from weighbridge.operators.lookup import lookup
 from weighbridge.operators.running import first_rows
@@ -126,6 +126,21 @@ def discount_by_uplift(
     return allocation.allocate(ranked, policy).select("offer_id", "uplift", *_PRICE)
 
 
+def discount_price_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    policy: Policy = Policy(),
+    by: Sequence[str] = (PORTFOLIO, "tier", "subtier"),
+) -> DataFrame:
+    """Give each group of offers one six-decimal list rate, and spend one budget at those rates."""
+    listed = price_list.at_list_rates(read_table(spark, data_dir, "offers"), by)
+    narrow = listed.select("offer_id", "tier", "subtier", "amount", "rate")
+    offers = terms.prioritised(write_table(narrow, new_folder(spark, "offers-at-list-rates")))
+    list_rate = F.col("rate").cast("decimal(7,6)").alias("list_rate")
+    return allocation.allocate(offers, policy).select("offer_id", list_rate, *_PRICE)
+
+
 def discount_by_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allocate the budgets of all portfolios at once, each under its own targets, cap and boost."""
     return _repriced_by_portfolio(spark, data_dir).select("offer_id", PORTFOLIO, *_PRICE)
@@ -193,7 +208,7 @@ def discount_demand_causality(
     offers = terms.priced(read_table(spark, data_dir, "offers")).where(F.col(PORTFOLIO).isNotNull())
     days = offers.groupBy(PORTFOLIO, F.col("created_at").cast("date").alias("ts")).agg(
         (F.sum(F.col("cents").cast(money.TOTAL_CENTS)).cast("double") / 100).alias("y"),
-        (F.sum("points") / (F.count("*") * 100)).alias("x"),
+        (F.sum("points") / (F.count("*") * money.POINTS)).alias("x"),
     )
     return causality(Panel.of(checkpointed(days), [PORTFOLIO]), alpha)
 

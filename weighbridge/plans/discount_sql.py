@@ -3,7 +3,7 @@
 from weighbridge.plans.uplift_sql import CUSTOMER_UPLIFT
 
 _EXACT_OFFERS = """
-    SELECT * REPLACE (amount::DECIMAL(11, 2) AS amount, rate::DECIMAL(3, 2) AS rate) FROM offers
+    SELECT * REPLACE (amount::DECIMAL(11, 2) AS amount, rate::DECIMAL(7, 6) AS rate) FROM offers
 """
 
 _EXACT_PORTFOLIOS = """
@@ -17,10 +17,9 @@ _PRICED = f"""
     FROM ({_EXACT_OFFERS}) WHERE amount IS NOT NULL AND rate IS NOT NULL
 """
 
-_ONE_BUDGET = f"""
-    SELECT *, 0 AS budget_id, 5000000 AS value_target, 3000 AS count_target, 0.7 AS cap, 2 AS boost
-    FROM ({_PRICED})
-"""
+_TERMS = "0 AS budget_id, 5000000 AS value_target, 3000 AS count_target, 0.7 AS cap, 2 AS boost"
+
+_ONE_BUDGET = f"SELECT *, {_TERMS} FROM ({_PRICED})"
 
 IN_PORTFOLIOS = f"""
     SELECT *, portfolio_id AS budget_id
@@ -87,6 +86,23 @@ ALLOCATION_BY_UPLIFT = f"""
     FROM ({_repriced(_WITH_UPLIFT, "uplift DESC NULLS LAST, amount DESC")})
 """
 
+_AT_LIST_RATES = f"""
+    SELECT *, round(amount * (1 - rate), 2) AS base_net, {_TERMS}
+    FROM (
+        SELECT * REPLACE (((2 * given + worth) // (2 * worth))::DECIMAL(7, 0) * 0.000001 AS rate)
+        FROM (
+            SELECT *, (sum(amount * rate) OVER alike * 100000000)::HUGEINT AS given,
+                   (sum(if(rate IS NULL, NULL, amount)) OVER alike * 100)::HUGEINT AS worth
+            FROM ({_EXACT_OFFERS}) WINDOW alike AS (PARTITION BY portfolio_id, tier, subtier)
+        )
+    )
+    WHERE amount IS NOT NULL AND rate IS NOT NULL
+"""
+
+ALLOCATION_AT_LIST_RATES = f"""
+    SELECT offer_id, rate::DECIMAL(7, 6) AS list_rate, {_PRICE} FROM ({_repriced(_AT_LIST_RATES)})
+"""
+
 ELIGIBILITY = f"""
     SELECT offer_id, running_net::DECIMAL(28, 2) AS running_net, running_count, rule,
            first_pass_net::DECIMAL(18, 2) AS first_pass_net
@@ -201,7 +217,8 @@ TIER_ROLLUP = f"""
     SELECT CASE grouping(tier, subtier) WHEN 0 THEN 'subtier' WHEN 1 THEN 'tier' ELSE 'all' END
                AS level,
            tier, subtier, count(*) AS n_offers, count(*) FILTER (rule = 1) AS n_boosted,
-           sum(amount)::DECIMAL(28, 2) AS gross, sum(net_amount)::DECIMAL(28, 2) AS net,
+           coalesce(sum(amount), 0)::DECIMAL(28, 2) AS gross,
+           coalesce(sum(net_amount), 0)::DECIMAL(28, 2) AS net,
            1 - sum(net_amount)::DOUBLE / sum(amount)::DOUBLE AS effective_rate
     FROM ({_PER_PORTFOLIO}) GROUP BY ROLLUP (tier, subtier)
 """

@@ -70,6 +70,30 @@ def records_documents(
     return nested
 
 
+def records_table_documents(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Nest each ``customer``'s ``orders`` and ``events``, and write one JSON line each to ``output``."""
+    key, event = "c_custkey", ("event_id", "event_type", "props")
+    customers = read_table(spark, data_dir, "customer").select(key, "c_name", "c_mktsegment")
+    lists = {
+        "orders": read_table(spark, data_dir, "orders").select(
+            F.col("o_custkey").alias(key),
+            F.col("o_orderkey").alias("sequence"),
+            "o_orderkey",
+            F.col("o_orderdate").cast("date"),
+            "o_orderstatus",
+            "o_orderpriority",
+        ),
+        "events": read_table(spark, data_dir, "events").select(
+            F.col("user_id").alias(key), F.struct("ts", *event).alias("sequence"), *event
+        ),
+    }
+    nested = checkpointed(documents.nest_tables(customers, lists, key, "sequence", counts=True))
+    json_lines.write_documents(nested, output or new_folder(spark, "customer-histories"))
+    return nested
+
+
 def records_document_pages(
     spark: SparkSession, data_dir: str, *, page_size: int = 100, output: str | None = None
 ) -> DataFrame:

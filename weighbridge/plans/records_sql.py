@@ -80,3 +80,22 @@ DOCUMENT_ARRAYS = f"""
     LEFT JOIN ({RECORDS}) USING (header_id, list_name)
     GROUP BY header_id, list_name
 """
+
+CUSTOMER_HISTORIES = """
+    SELECT c_custkey, coalesce(len(bought), 0) AS n_orders, coalesce(len(seen), 0) AS n_events,
+           to_json(struct_pack(c_custkey, c_name, c_mktsegment,
+                               orders := coalesce(bought, []), events := coalesce(seen, [])))
+               ::VARCHAR AS document
+    FROM customer
+    LEFT JOIN (
+        SELECT o_custkey, list(struct_pack(
+                   o_orderkey, o_orderdate := o_orderdate::DATE, o_orderstatus, o_orderpriority
+               ) ORDER BY o_orderkey) AS bought
+        FROM orders GROUP BY ALL
+    ) ON o_custkey = c_custkey
+    LEFT JOIN (
+        SELECT user_id, list(struct_pack(event_id, event_type, props) ORDER BY
+                   ts NULLS FIRST, event_id, event_type NULLS FIRST, props NULLS FIRST) AS seen
+        FROM events GROUP BY ALL
+    ) ON user_id = c_custkey
+"""
