@@ -1,15 +1,18 @@
 """Classifiers, uplift and per-campaign models against exact solvers and held-out accuracy."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tests import textbook_models as textbook
 from tests.support import Tables, named_cases, pairwise_auc
-from weighbridge.operators.uplift import experiment, tuning
+from weighbridge.operators.uplift import arm_models, experiment, per_group, tuning
 from weighbridge.operators.uplift.arm_models import ArmModels
 from weighbridge.operators.uplift.classifier import PRESETS, Classifier
 from weighbridge.plans import uplift, uplift_sql
@@ -120,6 +123,42 @@ def test_every_campaign_gets_its_own_exact_models(spark, tables):
         np.testing.assert_allclose(scored[SCORES], expected, atol=1e-4)
 
 
+def test_a_campaign_that_cannot_be_fitted_gets_nulls(training_rows, as_if_large, monkeypatch):
+    # Campaigns 0 and 1 fit in a block, and 2 and 3 don't. The odd ones hold one huge value.
+    campaign, first = F.col("campaign_id"), training_rows.agg(F.min("subject_id")).first()[0]
+    is_spoiled = (campaign % 2 == 1) & (F.col("subject_id") == first)
+    rows = (
+        training_rows.withColumn("campaign_id", F.explode(F.lit([0, 1, 2, 3])))
+        .where(F.col("subject_id") < F.when(campaign < 2, 24).otherwise(90))
+        .withColumn("feature2", F.when(is_spoiled, 1e200).otherwise(F.col("feature2")))
+    )
+    scored = per_group.uplift_per_group(rows, "subject_id", "campaign_id", FEATURES).toPandas()
+    for number, own in scored.merge(rows.toPandas()).groupby("campaign_id"):
+        expected = np.nan if number % 2 else textbook.uplift(textbook.class_weighted(own), own)
+        assert np.isnan(expected).any() == number % 2
+        np.testing.assert_allclose(own[SCORES], expected, atol=1e-4)
+
+    monkeypatch.setattr(per_group, "_MAX_STEPS", 1)
+    unfinished = per_group.uplift_per_group(rows, "subject_id", "campaign_id", FEATURES)
+    assert unfinished.select(*SCORES).distinct().collect() == [(None, None, None)]
+
+
+def test_training_rows_are_spread_evenly_and_alike_on_any_cluster(spark, training_rows, monkeypatch):
+    def fit(cores: int) -> np.ndarray:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with arm_models.cached_arms(without_ids.repartition(cores)) as arms:
+            sizes = arms["treated"].groupBy(F.spark_partition_id()).count().toPandas()["count"]
+            assert len(sizes) > 5 and sizes.max() < 2 * sizes.median()
+            scored = training_rows.orderBy("subject_id")
+            for kind in ("GBT", "LinearSVC"):
+                scored = Classifier(kind, FEATURES, maxIter=2).fit(arms["treated"]).score(scored, kind)
+        return scored.select("GBT", "LinearSVC").toPandas().to_numpy()
+
+    monkeypatch.setattr(experiment, "_FEWEST_ROWS_PER_TASK", 40)
+    without_ids = training_rows.select(*FEATURES, "treatment", "label")
+    np.testing.assert_allclose(fit(1), fit(3), atol=1e-9)
+
+
 def test_a_loaded_model_scores_prospects_like_the_trained_one(spark, tables):
     result = uplift.model_save_load(spark, tables.path).toPandas().sort_values("prospect_id")
     prospects = tables.frame("SELECT DISTINCT * FROM prospects ORDER BY prospect_id")
@@ -201,3 +240,30 @@ def test_tuning_prefers_the_setting_that_predicts_held_out_folds(training_rows):
     for row in rows:
         assert row.is_best == (row.settings == '{"regParam": 0.01}')
         assert row.mean_auc > 0.65 if row.is_best else row.mean_auc == 0.5
+
+
+def test_the_tuning_job_tries_every_preset(spark, awkward_dir, short_training):
+    for kind, options in tuning.default_grid(len(FEATURES)).items():
+        preset = PRESETS[kind][1] | {"layers": [10, 5, 2]}
+        assert options[0].items() <= preset.items() and len(options) > 1
+        assert not any("maxIter" in option for option in options)
+
+    report = uplift.model_tuning(spark, str(awkward_dir), folds=2).toPandas()
+    assert set(report.model) == set(PRESETS) and set(report.n_folds) == {2}
+    for (kind, _), own in report.groupby(["model", "arm"]):
+        assert set(own.settings) == set(map(json.dumps, tuning.default_grid(10)[kind]))
+        assert own[own.is_best].mean_auc.tolist() == [own.mean_auc.max()]
+
+
+def test_the_area_that_decides_tuning_is_exact(spark, sample):
+    rows = experiment.usable(spark.read.parquet(f"{sample.path}/subjects.parquet"), FEATURES)
+    model = Classifier("LogisticRegression", FEATURES, regParam=0.0).fit(rows)
+    scored = model.score(rows, "score").toPandas()
+    assert model.area_under_roc(rows) == pytest.approx(pairwise_auc(scored.score, scored.label), 1e-12)
+
+
+def test_the_best_pair_ranks_prospects_much_like_the_logistic_one(spark, sample):
+    best = uplift.uplift_best_model(spark, sample.path).orderBy("prospect_id").toPandas()
+    prospects = sample.frame("SELECT DISTINCT * FROM prospects ORDER BY prospect_id")
+    plain = pd.DataFrame(textbook.uplift(textbook.usable_subjects(sample), prospects), columns=SCORES)
+    assert all(best[name].rank().corr(plain[name].rank()) >= 0.5 for name in SCORES[:2])

@@ -101,6 +101,38 @@ def test_scores_are_null_without_a_finite_fit(spark, rows):
     assert {row.propensity_score for row in scored.collect()} == {None}
 
 
+@pytest.mark.parametrize("outlier", [(1e9, 1), (1e9, 0), (-1e14, 0)])
+def test_an_outlier_is_not_taken_for_separation(spark, outlier):
+    dice = np.random.default_rng(1)
+    ages, incomes = dice.normal(4, 1, (2, 500))
+    rows = pd.DataFrame({"age": ages, "income": incomes})
+    rows["treatment"] = (dice.logistic(size=500) < incomes - ages).astype(int)
+    rows.loc[0, ["income", "treatment"]] = outlier
+    subjects = spark.createDataFrame(rows).coalesce(1)
+    scored = PropensityModel(["age", "income"]).fit(subjects).transform(subjects).toPandas()
+    # An outlier that agrees with the trend changes nothing, and one against it flattens the trend.
+    telling = ["age"] if outlier == (1e9, 0) else ["age", "income"]
+    expected = textbook.maximum_likelihood(rows[1:], telling, "treatment")(rows[1:])
+    np.testing.assert_allclose(scored.propensity_score[1:], expected, atol=1e-6)
+
+
+def test_policy_values_follow_from_the_three_models(spark, tables):
+    rows = textbook.usable_subjects(tables).merge(exactly_scored(tables)[["subject_id", "score"]])
+    models = uplift.train_arm_models(spark, tables.path, "LogisticRegression")
+    scored = models.with_uplift(spark.createDataFrame(rows[textbook.FEATURES])).toPandas()
+    rows[["p1", "p0", "uplift"]] = scored[list(uplift.UPLIFT_COLUMNS)]
+    rows = rows.sort_values(["uplift", "subject_id"], ascending=[False, True])
+    chance, expected = rows.score.clip(0.01, 0.99), []
+    if_treated = rows.p1 + rows.treatment * (rows.label - rows.p1) / chance
+    if_not = rows.p0 + (1 - rows.treatment) * (rows.label - rows.p0) / (1 - chance)
+    for percent in range(0, 101, 10):
+        n = len(rows) * percent // 100
+        values = pd.concat([if_treated.iloc[:n], if_not.iloc[n:]])
+        expected.append((percent, n, values.mean(), values.sem(), values.mean() - if_not.mean()))
+    result = uplift.uplift_policy_value(spark, tables.path).collect()
+    assert_same_rows(result, expected, absolute=1e-8)
+
+
 def test_redundant_features_and_other_column_names_are_fine(spark):
     rows = [(age, 2 * age, 7, mailed) for age, mailed in OVERLAPPING]
     schema = "age double, twice double, same int, mailed int"

@@ -1,9 +1,12 @@
 """Loading an experiment's CSV files, and comparing classifiers on them."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, named_cases
+from tests import textbook_models as textbook
+from tests.support import assert_same_rows, named_cases, pairwise_auc
 from weighbridge.operators.uplift.classifier import PRESETS
 from weighbridge.plans import trials, trials_sql
 from weighbridge.sources import csv_files
@@ -32,9 +35,12 @@ def test_files_restored_in_parts_lose_nothing(spark, awkward, tmp_path, monkeypa
 
 def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("size,id\n2,1\n")
-    rows = csv_files.read_good_rows(spark, str(tmp_path), StructType.fromDDL("id int, size int"))
-    with pytest.raises(Exception, match="header does not conform"):
-        rows.collect()
+    header = csv_files.header_line(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="header does not conform"):
+        csv_files.read_lines(spark, str(tmp_path), header, StructType.fromDDL("id int, size int"))
+    (tmp_path / "usual.csv").write_text("id,size\n1,2\n")
+    with pytest.raises(ValueError, match="header does not conform"):
+        csv_files.header_line(spark, str(tmp_path))
 
 
 def test_clean_files_are_read_with_inferred_or_declared_types(spark, tmp_path):
@@ -56,6 +62,36 @@ def test_all_four_models_are_compared_on_the_complete_lines(spark, tables, short
     assert all(row.treated_auc + row.untreated_auc > 1.1 for row in rows)
 
 
+def test_the_full_presets_come_close_to_plain_logistic_regression(spark, sample):
+    numbers = np.stack(sample.frame(trials_sql.COMPLETE_LINES).numbers)
+    lines = pd.DataFrame(numbers, columns=trials.TRIAL_SCHEMA.names).query("label in (0, 1)")
+    report = trials.model_comparison(spark, sample.path).toPandas()
+    for code, areas in ((1, report.treated_auc), (0, report.untreated_auc)):
+        arm = lines[lines.treatment == code]
+        plain = textbook.maximum_likelihood(arm, textbook.FEATURES, "label")(arm)
+        assert (abs(areas - pairwise_auc(plain, arm.label)) < 0.25).all()
+
+
+def test_an_ordinary_export_is_loaded_and_compared(spark, tmp_path):
+    good = [f'{i % 2},"Nº {i}, ""a""",{int(i % 4 > 1)},"{i % 4}.5"' for i in range(200)]
+    bad = ["2,007,1,1", ",no arm,1,1", "1,empty,0,", "1,nan,0,NaN", "1,huge,0,1e999"]
+    folder, report = tmp_path / "export", f"{tmp_path}/report"
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join(['"treatment","id","label","a.b"', *good[1:], *bad]))
+
+    loaded = {row.id: row for row in trials.trial_export_load(spark, str(folder)).collect()}
+    assert len(loaded) == 204 and loaded["007"][1:] == (2, 1, "bad_code", None, None)
+    assert loaded['Nº 3, "a"'][1:] == (1, 1, "ok", [3.5], 199 / 100)
+    assert {loaded[name].status for name in ("empty", "nan", "huge")} == {"bad_feature"}
+
+    compared = trials.model_comparison(
+        spark, "", csv_dir=str(folder), models=["LogisticRegression"], report=report
+    )
+    assert compared.collect() == [("LogisticRegression", 100, 99, 1.0, 1.0)]
+    counts = {"ok": 199, "bad_code": 2, "bad_feature": 2, "bad_value": 1}
+    assert dict(spark.read.parquet(report).collect()) == counts
+
+
 def test_features_come_from_the_header_and_never_from_the_id(spark, tmp_path):
     # The id gives the label away and the feature says nothing. The control arm has one label.
     lines = [f"{i},{int(i >= 100)},1,1" for i in range(200)] + [f"{i},0,0,1" for i in range(50)]

@@ -1,5 +1,6 @@
 """General-purpose column expressions."""
 
+import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -40,6 +41,11 @@ def all_present(names: Iterable[str]) -> Column:
     return all_of(named(name).isNotNull() & ~F.isnan(named(name)) for name in names)
 
 
+def all_finite(names: Iterable[str]) -> Column:
+    """Whether none of the numeric columns is null, NaN or infinite."""
+    return all_of(named(n).isNotNull() & (F.abs(named(n).cast("double")) < math.inf) for n in names)
+
+
 def sum_present(terms: Iterable[Column]) -> Column:
     """Add up the terms that aren't null; 0 if all are."""
     return reduce(operator.add, (F.coalesce(term, F.lit(0.0)) for term in terms))

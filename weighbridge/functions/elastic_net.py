@@ -36,7 +36,8 @@ def derivatives(block: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
     margin = design @ coefficients
     chance = probability(margin)
     loss = weight @ (np.logaddexp(0, margin) - label * margin)
-    hessian = (design.T * (weight * chance * (1 - chance))) @ design
+    with np.errstate(over="ignore", invalid="ignore"):
+        hessian = (design.T * (weight * chance * (1 - chance))) @ design
     gradient = (weight * (chance - label)) @ design
     return np.concatenate([[weight.sum(), loss], gradient, hessian.flat])
 
@@ -46,8 +47,13 @@ def probability(margin: np.ndarray) -> np.ndarray:
 
 
 def advance(search: Search | None, summed: np.ndarray, penalty: Penalty) -> Search:
-    """Take in the summed ``derivatives`` at the trial. With no search yet, they are taken at 0."""
+    """Take in the summed ``derivatives`` at the trial. With no search yet, they are taken at 0.
+
+    Features too large to be squared end the search at once, with a trial of NaN.
+    """
     size = int(len(summed) ** 0.5)
+    if search is None and not np.isfinite(summed).all():
+        return Search(np.full(size, np.nan), np.zeros(size), np.inf, np.zeros(size - 1), True)
     mean = summed / summed[0]
     loss, gradient, hessian = mean[1], mean[2 : 2 + size], mean[2 + size :].reshape(size, size)
     centre = hessian[0, 1:] / hessian[0, 0]

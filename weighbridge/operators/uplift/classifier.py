@@ -18,7 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import all_present, named
+from weighbridge.functions.columns import all_present, named, quoted
+from weighbridge.operators.uplift.experiment import ROW_KEY, laid_out, uniform
 from weighbridge.sources import workspace
 
 # Each kind of classifier with its standard settings.
@@ -36,7 +37,7 @@ SEED = 42
 
 _LINEAR_MODELS = (LogisticRegressionModel, LinearSVCModel)
 _SAVED_MARKER = "_SAVED"
-_SLIVER = 0.005
+_SLIVER = 0.017
 
 
 class Classifier:
@@ -63,7 +64,7 @@ class Classifier:
     def of(cls, model: PipelineModel) -> "Classifier":
         """Wrap any fitted Spark ML pipeline that assembles features and ends in a classifier."""
         assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
-        classifier = cls(None, assembler.getInputCols())
+        classifier = cls(None, [name.strip("`") for name in assembler.getInputCols()])
         classifier._model = model
         return classifier
 
@@ -108,10 +109,6 @@ class Classifier:
         self._model = Pipeline(stages=stages).fit(rows)
         return self
 
-    def forget(self) -> None:
-        """Discard a fit that proved unsound, so that all scores are null."""
-        self._model = PipelineModel(self.model.stages[:1])
-
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1, or the margin; null where a feature is missing.
 
@@ -132,8 +129,10 @@ class Classifier:
         return scored.withColumn(name, F.when(all_present(self.features), value)).drop(*working)
 
     def area_under_roc(self, held_out: DataFrame) -> float:
-        """The unweighted ROC area on labelled rows that have all features, from 1,000 bins."""
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol=self.label)
+        """The exact, unweighted ROC area on labelled rows that have all features."""
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol="_score", labelCol=self.label, numBins=0
+        )
         return evaluator.evaluate(self.score(held_out, "_score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -161,15 +160,17 @@ def logistic(margin: Column) -> Column:
 
 
 def _set_apart(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Move each training row by a seeded sliver of every feature's standard deviation.
+    """Move each training row by a sliver of every feature's standard deviation, drawn by its key.
 
     Many identical rows put one large kink into the hinge loss, on which Spark's optimiser stalls
     short of the minimum. Set apart, they make many small ones, and the minimum barely moves.
     """
+    if ROW_KEY not in rows.columns:
+        rows = laid_out(rows, rows.count())
     deviations = rows.agg(*[F.stddev_pop(named(name)) for name in features]).first()
     return rows.withColumns(
         {
-            name: named(name) + F.randn(SEED + (index << 32)) * (_SLIVER * deviation)
+            name: named(name) + (uniform([ROW_KEY], index) - 0.5) * (_SLIVER * deviation)
             for index, (name, deviation) in enumerate(zip(features, deviations, strict=True))
         }
     )
@@ -180,7 +181,8 @@ def _stages(
 ) -> list[VectorAssembler | Estimator]:
     check_kinds([kind])
     estimator_class, preset = PRESETS[kind]
-    stages = [VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="keep")]
+    inputs = [quoted(name) if "." in name else name for name in features]
+    stages = [VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep")]
     if estimator_class is MultilayerPerceptronClassifier:
         # Its sigmoid units saturate on unscaled inputs. The linear kinds scale by themselves.
         stages.append(StandardScaler(inputCol="_features", outputCol="_scaled", withMean=True))

@@ -1,20 +1,31 @@
 """Prepare an experiment's subjects for modelling: features, arms, class weights and the split."""
 
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import all_present, named
+from weighbridge.functions.columns import all_finite, all_present, named
 
 # Each arm's name and its code in the treatment column.
 ARMS = {"treated": 1, "untreated": 0}
 
 WEIGHT = "class_weight"
+ROW_KEY = "_row_key"
+
+# What ``status`` says of a subject.
+OK, BAD_CODE, BAD_FEATURE = "ok", "bad_code", "bad_feature"
 
 _HASH_VALUES = 2**53
 
+# Training runs hundreds of short jobs, so a task should have enough rows to be worth starting.
+# Beyond a few tasks, their number grows only as far as memory demands.
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 2_000_000
+_FEW_TASKS = 32
+
 
 def is_binary(name: str) -> Column:
     """Whether a column holds 0 or 1."""
@@ -33,7 +44,13 @@ def feature_names(subjects: DataFrame, exclude: Collection[str] = ()) -> list[st
 
 def usable(subjects: DataFrame, features: Sequence[str]) -> DataFrame:
     """The subjects that a model can learn from: in an arm, with an outcome and all features."""
-    return subjects.where(is_binary("treatment") & is_binary("label") & all_present(features))
+    return subjects.where(is_binary("treatment") & is_binary("label") & all_finite(features))
+
+
+def status(features: Sequence[str]) -> Column:
+    """``OK`` for a ``usable`` subject; else ``BAD_CODE`` or, with good codes, ``BAD_FEATURE``."""
+    with_codes = F.when(all_finite(features), OK).otherwise(BAD_FEATURE)
+    return F.when(is_binary("treatment") & is_binary("label"), with_codes).otherwise(BAD_CODE)
 
 
 def with_feature_vector(subjects: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -53,11 +70,34 @@ def with_class_weights(rows: DataFrame, label: str = "label", weight: str = WEIG
     everyone, *by_label = rows.agg(
         F.count("*"), *[F.count_if(named(label) == value) for value in (0, 1)]
     ).first()
-    weights = [
-        F.when(named(label) == value, everyone / max(count, 1))
-        for value, count in enumerate(by_label)
-    ]
-    return rows.withColumn(weight, F.coalesce(*weights))
+    return rows.withColumn(weight, class_weight(everyone, by_label, label))
+
+
+def class_weight(everyone: int, by_label: Sequence[int], label: str = "label") -> Column:
+    """The weight of ``with_class_weights``, from counts that are known already."""
+    weights = [everyone / max(count, 1) for count in by_label]
+    return F.coalesce(*[F.when(named(label) == value, w) for value, w in enumerate(weights)])
+
+
+def laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal about ``n_rows`` rows to tasks for training, each with a ``ROW_KEY`` of its own.
+
+    Place, order and key depend on the rows alone, and not on the cluster, so whatever is seeded by
+    them is the same in every run. The copies of a row are numbered and dealt out in turn.
+    """
+    enough = max(_FEW_TASKS, n_rows / _MOST_ROWS_PER_TASK)
+    n = max(1, math.ceil(min(enough, n_rows / _FEWEST_ROWS_PER_TASK)))
+    columns = list(map(named, rows.columns))
+    content, turn = F.xxhash64(*columns), F.col("_turn")
+    return (
+        rows.groupBy(*columns)
+        .agg((F.count("*") - 1).alias("_last"))
+        .withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least("_last", F.lit(n - 1)))))
+        .repartitionById(n, ((F.pmod(content, F.lit(n)) + turn) % n).cast("int"))
+        .withColumn("_copy", F.explode(F.sequence(turn, "_last", F.lit(n))))
+        .select(*columns, F.xxhash64(content, "_copy").alias(ROW_KEY))
+        .sortWithinPartitions(ROW_KEY)
+    )
 
 
 def uniform(identity: Sequence[str], seed: int) -> Column:

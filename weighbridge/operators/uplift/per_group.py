@@ -42,7 +42,8 @@ def uplift_per_group(
 ) -> DataFrame:
     """Score usable subjects by their own group's two class-weighted logistic models.
 
-    The probabilities and ``uplift`` are null unless both arms of the group hold both labels.
+    The probabilities and ``uplift`` are null unless both arms of the group hold both labels, and
+    both fits reach a finite minimum.
     """
     as_doubles = [named(name).cast("double").alias(name) for name in features]
     subjects = subjects.where(F.col(group).isNotNull()).select(
@@ -74,14 +75,13 @@ def _score_in_tasks(
         label = table["label"].to_numpy().astype(int)
         block = np.column_stack([len(label) / np.bincount(label)[label], label, values])
         arms = [block[table["treatment"].to_numpy() == code] for code in ARMS.values()]
-        can_fit = all(0 < arm[:, 1].sum() < len(arm) for arm in arms)
+        fits = [_fit_block(arm, penalty) for arm in arms]
 
         result = table.select([id_column, group])
-        for name, arm in zip(_PROBABILITIES, arms, strict=True):
+        for name, fit in zip(_PROBABILITIES, fits, strict=True):
             chances = pa.nulls(len(label), pa.float64())
-            if can_fit:
-                intercept, *slopes = _fit_block(arm, penalty)
-                chances = pa.array(elastic_net.probability(intercept + values @ slopes))
+            if np.isfinite(fits).all():
+                chances = pa.array(elastic_net.probability(fit[0] + values @ fit[1:]))
             result = result.append_column(name, chances)
         return result
 
@@ -91,13 +91,14 @@ def _score_in_tasks(
 
 
 def _fit_block(block: np.ndarray, penalty: Penalty) -> np.ndarray:
+    """The coefficients; NaN without both labels, or if the search doesn't settle."""
     search, trial = None, np.zeros(block.shape[1] - 1)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_MAX_STEPS if 0 < block[:, 1].sum() < len(block) else 0):
         search = elastic_net.advance(search, elastic_net.derivatives(block, trial), penalty)
         trial = search.trial
         if search.is_done:
-            break
-    return trial
+            return trial
+    return np.full_like(trial, np.nan)
 
 
 def _score_in_blocks(
@@ -132,7 +133,7 @@ def _score_in_blocks(
 
 
 def _fit_together(blocks: DataFrame, models: DataFrame, width: int, penalty: Penalty) -> DataFrame:
-    """Add a finished ``search`` to every row of ``models``."""
+    """The rows of ``models`` whose ``search`` ends at finite coefficients, with that search."""
 
     @F.arrow_udf("array<double>")
     def block_derivatives(rows: pa.Array, trials: pa.Array) -> pa.Array:
@@ -165,4 +166,4 @@ def _fit_together(blocks: DataFrame, models: DataFrame, width: int, penalty: Pen
         stepped = advance("search", vector_to_array(F.col("sum"))).alias("search")
         state = checkpointed(sums.select(*keys, stepped))
         finished, open_fits = finished.unionByName(state.where(is_done)), state.where(~is_done)
-    return finished.unionByName(open_fits)
+    return finished.where(~F.isnan(F.col("search.trial")[0]))

@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import all_present, named, null_if_nan, quoted
+from weighbridge.functions.columns import all_finite, named, null_if_nan
 from weighbridge.operators.ranges import split_ranges
 from weighbridge.operators.running import Measure, Span, lowest, with_running
-from weighbridge.operators.uplift.classifier import Classifier
+from weighbridge.operators.uplift.classifier import logistic
 from weighbridge.operators.uplift.experiment import is_binary
+from weighbridge.operators.uplift.likelihood import fit_log_odds
 
 SCORE = "propensity_score"
 
@@ -26,24 +26,27 @@ class PropensityModel:
     def __init__(
         self, features: Sequence[str], treatment: str = "treatment", score: str = SCORE
     ) -> None:
-        self.treatment, self.score = treatment, score
-        self.classifier = Classifier(
-            "LogisticRegression", features, treatment, regParam=0.0, elasticNetParam=0.0, tol=1e-9
-        )
+        self.features, self.treatment, self.score = list(features), treatment, score
+        self._chance: Column | None = None
 
     def fit(self, subjects: DataFrame) -> "PropensityModel":
         """Train on the subjects that are in an arm and have all features."""
-        features = self.classifier.features
-        rows = subjects.where(is_binary(self.treatment) & all_present(features))
-        if self.classifier.fit(rows).has_learnt:
-            scored = self.classifier.score(rows, "_chance")
-            if _is_diverging(scored.withColumn("_outcome", named(self.treatment)), features):
-                self.classifier.forget()
+        rows = subjects.where(is_binary(self.treatment) & all_finite(self.features))
+        log_odds = fit_log_odds(rows, self.features, self.treatment)
+        self._chance = F.lit(None).cast("double") if log_odds is None else logistic(log_odds)
         return self
 
     def transform(self, subjects: DataFrame) -> DataFrame:
         """Add the score: null where a feature is missing, and everywhere without a finite fit."""
-        return self.classifier.score(subjects, self.score)
+        if self._chance is None:
+            raise ValueError("This model has not been trained yet.")
+        return subjects.withColumn(self.score, F.when(all_finite(self.features), self._chance))
+
+
+def clipped_score() -> Column:
+    """The propensity score within ``CLIP``; null stays null."""
+    score, (low, high) = F.col(SCORE), CLIP
+    return F.when(score < low, low).when(score > high, high).otherwise(score)
 
 
 def weighted_effect(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -135,41 +138,8 @@ def match_controls(scored: DataFrame, id_column: str, by: Sequence[str]) -> Data
 
 
 def _weighted(scored: DataFrame) -> DataFrame:
-    clipped = F.least(F.greatest(SCORE, F.lit(CLIP[0])), F.lit(CLIP[1]))
+    clipped = clipped_score()
     own_arm = F.when(F.col("treatment") == _SIDES["treated"], clipped).otherwise(1 - clipped)
     return scored.where(F.col(SCORE).isNotNull() & is_binary("treatment")).withColumn(
         "weight", 1 / own_arm
     )
-
-
-def _is_diverging(scored: DataFrame, features: Sequence[str]) -> bool:
-    """Whether some features separate the arms, so that the likelihood has no maximum.
-
-    The optimiser stops in either case. At a maximum, one more Newton step would change nothing.
-    Under separation it would raise some subject's log odds by 1 or more, however long training ran.
-    """
-    names = [f"double({quoted(name)})" for name in features]
-    extremes = [F.array(*[pick(F.expr(name)) for name in names]) for pick in (F.min, F.max)]
-    terms = ["1D"] + [
-        f"(({name} - {low!r}D) / {high - low!r}D)"
-        for name, low, high in zip(names, *scored.select(*extremes).first(), strict=True)
-        if high > low
-    ]
-
-    def mean_products(weight: str, others: Sequence[str]) -> str:
-        return f"array({', '.join(f'avg({weight} * {a} * {b})' for a in terms for b in others)})"
-
-    moments = scored.selectExpr(
-        mean_products("1D", terms),
-        mean_products("_chance * (1 - _chance)", terms),
-        mean_products("(_outcome - _chance)", ["1D"]),
-    ).first()
-    spread, hessian, gradient = (np.reshape(values, (len(terms), -1)) for values in moments)
-
-    # Work only in the directions in which subjects differ, since features may be collinear.
-    variances, directions = np.linalg.eigh(spread)
-    basis = directions[:, variances > 1e-12] / np.sqrt(variances[variances > 1e-12])
-    curvature = basis.T @ hessian @ basis
-    if np.linalg.eigvalsh(curvature)[0] < 1e-13:
-        return True
-    return bool(abs(basis @ np.linalg.solve(curvature, basis.T @ gradient)).sum() > 0.5)

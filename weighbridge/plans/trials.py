@@ -4,20 +4,24 @@ The files are those in ``csv_dir``. Without one, they are restored from the tabl
 which archives them line by line.
 """
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from weighbridge.functions.columns import constants
+from weighbridge.functions.columns import named
 from weighbridge.operators.uplift import arm_models, experiment
 from weighbridge.operators.uplift.classifier import PRESETS, check_kinds
-from weighbridge.operators.uplift.experiment import ARMS
+from weighbridge.operators.uplift.experiment import ARMS, OK, WEIGHT
 from weighbridge.sources import csv_files
-from weighbridge.sources.tables import read_table, write_table
+from weighbridge.sources.tables import read_table, small_table, write_table
 from weighbridge.sources.workspace import checkpointed, new_folder
 
+log = logging.getLogger(__name__)
+
 TRIAL_SCHEMA = StructType(
     [
         StructField("id", LongType()),
@@ -26,6 +30,7 @@ TRIAL_SCHEMA = StructType(
         StructField("label", IntegerType()),
     ]
 )
+_CODES = ("treatment", "label")
 
 
 def trial_csv_load(
@@ -37,11 +42,35 @@ def trial_csv_load(
     """
     csv_dir = csv_dir or _restored_files(spark, data_dir)
     output = output or new_folder(spark, "trial")
-    good = write_table(csv_files.read_good_rows(spark, csv_dir, TRIAL_SCHEMA), f"{output}/trial")
-    damaged = csv_files.read_damaged_lines(spark, csv_dir, TRIAL_SCHEMA)
-    damaged = write_table(damaged, f"{output}/quarantine").drop("line_text")
-    loaded = good.select("file_name", F.lit(csv_files.OK).alias("status"), *TRIAL_SCHEMA.names)
-    return loaded.unionByName(damaged, allowMissingColumns=True)
+    lines = checkpointed(csv_files.read_lines(spark, csv_dir, _header(spark, csv_dir), TRIAL_SCHEMA))
+    is_ok = F.col("status") == csv_files.OK
+    write_table(lines.where(is_ok).select("file_name", "fields.*"), f"{output}/trial")
+    write_table(lines.where(~is_ok).drop("fields"), f"{output}/quarantine")
+    return lines.select("file_name", "status", "fields.*")
+
+
+def trial_export_load(spark: SparkSession, data_dir: str, *, report: str | None = None) -> DataFrame:
+    """Turn the ordinary CSV files in ``data_dir`` into the weighted table that models train on.
+
+    Every record gets a row and a status, and ``report`` receives the count of each status. The
+    features are all columns but id, treatment and label.
+    """
+    records = csv_files.read_csv(spark, data_dir, text=["id"])
+    names = experiment.feature_names(records, exclude=["id"])
+    numbers = {name: named(name).try_cast("double") for name in [*names, *_CODES]}
+    status, is_ok = experiment.status(names), F.col("status") == OK
+    rows = checkpointed(
+        records.withColumns(numbers).select(
+            "id",
+            *[F.when(F.col(c) % 1 == 0, F.col(c).try_cast("int")).alias(c) for c in _CODES],
+            status.alias("status"),
+            F.when(status == OK, F.array(*map(named, names))).alias("features"),
+        )
+    )
+    census = _census(rows)
+    _report_statuses(spark, census["status"], report)
+    weight = experiment.class_weight(census["status"][OK], [census["label"][x] for x in (0, 1)])
+    return rows.withColumn(WEIGHT, F.when(is_ok, weight))
 
 
 def trial_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,28 +86,58 @@ def model_comparison(
     models: Sequence[str] = tuple(PRESETS),
     test_share: float = 0.2,
     seed: int = 42,
+    report: str | None = None,
 ) -> DataFrame:
     """Train each classifier on either arm of the files' subjects, and compare held-out ROC areas.
 
-    Only lines with a number in every field count. The features are all columns in the header but
-    id, treatment and label. Classes are weighted over both arms, and all models share one split.
+    Only lines with a finite number in every field count, though the ids in ``csv_dir`` may be any
+    text; ``report`` receives how many lines were used, and how many left out for each reason. The
+    features are all columns in the header but id, treatment and label. Classes are weighted over
+    both arms, and all models share one split.
     """
     check_kinds(models)
+    id_type = StringType() if csv_dir else DoubleType()
     csv_dir = csv_dir or _restored_files(spark, data_dir)
-    names = csv_files.header_names(spark, csv_dir) or TRIAL_SCHEMA.names
-    numbers = StructType([StructField(name, DoubleType()) for name in names])
-    rows = csv_files.read_good_rows(spark, csv_dir, numbers).drop("file_name")
-    features = experiment.feature_names(rows, exclude=["id"])
-
-    subjects = experiment.with_class_weights(checkpointed(experiment.usable(rows, names)))
-    subjects = experiment.with_test_flag(subjects, names, test_share, seed)
+    header = _header(spark, csv_dir)
+    names = csv_files.column_names(header)
+    schema = StructType([StructField(n, id_type if n == "id" else DoubleType()) for n in names])
+    numbers = [field.name for field in schema if field.dataType == DoubleType()]
+    lines = csv_files.read_lines(spark, csv_dir, header, schema)
+    rows = checkpointed(lines.select(F.nullif("status", F.lit(OK)).alias("_damage"), "fields.*"))
+    status = F.coalesce("_damage", experiment.status(numbers))
+    census = _census(rows.select(status.alias("status"), *_CODES))
+    _report_statuses(spark, census["status"], report)
+
+    usable = experiment.usable(rows.drop("_damage"), numbers)
+    features = experiment.feature_names(usable, exclude=["id"])
+    weight = experiment.class_weight(census["status"][OK], [census["label"][x] for x in (0, 1)])
+    subjects = experiment.with_test_flag(usable.withColumn(WEIGHT, weight), names, test_share, seed)
     trained = arm_models.fit_arm_models(subjects.where("NOT is_test"), features, models)
-    counts = [F.count_if(F.col("treatment") == c).alias(f"n_{arm}") for arm, c in ARMS.items()]
-    sizes = constants(subjects.agg(*counts))
+    sizes = {f"n_{arm}": F.lit(census["treatment"][c]).cast("long") for arm, c in ARMS.items()}
     areas = arm_models.held_out_auc(trained, subjects.where("is_test"))
     return areas.withColumns(sizes).select("model", *sizes, *[f"{arm}_auc" for arm in ARMS])
 
 
+def _header(spark: SparkSession, csv_dir: str) -> str:
+    return csv_files.header_line(spark, csv_dir) or ",".join(TRIAL_SCHEMA.names)
+
+
+def _census(rows: DataFrame) -> dict[str, Counter]:
+    """In one pass, the rows of each ``status``, and the usable ones of each treatment and label."""
+    codes = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in _CODES]
+    census = {name: Counter() for name in ("status", *_CODES)}
+    for group in rows.groupBy("status", *codes).count().collect():
+        for name, counts in census.items():
+            counts[group[name]] += group["count"]
+    return census
+
+
+def _report_statuses(spark: SparkSession, counts: Mapping[str, int], path: str | None) -> None:
+    log.info("Records by status: %s", dict(counts))
+    table = small_table(spark, counts.items(), "status string, n_records long").coalesce(1)
+    write_table(table, path or new_folder(spark, "record-statuses"))
+
+
 def _restored_files(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "trial-csv")
     csv_files.restore_files(read_table(spark, data_dir, "trial_lines"), folder)

@@ -51,4 +51,5 @@ COLUMN_TYPES = f"""
 COMPLETE_LINES = f"""
     SELECT try_cast(fields AS DOUBLE[]) AS numbers FROM ({_LINES})
     WHERE len(fields) = 13 AND list_bool_and([regexp_full_match(f, '{_DECIMAL}') FOR f IN fields])
+      AND list_bool_and([isfinite(number) FOR number IN numbers])
 """

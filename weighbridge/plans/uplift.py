@@ -15,6 +15,7 @@ from weighbridge.operators.uplift import (
     arm_models,
     evaluation,
     experiment,
+    policy,
     propensity,
     score_log,
     tuning,
@@ -86,10 +87,15 @@ def classify_svc(spark: SparkSession, data_dir: str, *, report: str | None = Non
     return _classify(spark, data_dir, "LinearSVC", report, score="margin", threshold=0.0)
 
 
-def model_tuning(spark: SparkSession, data_dir: str, *, folds: int = 3) -> DataFrame:
-    """Search the settings of the four classifiers on each arm, by cross-validated ROC area."""
+def model_tuning(
+    spark: SparkSession, data_dir: str, *, grid: tuning.Grid | None = None, folds: int = 3
+) -> DataFrame:
+    """Search the settings of the four classifiers on each arm, by cross-validated ROC area.
+
+    ``grid`` lists, for each kind of model, the changes to its preset that are to be tried.
+    """
     subjects, features = _weighted_subjects(spark, data_dir)
-    return tuning.tune(subjects, features, ["subject_id"], folds=folds)
+    return tuning.tune(subjects, features, ["subject_id"], grid, folds)
 
 
 def model_save_load(
@@ -161,6 +167,16 @@ def uplift_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift_per_group(usable, "subject_id", "campaign_id", features)
 
 
+def uplift_policy_value(
+    spark: SparkSession, data_dir: str, *, percents: Sequence[int] = tuple(range(0, 101, 10))
+) -> DataFrame:
+    """Estimate the response rate if only the subjects with the highest uplift were treated."""
+    subjects = _with_propensity(spark, data_dir)
+    usable = experiment.usable(subjects, _features(subjects.drop(propensity.SCORE)))
+    scored = train_arm_models(spark, data_dir, "LogisticRegression").with_uplift(usable)
+    return policy.policy_value(scored, "subject_id", percents)
+
+
 def propensity_scores(
     spark: SparkSession,
     data_dir: str,

@@ -1,18 +1,17 @@
-"""CSV files of numbers: strict typed reading, a quarantine for damaged lines, type inference.
+"""CSV files: ordinary ones, and damaged ones whose every line gets a status.
 
-Spark's own number parsing accepts spaces, a plus sign, ``NaN`` and more. Fields are therefore read
-as text, and cast only if they have exactly the form of a number.
+Spark's own number parsing accepts spaces, a plus sign, ``NaN`` and more, and its CSV parser fails on
+a very wide line. Damaged files are therefore read as text. Each line is split once, and its fields
+are cast only if they all have exactly the form of their type.
 """
 
+import csv
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from weighbridge.functions.columns import quoted
-
 OK = "ok"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
@@ -20,7 +19,9 @@ BAD_VALUE = "bad_value"
 _INTEGER = r"\A-?[0-9]+\z"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
-_UNPARSED = "_unparsed"
+# A field and the comma after it. Within quote marks, a comma is text and a quote mark is doubled.
+_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED = r'(?s)\A"(.*)"\z'
 
 _LINES_PER_PART = 1_000_000
 _FEWEST_SHELVES = 48
@@ -30,56 +31,64 @@ _RESTORED = "restored"
 _NAME_PREFIX = "file-"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read clean CSV files with headers. Without a schema, an extra pass infers the types."""
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, text: Sequence[str] = ()
+) -> DataFrame:
+    """Read ordinary CSV files that share a header.
 
+    Without a schema, an extra pass infers the types, but the columns in ``text`` stay as written.
+    """
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    if schema is None:
+        inferred = reader.csv(path, inferSchema=True).schema
+        schema = StructType([StructField(f.name, StringType()) if f.name in text else f for f in inferred])
+    return reader.csv(path, schema=schema)
 
-def header_names(spark: SparkSession, folder: str) -> list[str]:
-    """The column names in the header that the files in ``folder`` share; none without files."""
-    files = spark.read.text(folder).inputFiles()
-    return spark.read.csv(unquote(files[0]), header=True).columns if files else []
 
+def header_line(spark: SparkSession, folder: str) -> str | None:
+    """The first line of the files in ``folder``, if any. Files that differ in it are refused."""
+    starts = spark.read.text(folder).where("_metadata.file_block_start = 0")
+    numbered = starts.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    by_file = numbered.toDF("file", "line", "place").groupBy("file").agg(F.min_by("line", "place"))
+    found = [line for (line,) in by_file.drop("file").distinct().take(2)]
+    if len(found) > 1:
+        raise ValueError(f"One header does not conform to another: {found}")
+    return found[0] if found else None
 
-def read_good_rows(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The lines that fit ``schema``, typed, with their ``file_name``.
 
-    An empty field is null. A file whose header differs from the schema fails the read.
-    """
-    as_text = StructType([StructField(name, StringType()) for name in [*schema.names, _UNPARSED]])
-    rows = spark.read.csv(
-        folder,
-        schema=as_text,
-        header=True,
-        enforceSchema=False,
-        quote="",
-        columnNameOfCorruptRecord=_UNPARSED,
-    )
-    texts = [quoted(name) for name in schema.names]
-    typed = [
-        F.expr(f"try_cast({text} AS {field.dataType.simpleString()}) AS {text}")
-        for text, field in zip(texts, schema, strict=True)
-    ]
-    return rows.where(F.col(_UNPARSED).isNull() & _all_fit(texts, schema)).select(
-        _file_name(rows), *typed
-    )
+def column_names(header: str) -> list[str]:
+    """The names in a header line, which may be quoted."""
+    return next(csv.reader([header]))
 
 
-def read_damaged_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """What ``read_good_rows`` leaves out, but for empty lines and headers, with a ``status``.
+def read_lines(spark: SparkSession, folder: str, header: str, schema: StructType) -> DataFrame:
+    """One row per line but the empty ones and headers: ``file_name``, ``status`` and ``fields``.
 
-    This reads plain text, so that each line is kept exactly as it was written.
+    ``fields`` is a struct of ``schema``, with null for an empty field. For a line that isn't ``OK``
+    it is null, and ``line_text`` has the line exactly as it was written.
     """
-    lines = spark.read.text(folder)
-    fields = [f"get(fields, {index})" for index in range(len(schema))]
-    status = F.when(F.size("fields") != len(schema), FIELD_COUNT).when(
-        ~_all_fit(fields, schema), BAD_VALUE
+    if column_names(header) != schema.names:
+        raise ValueError(f"The header does not conform to the schema: {header}")
+    lines, line = spark.read.text(folder), F.col("value")
+    quoted_fields = F.transform(
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)),
+        lambda field: F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"')),
     )
+    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
+    texts = [f"get(fields, {index})" for index in range(len(schema))]
+    status = F.when(F.size("fields") != len(schema), FIELD_COUNT).when(_all_fit(texts, schema), OK)
+    typed = [F.expr(t).try_cast(f.dataType).alias(f.name) for t, f in zip(texts, schema, strict=True)]
+    is_ok = F.col("status") == OK
     return (
-        lines.where(~F.col("value").isin("", ",".join(schema.names)))
-        .select(_file_name(lines), F.col("value").alias("line_text"), _split_once("value"))
-        .select("file_name", status.alias("status"), "line_text")
-        .where(F.col("status").isNotNull())
+        lines.where(~line.isin("", header))
+        .select(_file_name(lines), line, fields.alias("fields"))
+        .withColumn("status", status.otherwise(BAD_VALUE))
+        .select(
+            "file_name",
+            "status",
+            F.when(is_ok, F.struct(*typed)).alias("fields"),
+            F.when(~is_ok, line).alias("line_text"),
+        )
     )
 
 
@@ -149,6 +158,8 @@ def _split_once(line: str) -> Column:
 
 def _all_fit(texts: Sequence[str], schema: StructType) -> Column:
     def fits(text: str, field: StructField) -> str:
+        if isinstance(field.dataType, StringType):
+            return "true"
         if not isinstance(field.dataType, IntegralType):
             return f"{text} RLIKE r'{_DECIMAL}'"
         in_range = f"try_cast({text} AS {field.dataType.simpleString()}) IS NOT NULL"
