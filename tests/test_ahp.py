@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_same_rows, named_cases
-from weighbridge.functions.dominance import Box, Sieve
+from weighbridge.functions import eigenvector
+from weighbridge.functions.dominance import Box, Sieve, shortlists
 from weighbridge.functions.eigenvector import priorities
 from weighbridge.operators.ahp.preferences import STANDARD, STANDARD_WEIGHTS, Preferences
 from weighbridge.operators.ahp.top_k import best_alternatives
+from weighbridge.operators.ahp.weights import weigh_judgments
 from weighbridge.plans import ahp, ahp_sql
 from weighbridge.sources.tables import small_table
 
@@ -77,6 +80,75 @@ def test_incomplete_sets_get_their_least_inconsistent_completion(spark, tables):
     assert_same_rows(ahp.ahp_incomplete_weights(spark, tables.path).collect(), expected, 1e-7)
 
 
+def test_the_quarantine_holds_each_unusable_judgment_once_with_its_reason(spark, awkward, tmp_path):
+    ahp.ahp_judgment_audit(spark, awkward.path, quarantine=f"{tmp_path}/bad")
+    reasons = spark.read.parquet(f"{tmp_path}/bad").groupBy("reason").count()
+    assert dict(reasons.collect()) == {
+        "bad_ratio": 4,
+        "compared_with_itself": 1,
+        "unknown_criterion": 2,
+        "parent_not_judged": 2,
+    }
+
+
+def test_wide_sets_need_a_random_index_and_never_vanish(spark, tmp_path):
+    names = [f"c{number:02}" for number in range(1, 12)]
+    pairs = list(itertools.combinations(names, 2))
+    consistent = [(1, "r", a, b, int(a[1:]) / int(b[1:])) for a, b in pairs]
+    erratic = [(2, "r", a, b, 9.0 ** (-1) ** i) for i, (a, b) in enumerate(pairs)]
+    tables = {
+        "criteria": spark.createDataFrame(
+            [(f"r/{name}", "r", "r", name) for name in names],
+            "node_path string, tree string, parent_path string, criterion string",
+        ),
+        "judgments": spark.createDataFrame(
+            [(number, *row) for number, row in enumerate(consistent + erratic)],
+            ["judgment_id", "profile_id", "parent_path", "crit_a", "crit_b", "ratio"],
+        ),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    consensus = ahp.ahp_group_weights(spark, str(tmp_path), random_index={11: 1.5}).collect()
+    assert_same_rows(consensus, [("r", name, 1, int(name[1:]) / 66) for name in names])
+    deviations = ahp.ahp_judgment_deviations(spark, str(tmp_path), random_index={11: 1.5})
+    assert [row.profile_id for row in deviations.collect()] == [2] * len(pairs)
+    for job in (ahp.ahp_group_weights, ahp.ahp_judgment_deviations):
+        with pytest.raises(SparkRuntimeException, match="no entry for 11 criteria"):
+            job(spark, str(tmp_path)).collect()
+
+
+def test_sets_without_a_tree_are_weighed_whatever_they_lack(spark):
+    wide = [("wide", b, a, b / a) for a, b in itertools.combinations(range(1, 8), 2)]
+    gaps = [("chain", 1, 2, 1.0), ("chain", 2, 3, 1.0), ("chain", 3, 2, 4.0), ("chain", 1, 1, 5.0)]
+    rows = [*wide, *gaps, (None, 1, 2, 0.0)]
+    judgments = small_table(spark, rows, "name string, crit_a int, crit_b int, ratio double")
+    expected = [
+        *[("wide", c, 7, round(c / 28, 4), 7.0, 0.0, True) for c in range(1, 8)],
+        *[("chain", c, 3, weight, 3.0, 0.0, True) for c, weight in enumerate([0.25, 0.25, 0.5], 1)],
+        *[(None, c, 2, None, None, None, None) for c in (1, 2)],
+    ]
+    assert_same_rows(weigh_judgments(judgments, ["name"]).collect(), expected)
+
+
+def test_a_completion_that_runs_out_of_steps_gives_no_weights(monkeypatch):
+    monkeypatch.setattr(eigenvector, "_NEWTON_STEPS", 1)
+    known = [2, -2, 1, 3, 0, -1, 1, -3, 2]
+    weights, _ = priorities(np.array([[*known, np.nan], [*known, 0]]))
+    assert np.isnan(weights).all(axis=1).tolist() == [True, False]
+
+
+def test_shortlists_get_shorter_as_decision_makers_multiply():
+    dice = np.random.default_rng(3)
+    shares = dice.dirichlet([3] * 4, 3_000)
+
+    def pairs_per_buyer(n_buyers: int) -> float:
+        found = shortlists(dice.dirichlet([2] * 4, n_buyers), np.arange(3_000), shares, 5)
+        return sum(len(group) * len(shortlist) for group, shortlist in found) / n_buyers
+
+    assert pairs_per_buyer(10_000) < min(pairs_per_buyer(1_000) / 2, 150)
+
+
 def test_standing_is_close_and_never_falls_as_scores_rise(spark, tables):
     estimated = ahp.ahp_percentile_approx(spark, tables.path).toPandas().sort_values("score")
     both = estimated.merge(tables.frame(ahp_sql.EXACT_STANDING), on="bid_id", how="outer")

@@ -6,6 +6,7 @@ A job's options are its keyword arguments, and its help is its docstring.
 import argparse
 import dataclasses
 import inspect
+import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
@@ -13,7 +14,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from weighbridge.operators.ahp.preferences import Preferences
+from weighbridge.operators.ahp.weights import RandomIndex
 from weighbridge.operators.discount.terms import Policy
+from weighbridge.operators.uplift.tuning import Grid
 from weighbridge.plans import ahp, discount, records, streams, timeseries, trials, uplift
 from weighbridge.session import build_session
 from weighbridge.sources.tables import write_table
@@ -84,6 +87,10 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
             _add_option(command, field.name, field.type, field.default)
     elif kind is Preferences:
         command.add_argument(flag, type=Preferences.from_file, default=default, metavar="JSON_FILE")
+    elif kind is RandomIndex:
+        command.add_argument(flag, type=_by_size, default=default, metavar="JSON")
+    elif kind == Grid | None:
+        command.add_argument(flag, type=json.loads, metavar="JSON")
     elif kind is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
     elif default is inspect.Parameter.empty:
@@ -96,3 +103,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
             default=default,
             help=None if default is None else "default: %(default)s",
         )
+
+
+def _by_size(text: str) -> RandomIndex:
+    return {int(size): value for size, value in json.loads(text).items()}

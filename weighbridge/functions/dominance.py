@@ -1,5 +1,6 @@
 """Rule out alternatives that no weights within given bounds could rank among the best, in NumPy."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +9,9 @@ _FIRST_CHAMPIONS = 8
 _MOST_CHAMPIONS_AT_ONCE = 64
 _CHAMPIONS_PER_PLACE = 32
 
+# Sifting once more costs about as much as scoring the list for this many decision makers.
+_SMALL_GROUP = 32
+
 # A lead smaller than this share of a score might be floating-point error.
 _RELATIVE_LEAD = 1e-12
 
@@ -51,3 +55,22 @@ class Sieve:
         wins_outright = least_lead > _RELATIVE_LEAD * (abs(shares) @ self.box.high)
         wins_any_tie = (gaps >= 0).all(axis=2) & (self.ids[champions, None] < ids)
         return (wins_outright | wins_any_tie).sum(axis=0)
+
+
+def shortlists(
+    weights: np.ndarray, ids: np.ndarray, shares: np.ndarray, k: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of rows of ``weights``, each with the rows of ``shares`` that may be among its best.
+
+    A group is halved along its most varied weight until it is small, or its list is short.
+    """
+    pending = [(np.arange(len(weights)), np.arange(len(ids)))]
+    while pending:
+        group, shortlist = pending.pop()
+        box = Box(weights[group].min(axis=0), weights[group].max(axis=0))
+        shortlist = shortlist[Sieve(box, k).survivors(ids[shortlist], shares[shortlist])]
+        if len(group) <= _SMALL_GROUP or len(shortlist) <= 2 * k:
+            yield group, shortlist
+        else:
+            in_order = group[np.argsort(weights[group, np.argmax(box.high - box.low)])]
+            pending += [(half, shortlist) for half in np.array_split(in_order, 2)]

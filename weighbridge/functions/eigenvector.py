@@ -6,7 +6,7 @@ each pair once, as the earlier criterion over the later, in the order of ``pair_
 
 import numpy as np
 
-_NEWTON_STEPS = 100
+_NEWTON_STEPS = 2_000
 _HALVINGS = 30
 _TOLERANCE = 1e-9
 
@@ -23,7 +23,8 @@ def priorities(log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For equally large sets, one per row: the weights, summing to 1, and principal eigenvalues.
 
     Unknown pairs take the values that make the eigenvalue smallest (Bozoki, Fulop and Ronyai
-    2010). A set whose known pairs don't link all criteria gives NaN.
+    2010). A set whose known pairs don't link all criteria gives NaN. One whose search for those
+    values doesn't settle gives NaN weights, and the eigenvalue that it had reached.
     """
     n = int((2 * log_ratios.shape[1]) ** 0.5) + 1
     later, earlier = np.tril_indices(n, -1)
@@ -39,21 +40,21 @@ def priorities(log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # close first guess at the unknown pairs.
     rough = np.linalg.solve(normal, (np.nan_to_num(log_ratios) @ contrasts)[..., None])[..., 0]
     residuals = np.nan_to_num(log_ratios - rough @ contrasts.T)
-    _complete(residuals, ~known & linked[:, None], n)
+    unsettled = _complete(residuals, ~known & linked[:, None], n)
 
     eigenvalues, vectors = _principal(_matrices(residuals, n))
     weights = vectors * np.exp(rough - rough.max(axis=1, keepdims=True))
     weights /= weights.sum(axis=1, keepdims=True)
-    weights[~linked] = eigenvalues[~linked] = np.nan
+    weights[unsettled] = weights[~linked] = eigenvalues[~linked] = np.nan
     return weights, eigenvalues
 
 
-def _complete(residuals: np.ndarray, free: np.ndarray, n: int) -> None:
-    """Move the free entries to the eigenvalue's minimum. It is convex in them."""
+def _complete(residuals: np.ndarray, free: np.ndarray, n: int) -> np.ndarray:
+    """Move the free entries to the eigenvalue's one minimum. Return the sets that didn't get there."""
     active = np.flatnonzero(free.any(axis=1))
     for _ in range(_NEWTON_STEPS):
         if not len(active):
-            return
+            break
         eigenvalues, step = _newton_step(_matrices(residuals[active], n), free[active])
         for _ in range(_HALVINGS):
             reached, _ = _principal(_matrices(residuals[active] + step, n))
@@ -62,7 +63,8 @@ def _complete(residuals: np.ndarray, free: np.ndarray, n: int) -> None:
                 break
             step[overshot] /= 2
         residuals[active] += step
-        active = active[abs(step).max(axis=1) > _TOLERANCE]
+        active = active[(abs(step).max(axis=1) > _TOLERANCE) & (reached < eigenvalues)]
+    return active
 
 
 def _newton_step(matrices: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,8 @@
 """From a log of pairwise judgments to the answers that count, and to sets of them."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,21 +36,40 @@ def judgment_sets(answers: DataFrame, hierarchy: Hierarchy) -> DataFrame:
 def as_matrices(pairs: DataFrame, keys: list[str], hierarchy: Hierarchy) -> DataFrame:
     """Gather rows of ``pair`` and ``log_ratio`` into one array per key, with nulls for the gaps."""
     entry = F.when(F.col("log_ratio").isNotNull(), F.struct("pair", "log_ratio"))
-    every_pair = F.sequence(F.lit(0), _n_pairs() - 1)
     return (
         pairs.groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
         .join(hierarchy.parent_table(pairs.sparkSession), "parent_path")
-        .withColumns(
-            {
-                "log_ratios": F.transform(every_pair, lambda pair: F.col("known")[pair]),
-                "n_unknown": _n_pairs() - F.size("known"),
-            }
-        )
+        .withColumns({"log_ratios": _in_pair_order(), "n_unknown": _n_pairs() - F.size("known")})
         .drop("known")
     )
 
 
+def self_contained_sets(judgments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, whose ``children`` are all the criteria that its judgments compare.
+
+    Repeated judgments of a pair count by their geometric mean. A ratio that isn't finite and above
+    0 leaves its pair unknown, and a criterion compared with itself or with null is ignored.
+    """
+    a, b, ratio = F.col("crit_a"), F.col("crit_b"), F.col("ratio")
+    log_ratio = F.when(ratio < math.inf, F.log(ratio) * F.when(a < b, 1).otherwise(-1))
+
+    def number(pair: Column, _: Column) -> Column:
+        return pair_index(*[F.array_position("children", pair[i]) - 1 for i in (0, 1)]).cast("int")
+
+    return (
+        judgments.where(a != b)
+        .groupBy(*keys, F.sort_array(F.array(a, b)).alias("pair"))
+        .agg(F.avg(log_ratio).alias("log_ratio"))
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("pair", "log_ratio"))).alias("known"))
+        .withColumn("children", F.sort_array(F.array_distinct(F.flatten(F.map_keys("known")))))
+        # The generator keeps Spark from numbering all pairs again for each one that it looks up.
+        .withColumn("known", F.explode(F.array(F.transform_keys("known", number))))
+        .select(*keys, "children", _in_pair_order().alias("log_ratios"))
+    )
+
+
 def audit(judgments: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     """Per set, count what was ignored, replaced, spoiled or skipped, and say if it is usable."""
     per_pair = (
@@ -103,5 +125,9 @@ def _located(judgments: DataFrame, hierarchy: Hierarchy) -> DataFrame:
     )
 
 
+def _in_pair_order() -> Column:
+    return F.transform(F.sequence(F.lit(0), _n_pairs() - 1), lambda pair: F.col("known")[pair])
+
+
 def _n_pairs() -> Column:
     return pair_index(0, F.array_size("children")).cast("int")

@@ -36,7 +36,9 @@ class Preferences:
         content = json.loads(Path(path).read_text(encoding="utf-8"))
         return cls(content["leaves"], [Judgment(*entry) for entry in content["judgments"]])
 
-    def solve(self, spark: SparkSession) -> tuple[dict[str, float], DataFrame]:
+    def solve(
+        self, spark: SparkSession, random_index: weights.RandomIndex = weights.RANDOM_INDEX
+    ) -> tuple[dict[str, float], DataFrame]:
         """The weight of each leaf by name, and a report of each set's weights and consistency."""
         hierarchy = Hierarchy.from_paths(self.leaves)
         log = small_table(
@@ -46,7 +48,7 @@ class Preferences:
             " crit_a string, crit_b string, ratio double",
         )
         sets = judgments.judgment_sets(judgments.current_answers(log, hierarchy), hierarchy)
-        report = weights.report(sets).drop(judgments.PROFILE)
+        report = weights.report(sets, random_index).drop(judgments.PROFILE)
         lines = report.collect()
 
         unjudged = set(hierarchy.judged_parents) - {line.parent_path for line in lines}

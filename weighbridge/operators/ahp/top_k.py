@@ -1,10 +1,12 @@
 """Each decision maker's exact best few of all alternatives, without scoring all for everyone.
 
-Decision makers with similar weights share a cell. An alternative that ``k`` others beat under all
-weights of a cell is of no interest to anyone in it. Sifting by that rule, first for all cells
-together and then per cell, leaves short lists of contenders, and only those are scored.
+An alternative that ``k`` others beat under all weights of some decision makers is of no interest to
+any of them. The alternatives are sifted by that rule for everyone, then for each cell of similar
+weights. Tasks go on halving their part of a cell, so the more decision makers there are, the more
+alike the last groups are, and the shorter the lists that are scored.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,13 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weighbridge.functions.columns import named
-from weighbridge.functions.dominance import Box, Sieve
+from weighbridge.functions.dominance import Box, Sieve, shortlists
 from weighbridge.operators.ahp.scoring import normalize
-from weighbridge.operators.lookup import lookup
+from weighbridge.operators.ranges import RANGE, split_ranges
+from weighbridge.session import BLOCK_ROWS
 from weighbridge.sources.workspace import checkpointed
 
 # A cell says which of the first so many weights are above average, so there are at most 256.
 _CELL_CRITERIA = 8
+_BITS_PER_WEIGHT = 7
 _EVERYONE = -1
 
 
@@ -46,22 +50,11 @@ def best_alternatives(
     # Each shuffle brings the survivors of many tasks together, where they can beat each other.
     contenders = _sift(contenders, boxes, k).hint("rebalance", "id")
     contenders = _sift(contenders, boxes, k, into_cells=True).hint("rebalance", "cell")
-    contenders = checkpointed(_sift(contenders, boxes, k))
+    found = _search(vectors, checkpointed(_sift(contenders, boxes, k)), keys, width, k)
 
-    # Whoever scores below all of any k contenders can't be among the best k.
-    floor = F.array_min(F.transform("favourites", lambda shares: _score(shares, width)))
-    seekers = vectors.join(F.broadcast(_favourites(contenders, k)), "cell").select(
-        *keys, "cell", "weights", floor.alias("floor"), F.xxhash64(*keys).alias("seeker")
-    )
-    best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "id")
-    return (
-        lookup(seekers, contenders, ["cell"], spread_by="seeker")
-        .withColumn("score", _score(F.col("shares"), width))
-        .where(F.col("score") >= F.col("floor"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select(*keys, "rank", F.col("id").alias(id_column), "score")
-    )
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "id"))
+    ranked = found.select(*keys, rank.alias("rank"), F.col("id").alias(id_column), "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _boxes(vectors: DataFrame, width: int) -> dict[int, Box]:
@@ -79,16 +72,13 @@ def _boxes(vectors: DataFrame, width: int) -> dict[int, Box]:
 def _sift(
     contenders: DataFrame, boxes: dict[int, Box], k: int, into_cells: bool = False
 ) -> DataFrame:
-    """Sift each task's contenders within their cell, and optionally on into every finer cell.
-
-    Adds ``promise``, the score at the centre of the cell.
-    """
+    """Sift each task's contenders within their cell, and optionally on into every finer cell."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sieves = {cell: Sieve(box, k) for cell, box in boxes.items()}
         for batch in batches:
             cells, ids = batch["cell"].to_numpy(), batch["id"].to_numpy()
-            shares = batch["shares"].flatten().to_numpy().reshape(len(ids), -1)
+            shares = _matrix(batch["shares"])
             for cell in np.unique(cells).tolist():
                 rows = np.flatnonzero(cells == cell)
                 rows = rows[sieves[cell].survivors(ids[rows], shares[rows])]
@@ -97,25 +87,52 @@ def _sift(
                     finer = sieves.keys() - {_EVERYONE}
                     kept = {to: rows[sieves[to].survivors(ids[rows], shares[rows])] for to in finer}
                 for to, rows in kept.items():
-                    yield pa.record_batch(
-                        {
-                            "cell": np.full(len(rows), to, np.int32),
-                            "id": ids[rows],
-                            "shares": batch["shares"].take(rows),
-                            "promise": shares[rows] @ (boxes[to].low + boxes[to].high) / 2,
-                        }
-                    )
+                    yield batch.take(rows).set_column(0, "cell", np.full(len(rows), to, np.int32))
 
-    return contenders.mapInArrow(sift, "cell int, id long, shares array<double>, promise double")
+    return contenders.mapInArrow(sift, "cell int, id long, shares array<double>")
 
 
-def _favourites(contenders: DataFrame, k: int) -> DataFrame:
-    """One row per cell with the shares of its ``k`` most promising contenders."""
-    place = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc("promise"), "id"))
-    leading = contenders.withColumn("place", place).where(F.col("place") <= k)
-    return leading.groupBy("cell").agg(F.collect_list("shares").alias("favourites"))
+def _search(
+    vectors: DataFrame, contenders: DataFrame, keys: Sequence[str], width: int, k: int
+) -> DataFrame:
+    """Let each range of a cell's weights meet each block of its contenders, and keep the best."""
+
+    def best_of_block(seekers: pa.Table, block: pa.Table) -> pa.Table:
+        columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
+        if len(seekers) and len(block):
+            block = block.sort_by("id")
+            ids, shares = block["id"].to_numpy(), _matrix(block["shares"].combine_chunks())
+            weights = _matrix(seekers["weights"].combine_chunks())
+            for group, shortlist in shortlists(weights, ids, shares, k):
+                scores = sum(map(np.outer, weights[group].T, shares[shortlist].T))
+                best = np.argsort(-scores, kind="stable")[:, :k]
+                columns[0].append(group.repeat(best.shape[1]))
+                columns[1].append(ids[shortlist[best]].ravel())
+                columns[2].append(np.take_along_axis(scores, best, 1).ravel())
+        rows, ids, scores = (pa.array(np.concatenate(parts)) for parts in columns)
+        return seekers.select(keys).take(rows).append_column("id", ids).append_column("score", scores)
+
+    (longest,) = contenders.groupBy("cell").count().agg(F.max("count")).first()
+    n_blocks = math.ceil((longest or 1) / BLOCK_ROWS.read(vectors.sparkSession))
+    ranges = split_ranges(vectors, ["cell"], [_z_order(width), F.xxhash64(*keys)])
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    seekers = ranges.number(vectors).withColumn("block", every_block)
+    blocks = ranges.repeat_per_range(contenders.withColumn("block", F.pmod(F.hash("id"), n_blocks)))
+    tile = ["cell", RANGE, "block"]
+    schema = vectors.select(*keys).schema.add("id", "long").add("score", "double")
+    return seekers.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(best_of_block, schema)
+
+
+def _z_order(width: int) -> Column:
+    """The weights' leading bits, interleaved, so that a range of it holds similar weights."""
+    n = min(width, _CELL_CRITERIA)
+    bits = [
+        f"shiftleft(floor(weights[{i}] * {2 << level}) & 1, {(_BITS_PER_WEIGHT - 1 - level) * n + i})"
+        for level in range(_BITS_PER_WEIGHT)
+        for i in range(n)
+    ]
+    return F.expr(" + ".join(bits))
 
 
-def _score(shares: Column, width: int) -> Column:
-    terms = [F.col("weights")[index] * shares[index] for index in range(width)]
-    return sum(terms[1:], start=terms[0])
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -9,10 +9,20 @@ from pyspark.sql import functions as F
 
 from weighbridge.functions import eigenvector
 from weighbridge.operators.ahp.hierarchy import Hierarchy
-from weighbridge.operators.ahp.judgments import PROFILE, SET, as_matrices
+from weighbridge.operators.ahp.judgments import PROFILE, SET, as_matrices, self_contained_sets
 
 # The mean consistency index of random judgments, by number of criteria (Donegan and Dodd 1991).
-RANDOM_INDEX = {3: 0.4914, 4: 0.8286, 5: 1.0591, 6: 1.1797}
+RANDOM_INDEX = {
+    3: 0.4914,
+    4: 0.8286,
+    5: 1.0591,
+    6: 1.1797,
+    7: 1.2519,
+    8: 1.3171,
+    9: 1.3733,
+    10: 1.4055,
+}
+RandomIndex = Mapping[int, float]
 
 # The customary limit for the consistency ratio.
 CONSISTENT_UP_TO = 0.1
@@ -31,28 +41,48 @@ def local_weights(sets: DataFrame) -> DataFrame:
 
 
 def completed_weights(sets: DataFrame) -> DataFrame:
-    """Unrounded weights for the sets that lack some pairs, but whose other pairs link all."""
+    """Unrounded weights for the sets that lack some pairs, but whose other pairs link all.
+
+    Should the search for a set's missing pairs not settle, its weights are null.
+    """
     solved = _solved(sets.where(F.col("n_unknown") > 0))
     weights = _by_criterion(solved, [*SET, "n_unknown"])
     return weights.select(*SET, "criterion", "n_unknown", "weight")
 
 
-def consistency(sets: DataFrame, random_index: Mapping[int, float] = RANDOM_INDEX) -> DataFrame:
+def consistency(sets: DataFrame, random_index: RandomIndex = RANDOM_INDEX) -> DataFrame:
     """Per complete set, its principal eigenvalue and how far its judgments contradict each other.
 
-    The ratio is null for more children than ``random_index`` covers.
+    Here and below, a set whose size is missing from ``random_index`` fails the job.
     """
     figures = ("n", "lambda_max", "consistency_ratio", "consistent")
     return _with_consistency(sets, random_index).select(*SET, *figures)
 
 
-def report(sets: DataFrame) -> DataFrame:
+def report(sets: DataFrame, random_index: RandomIndex = RANDOM_INDEX) -> DataFrame:
     """``local_weights`` and ``consistency`` side by side."""
-    lines = _by_criterion(_with_consistency(sets), [*SET, "lambda_max", "consistency_ratio"])
+    solved = _with_consistency(sets, random_index)
+    lines = _by_criterion(solved, [*SET, "lambda_max", "consistency_ratio"])
     return lines.withColumn("weight", _rounded(F.col("weight")))
 
 
-def deviations(sets: DataFrame) -> DataFrame:
+def weigh_judgments(
+    judgments: DataFrame, keys: Sequence[str], random_index: RandomIndex = RANDOM_INDEX
+) -> DataFrame:
+    """Weights and consistency for sets of any width, without a criteria tree.
+
+    ``judgments`` has ``keys``, ``crit_a``, ``crit_b`` and ``ratio``; see ``self_contained_sets``.
+    Every criterion gets a row. Missing pairs are completed, and the figures are null for a set
+    whose pairs don't link all its criteria.
+    """
+    solved = _rated(_solved(self_contained_sets(judgments, keys)), random_index)
+    lines = solved.select("*", F.posexplode("children").alias("place", "criterion"))
+    weight = _rounded(F.get("weights", "place")).alias("weight")
+    figures = ("lambda_max", "consistency_ratio", "consistent")
+    return lines.select(*keys, "criterion", "n", weight, *figures)
+
+
+def deviations(sets: DataFrame, random_index: RandomIndex = RANDOM_INDEX) -> DataFrame:
     """For each pair of every inconsistent set, the ratio given and the one its weights imply.
 
     ``deviation`` is the factor between the two. The pair with the highest is the one to ask again.
@@ -64,14 +94,16 @@ def deviations(sets: DataFrame) -> DataFrame:
                try_divide(weights[a], weights[b]) AS implied_ratio))))"""
     )
     deviation = F.exp(F.abs(F.log("ratio") - F.log("implied_ratio")))
-    inconsistent = _with_consistency(sets).where("NOT consistent")
+    inconsistent = _with_consistency(sets, random_index).where("NOT consistent")
     return inconsistent.select(*SET, F.inline(pairs)).withColumn("deviation", deviation)
 
 
-def consensus_weights(sets: DataFrame, hierarchy: Hierarchy) -> DataFrame:
+def consensus_weights(
+    sets: DataFrame, hierarchy: Hierarchy, random_index: RandomIndex = RANDOM_INDEX
+) -> DataFrame:
     """Per parent, the unrounded weights of the geometric mean of all its consistent sets."""
     means = (
-        _with_consistency(sets)
+        _with_consistency(sets, random_index)
         .where("consistent")
         .select("parent_path", F.posexplode("log_ratios").alias("pair", "log_ratio"))
         .groupBy("parent_path", "pair")
@@ -106,20 +138,24 @@ def _complete(sets: DataFrame) -> DataFrame:
     return sets.where(F.col("n_unknown") == 0)
 
 
-def _with_consistency(
-    sets: DataFrame, random_index: Mapping[int, float] = RANDOM_INDEX
-) -> DataFrame:
+def _with_consistency(sets: DataFrame, random_index: RandomIndex) -> DataFrame:
+    return _rated(_solved(_complete(sets)), random_index)
+
+
+def _rated(solved: DataFrame, random_index: RandomIndex) -> DataFrame:
     n = F.size("children")
-    by_chance = F.coalesce(*[F.when(n == size, index) for size, index in random_index.items()])
+    known = [F.when(n == size, index) for size, index in random_index.items()]
+    refusal = F.raise_error(F.format_string("random_index has no entry for %d criteria.", n))
     index = F.greatest((F.col("lambda_max") - n) / (n - 1), F.lit(0.0))
-    ratio = F.when(n == 2, 0.0).otherwise(F.round(index / by_chance, 4))
-    return _solved(_complete(sets)).withColumns(
+    ratio = F.when(n == 2, 0.0).otherwise(_rounded(index / F.coalesce(*known, refusal)))
+    ratio = F.when(F.col("lambda_max").isNotNull(), ratio)
+    return solved.withColumns(
         {"n": n, "consistency_ratio": ratio, "consistent": ratio <= CONSISTENT_UP_TO}
     )
 
 
-def _rounded(weight: Column) -> Column:
-    return F.floor((weight + ROUNDING_SLACK) * WEIGHT_STEPS + 0.5) / WEIGHT_STEPS
+def _rounded(value: Column) -> Column:
+    return F.rint((value + ROUNDING_SLACK) * WEIGHT_STEPS) / WEIGHT_STEPS
 
 
 def _by_criterion(solved: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,7 +183,7 @@ def _solve_batch(sets: pa.Array) -> pa.Array:
         weights[chosen.repeat(sizes)] = solved.ravel()
     offsets = pa.array(np.concatenate([[0], sizes.cumsum()]), pa.int32())
     return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(offsets, weights), eigenvalues],
+        [pa.ListArray.from_arrays(offsets, pa.array(weights, from_pandas=True)), eigenvalues],
         names=["weights", "lambda_max"],
         mask=pa.array(np.isnan(eigenvalues)),
     )

@@ -11,6 +11,7 @@ from weighbridge.operators.ahp.hierarchy import Hierarchy
 from weighbridge.operators.ahp.judgments import PROFILE
 from weighbridge.operators.ahp.preferences import STANDARD, STANDARD_WEIGHTS, Preferences
 from weighbridge.operators.ahp.top_k import best_alternatives
+from weighbridge.operators.ahp.weights import RANDOM_INDEX, RandomIndex
 from weighbridge.sources.tables import read_table, write_table
 from weighbridge.sources.workspace import checkpointed, new_folder
 
@@ -25,13 +26,14 @@ def ahp_ranking(
     data_dir: str,
     *,
     preferences: Preferences = STANDARD,
+    random_index: RandomIndex = RANDOM_INDEX,
     report: str | None = None,
 ) -> DataFrame:
     """Derive criterion weights from pairwise judgments, then score and rank all bids.
 
     Each judgment set's weights and consistency ratio go to the table ``report``.
     """
-    leaf_weights, sets = preferences.solve(spark)
+    leaf_weights, sets = preferences.solve(spark, random_index)
     log.info("Criterion weights: %s", leaf_weights)
     write_table(sets.coalesce(1), report or new_folder(spark, "criterion-weights"))
 
@@ -103,14 +105,18 @@ def ahp_local_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.local_weights(_sets(spark, data_dir)[0])
 
 
-def ahp_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def ahp_consistency(
+    spark: SparkSession, data_dir: str, *, random_index: RandomIndex = RANDOM_INDEX
+) -> DataFrame:
     """Report how far the judgments of each complete set agree with each other."""
-    return weights.consistency(_sets(spark, data_dir)[0])
+    return weights.consistency(_sets(spark, data_dir)[0], random_index)
 
 
-def ahp_judgment_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ahp_judgment_deviations(
+    spark: SparkSession, data_dir: str, *, random_index: RandomIndex = RANDOM_INDEX
+) -> DataFrame:
     """Show buyers whose judgments contradict each other which answers stray, and how far."""
-    return weights.deviations(_sets(spark, data_dir)[0])
+    return weights.deviations(_sets(spark, data_dir)[0], random_index)
 
 
 def ahp_incomplete_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,9 +124,11 @@ def ahp_incomplete_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.completed_weights(_sets(spark, data_dir)[0])
 
 
-def ahp_group_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def ahp_group_weights(
+    spark: SparkSession, data_dir: str, *, random_index: RandomIndex = RANDOM_INDEX
+) -> DataFrame:
     """Merge all consistent buyers' judgments into one consensus weighting under each parent."""
-    return weights.consensus_weights(*_sets(spark, data_dir))
+    return weights.consensus_weights(*_sets(spark, data_dir), random_index)
 
 
 def ahp_global_weights(spark: SparkSession, data_dir: str) -> DataFrame:
