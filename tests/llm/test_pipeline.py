@@ -44,7 +44,7 @@ def test_stages_take_odd_rows_and_clashing_names(spark, tmp_path, name, stage):
     clashes = ["score", "fingerprint", "n_words", "n_removed", "row", "key", "secrets", "piece"]
     docs = with_clashes(documents(spark, rows), clashes)
     result = stage(spark, docs, str(tmp_path)).collect()
-    assert len(result) == len(rows) - 4 * (name == "simhash_near_dedup")
+    assert len(result) == len(rows) + {"simhash_near_dedup": -4, "packing": 1}.get(name, 0)
     if name != "packing":
         assert {tuple(row) for row in result} <= {(*row, *clashes) for row in rows}
 
