@@ -76,7 +76,7 @@ def offers(dice: random.Random) -> list[tuple]:
             dice.choice([1, 1, 1, 1, 2, 3, 4, 5, 6, 99, None]),
             dice.choice([1, dice.randrange(300), _sometimes_null(dice, dice.randrange(500))]),
             *((2, 1, 249.9) if tied else (*map(dice.choice, (tiers, subtiers)), amount)),
-            _sometimes_null(dice, dice.choice([0, 12.5, 33.3333, 50, 100] + list(range(20, 41))) / 100),
+            _sometimes_null(dice, dice.choice([0, 12.5, 33.3333, 50, 100, *range(20, 41)]) / 100),
         )
 
     rows = [ordinary() for _ in range(4_500)]

@@ -79,7 +79,8 @@ def test_worked_cases(spark):
 
 
 def test_the_rollup_of_no_offers_has_its_overall_row(spark):
-    nothing = spark.createDataFrame([], "tier int, subtier int, rule int, cents long, net_cents long")
+    columns = "tier int, subtier int, rule int, cents long, net_cents long"
+    nothing = spark.createDataFrame([], columns)
     assert reports.tier_rollup(nothing).collect() == [("all", None, None, 0, 0, 0, 0, None)]
 
 

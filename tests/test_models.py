@@ -143,7 +143,7 @@ def test_a_campaign_that_cannot_be_fitted_gets_nulls(training_rows, as_if_large,
     assert unfinished.select(*SCORES).distinct().collect() == [(None, None, None)]
 
 
-def test_training_rows_are_spread_evenly_and_alike_on_any_cluster(spark, training_rows, monkeypatch):
+def test_training_rows_lie_evenly_and_alike_on_any_cluster(spark, training_rows, monkeypatch):
     def fit(cores: int) -> np.ndarray:
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         with arm_models.cached_arms(without_ids.repartition(cores)) as arms:
@@ -151,7 +151,8 @@ def test_training_rows_are_spread_evenly_and_alike_on_any_cluster(spark, trainin
             assert len(sizes) > 5 and sizes.max() < 2 * sizes.median()
             scored = training_rows.orderBy("subject_id")
             for kind in ("GBT", "LinearSVC"):
-                scored = Classifier(kind, FEATURES, maxIter=2).fit(arms["treated"]).score(scored, kind)
+                model = Classifier(kind, FEATURES, maxIter=2).fit(arms["treated"])
+                scored = model.score(scored, kind)
         return scored.select("GBT", "LinearSVC").toPandas().to_numpy()
 
     monkeypatch.setattr(experiment, "_FEWEST_ROWS_PER_TASK", 40)
@@ -259,11 +260,13 @@ def test_the_area_that_decides_tuning_is_exact(spark, sample):
     rows = experiment.usable(spark.read.parquet(f"{sample.path}/subjects.parquet"), FEATURES)
     model = Classifier("LogisticRegression", FEATURES, regParam=0.0).fit(rows)
     scored = model.score(rows, "score").toPandas()
-    assert model.area_under_roc(rows) == pytest.approx(pairwise_auc(scored.score, scored.label), 1e-12)
+    exact = pairwise_auc(scored.score, scored.label)
+    assert model.area_under_roc(rows) == pytest.approx(exact, 1e-12)
 
 
 def test_the_best_pair_ranks_prospects_much_like_the_logistic_one(spark, sample):
     best = uplift.uplift_best_model(spark, sample.path).orderBy("prospect_id").toPandas()
     prospects = sample.frame("SELECT DISTINCT * FROM prospects ORDER BY prospect_id")
-    plain = pd.DataFrame(textbook.uplift(textbook.usable_subjects(sample), prospects), columns=SCORES)
+    subjects = textbook.usable_subjects(sample)
+    plain = pd.DataFrame(textbook.uplift(subjects, prospects), columns=SCORES)
     assert all(best[name].rank().corr(plain[name].rank()) >= 0.5 for name in SCORES[:2])

@@ -45,7 +45,7 @@ class PowerCut(Exception):
 
 
 def part_of(tables: Tables, folder: Path) -> str:
-    """Copy the tables as they were earlier: without the last offers, and with gaps in the others."""
+    """The tables as they were earlier: without the last offers, and with gaps in the others."""
     conditions = {name: "hash(#1) % 4 > 0" for name in STREAM_SCHEMAS}
     conditions["offers"] = "offer_id < (SELECT median(offer_id) FROM offers)"
     for name in [*STREAM_SCHEMAS, "portfolios", "subjects", "criteria", "doc_headers"]:
@@ -56,8 +56,10 @@ def part_of(tables: Tables, folder: Path) -> str:
 
 @pytest.fixture
 def interrupted(spark, tables, tmp_path, tmp_path_factory, monkeypatch):
-    """Run a job on part of its table, and stop it after its second batch is written but not yet
-    noted. Then run it on the whole table, with the same folder."""
+    """Stop a job on part of its table, then run it on the whole table with the same folder.
+
+    The stop comes when the second batch is written but not yet noted.
+    """
 
     def run(job, data_dir: str):
         catch_up, note = StreamJob.catch_up, tmp_path / "checkpoint" / "commits" / "1"
@@ -176,7 +178,9 @@ def test_an_offer_that_would_change_earlier_decisions_is_refused(spark, awkward_
 
 def test_documents_follow_row_ids_and_not_arrival(spark, awkward_dir, tmp_path):
     rows, headers = (read_table(spark, str(awkward_dir), f"doc_{n}") for n in ("arrays", "headers"))
-    job = partial(records.current_documents, headers=headers, key=HEADER, lists=LISTS, arrays=FIELDS)
+    job = partial(
+        records.current_documents, headers=headers, key=HEADER, lists=LISTS, arrays=FIELDS
+    )
     mixed = [rows.where(f"row_id % 2 = {rest}") for rest in (1, 0)]
     result = backfill(mixed, STREAM_SCHEMAS["doc_arrays"], job, str(tmp_path))
     Tables(awkward_dir).assert_states(result, streams_sql.RECEIVED_DOCUMENTS)

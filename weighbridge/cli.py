@@ -10,6 +10,7 @@ import json
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,14 @@ from weighbridge.sources.tables import write_table
 
 Job = Callable[..., DataFrame]
 
+PLANS = (discount, records, trials, uplift, ahp, timeseries, streams)
 
-def jobs() -> dict[str, Job]:
-    """Every job by name: the public functions in ``plans`` that return a DataFrame."""
+
+def jobs(modules: Sequence[ModuleType] = PLANS) -> dict[str, Job]:
+    """Every job by name: the public functions in ``modules`` that return a DataFrame."""
     return {
         name: function
-        for module in (discount, records, trials, uplift, ahp, timeseries, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -37,13 +40,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = PLANS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("weighbridge", description="Decision analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
+        command.set_defaults(function=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="store the result, not just show it")
         for option in _options(job):
@@ -53,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, and show or store its result."""
-    job, given = jobs()[arguments.job], vars(arguments)
+    job, given = arguments.function, vars(arguments)
 
     def value(option: inspect.Parameter):
         if option.annotation is Policy:
@@ -68,8 +72,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = PLANS) -> None:
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("weighbridge").setLevel(logging.INFO)
     with build_session(f"weighbridge {arguments.job}") as spark:

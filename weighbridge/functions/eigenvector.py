@@ -50,7 +50,7 @@ def priorities(log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _complete(residuals: np.ndarray, free: np.ndarray, n: int) -> np.ndarray:
-    """Move the free entries to the eigenvalue's one minimum. Return the sets that didn't get there."""
+    """Move the free entries to the eigenvalue's one minimum. Return the unsettled sets."""
     active = np.flatnonzero(free.any(axis=1))
     for _ in range(_NEWTON_STEPS):
         if not len(active):

@@ -110,7 +110,7 @@ def _search(
                 columns[1].append(ids[shortlist[best]].ravel())
                 columns[2].append(np.take_along_axis(scores, best, 1).ravel())
         rows, ids, scores = (pa.array(np.concatenate(parts)) for parts in columns)
-        return seekers.select(keys).take(rows).append_column("id", ids).append_column("score", scores)
+        return pa.table([*seekers.select(keys).take(rows).columns, ids, scores], schema.names)
 
     (longest,) = contenders.groupBy("cell").count().agg(F.max("count")).first()
     n_blocks = math.ceil((longest or 1) / BLOCK_ROWS.read(vectors.sparkSession))
@@ -127,7 +127,7 @@ def _z_order(width: int) -> Column:
     """The weights' leading bits, interleaved, so that a range of it holds similar weights."""
     n = min(width, _CELL_CRITERIA)
     bits = [
-        f"shiftleft(floor(weights[{i}] * {2 << level}) & 1, {(_BITS_PER_WEIGHT - 1 - level) * n + i})"
+        f"shiftleft(floor(weights[{i}] * {2 ** (_BITS_PER_WEIGHT - level)}) & 1, {level * n + i})"
         for level in range(_BITS_PER_WEIGHT)
         for i in range(n)
     ]

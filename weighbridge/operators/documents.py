@@ -67,7 +67,7 @@ def nest_tables(
     sequence: str = "row_id",
     counts: bool = False,
 ) -> DataFrame:
-    """``nest_documents`` with each list taken from a table of its own, in the order of ``sequence``.
+    """``nest_documents`` with each list from a table of its own, in the order of ``sequence``.
 
     A table's other columns, but for ``key``, are the fields of its records. If they are all arrays,
     they are zipped; otherwise each row is one record. ``sequence`` may differ in type between the

@@ -92,7 +92,7 @@ def impulse_response(
     def path(shocked: str) -> Column:
         size = F.col("order") + 1
         start = [F.array_repeat(F.lit(float(v == shocked)), size).alias(v) for v in VARIABLES]
-        return F.transform(F.sequence(F.lit(0), F.lit(steps)), lambda k: _after(F.struct(*start), k))
+        return F.transform(F.lit(list(range(steps + 1))), lambda k: _after(F.struct(*start), k))
 
     def summed_products(first: str, second: str) -> Column:
         products = F.zip_with(first, second, lambda a, b: a["y"][0] * b["y"][0])
@@ -117,19 +117,19 @@ def impulse_response(
         "x_share": F.when(share < 0, 0.0).when(share > 1, 1.0).otherwise(share),
     }
     has_fit = all_of(F.col(f"{rule}.on_y").isNotNull() for rule in rules)
-    return paths.select(
-        *keys, "step", "model_type", *[F.when(has_fit, v).alias(name) for name, v in figures.items()]
-    )
+    if_fitted = [F.when(has_fit, value).alias(name) for name, value in figures.items()]
+    return paths.select(*keys, "step", "model_type", *if_fitted)
 
 
 def _rules(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
-    """Per modelled series, both equations, the ``order`` they describe and their shocks' moments."""
+    """Per modelled series, both equations, the ``order`` they describe and shock moments."""
     is_vec = F.col("model_type") == ERROR_CORRECTION
 
     def shock(a: str, b: str) -> Column:
         of_vec, of_var = cointegration.RESIDUALS, autoregression.residuals()
         return F.when(is_vec, of_vec(f"d{a}", f"d{b}")).otherwise(of_var(f"d{a}", f"d{b}"))
 
+    shocks = moments.Moments(shock).columns("shock", VARIABLES)
     return (
         chosen_models(blocks, alpha, max_order)
         .where(F.col("model_type").isNotNull())
@@ -139,7 +139,7 @@ def _rules(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
             "model_type",
             F.when(is_vec, 1).otherwise(F.col("diff_order")).alias("order"),
             *[_rule(name, is_vec).alias(f"rule_{name}") for name in VARIABLES],
-            *[v.alias(name) for name, v in moments.Moments(shock).columns("shock", VARIABLES).items()],
+            *[value.alias(name) for name, value in shocks.items()],
         )
     )
 

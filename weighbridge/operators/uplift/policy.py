@@ -11,7 +11,7 @@ from weighbridge.sources.workspace import checkpointed
 
 
 def policy_value(scored: DataFrame, id_column: str, percents: Sequence[int]) -> DataFrame:
-    """Per ``treat_pct``, the ``response_rate``, its ``std_error`` and its ``gain`` over treating none.
+    """Per ``treat_pct``, the ``response_rate``, its ``std_error`` and its ``gain`` over 0%.
 
     Subjects need ``treatment``, ``label``, the uplift columns and a propensity score. The estimate
     is doubly robust: each model's prediction is corrected by the errors that it makes on its own

@@ -73,7 +73,7 @@ def records_documents(
 def records_table_documents(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Nest each ``customer``'s ``orders`` and ``events``, and write one JSON line each to ``output``."""
+    """Nest each customer's orders and events, and write one JSON line each to ``output``."""
     key, event = "c_custkey", ("event_id", "event_type", "props")
     customers = read_table(spark, data_dir, "customer").select(key, "c_name", "c_mktsegment")
     lists = {

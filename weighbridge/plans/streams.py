@@ -1,8 +1,8 @@
 """Backfills of the streaming jobs: each replays a stored table as a stream of deliveries.
 
 A job's inbox, checkpoint and tables lie in ``folder``. Run again on the same folder, it goes on
-where it stopped and takes in the rows that the table has gained. The result is the job's table after
-the last delivery.
+where it stopped and takes in the rows that the table has gained. The result is the job's table
+after the last delivery.
 """
 
 from collections.abc import Callable

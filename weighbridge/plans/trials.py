@@ -42,14 +42,17 @@ def trial_csv_load(
     """
     csv_dir = csv_dir or _restored_files(spark, data_dir)
     output = output or new_folder(spark, "trial")
-    lines = checkpointed(csv_files.read_lines(spark, csv_dir, _header(spark, csv_dir), TRIAL_SCHEMA))
+    header = _header(spark, csv_dir)
+    lines = checkpointed(csv_files.read_lines(spark, csv_dir, header, TRIAL_SCHEMA))
     is_ok = F.col("status") == csv_files.OK
     write_table(lines.where(is_ok).select("file_name", "fields.*"), f"{output}/trial")
     write_table(lines.where(~is_ok).drop("fields"), f"{output}/quarantine")
     return lines.select("file_name", "status", "fields.*")
 
 
-def trial_export_load(spark: SparkSession, data_dir: str, *, report: str | None = None) -> DataFrame:
+def trial_export_load(
+    spark: SparkSession, data_dir: str, *, report: str | None = None
+) -> DataFrame:
     """Turn the ordinary CSV files in ``data_dir`` into the weighted table that models train on.
 
     Every record gets a row and a status, and ``report`` receives the count of each status. The

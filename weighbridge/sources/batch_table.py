@@ -113,7 +113,7 @@ class AppendedTable:
 
 @dataclass(frozen=True)
 class MergedTable(AppendedTable):
-    """A table with one row per key: that of the highest ``version``, by default the newest batch."""
+    """One row per key: that of the highest ``version``, by default the newest batch."""
 
     keys: Sequence[str]
     version: str = BATCH

@@ -1,8 +1,8 @@
 """CSV files: ordinary ones, and damaged ones whose every line gets a status.
 
-Spark's own number parsing accepts spaces, a plus sign, ``NaN`` and more, and its CSV parser fails on
-a very wide line. Damaged files are therefore read as text. Each line is split once, and its fields
-are cast only if they all have exactly the form of their type.
+Spark's own number parsing accepts spaces, a plus sign, ``NaN`` and more, and its CSV parser fails
+on a very wide line. Damaged files are therefore read as text. Each line is split once, and its
+fields are cast only if they all have exactly the form of their type.
 """
 
 import csv
@@ -41,7 +41,8 @@ def read_csv(
     reader = spark.read.options(header=True, escape='"', enforceSchema=False)
     if schema is None:
         inferred = reader.csv(path, inferSchema=True).schema
-        schema = StructType([StructField(f.name, StringType()) if f.name in text else f for f in inferred])
+        fields = [StructField(f.name, StringType()) if f.name in text else f for f in inferred]
+        schema = StructType(fields)
     return reader.csv(path, schema=schema)
 
 
@@ -77,7 +78,7 @@ def read_lines(spark: SparkSession, folder: str, header: str, schema: StructType
     fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
     texts = [f"get(fields, {index})" for index in range(len(schema))]
     status = F.when(F.size("fields") != len(schema), FIELD_COUNT).when(_all_fit(texts, schema), OK)
-    typed = [F.expr(t).try_cast(f.dataType).alias(f.name) for t, f in zip(texts, schema, strict=True)]
+    typed = [F.get("fields", i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)]
     is_ok = F.col("status") == OK
     return (
         lines.where(~line.isin("", header))

@@ -61,9 +61,9 @@ def monthly_spend(offers: DataFrame, folder: str, portfolios: DataFrame) -> Stre
 def first_come(offers: DataFrame, folder: str, portfolios: DataFrame) -> StreamJob:
     """Boost offers in id order until their portfolio has passed both targets.
 
-    Batches must come in id order: an offer below one that its portfolio has already decided on stops
-    the stream. The running totals are kept in a table and not in Spark's per-key state, which would
-    pass all of a large portfolio's offers through one task.
+    Batches must come in id order: an offer below one that its portfolio has already decided on
+    stops the stream. The running totals are kept in a table and not in Spark's per-key state, which
+    would pass all of a large portfolio's offers through one task.
     """
     spark = offers.sparkSession
     decisions = AppendedTable(spark, f"{folder}/table", snapshot_every=None)

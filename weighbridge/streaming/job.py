@@ -93,8 +93,9 @@ def backfill(
 ) -> DataFrame:
     """Put deliveries into an inbox one by one, let the job catch up after each, return its result.
 
-    Every delivery is one batch, and the query restarts from its checkpoint each time. The deliveries
-    follow those of earlier runs. The first takes the place of any that a stop left half written.
+    Every delivery is one batch, and the query restarts from its checkpoint each time. The
+    deliveries follow those of earlier runs. The first takes the place of any that a stop left half
+    written.
     """
     spark = deliveries[0].sparkSession
     inbox = inbox_of(spark, folder)
