@@ -20,7 +20,8 @@ from weighbridge.llm.guess_cost import candidate_pieces, cheapest_split, guess_c
 RANKS = {"password": 1, "summer": 40, "sum": 5, "dragon": 90}
 FORMS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         2,
         6,
     ),
@@ -76,7 +77,7 @@ def test_patterns_are_recognised(value, kinds):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["sum", "mer", "19", "87", "01", "qwe", "r", "aa", "İ"]), max_size=7))
+@given(st.lists(st.sampled_from("sum mer 19 87 01 qwe r aa İ".split()), max_size=7))
 def test_no_split_is_cheaper(parts):
     value = "".join(parts)
     candidates = list(candidate_pieces(value, RANKS))

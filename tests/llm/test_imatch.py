@@ -28,7 +28,7 @@ def as_long(number: int) -> bytes:
 
 def brute_force(rows):
     term_sets = [
-        {chained_hash(term.encode()) for term in regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())}
+        {chained_hash(t.encode()) for t in regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())}
         for _, text in rows
     ]
     frequencies = Counter(term for terms in term_sets for term in terms)
@@ -65,7 +65,8 @@ def test_likeness_falls_as_texts_grow_apart(spark):
         other,
     ]
     docs = documents(spark, enumerate(map(" ".join, variants)))
-    signed = sorted(imatch.signatures(docs, imatch.build_lexicon(documents(spark, CORPUS))).collect())
+    lexicon = imatch.build_lexicon(documents(spark, CORPUS))
+    signed = sorted(imatch.signatures(docs, lexicon).collect())
     pairs = [(signed[0].signatures, row.signatures) for row in signed[1:]]
     table = small_table(spark, pairs, "a array<long>, b array<long>")
     same, close, half, unrelated = table.select(imatch.likeness(F.col("a"), F.col("b"))).collect()

@@ -80,7 +80,7 @@ def test_probabilities_add_up_to_one():
 @pytest.mark.parametrize(("order", "fan_in"), [(2, 100), (3, 3), (5, 100)])
 def test_equals_brute_force(spark, small_blocks, tmp_path, order, fan_in):
     spark.conf.set(language_model.FAN_IN.key, fan_in)
-    known = [*ODD_TEXTS, *[prose(0, 30)] * 30, *(prose(seed, seed) for seed in range(70)), "END end"]
+    known = [*ODD_TEXTS, *[prose(0, 30)] * 30, *(prose(n, n) for n in range(70)), "END end"]
     unseen = [(None, prose(99, 3_000)), (None, "ba ke new ba new new"), (3, "one"), (3, "one")]
     rows = [*enumerate(known), *unseen]
     language_model.train(documents(spark, enumerate(known)), order, folder=str(tmp_path / "a b%"))
@@ -93,7 +93,8 @@ def test_equals_brute_force(spark, small_blocks, tmp_path, order, fan_in):
 
 def test_empty_tables(spark):
     model = language_model.train(documents(spark, []))
-    assert language_model.score(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0)]
+    scored = language_model.score(documents(spark, [(1, "a b")]), model)
+    assert scored.collect() == [(1, 3, 0, 0, 0)]
     assert language_model.score(documents(spark, []), model).collect() == []
 
 

@@ -37,7 +37,7 @@ def brute_force(rows, k):
 
 def test_equals_brute_force_with_ties_and_odd_vectors(spark, small_blocks):
     chance = random.Random(0)
-    dense = [[chance.choice([0, 0, 0.5, -0.25, 0.001, -0.001]) for _ in range(9)] for _ in range(99)]
+    dense = [chance.choices([0, 0, 0.5, -0.25, 0.001, -0.001], k=9) for _ in range(99)]
     odd = [None, [], [0.0] * 9, [1.0], [1.0, None], [math.nan], [-math.inf], [1e9] * 9, [2e9, 1.0]]
     rows = [*enumerate([*dense, *odd, *[dense[0]] * 50], -20), (None, dense[1]), (-20, dense[0])]
     table = vectors(spark, rows)

@@ -76,7 +76,8 @@ def test_subtrees_lose_no_link(spark, as_if_large):
 
 
 def test_components_of_a_chain_and_a_star(spark, as_if_large):
-    links = [*((i, i + 1) for i in range(70)), *((-1, -i) for i in range(2, 40)), (90, 91), (91, 90)]
+    chain, star = [(i, i + 1) for i in range(70)], [(-1, -i) for i in range(2, 40)]
+    links = [*chain, *star, (90, 91), (91, 90)]
     labels = dict(connected_components(small_table(spark, links, "a long, b long")).collect())
     assert groups(labels, labels.items()) == groups({n for link in links for n in link}, links)
     assert len(set(labels.values())) == 3
@@ -85,7 +86,7 @@ def test_components_of_a_chain_and_a_star(spark, as_if_large):
 def test_groups_equal_brute_force(spark, as_if_large):
     rows = corpus()
     docs = with_clashes(documents(spark, rows), ["fingerprint", "component_id", "first"])
-    found = [(i, value % 2**64, first) for i, value, first in simhash.near_duplicates(docs).collect()]
+    found = [(i, v % 2**64, first) for i, v, first in simhash.near_duplicates(docs).collect()]
     expected = list(brute_force(rows))
     assert len({value for _, value, first in expected if first == len(ODD_TEXTS)}) > 1
     assert_same_rows(found, expected)

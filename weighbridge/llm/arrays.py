@@ -38,7 +38,7 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
-    """The order of rows of integers from 0 to 2**36, packing as many columns as fit into one key."""
+    """Order rows of integers from 0 to 2**36, packing as many columns as fit into one key."""
     keys, used = np.zeros(len(columns[0]), np.int64), 0
     for column in columns:
         width = int(column.max(initial=0)).bit_length()

@@ -212,7 +212,8 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Do ``encode`` and ``decode`` in one pass, adding ``token_bytes`` and ``decoded``.
 
-    ``token_bytes`` holds the ids as little-endian 32-bit integers, as a token file for training does.
+    ``token_bytes`` holds the ids as little-endian 32-bit integers, as a token file for training
+    does.
     """
     load = _shared(docs.sparkSession, tokenizer)
 

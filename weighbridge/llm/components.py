@@ -20,9 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of the links ``(a, b)`` a ``label``: some node of its component."""
     links, steps = checkpointed(links.select("a", "b")), []
     while links.count() > BLOCK_ROWS.read(links.sparkSession):
-        ends = [F.struct(F.xxhash64(F.lit(len(steps)), end), F.col(end).alias("id")) for end in "ab"]
-        offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("to"))
-        names = checkpointed(offers.groupBy("node").agg(F.min("to")["id"].alias("label")))
+        a, b = (f"struct(xxhash64({len(steps)}, {end}) AS hash, {end} AS id)" for end in "ab")
+        offers = links.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS name")
+        names = checkpointed(offers.groupBy("node").agg(F.min("name")["id"].alias("label")))
         links = links.withColumn("link", F.xxhash64("a", "b"))
         links = _renamed(_renamed(links, "a", names, "link"), "b", names, "link").where("a <> b")
         links = checkpointed(links.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())

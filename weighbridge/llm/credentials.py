@@ -3,9 +3,9 @@
 Three kinds are known by their form: ``assign``, a value of six or more characters assigned to a
 name such as "password"; ``access``, a cloud access key id; and ``hex``, 24 or more hex digits.
 
-The fourth kind, ``password``, is any value in a wider credential context: a quoted phrase, a command
-line, a URL or a sentence. Most such values are placeholders or ordinary words, so one counts only
-if it would be hard to guess. Spans are in code points, with the end exclusive.
+The fourth kind, ``password``, is any value in a wider credential context: a quoted phrase, a
+command line, a URL or a sentence. Most such values are placeholders or ordinary words, so one
+counts only if it would be hard to guess. Spans are in code points, with the end exclusive.
 """
 
 import re
@@ -44,12 +44,16 @@ _FORMS = {
 }
 _PLACEHOLDER = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|\[.*\]|%.*%")
 _SPANS = "array<struct<kind: string, start: long, end: long, guess_cost: double>>"
-_SPAN_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_cost": pa.float64()}
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_cost": pa.float64()}
+)
 
 Span = tuple[str, int, int, float | None]
 
 
-def with_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = MIN_COST) -> DataFrame:
+def with_secrets(
+    docs: DataFrame, words: Sequence[str] = (), min_cost: float = MIN_COST
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``guess_cost`` of each, by start.
 
     ``words`` are further words that an attacker would try, most frequent first. A ``password`` must
@@ -63,7 +67,7 @@ def with_secrets(docs: DataFrame, words: Sequence[str] = (), min_cost: float = M
 
 
 def redact(docs: DataFrame, words: Sequence[str] = (), min_cost: float = MIN_COST) -> DataFrame:
-    """Replace what ``with_secrets`` finds by ``MASK``, once where spans overlap. Null stays null."""
+    """Replace what ``with_secrets`` finds by ``MASK``, once for overlaps. Null stays null."""
     scanner = _Scanner(words, min_cost)
     text = F.make_valid_utf8("text")
     return docs.withColumn("text", map_texts(lambda: scanner.redacted, "string", text))
@@ -94,7 +98,7 @@ class _Scanner:
     def spans(self, texts: pa.Array) -> pa.Array:
         found = self._scan(texts)
         lists = [found.get(row, []) for row in range(len(texts))]
-        return pa.array(lists, pa.list_(pa.struct(_SPAN_FIELDS)))
+        return pa.array(lists, pa.list_(_SPAN))
 
     def redacted(self, texts: pa.Array) -> pa.Array:
         has_secrets, masked = np.zeros(len(texts), bool), []

@@ -34,7 +34,9 @@ _KEY_POSITIONS = [
 _NEIGHBOURS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 
 # Characters that stand in for letters.
-_PLAIN_LETTERS = str.maketrans(f"@4310$57{string.ascii_uppercase}", f"aaeiosst{string.ascii_lowercase}")
+_PLAIN_LETTERS = str.maketrans(
+    f"@4310$57{string.ascii_uppercase}", f"aaeiosst{string.ascii_lowercase}"
+)
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 _DATE_ORDERS = ((_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEAR), (_YEAR, _MONTH, _DAY))

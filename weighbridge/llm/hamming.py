@@ -75,9 +75,8 @@ def near_pairs(
         yield ends[:, (distances > 0) & (distances <= max_distance)]
 
         a_start, a_end, b_start, b_end, errors = pairs[:, ~are_single]
-        a_ones, b_ones = (
-            np.searchsorted(leaves, (leaves[start] >> bit | 1) << bit) for start in (a_start, b_start)
-        )
+        prefixes = leaves[[a_start, b_start]] >> bit
+        a_ones, b_ones = np.searchsorted(leaves, (prefixes | 1) << bit)
         children = np.hstack(
             [
                 [a_start, a_ones, b_start, b_ones, errors],

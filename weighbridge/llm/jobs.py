@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from weighbridge.llm import (
     bpe,
     credentials,
+    imatch,
     language_model,
     packing,
     quality,
@@ -144,6 +145,14 @@ def simhash_groups(
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def imatch_signatures(
+    spark: SparkSession, data_dir: str, *, min_idf: float = 3.0, max_idf: float = 9.0
+) -> DataFrame:
+    """Give every document its I-Match signatures, under a lexicon of the whole corpus."""
+    docs = _texts(spark, data_dir)
+    return imatch.signatures(docs, imatch.build_lexicon(docs, min_idf, max_idf))
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of ``doc_id`` puts a document into this one of several folds."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

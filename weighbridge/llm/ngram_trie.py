@@ -60,10 +60,10 @@ class Trie:
         file_system, location = _locate(path)
         with file_system.open_input_file(location) as file:
             parts = _parts(file.read_buffer())
-        self.levels = [
-            (EliasFano.read(*islice(parts, 4)), EliasFano.read(*islice(parts, 4)), *islice(parts, 2))
-            for _ in range(order)
-        ]
+        self.levels = []
+        for _ in range(order):
+            pointers, successors = (EliasFano.read(*islice(parts, 4)) for _ in range(2))
+            self.levels.append((pointers, successors, *islice(parts, 2)))
 
     def codes(self, grams: np.ndarray) -> np.ndarray:
         """Rows of codes for the n-grams' prefixes: probability and back-off of 2 words, of 3, ...

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weighbridge.functions.columns import named
 from weighbridge.llm.ordering import with_slot
 from weighbridge.llm.texts import whole_text, word_array
 from weighbridge.sources.tables import write_table
@@ -73,13 +72,14 @@ def batch_by_length(
         first_batches.append(first_batches[-1] - (-size // (token_budget // limit)))
 
     padded = F.array_min(F.filter(F.lit(limits), lambda limit: limit >= length))
-    placed = with_slot(stored.withColumn("padded_length", padded), "padded_length", keys, "batch_id")
+    in_buckets = stored.withColumn("padded_length", padded)
+    placed = with_slot(in_buckets, "padded_length", keys, "batch_id")
     first_batch = F.map_from_arrays(F.lit(limits), F.lit(first_batches[:-1]))
     capacity = f"({token_budget} DIV padded_length)"
     return placed.withColumns(
         {
             "batch_id": first_batch[F.col("padded_length")] + F.expr(f"batch_id DIV {capacity}"),
-            "batch_slot": (named("batch_id") % F.expr(capacity)).cast("int"),
+            "batch_slot": (F.col("batch_id") % F.expr(capacity)).cast("int"),
         }
     )
 

@@ -1,9 +1,9 @@
 """Score the quality of a text by which of two zstandard dictionaries compresses it better.
 
-One dictionary is built from good texts and one from bad. A logistic curve, fitted on texts that they
-haven't seen, turns the difference of the two compressed sizes per byte into a probability. Neither
-dictionary helps a text that mostly repeats itself, so the curve also sees by how much a text
-compresses better than good ones do.
+One dictionary is built from good texts and one from bad. A logistic curve, fitted on texts that
+they haven't seen, turns the difference of the two compressed sizes per byte into a probability.
+Neither dictionary helps a text that mostly repeats itself, so the curve also sees by how much a
+text compresses better than good ones do.
 """
 
 import logging
@@ -54,7 +54,7 @@ def train(
     max_rows: int = 4_000,
     max_bytes: int = 16 << 20,
 ) -> QualityModel:
-    """Learn from the documents whose ``doc_id`` has the ``label`` 1 (good) or 0 (bad) in ``labels``.
+    """Learn from the documents whose ``label`` in ``labels`` is 1 (good) or 0 (bad).
 
     The model is fitted on a random sample of whole, different texts: for each label at most
     ``max_rows`` of them, with at most ``max_bytes`` together. Cross-validation within it calibrates
@@ -106,8 +106,8 @@ def _score(model: QualityModel) -> Column:
 def _sample(
     keyed: DataFrame, catalogue: DataFrame, max_rows: int, max_bytes: int
 ) -> list[list[bytes]]:
-    """The bad and the good texts with the least hashes. Their sizes are checked before they move."""
-    bad, good = (catalogue.where(F.col("label") == x).orderBy("key").limit(max_rows) for x in (0, 1))
+    """The bad and the good texts with the least hashes. Sizes are checked before texts move."""
+    bad, good = (catalogue.where(f"label = {x}").orderBy("key").limit(max_rows) for x in (0, 1))
     chosen, room = ([], []), [max_bytes, max_bytes]
     for label, key, size, doc_id in sorted(bad.union(good).collect()):
         if size <= room[int(label)]:

@@ -43,11 +43,11 @@ def quantised(vector: Column, scale: int = 256) -> Column:
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both tables have an integer ``vec_id`` and a sparse ``vector``: an array of structs of an integer
-    ``term`` and ``weight``. Other columns are ignored. A query never finds its own id, and ties go
-    to the smaller id. Candidates that share no term with it score 0, as does an empty vector. Rows
-    with a null id or vector, and entries with a null, take no part. Of rows that share an id, the
-    one with the least vector counts. A score beyond 64 bits is clamped.
+    Both tables have an integer ``vec_id`` and a sparse ``vector``: an array of structs of an
+    integer ``term`` and ``weight``. Other columns are ignored. A query never finds its own id, and
+    ties go to the smaller id. Candidates that share no term with it score 0, as does an empty
+    vector. Rows with a null id or vector, and entries with a null, take no part. Of rows that share
+    an id, the one with the least vector counts. A score beyond 64 bits is clamped.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -74,8 +74,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     entries = F.filter("vector", lambda e: e["term"].isNotNull() & e["weight"].isNotNull())
     flat = F.struct(*[entries[name].cast("array<long>").alias(name) for name in ("term", "weight")])
     present = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
-    least = present.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(flat).alias("v"))
-    return checkpointed(least.select("vec_id", "v.*"))
+    least = present.groupBy("vec_id").agg(F.min(flat).alias("vector"))
+    return checkpointed(least.select(F.col("vec_id").cast("long"), "vector.*"))
 
 
 def _count_blocks(rows: DataFrame, wanted: int) -> int:

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weighbridge.llm.ordering import with_slot
-from weighbridge.sources.tables import write_table
 
 LEVELS = ("region", "rack", "shard")
 
@@ -79,8 +78,10 @@ def assign_shards(docs: DataFrame, shards: Sequence[Shard]) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, shards: Sequence[Shard], path: str) -> DataFrame:
-    """Store the result of ``assign_shards`` with a folder per region, rack and shard."""
-    return write_table(assign_shards(docs, shards).sortWithinPartitions(*LEVELS, "slot"), path, LEVELS)
+    """Store ``assign_shards`` at a new ``path``, with a folder per region, rack and shard."""
+    in_order = assign_shards(docs, shards).sortWithinPartitions(*LEVELS, "slot")
+    in_order.write.partitionBy(*LEVELS).parquet(path)
+    return docs.sparkSession.read.schema(in_order.schema).parquet(path)
 
 
 def _children(shards: Sequence[Shard], levels: Sequence[str], path: str) -> list | dict:

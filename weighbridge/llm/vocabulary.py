@@ -69,8 +69,10 @@ def build(counts: DataFrame) -> DataFrame:
     return counts.groupBy("receiver").applyInArrow(_add_up, f"{PARCELS}, n_tokens long")
 
 
-def look_up(counts: DataFrame, vocabulary: DataFrame, n_shards: int, n_copies: int = 1) -> DataFrame:
-    """Parcels back to the blocks with the id, corpus count and back-off code of each of their words.
+def look_up(
+    counts: DataFrame, vocabulary: DataFrame, n_shards: int, n_copies: int = 1
+) -> DataFrame:
+    """Parcels back to the blocks with the id, corpus count and back-off code of each word.
 
     An unknown word has the id ``NO_WORD``. Each shard answers in ``n_copies`` tasks.
     """
