@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_same_rows
 from weighbridge.llm import credentials, jobs
-from weighbridge.llm.guess_cost import candidate_pieces, cheapest_split, guess_cost
+from weighbridge.llm.guess_cost import Piece, brute_force_cost, cheapest_split, guess_cost, patterns
 
 RANKS = {"password": 1, "summer": 40, "sum": 5, "dragon": 90}
 FORMS = {
@@ -80,7 +80,8 @@ def test_patterns_are_recognised(value, kinds):
 @given(st.lists(st.sampled_from("sum mer 19 87 01 qwe r aa İ".split()), max_size=7))
 def test_no_split_is_cheaper(parts):
     value = "".join(parts)
-    candidates = list(candidate_pieces(value, RANKS))
+    singles = [Piece("brute_force", i, i + 1, brute_force_cost(c)) for i, c in enumerate(value)]
+    candidates = [*singles, *patterns(value, RANKS)]
 
     @cache
     def all_costs(start):

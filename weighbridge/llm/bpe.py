@@ -9,7 +9,7 @@ keys. Nothing is shuffled, and the only broadcast is the vocabulary.
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -201,12 +201,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids") -> Dat
     names no decoder, the tokens' names are joined by spaces.
     """
     load = _shared(rows.sparkSession, tokenizer)
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(load().decode, batches)
-
-    return rows.withColumn("decoded", decoded(named(ids)))
+    return rows.withColumn("decoded", map_texts(lambda: load().decode, "string", named(ids)))
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

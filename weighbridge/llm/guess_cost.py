@@ -6,6 +6,7 @@ Costs are base-10 logarithms of guesses, so the costs of the pieces add up.
 import math
 import re
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import groupby, pairwise
@@ -73,39 +74,41 @@ def guess_cost(value: str, ranks: Mapping[str, int]) -> float:
 def cheapest_split(value: str, ranks: Mapping[str, int]) -> list[Piece]:
     """The pieces that cover ``value`` at the least cost, by dynamic programming over prefixes."""
     ending_at = defaultdict(list)
-    for piece in candidate_pieces(value, ranks):
+    for piece in patterns(value, ranks):
         ending_at[piece.end].append(piece)
-    costs, last_pieces = [0.0], [None]
-    for end in range(1, len(value) + 1):
-        best = min(ending_at[end], key=lambda piece: costs[piece.start] + piece.cost)
-        costs.append(costs[best.start] + best.cost)
-        last_pieces.append(best)
+    # A prefix ends in brute force unless a pattern is cheaper.
+    costs, last_pattern = array("d", [0]), {}
+    for end, character in enumerate(value, 1):
+        costs.append(costs[-1] + brute_force_cost(character))
+        for piece in ending_at.get(end, ()):
+            if costs[piece.start] + piece.cost < costs[end]:
+                costs[end], last_pattern[end] = costs[piece.start] + piece.cost, piece
 
     pieces, end = [], len(value)
     while end:
-        piece = last_pieces[end]
-        if pieces and piece.kind == pieces[-1].kind == "brute_force":
-            following = pieces.pop()
-            piece = piece._replace(end=following.end, cost=piece.cost + following.cost)
-        pieces.append(piece)
-        end = piece.start
+        start = next((place for place in range(end, 0, -1) if place in last_pattern), 0)
+        by_force = Piece("brute_force", start, end, costs[end] - costs[start])
+        pieces.append(last_pattern.get(end, by_force))
+        end = pieces[-1].start
     return pieces[::-1]
 
 
-def candidate_pieces(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
-    """Every pattern in ``value``, and every single character as a brute-force piece."""
-    patterns = {
+def brute_force_cost(character: str) -> float:
+    """The cost of trying all digits, all small letters, or all other printable characters."""
+    return math.log10(10 if character.isdigit() else 26 if character.islower() else 59)
+
+
+def patterns(value: str, ranks: Mapping[str, int]) -> Iterator[Piece]:
+    """Every word, date, repeat and keyboard walk in ``value``."""
+    finders = {
         "word": _words(value, ranks),
         "date": _dates(value),
         "repeat": _repeats(value, ranks),
         "walk": _walks(value),
     }
-    for kind, matches in patterns.items():
+    for kind, matches in finders.items():
         for start, end, cost in matches:
             yield Piece(kind, start, end, cost + _PATTERN_COST)
-    for start, character in enumerate(value):
-        choices = 10 if character.isdigit() else 26 if character.islower() else 59
-        yield Piece("brute_force", start, start + 1, math.log10(choices))
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[tuple[int, int, float]]:

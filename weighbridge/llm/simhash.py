@@ -41,8 +41,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) ->
     """
     rows = checkpointed(with_fingerprint(docs, shingle).select("doc_id", "fingerprint"))
     firsts = _first_of_component(rows, "doc_id", max_distance)
-    joined = lookup(rows, firsts, ["fingerprint"], "doc_id")
-    return joined.select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    joined = lookup(rows, firsts.where("has_company"), ["fingerprint"], "doc_id", "left")
+    return joined.selectExpr("doc_id", "fingerprint", "coalesce(first, doc_id) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
@@ -58,13 +58,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
 
 
 def _first_of_component(rows: DataFrame, order: str, max_distance: int) -> DataFrame:
-    """For each different ``fingerprint``, the least ``order`` in its component as ``first``."""
-    distinct = checkpointed(rows.groupBy("fingerprint").agg(F.min(order).alias("own")))
+    """Per ``fingerprint``, its component's least ``order``, and whether that has several rows."""
+    distinct = rows.groupBy("fingerprint").agg(F.min(order).alias("own"), F.count("*").alias("n"))
+    distinct = checkpointed(distinct)
     labels = connected_components(near_links(distinct, max_distance)).toDF("fingerprint", "label")
     least = distinct.join(labels, "fingerprint").groupBy("label").agg(F.min("own").alias("least"))
     linked = lookup(labels, checkpointed(least), ["label"], "fingerprint")
-    first = F.coalesce("least", "own").alias("first")
-    return checkpointed(distinct.join(linked, "fingerprint", "left").select("fingerprint", first))
+    return checkpointed(
+        distinct.join(linked, "fingerprint", "left").selectExpr(
+            "fingerprint", "coalesce(least, own) first", "n > 1 OR label IS NOT NULL has_company"
+        )
+    )
 
 
 def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:

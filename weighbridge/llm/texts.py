@@ -46,8 +46,12 @@ def slices(batches: Iterable[pa.Array], size: int = BLOCK_BYTES.default) -> Iter
 
 
 def slice_bounds(texts: pa.Array, size: int) -> list[int]:
-    """Where ``slices`` cuts one batch."""
-    offsets = arrays.bounds_of(arrays.numbers(pc.binary_length(texts).fill_null(0)))
+    """Where ``slices`` cuts one batch of texts, which may be lists of token ids."""
+    if pa.types.is_list(texts.type):
+        sizes = 4 * arrays.numbers(pc.list_value_length(texts).fill_null(0))
+    else:
+        sizes = arrays.numbers(pc.binary_length(texts).fill_null(0))
+    offsets = arrays.bounds_of(sizes)
     return arrays.run_bounds(offsets[:-1] // size).tolist()
 
 
