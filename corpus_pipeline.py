@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from weighbridge.functions.columns import named
 from weighbridge.llm import credentials, packing, quality, simhash, substrings
 from weighbridge.llm.jobs import in_fold
-from weighbridge.sources.tables import read_table, write_table
+from weighbridge.sources.tables import read_table
 from weighbridge.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -60,11 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result under ``output``."""
+    """Apply the stages to the folder's ``documents``, storing results in the new ``output``."""
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+        docs = spark.read.parquet(f"{output}/{name}")
         log.info("%s left %d rows", name, docs.count())
     return docs
 
