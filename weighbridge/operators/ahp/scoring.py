@@ -15,7 +15,8 @@ from weighbridge.functions.columns import (
     with_count_below,
 )
 from weighbridge.operators.lookup import lookup
-from weighbridge.operators.running import with_rank
+from weighbridge.operators.ranges import split_ranges
+from weighbridge.operators.running import highest, row_count, with_rank, with_running
 from weighbridge.sources.tables import small_table
 from weighbridge.sources.workspace import checkpointed
 
@@ -43,6 +44,14 @@ def rank(scored: DataFrame, id_column: str, within: Sequence[str] = ()) -> DataF
     return with_rank(scored, within, [-F.col("score"), id_column])
 
 
+def rank_and_rescale(scored: DataFrame, id_column: str) -> DataFrame:
+    """Add ``rank`` and, as in ``log_relative_to_best``, ``rescaled_score``, in the same passes."""
+    ranges = split_ranges(scored, [], [-F.col("score"), id_column])
+    measures = {"rescaled_score": highest(F.col("score")), "rank": row_count()}
+    rescaled = F.try_divide(F.log("score"), F.log("rescaled_score"))
+    return with_running(scored, ranges, measures).withColumn("rescaled_score", rescaled)
+
+
 def relative_to_best(scored: DataFrame, names: Sequence[str]) -> dict[str, Column]:
     """Each column as a fraction of its highest value."""
     return {name: F.try_divide(named(name), best) for name, best in _best(scored, names).items()}

@@ -38,13 +38,9 @@ def ahp_ranking(
     write_table(sets.coalesce(1), report or new_folder(spark, "criterion-weights"))
 
     scored = scoring.score(_bids(spark, data_dir).select(BID, *leaf_weights), leaf_weights)
-    return scoring.rank(scored, BID).select(
-        BID,
-        *_suffixed({name: F.col(name) for name in leaf_weights}, "part"),
-        "score",
-        scoring.log_relative_to_best(scored, ["score"])["score"].alias("rescaled_score"),
-        "rank",
-    )
+    parts = _suffixed({name: F.col(name) for name in leaf_weights}, "part")
+    ranked = scoring.rank_and_rescale(scored, BID)
+    return ranked.select(BID, *parts, "score", "rescaled_score", "rank")
 
 
 def ahp_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,19 @@ from weighbridge.sources.workspace import checkpointed
 
 
 def cut_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Split ``rows`` into ``count`` equal spans of ``arrival``, a never-null number or time."""
+    """Split ``rows`` into ``count`` equal spans of ``arrival``, a never-null number or time.
+
+    An empty table is one empty delivery.
+    """
     if count < 1:
         raise ValueError("There must be at least one delivery.")
     place = F.col(arrival)
     if dict(rows.dtypes)[arrival].startswith(("timestamp", "date")):
         origin = F.lit("1970-01-01").cast("timestamp_ntz")
         place = F.timestamp_diff("MICROSECOND", origin, place.cast("timestamp_ntz"))
-    first, last = (value or 0 for value in rows.agg(F.min(place), F.max(place)).first())
+    first, last = rows.agg(F.min(place), F.max(place)).first()
+    if first is None:
+        return [rows]
     edges = [first + (last + 1 - first) * index // count for index in range(count + 1)]
     return [rows.where((place >= start) & (place < end)) for start, end in pairwise(edges)]
 
