@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from weighbridge.session import BLOCK_ROWS, BROADCAST_ROWS, MIN_RANGE_ROWS
+from weighbridge.session import BLOCK_ROWS, BROADCAST_ROWS, MIN_RANGE_ROWS, STORE_BUCKETS
 
 
 class Tables:
@@ -37,7 +37,7 @@ class Tables:
 @contextmanager
 def tiny_limits(spark: SparkSession) -> Iterator[None]:
     """Cut groups and blocks after a few rows, and never broadcast a lookup."""
-    limits = {MIN_RANGE_ROWS: 12, BLOCK_ROWS: 24, BROADCAST_ROWS: 0}
+    limits = {MIN_RANGE_ROWS: 12, BLOCK_ROWS: 24, BROADCAST_ROWS: 0, STORE_BUCKETS: 3}
     for setting, value in limits.items():
         spark.conf.set(setting.key, value)
     try:
