@@ -43,6 +43,15 @@ def test_a_file_with_its_columns_in_another_order_is_refused(spark, tmp_path):
         csv_files.header_line(spark, str(tmp_path))
 
 
+def test_the_header_is_found_in_a_file_that_many_tasks_read(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("\n".join(["id,size", *map(str, range(500))]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    try:
+        assert csv_files.header_line(spark, str(tmp_path)) == "id,size"
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_clean_files_are_read_with_inferred_or_declared_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,size\n1,2.5\n2,\n")
     inferred = csv_files.read_csv(spark, str(tmp_path))
