@@ -40,7 +40,7 @@ def pack(
     """Make one parcel per receiver from records that are sorted by receiver."""
     bounds = arrays.run_bounds(receivers)
     compressor = zstandard.ZstdCompressor(level=1)
-    matrix = np.array(columns, "<i8", order="C")
+    matrix = np.array(columns, np.int64, order="C")
     texts = [] if words is None else arrays.join_runs(words, bounds).to_pylist()
     return pa.table(
         {
@@ -63,8 +63,8 @@ def unpack(parcels: pa.Table | pa.RecordBatch, n_columns: int) -> Received:
     parcels = parcels.sort_by("sender")
     sizes = arrays.numbers(parcels["size"])
     decompressor = zstandard.ZstdDecompressor()
-    blobs = parcels["numbers"].drop_null().to_pylist()
-    matrices = [_decompress(blob, n_columns, decompressor) for blob in blobs]
+    blobs = zip(parcels["numbers"].to_pylist(), sizes.tolist(), strict=True)
+    matrices = [_decompress(blob, (n_columns, size), decompressor) for blob, size in blobs if size]
     texts = map(decompressor.decompress, parcels["words"].drop_null().to_pylist())
     return Received(
         senders=np.repeat(arrays.numbers(parcels["sender"]), sizes),
@@ -82,25 +82,38 @@ def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 
 def _compress(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Compress rows of 64-bit integers by byte planes, leaving out high planes that are zero."""
-    widths = [(int(top).bit_length() + 7) // 8 or 1 for top in matrix.view("<u8").max(1, initial=0)]
-    stream = compressor.compressobj(sum(widths) * matrix.shape[1])
-    parts = [bytes(widths)]
-    for row, width in zip(matrix, widths, strict=True):
-        for plane in range(width):
-            parts.append(stream.compress(row.view(np.uint8)[plane::8].copy()))
-            if len(row) >= _OWN_TABLE_BYTES:
-                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    """Write integers seven bits at a time, lowest first, with each row's n-th bytes side by side.
+
+    A byte's top bit says that its number goes on. A row that ascends is written as its gaps.
+    """
+    ascends = (matrix[:, 1:] >= matrix[:, :-1]).all(axis=1)
+    planes = []
+    for row, as_gaps in zip(matrix, ascends, strict=True):
+        rest = (np.diff(row, prepend=0) if as_gaps else row).view(np.uint64)
+        while len(rest):
+            goes_on = rest > 127
+            planes.append(rest.astype(np.uint8) | goes_on.view(np.uint8) << 7)
+            rest = rest.compress(goes_on) >> 7
+    stream, parts = compressor.compressobj(sum(map(len, planes))), [ascends.tobytes()]
+    for plane in planes:
+        parts.append(stream.compress(plane))
+        if len(plane) >= _OWN_TABLE_BYTES:
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
-def _decompress(blob: bytes, n_rows: int, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
-    widths = blob[:n_rows]
+def _decompress(
+    blob: bytes, shape: tuple[int, int], decompressor: zstandard.ZstdDecompressor
+) -> np.ndarray:
+    matrix, (n_rows, size) = np.empty(shape, np.int64), shape
     data = np.frombuffer(decompressor.decompress(blob[n_rows:]), np.uint8)
-    size = len(data) // sum(widths)
-    planes = iter(data.reshape(sum(widths), size))
-    matrix = np.zeros((n_rows, size), "<i8")
-    for row, width in zip(matrix, widths, strict=True):
-        for plane in range(width):
-            row.view(np.uint8)[plane::8] = next(planes)
+    for row, as_gaps in zip(matrix, blob[:n_rows], strict=True):
+        row[:], unfinished, shift = data[:size] & 127, np.flatnonzero(data[:size] > 127), 7
+        data = data[size:]
+        while len(unfinished):
+            plane, data = data[: len(unfinished)], data[len(unfinished) :]
+            row[unfinished] |= (plane & 127).astype(np.int64) << shift
+            unfinished, shift = unfinished.compress(plane > 127), shift + 7
+        if as_gaps:
+            np.cumsum(row, out=row)
     return matrix
