@@ -132,13 +132,17 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     blocks = vocabulary.token_blocks(docs, n_blocks)
     words = spark.read.parquet(f"{model.folder}/words")
     word_counts = vocabulary.word_counts(blocks, model.n_word_shards)
+    # Both kinds of facts are partitioned alike, so their union needs no shuffle of its own.
+    to_blocks = int(spark.conf.get("spark.sql.shuffle.partitions")), "receiver"
     word_facts = vocabulary.look_up(word_counts, words, model.n_word_shards, n_copies)
+    word_facts = word_facts.repartition(*to_blocks)
     gram_facts = (
         blocks.cogroup(word_facts.groupBy("receiver"))
         .applyInArrow(partial(_ask_about_grams, model=model), PARCELS)
         .withColumn("copy", F.col("sender") % n_copies)
         .groupBy("receiver", "copy")
         .applyInArrow(answer, PARCELS)
+        .repartition(*to_blocks)
     )
     facts = word_facts.withColumn("of_words", F.lit(True)).union(
         gram_facts.withColumn("of_words", F.lit(False))
