@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from weighbridge.llm.language_model import FAN_IN
+from weighbridge.llm.parcels import FAN_IN
 from weighbridge.llm.search import BLOCK_POSTINGS
 from weighbridge.llm.texts import BLOCK_BYTES
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, physical_plan
-from weighbridge.llm import imatch
+from weighbridge import cli
+from weighbridge.llm import imatch, jobs
 from weighbridge.sources.tables import small_table
 
 CORPUS = [(number, prose(number, 150)) for number in range(200)]
@@ -81,3 +82,14 @@ def test_as_text_keeps_the_places_of_empty_subsets(spark):
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert imatch.signatures(docs, imatch.build_lexicon(docs)).collect() == []
+
+
+def test_job_runs_from_the_command_line_and_finds_the_copies(spark, sample, tmp_path):
+    argv = ["imatch_signatures", sample.path, "--max-idf", "6", "--save", f"{tmp_path}/out"]
+    cli.run(spark, cli.build_parser([jobs]).parse_args(argv))
+    rows = sample.frame(
+        f"SELECT text, signatures[1] AS own FROM '{tmp_path}/out/*.parquet' NATURAL JOIN documents"
+    )
+    assert len(rows) == len(sample.frame("FROM documents"))
+    assert 0.9 * rows.text.nunique() < rows.own.nunique() <= len(rows.drop_duplicates())
+    assert len(rows.drop_duplicates()) == rows.text.nunique()

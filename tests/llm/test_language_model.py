@@ -13,6 +13,7 @@ from tests.support import assert_same_rows
 from weighbridge.llm import elias_fano, jobs, language_model
 from weighbridge.llm.language_model import LanguageModel
 from weighbridge.llm.ngram_trie import PROBABILITIES, quantise
+from weighbridge.llm.parcels import FAN_IN
 
 DISCOUNT = 0.9
 
@@ -79,7 +80,7 @@ def test_probabilities_add_up_to_one():
 
 @pytest.mark.parametrize(("order", "fan_in"), [(2, 100), (3, 3), (5, 100)])
 def test_equals_brute_force(spark, small_blocks, tmp_path, order, fan_in):
-    spark.conf.set(language_model.FAN_IN.key, fan_in)
+    spark.conf.set(FAN_IN.key, fan_in)
     known = [*ODD_TEXTS, *[prose(0, 30)] * 30, *(prose(n, n) for n in range(70)), "END end"]
     unseen = [(None, prose(99, 3_000)), (None, "ba ke new ba new new"), (3, "one"), (3, "one")]
     rows = [*enumerate(known), *unseen]

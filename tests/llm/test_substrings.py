@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import assert_same_rows
 from weighbridge.llm import jobs
+from weighbridge.llm.parcels import FAN_IN
 from weighbridge.llm.substrings import count_min, remove_repeats
 
 
@@ -38,8 +39,9 @@ def corpus():
     return [*enumerate(texts), *twice, (None, passage), (None, prose(201, 20)), (7, passage)]
 
 
-@pytest.mark.parametrize("window", [2, 13])
-def test_equals_brute_force(spark, small_blocks, window):
+@pytest.mark.parametrize(("window", "fan_in"), [(2, 100), (13, 100), (13, 3)])
+def test_equals_brute_force(spark, small_blocks, window, fan_in):
+    spark.conf.set(FAN_IN.key, fan_in)
     rows = corpus()
     cut = remove_repeats(documents(spark, rows), window).collect()
     found = [(r.doc_id, r.n_words, r.n_removed, words_of(r.text)) for r in cut]

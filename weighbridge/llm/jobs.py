@@ -1,7 +1,7 @@
-"""Jobs that run one operator over a folder's whole table, and report a short row per input row.
+"""Jobs that run one operator over a folder's whole table.
 
-Long results, such as texts and token ids, appear as SHA-256 digests, so that two runs can be
-compared without storing either.
+Some report long results, such as texts and token ids, as SHA-256 digests, so that two runs can be
+compared without storing either. The operators return those results themselves.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -3,7 +3,8 @@
 The model interpolates all orders by absolute discounting, down to unigram counts with one half
 added. Nothing is pruned, so it grows with the corpus. It is stored as many tries, each with the
 n-grams whose first two words hash to it. Texts go to the model, not the model to the texts: a block
-asks once about each of its different n-grams, and one walk down a trie answers for all its prefixes.
+asks once about each of its different n-grams, and one walk down a trie answers for all its
+prefixes.
 """
 
 import math
@@ -20,16 +21,12 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm import arrays, ngram_trie, vocabulary
 from weighbridge.llm.ngram_trie import NO_WORD, PROBABILITIES, Trie
-from weighbridge.llm.parcels import PARCELS, in_portions, pack, unpack
+from weighbridge.llm.parcels import FAN_IN, PARCELS, in_portions, merge_in_steps, pack, unpack
 from weighbridge.llm.texts import count_blocks
 from weighbridge.llm.vocabulary import TokenBlock
-from weighbridge.session import Setting
 from weighbridge.sources.tables import small_table
 from weighbridge.sources.workspace import new_folder, qualified
 
-# The most blocks whose n-grams meet in one task. This splits the shard of a frequent word pair.
-FAN_IN = Setting("spark.weighbridge.llm.fanIn", 1_024)
-
 _BLOCKS_PER_TRIE = 2
 _BLOCKS_PER_WORD_SHARD = 4
 _GRAMS_AT_ONCE = 1 << 19
@@ -41,7 +38,7 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model: its folder, its shape, and the tokens and different words that it has seen."""
+    """A stored model: its folder, its shape, and how many tokens and different words it saw."""
 
     folder: str
     order: int
@@ -79,30 +76,31 @@ def train(
     )
 
     def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        totals = _add_up(batches, order)
-        yield from pack(key[1].as_py(), np.full(totals.shape[1], key[0].as_py()), totals).to_batches()
+        (number, salt), totals = [part.as_py() for part in key], _add_up(batches, order)
+        yield from pack(salt, np.full(totals.shape[1], number), totals).to_batches()
 
     def build_trie(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         number, totals = key[0].as_py(), _add_up(batches, order)
         ngram_trie.write(model.trie_path(number), totals[:order], *totals[order:], discount)
-        seen_after = np.unique(totals[0, arrays.changes(*totals[:2])], return_counts=True)
-        yield from vocabulary.successor_counts(number, *seen_after, model.n_word_shards).to_batches()
+        ids, seen = np.unique(totals[0, arrays.changes(*totals[:2])], return_counts=True)
+        yield from vocabulary.successor_counts(number, ids, seen, model.n_word_shards).to_batches()
 
     blocks = vocabulary.token_blocks(docs, n_blocks)
     word_counts = vocabulary.word_counts(blocks, model.n_word_shards)
-    words = vocabulary.build(word_counts)
-    word_facts = vocabulary.look_up(word_counts, words, model.n_word_shards).groupBy("receiver")
-    grams = blocks.cogroup(word_facts).applyInArrow(partial(_count_grams, model=model), PARCELS)
-    n_senders = n_blocks
-    while (n_senders := math.ceil(n_senders / FAN_IN.read(spark))) > 1:
-        salted = grams.withColumn("sender", F.col("sender") % n_senders)
-        grams = salted.groupBy("receiver", "sender").applyInArrow(merge, PARCELS)
+    words = vocabulary.build(word_counts, n_blocks)
+    n_copies = math.ceil(n_blocks / FAN_IN.read(spark))
+    word_facts = vocabulary.look_up(word_counts, words, model.n_word_shards, n_copies)
+    grams = blocks.cogroup(word_facts.groupBy("receiver")).applyInArrow(
+        partial(_count_grams, model=model), PARCELS
+    )
+    grams, _ = merge_in_steps(grams, n_blocks, merge)
     # An empty parcel to every shard makes sure that each has a file.
     every_shard = spark.range(model.n_tries).selectExpr("id receiver", "0L sender", "0L size")
     grams = grams.unionByName(every_shard, allowMissingColumns=True)
     successors = grams.groupBy("receiver").applyInArrow(build_trie, PARCELS)
+    words = vocabulary.with_back_offs(words, successors, model.n_tries, discount)
     with _freeing_shuffles(spark):
-        vocabulary.with_back_offs(words, successors, discount).write.parquet(f"{model.folder}/words")
+        words.write.parquet(f"{model.folder}/words")
 
     stored = spark.read.parquet(f"{model.folder}/words")
     n_tokens, n_words = stored.agg(F.sum("n_tokens"), F.sum("size")).first()
@@ -231,7 +229,7 @@ def _score_block(parcels: pa.Table, facts: pa.Table, *, model: LanguageModel) ->
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:

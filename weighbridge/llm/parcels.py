@@ -5,19 +5,26 @@ rows, the sender, packs all its records for one other group, the receiver, into
 and Spark groups those rows by receiver. A record is a few integers and, optionally, some words.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from weighbridge.llm import arrays
 from weighbridge.llm.texts import Words
+from weighbridge.session import Setting
 
 PARCELS = "receiver long, sender long, size long, numbers binary, words binary"
 
+# The most senders whose parcels meet in one task. This splits the receiver of a frequent record.
+FAN_IN = Setting("spark.weighbridge.llm.fanIn", 16_384)
+
 # A byte plane that is at least this long pays for an entropy table of its own.
 _OWN_TABLE_BYTES = 256
 
@@ -73,6 +80,29 @@ def unpack(parcels: pa.Table | pa.RecordBatch, n_columns: int) -> Received:
     )
 
 
+def merge_in_steps(
+    parcels: DataFrame, n_senders: int, merge: Callable
+) -> tuple[DataFrame, list[GroupedData]]:
+    """Merge until no receiver has more than ``FAN_IN`` senders. Also return each step's groups.
+
+    ``merge`` gets the parcels of one ``receiver`` and ``salt``, and packs them from that salt.
+    """
+    fan_in, steps = max(FAN_IN.read(parcels.sparkSession), 2), []
+    while (n_senders := math.ceil(n_senders / fan_in)) > 1:
+        salted = parcels.withColumn("salt", F.col("sender") % n_senders)
+        steps.append(salted.groupBy("receiver", "salt"))
+        parcels = steps[-1].applyInArrow(merge, PARCELS)
+    return parcels, steps
+
+
+def forward(
+    group: pa.Table, columns: Sequence[np.ndarray], words: pa.Array | None = None
+) -> pa.Table:
+    """Pack what a group of ``merge_in_steps`` passes on."""
+    receivers = np.full(len(columns[0]), group["receiver"][0].as_py())
+    return pack(group["salt"][0].as_py(), receivers, columns, words)
+
+
 def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches of parcels into portions of at most ``size`` records plus one parcel."""
     for batch in batches:

@@ -13,7 +13,8 @@ corpus, in shards of a fixed size that are merged and queried in place and never
 """
 
 import math
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from weighbridge.functions.columns import named
 from weighbridge.llm import arrays
-from weighbridge.llm.parcels import PARCELS, pack, unpack
+from weighbridge.llm.parcels import PARCELS, Received, forward, merge_in_steps, pack, unpack
 from weighbridge.llm.texts import Words, count_blocks
 
 # A shard has 2**20 lines, and a line has 16 counters in each of the sketch's 3 rows. A window's
@@ -63,12 +64,15 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     blocks = rows.groupBy("block")
     sketches = blocks.applyInArrow(lambda block: _sketch(block, **sizes), PARCELS)
-    suspects = sketches.groupBy("receiver").applyInArrow(_estimate_repeated, PARCELS)
+    suspects = _replies(sketches, n_blocks, _estimate_repeated, _merge_sketches)
     passages = blocks.cogroup(suspects.groupBy("receiver")).applyInArrow(
         partial(_send_suspects, n_groups=n_blocks, **sizes), PARCELS
     )
-    repeats = passages.groupBy("receiver").applyInArrow(
-        lambda group: _group_exactly(group, window), PARCELS
+    repeats = _replies(
+        passages,
+        n_blocks,
+        lambda group: _group_exactly(group, window),
+        lambda group: _keep_earliest(group, window),
     )
     cut = blocks.cogroup(repeats.groupBy("receiver")).applyInArrow(
         partial(_cut, window=window, schema=to_arrow_schema(schema)), schema
@@ -78,6 +82,13 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     return flat.select(*map(named, in_order), "n_words", "n_removed")
 
 
+def _replies(parcels: DataFrame, n_blocks: int, reply: Callable, merge: Callable) -> DataFrame:
+    """What repeats among some of the blocks repeats among all, so every step can reply."""
+    merged, steps = merge_in_steps(parcels, n_blocks, merge)
+    replies = [step.applyInArrow(reply, PARCELS) for step in [*steps, merged.groupBy("receiver")]]
+    return reduce(lambda some, more: some.union(more), replies)
+
+
 class _Block:
     """A block's documents by ascending id. A window is known by the place of its first word."""
 
@@ -106,7 +117,15 @@ def _sketch(rows: pa.Table, window: int, n_shards: int) -> pa.Table:
     """A block's sketch in sparse form: the addresses that it raises, and whether by 1 or more."""
     block = _Block(rows, window)
     addresses, counts = np.unique(block.addresses(n_shards), return_counts=True)
-    return pack(block.number, addresses >> _ADDRESS_BITS, [addresses, np.minimum(counts, 2)])
+    columns = [np.full_like(counts, block.number), addresses, np.minimum(counts, 2)]
+    return pack(block.number, addresses >> _ADDRESS_BITS, columns)
+
+
+def _merge_sketches(sketches: pa.Table) -> pa.Table:
+    """Add up sparse sketches. The blocks that share an address have been told so already."""
+    blocks, addresses, counts = unpack(sketches, 3).columns
+    addresses, firsts, which = np.unique(addresses, return_index=True, return_inverse=True)
+    return forward(sketches, [blocks[firsts], addresses, 1 + (np.bincount(which, counts) > 1)])
 
 
 def count_min(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -124,10 +143,9 @@ def count_min(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _estimate_repeated(sketches: pa.Table) -> pa.Table:
     """Merge one shard of all sketches, and tell each block which of its addresses repeat."""
-    received = unpack(sketches, 2)
-    addresses, counts = received.columns
+    blocks, addresses, counts = unpack(sketches, 3).columns
     repeated = count_min(addresses, counts) > 1
-    return pack(sketches["receiver"][0].as_py(), received.senders[repeated], [addresses[repeated]])
+    return _to_blocks(blocks[repeated], addresses[repeated])
 
 
 def _send_suspects(
@@ -155,18 +173,39 @@ def _send_suspects(
     heads, n_windows = bounds[:-1][order], np.diff(bounds)[order]
     firsts = places[heads]
     passages = block.words.phrases(firsts, n_windows + window - 1)
-    return pack(block.number, groups[heads], [block.doc_ids[firsts], firsts, n_windows], passages)
+    columns = [np.full_like(firsts, block.number), block.doc_ids[firsts], firsts, n_windows]
+    return pack(block.number, groups[heads], columns, passages)
 
 
 def _group_exactly(passages: pa.Table, window: int) -> pa.Table:
     """Tell each block the places of its windows that a document with a smaller id has too."""
-    received = unpack(passages, 3)
-    doc_ids, firsts, n_windows = received.columns
-    word_ids = received.words.strings.dictionary_encode().indices.to_numpy()
+    received = unpack(passages, 4)
+    blocks, _, firsts, n_windows = received.columns
+    is_later = _later_windows(received, window)
+    places = arrays.spans(firsts, n_windows)
+    return _to_blocks(np.repeat(blocks, n_windows)[is_later], places[is_later])
+
+
+def _keep_earliest(passages: pa.Table, window: int) -> pa.Table:
+    """Pass on only the passages with a window that may yet be the earliest of its kind."""
+    received = unpack(passages, 4)
+    n_windows, lengths = received.columns[3], received.columns[3] + window - 1
+    starts = arrays.bounds_of(n_windows)[:-1]
+    is_open = np.logical_or.reduceat(~_later_windows(received, window), starts)
+    words = received.words.phrases(arrays.bounds_of(lengths)[:-1][is_open], lengths[is_open])
+    return forward(passages, received.columns[:, is_open], words)
+
+
+def _later_windows(passages: Received, window: int) -> np.ndarray:
+    _, doc_ids, _, n_windows = passages.columns
+    word_ids = passages.words.strings.dictionary_encode().indices.to_numpy()
     starts = arrays.spans(arrays.bounds_of(n_windows + window - 1)[:-1], n_windows)
-    is_later = _is_later(_classes(word_ids, starts, window), np.repeat(doc_ids, n_windows))
-    blocks, places = np.repeat(received.senders, n_windows), arrays.spans(firsts, n_windows)
-    return pack(passages["receiver"][0].as_py(), blocks[is_later], [places[is_later]])
+    return _is_later(_classes(word_ids, starts, window), np.repeat(doc_ids, n_windows))
+
+
+def _to_blocks(blocks: np.ndarray, values: np.ndarray) -> pa.Table:
+    order = np.argsort(blocks, kind="stable")
+    return pack(0, blocks[order], [values[order]])
 
 
 def _cut(rows: pa.Table, repeats: pa.Table, *, window: int, schema: pa.Schema) -> pa.Table:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from weighbridge.llm import arrays
 from weighbridge.llm.ngram_trie import CODE_OF_ONE, NO_WORD, quantise
-from weighbridge.llm.parcels import PARCELS, pack, unpack
+from weighbridge.llm.parcels import PARCELS, forward, merge_in_steps, pack, unpack
 from weighbridge.llm.texts import BLOCK_BYTES, Words, slice_bounds, whole_text
 
 # Words are in lower case, so this can't be one.
@@ -64,9 +64,20 @@ def word_counts(blocks: GroupedData, n_shards: int) -> DataFrame:
     return blocks.applyInArrow(count, PARCELS)
 
 
-def build(counts: DataFrame) -> DataFrame:
+def build(counts: DataFrame, n_blocks: int) -> DataFrame:
     """A parcel per shard with its words, their counts and back-off codes, and its ``n_tokens``."""
-    return counts.groupBy("receiver").applyInArrow(_add_up, f"{PARCELS}, n_tokens long")
+
+    def merge(parcels: pa.Table) -> pa.Table:
+        words, totals = _add_up(parcels)
+        return forward(parcels, [totals], words)
+
+    def finish(parcels: pa.Table) -> pa.Table:
+        words, totals = _add_up(parcels)
+        codes = np.full(len(totals), CODE_OF_ONE)
+        return _shard(parcels["receiver"][0].as_py(), words, totals, codes)
+
+    merged, _ = merge_in_steps(counts, n_blocks, merge)
+    return merged.groupBy("receiver").applyInArrow(finish, f"{PARCELS}, n_tokens long")
 
 
 def look_up(
@@ -85,13 +96,12 @@ def look_up(
         facts = np.column_stack([known.columns, [0, CODE_OF_ONE]])[:, ranks]
         return pack(number, asked.senders, [ids, *facts])
 
-    copies = vocabulary.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-    spread = counts.withColumn("copy", (F.col("sender") % n_copies).cast("int"))
-    if n_copies == 1:
-        groups = counts.groupBy("receiver").cogroup(vocabulary.groupBy("receiver"))
-    else:
-        groups = spread.groupBy("receiver", "copy").cogroup(copies.groupBy("receiver", "copy"))
-    return groups.applyInArrow(answer, PARCELS)
+    keys = ["receiver"]
+    if n_copies > 1:
+        keys.append("copy")
+        vocabulary = vocabulary.withColumn("copy", F.expr(f"explode(sequence(0L, {n_copies - 1}))"))
+        counts = counts.withColumn("copy", F.col("sender") % n_copies)
+    return counts.groupBy(*keys).cogroup(vocabulary.groupBy(*keys)).applyInArrow(answer, PARCELS)
 
 
 def successor_counts(sender: int, ids: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.Table:
@@ -101,16 +111,23 @@ def successor_counts(sender: int, ids: np.ndarray, counts: np.ndarray, n_shards:
     return pack(sender, shards[order], [ranks[order], counts[order]])
 
 
-def with_back_offs(vocabulary: DataFrame, successors: DataFrame, discount: float) -> DataFrame:
+def with_back_offs(
+    vocabulary: DataFrame, successors: DataFrame, n_senders: int, discount: float
+) -> DataFrame:
     """Set each word's back-off weight to the probability that its successors gave up."""
 
+    def merge(parcels: pa.Table) -> pa.Table:
+        seen = np.bincount(*unpack(parcels, 2).columns).astype(np.int64)
+        return forward(parcels, [np.flatnonzero(seen), seen[seen > 0]])
+
     def update(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         known, (ranks, seen) = unpack(shard, 2), unpack(parcels, 2).columns
         counts = known.columns[0]
         codes = quantise(discount * np.bincount(ranks, seen, len(counts)) / counts)
         return _shard(shard["receiver"][0].as_py(), known.words.strings, counts, codes)
 
-    groups = vocabulary.groupBy("receiver").cogroup(successors.groupBy("receiver"))
+    merged, _ = merge_in_steps(successors, n_senders, merge)
+    groups = vocabulary.groupBy("receiver").cogroup(merged.groupBy("receiver"))
     return groups.applyInArrow(update, vocabulary.schema)
 
 
@@ -125,14 +142,13 @@ def _deal(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Recor
             yield from pack(0, keys % n_blocks, columns, ended).to_batches()
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
+def _add_up(parcels: pa.Table) -> tuple[pa.Array, np.ndarray]:
     """Frequent words come first and so get small ids, which compress well."""
     received = unpack(parcels, 1)
     encoded = received.words.strings.dictionary_encode()
     counts = np.bincount(encoded.indices.to_numpy(), received.columns[0]).astype(np.int64)
     order = np.argsort(-counts, kind="stable")
-    words, codes = encoded.dictionary.take(order), np.full(len(order), CODE_OF_ONE)
-    return _shard(parcels["receiver"][0].as_py(), words, counts[order], codes)
+    return encoded.dictionary.take(order), counts[order]
 
 
 def _shard(number: int, words: pa.Array, counts: np.ndarray, codes: np.ndarray) -> pa.Table:
