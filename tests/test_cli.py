@@ -35,6 +35,12 @@ def test_a_later_run_scores_from_the_saved_folder_alone(spark, awkward_dir, tmp_
     assert sorted(first.collect()) == sorted(spark.read.parquet(f"{tmp_path}/later").collect())
 
 
+def test_tables_of_settings_are_given_as_json():
+    parse = cli.build_parser().parse_args
+    assert parse(["model_tuning", "t", "--grid", '{"MLP": [{}]}']).grid == {"MLP": [{}]}
+    assert parse(["ahp_consistency", "t", "--random-index", '{"3": 0.5}']).random_index == {3: 0.5}
+
+
 def test_a_required_option_is_demanded():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["model_score", "tables"])
