@@ -58,10 +58,11 @@ def test_elias_fano_access_and_search(data, top):
     values = np.sort(data.draw(numbers))
     targets = np.concatenate([data.draw(numbers), values, values + 1])
     coded = elias_fano.EliasFano.read(*[part.view(np.uint8) for part in elias_fano.encode(values)])
-    positions, is_equal = coded.successors(targets)
+    start, end = sorted(data.draw(st.integers(0, len(values))) for _ in range(2))
+    positions, is_equal = coded.successors(targets, start, end)
     assert coded.at(np.arange(len(values))).tolist() == values.tolist()
-    assert positions.tolist() == np.searchsorted(values, targets).tolist()
-    assert is_equal.tolist() == np.isin(targets, values).tolist()
+    assert positions.tolist() == (start + np.searchsorted(values[start:end], targets)).tolist()
+    assert is_equal.tolist() == np.isin(targets, values[start:end]).tolist()
 
 
 def test_elias_fano_is_compact():

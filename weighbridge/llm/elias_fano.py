@@ -6,6 +6,7 @@ finds the n-th one or zero.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -56,26 +57,31 @@ class EliasFano:
         highs = _select(self.uppers, self.ones_before, indexes) - indexes
         return highs << self.width | self._lows(indexes)
 
-    def successors(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value that reaches each target, and whether it equals it."""
-        is_beyond = targets > self.top
-        highs, lows = np.divmod(np.minimum(targets, self.top), 1 << self.width)
-        inverted = ~self.uppers
-        zeros_before = 64 * np.arange(len(inverted)) - self.ones_before
+    def successors(
+        self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where in its range of positions each target is first reached, and whether it is equal.
+
+        A target that isn't reached gets the end of its range.
+        """
+        highs, lows = np.minimum(targets, self.top) >> self.width, targets % (1 << self.width)
         # The values with the same high bits lie between two neighbouring zeros.
-        ends = _select(inverted, zeros_before, highs) - highs
-        starts = _select(inverted, zeros_before, np.maximum(highs - 1, 0)) - highs + 1
-        starts[highs == 0] = 0
+        first = _select(*self._zeros, np.maximum(highs - 1, 0)) - highs + 1
+        first = np.where(targets > self.top, ends, (first * (highs > 0)).clip(starts, ends))
+        last = (_select(*self._zeros, highs) - highs).clip(starts, ends)
 
-        limits, searching = ends.copy(), np.flatnonzero(starts < ends)
+        searching = np.flatnonzero(first < last)
+        left, sizes, wanted = first[searching], (last - first)[searching], lows[searching]
         while len(searching):
-            middles = (starts[searching] + limits[searching]) >> 1
-            is_below = self._lows(middles) < lows[searching]
-            starts[searching[is_below]] = middles[is_below] + 1
-            limits[searching[~is_below]] = middles[~is_below]
-            searching = searching[starts[searching] < limits[searching]]
-        is_equal = ~is_beyond & (starts < ends) & (self._lows(starts) == lows)
-        return np.where(is_beyond, self.size, starts), is_equal
+            halves = sizes >> 1
+            left += (self._lows(left + halves) < wanted) * (sizes - halves)
+            first[searching], going = left, np.flatnonzero(halves > 0)
+            searching, left, sizes, wanted = (a[going] for a in (searching, left, halves, wanted))
+        return first, (first < last) & (self._lows(first) == lows)
+
+    @cached_property
+    def _zeros(self) -> tuple[np.ndarray, np.ndarray]:
+        return ~self.uppers, 64 * np.arange(len(self.uppers)) - self.ones_before
 
     def _lows(self, indexes: np.ndarray) -> np.ndarray:
         bits = indexes * self.width

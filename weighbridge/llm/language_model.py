@@ -159,17 +159,22 @@ class _Grams:
 
     def __init__(self, parcels: pa.Table, word_facts: pa.Table, model: LanguageModel) -> None:
         self.block = block = TokenBlock(parcels, model.n_word_shards)
-        ids, self.word_counts, self.back_offs = unpack(word_facts, 3).columns.take(block.tokens, 1)
-        self.tokens_after = np.repeat(np.cumsum(block.sizes), block.sizes) - np.arange(len(ids)) - 1
-        grams = [np.roll(ids, 1)]
+        ids, counts, back_offs = unpack(word_facts, 3).columns
+        self.word_counts, self.back_offs = counts[block.tokens], back_offs[block.tokens]
+        self.tokens_after = -arrays.spans(1 - block.sizes, block.sizes)
+        # Ranks within the block sort like the ids, and several of them fit into one sort key.
+        ids, ranks = np.unique(np.append(ids, NO_WORD), return_inverse=True)
+        ranks = ranks[block.tokens]
+        grams = [np.roll(ranks, 1)]
         for shift in range(model.order - 1):
             goes_on = (grams[-1] != NO_WORD) & (self.tokens_after >= shift)
-            grams.append(np.where(goes_on, np.roll(ids, -shift), NO_WORD))
-        tries = arrays.hash_rows(*grams[:2]) % model.n_tries
+            grams.append(np.where(goes_on, np.roll(ranks, -shift), NO_WORD))
+        tries = arrays.hash_rows(ids[grams[0]], ids[grams[1]]) % model.n_tries
         order = arrays.sort_order(tries, *grams)
         is_new = arrays.changes(*[words[order] for words in grams])
         self.examples = order[is_new]
-        self.tries, self.distinct = tries[self.examples], [words[self.examples] for words in grams]
+        self.tries = tries[self.examples]
+        self.distinct = [ids[words[self.examples]] for words in grams]
         self.which = np.empty_like(order)
         self.which[order] = np.cumsum(is_new) - 1
 

@@ -21,6 +21,8 @@ from weighbridge.llm.elias_fano import EliasFano
 
 NO_WORD = 0
 
+_WALKS_AT_ONCE = 1 << 14
+
 # A code is the root of -log10(p), so weights near 1, which occur in every product, are finest.
 _CODES_PER_ROOT = 63.5
 CODE_OF_ONE, CODE_OF_ZERO = 0, 255
@@ -70,6 +72,15 @@ class Trie:
 
         The last has no back-off. A prefix that isn't in the trie has probability 0 and back-off 1.
         """
+        # In order, n-grams share the walk down their prefixes and read the levels front to back.
+        order = arrays.sort_order(*grams)
+        codes = np.empty((2 * len(grams) - 3, len(order)), np.uint8)
+        for start in range(0, len(order), _WALKS_AT_ONCE):
+            chosen = order[start : start + _WALKS_AT_ONCE]
+            codes[:, chosen] = self._walk(grams.take(chosen, axis=1))
+        return codes
+
+    def _walk(self, grams: np.ndarray) -> np.ndarray:
         rows = []
         found, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
         for words, (pointers, successors, *stored) in zip(grams, self.levels, strict=True):
@@ -92,8 +103,9 @@ def _children(
     starts, ends = pointers.at(contexts[is_new]), pointers.at(contexts[is_new] + 1)
     own = np.cumsum(is_new) - 1
     # The sequence opens with a 0, so it has node i at i + 1, and a range's base at its start.
-    positions, is_equal = successors.successors(successors.at(starts)[own] + words)
-    return np.where(is_equal & (words != NO_WORD) & (positions <= ends[own]), positions - 1, -1)
+    targets = successors.at(starts)[own] + words
+    positions, is_equal = successors.successors(targets, starts[own] + 1, ends[own] + 1)
+    return np.where(is_equal, positions - 1, -1)
 
 
 def _levels(
