@@ -103,6 +103,11 @@ def test_spans_by_form_equal_plain_matching(spark):
     assert credentials.with_secrets(docs.limit(0)).collect() == []
 
 
+def test_frequent_words_come_by_count_and_then_by_spelling(spark):
+    docs = documents(spark, enumerate(["two One one 111 111 is is zed", "ONE two zed rare", None]))
+    assert credentials.frequent_words(docs, size=2, min_count=2) == ["one", "two"]
+
+
 def test_hard_passwords_are_masked_and_guessable_words_are_not(spark):
     unchanged = [*HARMLESS, *HARMLESS, *ODD_TEXTS]
     docs = documents(spark, enumerate([*MASKED, *unchanged]))

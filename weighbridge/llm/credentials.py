@@ -25,6 +25,8 @@ from weighbridge.llm.texts import Words, map_texts, slices
 MIN_COST = 8.0
 MASK = "[REDACTED]"
 
+_SELECTING_TASKS = 16
+
 # Each kind's pattern, whose last matched group is the secret, and the secret's least length.
 _FORMS = {
     "assign": (
@@ -77,8 +79,10 @@ def frequent_words(docs: DataFrame, size: int = 30_000, min_count: int = 5) -> l
     """The corpus's ``size`` most frequent words of ASCII letters, in lower case and by count."""
     counts = docs.select("text").mapInArrow(_count_words, "word string, count long")
     totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = totals.where(F.col("count") >= min_count).orderBy(F.desc("count"), "word")
-    return [row.word for row in frequent.limit(size).collect()]
+    # Every task passes on its own best words, so the number of those tasks mustn't grow.
+    frequent = totals.where(F.col("count") >= min_count).repartition(_SELECTING_TASKS)
+    best = frequent.select(F.struct(-F.col("count"), "word").alias("entry")).orderBy("entry")
+    return best.limit(size).agg(F.sort_array(F.collect_list("entry"))["word"]).first()[0]
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
