@@ -23,6 +23,25 @@ def test_records_arrive_as_they_were_packed(records, copies):
     assert received.words.strings.equals(words) and (received.senders == 7).all()
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([1, 2, 63, 64, 65, 400]), min_size=1, max_size=8))
+def test_small_and_large_parcels_can_be_opened_in_any_company(sizes):
+    receivers = np.repeat(np.arange(len(sizes)), sizes)
+    columns = np.random.default_rng(0).integers(-(2**63), 2**63 - 1, (2, len(receivers)))
+    words = pa.array([b"%d" % number for number in columns[1]], pa.large_binary())
+    backwards = parcels.pack(7, receivers, columns, words).sort_by([("receiver", "descending")])
+    received, order = parcels.unpack(backwards, 2), np.argsort(-receivers, kind="stable")
+    assert (received.columns == columns[:, order]).all()
+    assert received.words.strings.equals(words.take(order))
+
+
+def test_a_parcel_of_one_record_takes_a_few_bytes():
+    numbers, words = np.arange(1_000), pa.array([b"word"] * 1_000, pa.large_binary())
+    packed = parcels.pack(7, numbers, [numbers], words)
+    assert max(map(len, packed["numbers"].to_pylist())) == 2
+    assert max(map(len, packed["words"].to_pylist())) == 5
+
+
 @settings(deadline=None)
 @given(TEXTS, st.integers(1, 40))
 def test_slices_hold_every_word_of_every_text(texts, size):

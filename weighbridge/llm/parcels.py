@@ -3,6 +3,9 @@
 A Spark row per word of a corpus would take several times the space of the corpus. So a group of
 rows, the sender, packs all its records for one other group, the receiver, into one compressed row,
 and Spark groups those rows by receiver. A record is a few integers and, optionally, some words.
+
+The larger a corpus, the more receivers there are and the fewer records each parcel holds. Small
+parcels are therefore coded all at once, which bounds the work per record however they are spread.
 """
 
 import math
@@ -12,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -28,6 +32,13 @@ FAN_IN = Setting("spark.weighbridge.llm.fanIn", 16_384)
 # A byte plane that is at least this long pays for an entropy table of its own.
 _OWN_TABLE_BYTES = 256
 
+# So many records, or bytes of words, pay for a call of the compressor.
+_MANY_RECORDS = 64
+_MANY_BYTES = 256
+
+# Words that aren't compressed begin with this, which no zstandard frame does.
+_PLAIN = b" "
+
 
 @dataclass(frozen=True)
 class Received:
@@ -46,37 +57,27 @@ def pack(
 ) -> pa.Table:
     """Make one parcel per receiver from records that are sorted by receiver."""
     bounds = arrays.run_bounds(receivers)
-    compressor = zstandard.ZstdCompressor(level=1)
-    matrix = np.array(columns, np.int64, order="C")
-    texts = [] if words is None else arrays.join_runs(words, bounds).to_pylist()
+    n_parcels = len(bounds) - 1
+    texts = pa.nulls(n_parcels) if words is None else _pack_words(words, bounds)
     return pa.table(
         {
             "receiver": pa.array(receivers[bounds[:-1]], pa.int64()),
-            "sender": np.full(len(bounds) - 1, sender, np.int64),
+            "sender": np.full(n_parcels, sender, np.int64),
             "size": np.diff(bounds),
-            "numbers": pa.array(
-                [_compress(matrix[:, start:end], compressor) for start, end in pairwise(bounds)],
-                pa.binary(),
-            ),
-            "words": pa.array(
-                list(map(compressor.compress, texts)) or [None] * (len(bounds) - 1), pa.binary()
-            ),
+            "numbers": _pack_numbers(np.array(columns, np.int64, order="C"), bounds),
+            "words": texts.cast(pa.binary()),
         }
     )
 
 
 def unpack(parcels: pa.Table | pa.RecordBatch, n_columns: int) -> Received:
     """Open parcels whose records have ``n_columns`` integers each."""
-    parcels = parcels.sort_by("sender")
+    parcels = pa.table(parcels).sort_by("sender")
     sizes = arrays.numbers(parcels["size"])
-    decompressor = zstandard.ZstdDecompressor()
-    blobs = zip(parcels["numbers"].to_pylist(), sizes.tolist(), strict=True)
-    matrices = [_decompress(blob, (n_columns, size), decompressor) for blob, size in blobs if size]
-    texts = map(decompressor.decompress, parcels["words"].drop_null().to_pylist())
     return Received(
         senders=np.repeat(arrays.numbers(parcels["sender"]), sizes),
-        columns=np.hstack([np.zeros((n_columns, 0), np.int64), *matrices]),
-        words=Words(pa.array(texts, pa.large_binary())),
+        columns=_unpack_numbers(parcels["numbers"].combine_chunks(), sizes, n_columns),
+        words=_unpack_words(parcels["words"].combine_chunks().drop_null()),
     )
 
 
@@ -111,6 +112,72 @@ def in_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             yield batch[start:end]
 
 
+def _pack_words(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    texts = arrays.join_runs(words, bounds).cast(pa.large_binary())
+    is_long = pc.greater_equal(pc.binary_length(texts), _MANY_BYTES)
+    frames = map(zstandard.ZstdCompressor(level=1).compress, texts.filter(is_long).to_pylist())
+    plain = pc.binary_replace_slice(texts, 0, 0, _PLAIN)
+    return pc.replace_with_mask(plain, is_long, pa.array(frames, texts.type))
+
+
+def _unpack_words(blobs: pa.Array) -> Words:
+    blobs = blobs.cast(pa.large_binary())
+    is_frame = pc.invert(pc.starts_with(blobs, _PLAIN))
+    texts = map(zstandard.ZstdDecompressor().decompress, blobs.filter(is_frame).to_pylist())
+    return Words(pc.replace_with_mask(blobs, is_frame, pa.array(texts, blobs.type)))
+
+
+def _pack_numbers(matrix: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    sizes, compressor = np.diff(bounds), zstandard.ZstdCompressor(level=1)
+    is_large = sizes >= _MANY_RECORDS
+    small_sizes = np.where(is_large, 0, sizes)
+    small = _write_steps(matrix[:, arrays.spans(bounds[:-1], small_sizes)], small_sizes)
+    large = [
+        _compress(matrix[:, bounds[parcel] : bounds[parcel + 1]], compressor)
+        for parcel in np.flatnonzero(is_large)
+    ]
+    return pc.replace_with_mask(small, is_large, pa.array(large, small.type)).cast(pa.binary())
+
+
+def _unpack_numbers(blobs: pa.Array, sizes: np.ndarray, n_columns: int) -> np.ndarray:
+    bounds, decompressor = arrays.bounds_of(sizes), zstandard.ZstdDecompressor()
+    is_small = sizes < _MANY_RECORDS
+    matrix = np.empty((n_columns, bounds[-1]), np.int64)
+    places = arrays.spans(bounds[:-1][is_small], sizes[is_small])
+    matrix[:, places] = _read_steps(blobs.filter(is_small), sizes[is_small], n_columns)
+    for parcel in np.flatnonzero(~is_small):
+        records = matrix[:, bounds[parcel] : bounds[parcel + 1]]
+        _decompress_into(records, blobs[parcel].as_py(), decompressor)
+    return matrix
+
+
+def _write_steps(matrix: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Write each run of records as the signed steps from one to the next, seven bits at a time."""
+    steps, firsts = np.diff(matrix, axis=1, prepend=0), arrays.bounds_of(sizes)[:-1][sizes > 0]
+    steps[:, firsts] = matrix[:, firsts]
+    zigzag = (steps << 1 ^ steps >> 63).T.ravel().view(np.uint64)
+    lengths = 1 + np.searchsorted(128 ** np.arange(1, 10, dtype=np.uint64), zigzag, "right")
+    data = (np.repeat(zigzag, lengths) >> _shifts(lengths)).astype(np.uint8) | 128
+    bounds = arrays.bounds_of(lengths)
+    data[bounds[1:] - 1] &= 127
+    return arrays.byte_strings(data, bounds[arrays.bounds_of(sizes) * len(matrix)])
+
+
+def _read_steps(blobs: pa.Array, sizes: np.ndarray, n_columns: int) -> np.ndarray:
+    data, _ = arrays.flat_bytes(blobs)
+    bounds = np.append(0, np.flatnonzero(data < 128) + 1)
+    digits = (data & 127).astype(np.uint64) << _shifts(np.diff(bounds))
+    zigzag = np.add.reduceat(digits, bounds[:-1])
+    steps = (zigzag >> 1 ^ -(zigzag & 1)).view(np.int64).reshape(-1, n_columns)
+    totals, firsts = np.cumsum(steps, axis=0), np.repeat(arrays.bounds_of(sizes)[:-1], sizes)
+    return (totals - (totals - steps)[firsts]).T
+
+
+def _shifts(lengths: np.ndarray) -> np.ndarray:
+    """The lowest bit that each byte holds, for numbers of these lengths in bytes."""
+    return 7 * arrays.spans(np.zeros_like(lengths), lengths).astype(np.uint64)
+
+
 def _compress(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Write integers seven bits at a time, lowest first, with each row's n-th bytes side by side.
 
@@ -132,10 +199,10 @@ def _compress(matrix: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes
     return b"".join([*parts, stream.flush()])
 
 
-def _decompress(
-    blob: bytes, shape: tuple[int, int], decompressor: zstandard.ZstdDecompressor
-) -> np.ndarray:
-    matrix, (n_rows, size) = np.empty(shape, np.int64), shape
+def _decompress_into(
+    matrix: np.ndarray, blob: bytes, decompressor: zstandard.ZstdDecompressor
+) -> None:
+    n_rows, size = matrix.shape
     data = np.frombuffer(decompressor.decompress(blob[n_rows:]), np.uint8)
     for row, as_gaps in zip(matrix, blob[:n_rows], strict=True):
         row[:], unfinished, shift = data[:size] & 127, np.flatnonzero(data[:size] > 127), 7
@@ -146,4 +213,3 @@ def _decompress(
             unfinished, shift = unfinished.compress(plane > 127), shift + 7
         if as_gaps:
             np.cumsum(row, out=row)
-    return matrix
