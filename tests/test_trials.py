@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tests import textbook_models as textbook
-from tests.support import assert_same_rows, named_cases, pairwise_auc
+from tests.support import Tables, assert_same_rows, named_cases, pairwise_auc
 from weighbridge.operators.uplift.classifier import PRESETS
 from weighbridge.plans import trials, trials_sql
 from weighbridge.sources import csv_files
@@ -71,14 +71,18 @@ def test_all_four_models_are_compared_on_the_complete_lines(spark, tables, short
     assert all(row.treated_auc + row.untreated_auc > 1.1 for row in rows)
 
 
-def test_the_full_presets_come_close_to_plain_logistic_regression(spark, sample):
+@pytest.mark.parametrize(("folder", "tolerance"), [("sf0.01", 0.25), ("sf0.1", 0.08)])
+def test_the_full_presets_come_close_to_plain_logistic_regression(
+    spark, data_root, folder, tolerance
+):
+    sample = Tables(data_root / folder)
     numbers = np.stack(sample.frame(trials_sql.COMPLETE_LINES).numbers)
     lines = pd.DataFrame(numbers, columns=trials.TRIAL_SCHEMA.names).query("label in (0, 1)")
     report = trials.model_comparison(spark, sample.path).toPandas()
     for code, areas in ((1, report.treated_auc), (0, report.untreated_auc)):
         arm = lines[lines.treatment == code]
         plain = textbook.maximum_likelihood(arm, textbook.FEATURES, "label")(arm)
-        assert (abs(areas - pairwise_auc(plain, arm.label)) < 0.25).all()
+        assert (abs(areas - pairwise_auc(plain, arm.label)) < tolerance).all()
 
 
 def test_an_ordinary_export_is_loaded_and_compared(spark, tmp_path):
