@@ -136,7 +136,8 @@ class Classifier:
         return evaluator.evaluate(self.score(held_out, "_score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model at ``path``, in place of any model there."""
+        """Store the model at ``path``, in place of any model there but of nothing else."""
+        workspace.check_holds_only(spark, path, "metadata", "stages", _SAVED_MARKER)
         self.model.write().overwrite().save(path)
         workspace.touch(spark, f"{path}/{_SAVED_MARKER}")
 

@@ -17,7 +17,7 @@ from weighbridge.operators.timeseries.causality import causality
 from weighbridge.operators.timeseries.panel import Panel
 from weighbridge.operators.uplift.score_log import customer_uplift
 from weighbridge.sources.json_lines import write_documents
-from weighbridge.sources.tables import read_table, write_table
+from weighbridge.sources.tables import read_table, replace_table, write_table
 from weighbridge.sources.workspace import checkpointed, new_folder
 
 _PRICE = ("rule", "multiplier", "applied_rate", "net_amount")
@@ -39,7 +39,7 @@ def discount_allocation(
     """
     policy = Policy(value_target, count_target, cap, boost)
     prices = allocation.allocate(_offers(spark, data_dir), policy).select("offer_id", *_PRICE)
-    return write_table(prices, output or new_folder(spark, "prices"))
+    return replace_table(prices, output or new_folder(spark, "prices"))
 
 
 def discount_rates(spark: SparkSession, data_dir: str, *, policy: Policy = Policy()) -> DataFrame:

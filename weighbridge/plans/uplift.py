@@ -24,7 +24,7 @@ from weighbridge.operators.uplift.arm_models import UPLIFT_COLUMNS, ArmModels
 from weighbridge.operators.uplift.classifier import Classifier
 from weighbridge.operators.uplift.experiment import ARMS, WEIGHT
 from weighbridge.operators.uplift.per_group import uplift_per_group
-from weighbridge.sources.tables import read_table, write_table
+from weighbridge.sources.tables import read_table, replace_table, write_table
 from weighbridge.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -153,7 +153,7 @@ def uplift_best_model(
         subjects.where("NOT is_test"), features, candidates, store=f"{output}/candidates"
     )
     report = arm_models.held_out_auc(trained, subjects.where("is_test"))
-    winner = arm_models.best_model(write_table(report, f"{output}/report"), candidates)
+    winner = arm_models.best_model(replace_table(report, f"{output}/report"), candidates)
     trained[winner].save(spark, f"{output}/winner")
 
     scored = trained[winner].with_uplift(_distinct_prospects(spark, data_dir))

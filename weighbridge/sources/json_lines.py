@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from weighbridge.sources.workspace import replacing
+
 log = logging.getLogger(__name__)
 
 
 def write_documents(documents: DataFrame, path: str) -> None:
-    """Store the ``document`` column at ``path``, in place of any earlier result."""
-    documents.select("document").write.mode("overwrite").text(path)
+    """Store the ``document`` column at ``path``, in place of an earlier result but nothing else."""
+    with replacing(documents.sparkSession, path):
+        documents.select("document").write.mode("overwrite").text(path)
     log.info("Wrote %s", path)
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from weighbridge.functions.columns import named
+from weighbridge.sources.workspace import replacing
+
 log = logging.getLogger(__name__)
 
 
@@ -17,10 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``frame`` at ``path`` in place of any earlier result, and return the stored rows."""
-    frame.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    log.info("Wrote %s", path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    """Store ``frame`` at ``path``, which must not exist yet, and return the stored rows."""
+    frame.write.partitionBy(*partition_by).parquet(path)
+    return _stored(frame, path)
+
+
+def replace_table(frame: DataFrame, path: str) -> DataFrame:
+    """Store ``frame`` at ``path`` in place of what an earlier call stored, and of nothing else."""
+    with replacing(frame.sparkSession, path):
+        frame.write.mode("overwrite").parquet(path)
+    return _stored(frame, path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -28,3 +37,9 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _stored(frame: DataFrame, path: str) -> DataFrame:
+    log.info("Wrote %s", path)
+    rows = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return rows.select(*map(named, frame.columns))

@@ -3,11 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_REPLACEABLE = "_REPLACEABLE"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make Spark checkpoint into it.
@@ -59,6 +64,32 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def check_holds_only(spark: SparkSession, path: str, *patterns: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is unused, or a folder of only such names."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    if not file_system.getFileStatus(location).isDirectory():
+        raise FileExistsError(f"{path} is a file. Choose another path for the output.")
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if not any(fnmatchcase(name, pattern) for pattern in patterns):
+            raise FileExistsError(f"{path} holds {name}, which is no earlier result to replace.")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guard a write over ``path``, so that a mistyped path can't destroy other data.
+
+    The folder may hold only what such a guarded write left there, whether or not it finished.
+    """
+    is_ours = exists(spark, f"{path}/{_REPLACEABLE}")
+    earlier = [_REPLACEABLE, "_SUCCESS", "part-*"] if is_ours else []
+    check_holds_only(spark, path, "_temporary", *earlier)
+    yield
+    touch(spark, f"{path}/{_REPLACEABLE}")
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
