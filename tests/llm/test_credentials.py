@@ -49,9 +49,9 @@ HARMLESS = [
 ]
 
 
-def spans_by_form(text):
+def spans_by_form(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -118,10 +118,24 @@ def test_hard_passwords_are_masked_and_guessable_words_are_not(spark):
     assert credentials.with_secrets(redacted, words).where("size(secrets) > 0").isEmpty()
 
 
+def test_job_lists_whole_matches_by_their_start(spark, tmp_path):
+    cases = [
+        (f'😀 Token = "{"0a" * 12}"', "assign:2:35,hex:11:35", ""),
+        (f"{'f' * 24}api_key=AKIA{'Z' * 16}", "hex:0:25,assign:24:52,access:32:52", ""),
+        ("password=abcdefg!x7Qp%2 end", "assign:0:16", ",password:9:23"),
+        (None, "", ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(jobs.secret_scan(spark, str(tmp_path)).collect())
+    expected = [(hashlib.sha256(base.encode()).hexdigest(), base + more) for _, base, more in cases]
+    assert [(row.base_sha256, row.spans) for row in found] == expected
+
+
 def test_job_on_sample_tables(spark, sample):
     expected = []
     for doc_id, text in sample.db.sql("SELECT doc_id, text FROM documents").fetchall():
-        spans = spans_by_form(text)
+        spans = spans_by_form(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in FORMS]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))

@@ -45,12 +45,20 @@ _FORMS = {
     ),
 }
 _PLACEHOLDER = re.compile(r"\$[A-Z_]+|\$?\{.*\}|<.*>|\[.*\]|%.*%")
-_SPANS = "array<struct<kind: string, start: long, end: long, guess_cost: double>>"
+_SPANS = (
+    "array<struct<kind: string, start: long, end: long, guess_cost: double, match_start: long>>"
+)
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_cost": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "guess_cost": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 
-Span = tuple[str, int, int, float | None]
+Span = tuple[str, int, int, float | None, int]
 
 
 def with_secrets(
@@ -58,6 +66,9 @@ def with_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``guess_cost`` of each, by start.
 
+    ``start`` is where the secret itself begins, and ``match_start`` where its whole match does,
+    with the name that it is assigned to or other context.
+
     ``words`` are further words that an attacker would try, most frequent first. A ``password`` must
     take at least ``10 ** min_cost`` guesses, and is left out if another kind has the same span. The
     other kinds always count, and may overlap. A null or empty text has no secrets, a text of any
@@ -108,7 +119,7 @@ class _Scanner:
         has_secrets, masked = np.zeros(len(texts), bool), []
         for row, spans in self._scan(texts).items():
             text, parts, done = texts[row].as_py(), [], 0
-            for _, start, end, _ in spans:
+            for _, start, end, *_ in spans:
                 if start >= done:
                     parts += [text[done:start], MASK]
                 done = max(done, end)
@@ -128,9 +139,9 @@ class _Scanner:
                         continue
                     if kind != "password":
                         cost = guess_cost(value, self.ranks) if kind == "assign" else None
-                        found[row].append((kind, *span, cost))
+                        found[row].append((kind, *span, cost, match.start()))
                         taken.add((row, span))
                     elif (row, span) not in taken and not _PLACEHOLDER.fullmatch(value):
                         if (cost := guess_cost(value, self.ranks)) >= self.min_cost:
-                            found[row].append((kind, *span, cost))
+                            found[row].append((kind, *span, cost, match.start()))
         return {row: sorted(found[row], key=lambda span: span[1]) for row in sorted(found)}

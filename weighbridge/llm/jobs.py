@@ -71,16 +71,27 @@ def quality_scores(
 def secret_scan(
     spark: SparkSession, data_dir: str, *, min_cost: float = credentials.MIN_COST
 ) -> DataFrame:
-    """Count and locate each document's secrets. The digest covers those known by their form."""
+    """Count and locate each document's secrets. The digest covers those known by their form.
 
-    def listed(spans: Column) -> Column:
+    Their spans are whole matches, so an assignment's begins at its name. Spans are listed by start.
+    """
+    by_form = ("assign", "access", "hex")
+
+    def located(secret: Column) -> Column:
+        kind = secret["kind"]
+        start = F.when(kind.isin(*by_form), secret["match_start"]).otherwise(secret["start"])
+        place = F.array_position(F.lit([*by_form, "password"]), kind)
+        return F.struct(start.alias("start"), place, kind.alias("kind"), secret["end"].alias("end"))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.sort_array(F.transform(secrets, located))
         names = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(names, ",")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
-    docs, by_form = _texts(spark, data_dir), ("assign", "access", "hex")
+    docs = _texts(spark, data_dir)
     return credentials.with_secrets(docs, credentials.frequent_words(docs), min_cost).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in by_form],
