@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, with_clashes, words_of
 from tests.support import assert_same_rows
-from weighbridge.llm import elias_fano, jobs, language_model
+from weighbridge.llm import arrays, elias_fano, jobs, language_model, ngram_trie
 from weighbridge.llm.language_model import LanguageModel
 from weighbridge.llm.ngram_trie import PROBABILITIES, quantise
 from weighbridge.llm.parcels import FAN_IN
@@ -70,6 +70,27 @@ def test_elias_fano_is_compact():
     assert 8 * sum(part.nbytes for part in elias_fano.encode(values)) / len(values) < 10 + 4
 
 
+@settings(deadline=None)
+@given(st.data(), st.sampled_from([0, 3, 2**21 - 1, 2**36]))
+def test_rows_are_counted_whether_or_not_they_fit_one_key(data, top):
+    rows = data.draw(st.lists(st.tuples(*[st.integers(0, top)] * 3))) * 2
+    columns, counts = arrays.count_rows(*np.array(rows, np.int64).reshape(-1, 3).T)
+    expected = [(*row, count) for row, count in sorted(Counter(rows).items())]
+    assert list(zip(*columns, counts, strict=True)) == expected
+
+
+def test_many_questions_get_the_same_answers_without_a_coded_search_each(tmp_path, monkeypatch):
+    random, path = np.random.default_rng(0), f"file:{tmp_path}/0.trie"
+    grams, counts = np.unique(random.integers(1, 200, (3, 9_000)), axis=1, return_counts=True)
+    ngram_trie.write(path, grams, counts, np.full(len(counts), 99), DISCOUNT)
+    asked = np.hstack([grams, random.integers(0, 220, (3, 9_000))])
+    with monkeypatch.context() as patch:
+        patch.setattr(ngram_trie, "_VALUES_PER_SEARCH", 0)
+        expected = ngram_trie.Trie(path, 3).codes(asked)
+    monkeypatch.setattr(elias_fano, "_select", lambda *_: pytest.fail("Searched in the code."))
+    np.testing.assert_array_equal(ngram_trie.Trie(path, 3).codes(asked), expected)
+
+
 def test_probabilities_add_up_to_one():
     texts = [prose(seed, 80) for seed in range(50)]
     for model, error in ((PlainModel(texts, 3, float), 1e-12), (PlainModel(texts, 3), 0.04)):

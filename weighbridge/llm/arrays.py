@@ -38,14 +38,33 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
 
 
 def sort_order(*columns: np.ndarray) -> np.ndarray:
-    """Order rows of integers from 0 to 2**36, packing as many columns as fit into one key."""
+    """Order rows of integers from 0 to 2**36."""
+    return np.argsort(sort_keys(*columns))
+
+
+def sort_keys(*columns: np.ndarray) -> np.ndarray:
+    """One key per row that compares like the row, packing as many columns at a time as fit."""
     keys, used = np.zeros(len(columns[0]), np.int64), 0
     for column in columns:
         width = int(column.max(initial=0)).bit_length()
         if used + width > 63:
             keys, used = np.unique(keys, return_inverse=True)[1], len(keys).bit_length()
         keys, used = keys << width | column, used + width
-    return np.argsort(keys)
+    return keys
+
+
+def count_rows(*columns: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The different rows of integers from 0 to 2**36 in order, and how often each occurs."""
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    keys = sort_keys(*columns)
+    if sum(widths) > 63:
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        return [column[order[bounds[:-1]]] for column in columns], np.diff(bounds)
+    # The keys hold the whole rows, and sorting them is much faster than finding their order.
+    keys, counts = np.unique(keys, return_counts=True)
+    shifts = sum(widths) - np.cumsum(widths)
+    return [keys >> s & ((1 << w) - 1) for s, w in zip(shifts, widths, strict=True)], counts
 
 
 def hash_rows(*columns: np.ndarray) -> np.ndarray:

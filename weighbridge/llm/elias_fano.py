@@ -79,6 +79,13 @@ class EliasFano:
             searching, left, sizes, wanted = (a[going] for a in (searching, left, halves, wanted))
         return first, (first < last) & (self._lows(first) == lows)
 
+    @cached_property
+    def decoded(self) -> "Decoded":
+        """All values at once, which pays when a good part of them is going to be asked for."""
+        ones = np.unpackbits(self.uppers.view(np.uint8), bitorder="little").view(bool)
+        indexes = np.arange(self.size)
+        return Decoded((np.flatnonzero(ones) - indexes) << self.width | self._lows(indexes))
+
     @cached_property
     def _zeros(self) -> tuple[np.ndarray, np.ndarray]:
         return ~self.uppers, 64 * np.arange(len(self.uppers)) - self.ones_before
@@ -88,6 +95,24 @@ class EliasFano:
         return self.low_words[bits >> 3] >> (bits & 7) & ((1 << self.width) - 1)
 
 
+@dataclass(frozen=True)
+class Decoded:
+    """A plain ascending sequence that answers as ``EliasFano`` does."""
+
+    values: np.ndarray
+
+    def at(self, indexes: np.ndarray) -> np.ndarray:
+        return self.values[indexes]
+
+    def successors(
+        self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        first = np.searchsorted(self.values, targets).clip(starts, ends)
+        is_equal = first < ends
+        is_equal[first < ends] = self.values[first[is_equal]] == targets[is_equal]
+        return first, is_equal
+
+
 def _select(words: np.ndarray, set_before: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The position of the set bit that has ``ranks`` set bits before it."""
     holders = np.searchsorted(set_before, ranks.astype(set_before.dtype), "right") - 1

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyarrow import fs
 
 from weighbridge.llm import arrays, elias_fano
-from weighbridge.llm.elias_fano import EliasFano
+from weighbridge.llm.elias_fano import Decoded, EliasFano
 
 NO_WORD = 0
 
 _WALKS_AT_ONCE = 1 << 14
+# Decoding this many values of a level takes less time than one search in its code.
+_VALUES_PER_SEARCH = 4
 
 # A code is the root of -log10(p), so weights near 1, which occur in every product, are finest.
 _CODES_PER_ROOT = 63.5
@@ -75,15 +77,21 @@ class Trie:
         # In order, n-grams share the walk down their prefixes and read the levels front to back.
         order = arrays.sort_order(*grams)
         codes = np.empty((2 * len(grams) - 3, len(order)), np.uint8)
+        few = _VALUES_PER_SEARCH * len(order)
+        levels = [
+            (*[part.decoded if part.size <= few else part for part in level[:2]], *level[2:])
+            for level in self.levels
+        ]
         for start in range(0, len(order), _WALKS_AT_ONCE):
             chosen = order[start : start + _WALKS_AT_ONCE]
-            codes[:, chosen] = self._walk(grams.take(chosen, axis=1))
+            codes[:, chosen] = self._walk(levels, grams.take(chosen, axis=1))
         return codes
 
-    def _walk(self, grams: np.ndarray) -> np.ndarray:
+    @staticmethod
+    def _walk(levels: list[tuple], grams: np.ndarray) -> np.ndarray:
         rows = []
         found, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
-        for words, (pointers, successors, *stored) in zip(grams, self.levels, strict=True):
+        for words, (pointers, successors, *stored) in zip(grams, levels, strict=True):
             is_new = arrays.changes(nodes, words[found])
             children = _children(pointers, successors, nodes[is_new], words[found[is_new]])
             nodes = children[np.cumsum(is_new) - 1]
@@ -96,7 +104,10 @@ class Trie:
 
 
 def _children(
-    pointers: EliasFano, successors: EliasFano, contexts: np.ndarray, words: np.ndarray
+    pointers: EliasFano | Decoded,
+    successors: EliasFano | Decoded,
+    contexts: np.ndarray,
+    words: np.ndarray,
 ) -> np.ndarray:
     """The node of each word after its context, or -1."""
     is_new = arrays.changes(contexts)

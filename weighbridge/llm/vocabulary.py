@@ -39,9 +39,11 @@ class TokenBlock:
         self.doc_ids = pa.array(doc_ids, mask=is_null.astype(bool))
         encoded = received.words.strings.take(arrays.spans(starts, self.sizes)).dictionary_encode()
         shards = arrays.hash_strings(encoded.dictionary) % n_shards
-        by_shard = np.argsort(shards, kind="stable")
+        by_shard = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
         self.words, self.shards = encoded.dictionary.take(by_shard), shards[by_shard]
-        self.tokens = np.argsort(by_shard)[encoded.indices.to_numpy()]
+        places = np.empty_like(by_shard)
+        places[by_shard] = np.arange(len(by_shard))
+        self.tokens = places.take(encoded.indices.to_numpy())
 
 
 def token_blocks(docs: DataFrame, n_blocks: int) -> GroupedData:
