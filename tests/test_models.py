@@ -1,6 +1,7 @@
 """Classifiers, uplift and per-campaign models against exact solvers and held-out accuracy."""
 
 import json
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -243,6 +244,20 @@ def test_tuning_prefers_the_setting_that_predicts_held_out_folds(training_rows):
         assert row.mean_auc > 0.65 if row.is_best else row.mean_auc == 0.5
 
 
+def test_the_many_fits_of_a_search_get_few_tasks_each_and_all_rows(training_rows, monkeypatch):
+    def record(self, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return SimpleNamespace(has_learnt=False)
+
+    seen, n_rows = [], training_rows.count()
+    monkeypatch.setattr(Classifier, "fit", record)
+    monkeypatch.setattr(experiment, "_FEWEST_ROWS_PER_TASK", n_rows / 24)
+    grid = {"LinearSVC": [{"regParam": penalty} for penalty in (0.01, 0.1, 1.0)]}
+    tuning.tune(experiment.with_class_weights(training_rows), FEATURES, ["subject_id"], grid)
+    tasks, sizes = zip(*seen, strict=True)
+    assert len(seen) == 18 and sum(sizes) == 3 * 2 * n_rows and max(tasks) <= 3
+
+
 def test_the_tuning_job_tries_every_preset(spark, awkward_dir, short_training):
     for kind, options in tuning.default_grid(len(FEATURES)).items():
         preset = PRESETS[kind][1] | {"layers": [10, 5, 2]}
