@@ -8,6 +8,7 @@ from pyspark.ml.classification import GBTClassifier
 from weighbridge.operators.uplift import boosting, experiment
 from weighbridge.operators.uplift.classifier import Classifier
 from weighbridge.operators.uplift.trees import ROOT
+from weighbridge.plans import trials, uplift
 
 N_ROWS = 4_000
 COARSE = ["a", "b", "flag", "constant"]
@@ -68,3 +69,25 @@ def test_every_tree_draws_its_own_share_of_the_rows(rows, fit_in_blocks, monkeyp
     monkeypatch.setattr(boosting, "as_spark_model", record)
     fit_in_blocks(rows, ["constant"], maxIter=4)
     assert len(set(shares)) == 4 and shares == pytest.approx([0.8] * 4, abs=0.03)
+
+
+@pytest.fixture
+def only_in_blocks(spark, short_training, monkeypatch):
+    spark.conf.set(boosting.MIN_ROWS.key, 1)
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda *_: pytest.fail("Trained row by row."))
+    yield
+    spark.conf.unset(boosting.MIN_ROWS.key)
+
+
+def test_the_model_search_resumes_from_such_trees(
+    spark, data_root, only_in_blocks, tmp_path, monkeypatch
+):
+    def run() -> list:
+        job = uplift.uplift_best_model(
+            spark, f"{data_root}/sf0.001", candidates=["GBT"], output=str(tmp_path)
+        )
+        return sorted(job.collect())
+
+    first = run()
+    monkeypatch.setattr(boosting, "fit", lambda *_: pytest.fail("Trained again."))
+    assert len({row.uplift for row in first}) > 2 and run() == first
