@@ -91,3 +91,8 @@ def test_the_model_search_resumes_from_such_trees(
     first = run()
     monkeypatch.setattr(boosting, "fit", lambda *_: pytest.fail("Trained again."))
     assert len({row.uplift for row in first}) > 2 and run() == first
+
+
+def test_the_comparison_of_csv_files_grows_such_trees(spark, sample, only_in_blocks):
+    (line,) = trials.model_comparison(spark, sample.path, models=["GBT"]).collect()
+    assert min(line.treated_auc, line.untreated_auc) > 0.6
