@@ -3,11 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark import RDD
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from weighbridge.operators.uplift import boosting, experiment
 from weighbridge.operators.uplift.classifier import Classifier
-from weighbridge.operators.uplift.trees import ROOT
+from weighbridge.operators.uplift.trees import ROOT, Tree
 from weighbridge.plans import trials, uplift
 
 N_ROWS = 4_000
@@ -71,6 +75,58 @@ def test_every_tree_draws_its_own_share_of_the_rows(rows, fit_in_blocks, monkeyp
     assert len(set(shares)) == 4 and shares == pytest.approx([0.8] * 4, abs=0.03)
 
 
+@pytest.mark.parametrize(("n_features", "n_bins", "depth"), [(4, 32, 7), (3, 8, 10), (2, 256, 3)])
+def test_histograms_are_the_plain_sums_at_every_level(n_features, n_bins, depth):
+    random = np.random.default_rng(1)
+    bins = random.integers(n_bins, size=(n_features, N_ROWS), dtype=np.uint8)
+    signed = random.choice([-3, -1, 2, 5], N_ROWS).astype(np.float32)
+    block = bins, np.zeros(N_ROWS, np.uint32), signed, np.zeros_like(signed)
+    all_drawn = {"multiplier": np.uint32(1), "last_drawn": np.uint32(0), "scale": 2}
+    tree, at = Tree(depth, n_bins, 1.0), np.full(N_ROWS, ROOT)
+    while len(tree.wanted):
+        shape = len(tree.wanted), n_features, n_bins
+        level = {"routes": tree.routes(), "nodes": tree.wanted, "shape": shape}
+        (sums,) = boosting._histograms([block], **level, **all_drawn)
+        for found, terms in zip(sums, (abs(signed), signed), strict=True):
+            plain = [[np.bincount(b, terms * (at == n), n_bins) for b in bins] for n in tree.wanted]
+            np.testing.assert_array_equal(found, plain)
+        tree.grow(sums, 0.0)
+        goes_right = bins[tree.features[at], np.arange(N_ROWS)] > tree.cuts[at]
+        at = np.where(tree.cuts[at] < 0, at, 2 * at + goes_right)
+    *_, margins = boosting._advanced(block, routes=tree.routes(), by=tree.means())
+    np.testing.assert_array_equal(margins, tree.means().astype(np.float32)[at])
+
+
+def test_no_level_decompresses_the_blocks(rows, fit_in_blocks, monkeypatch):
+    levels, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, how: levels.append(how) or persist(rdd, how))
+    fit_in_blocks(rows, COARSE, maxIter=2, maxDepth=1)
+    assert [level.deserialized for level in levels] == [True, True]
+
+
+@pytest.mark.parametrize("features", [[*COARSE, "fine"], ["constant"]])
+def test_batches_get_the_scores_of_spark_ml(rows, features, monkeypatch):
+    model = Classifier("GBT", features, maxIter=3).fit(rows)
+    # Values halfway between those of the training rows lie exactly on the thresholds.
+    unseen = rows.withColumns({"a": rows.a + 0.5, "fine": F.when(rows.a != 0, rows.fine)})
+    expected = [
+        np.nan if None in [row[name] for name in features] else row["_probability"][1]
+        for row in model.model.transform(unseen).collect()
+    ]
+    monkeypatch.setattr(GBTClassificationModel, "_transform", lambda *_: pytest.fail("Row by row."))
+    np.testing.assert_allclose(scores(model, unseen), expected, rtol=1e-13)
+
+
+def test_trees_that_split_on_categories_are_scored_too(rows):
+    nominal = rows.withMetadata("b", {"ml_attr": {"type": "nominal", "num_vals": 3}})
+    nominal = nominal.where(F.col("b").isin(0, 1, 2))
+    stages = [VectorAssembler(inputCols=["b"], outputCol="features"), GBTClassifier(maxIter=2)]
+    model = Classifier.of(Pipeline(stages=stages).fit(nominal))
+    assert "feature 0 in {" in model.model.stages[-1].toDebugString
+    expected = [row.probability[1] for row in model.model.transform(nominal).collect()]
+    np.testing.assert_array_equal(scores(model, nominal), expected)
+
+
 @pytest.fixture
 def only_in_blocks(spark, short_training, monkeypatch):
     spark.conf.set(boosting.MIN_ROWS.key, 1)

@@ -234,6 +234,20 @@ def test_the_best_pair_is_reported_saved_and_not_trained_twice(
     assert result.uplift.isna().sum() == 2
 
 
+def test_held_out_subjects_meet_only_the_model_of_their_own_arm(spark):
+    def model_of(code: int, sign: int) -> SimpleNamespace:
+        def score(rows, name: str):
+            assert {row.treatment for row in rows.collect()} == {code}
+            return rows.withColumn(name, sign * F.col("x"))
+
+        return SimpleNamespace(score=score)
+
+    subjects = [(code, label, label + 0.5) for code in (0, 1, 2, None) for label in (0, 1)]
+    held_out = spark.createDataFrame(subjects, "treatment int, label int, x double")
+    report = arm_models.held_out_auc({"pair": ArmModels(model_of(1, 1), model_of(0, -1))}, held_out)
+    assert report.collect() == [("pair", 1.0, 0.0)]
+
+
 def test_tuning_prefers_the_setting_that_predicts_held_out_folds(training_rows):
     grid = {"LogisticRegression": [{"regParam": 0.01}, {"regParam": 50.0}]}
     weighted = experiment.with_class_weights(training_rows)
