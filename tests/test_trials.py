@@ -115,6 +115,36 @@ def test_features_come_from_the_header_and_never_from_the_id(spark, tmp_path):
     assert report.collect() == [("LogisticRegression", 200, 50, 0.5, None)]
 
 
+def archive(spark, folder, headers: list[str]) -> str:
+    """A made-up ``trial_lines``: per header, a file of four good lines and a damaged one."""
+    lines = []
+    for file, header in enumerate(headers):
+        body = [f"{4 * file + i},{i % 2},{i // 2},{i % 2}" for i in range(4)]
+        lines += [(f"{file}.csv", n, text) for n, text in enumerate([header, *body, "1,x"], 1)]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line_text string")
+    table.write.parquet(f"{folder}/trial_lines.parquet")
+    return str(folder)
+
+
+def test_the_comparison_reads_all_lines_of_many_files_from_a_few(spark, tmp_path, monkeypatch):
+    header = "id,visits,treatment,label"
+    tables = archive(spark, tmp_path, [header] * 298 + [f"\ufeff{header}"] * 2)
+    monkeypatch.setattr(csv_files, "_FEWEST_SHELVES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(trials, "new_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    compared = trials.model_comparison(spark, tables, models=["LogisticRegression"])
+    assert compared.collect() == [("LogisticRegression", 600, 600, 1.0, 1.0)]
+    counts = dict(spark.read.parquet(f"{tmp_path}/record-statuses").collect())
+    assert counts == {"ok": 1200, "field_count": 300}
+    assert len(list((tmp_path / "trial-csv").rglob("part-*"))) == 3
+
+
+def test_bundling_does_not_hide_a_file_with_another_header(spark, tmp_path):
+    headers = ["id,visits,treatment,label"] * 999 + ["id,visits,label,treatment"]
+    with pytest.raises(ValueError, match="does not conform"):
+        trials.model_comparison(spark, archive(spark, tmp_path, headers))
+
+
 def test_an_unknown_model_is_refused_before_any_work(spark):
     with pytest.raises(ValueError, match="Unknown model 'Forest'"):
         trials.model_comparison(spark, "nowhere", models=["GBT", "Forest"])

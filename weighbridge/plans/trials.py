@@ -100,7 +100,7 @@ def model_comparison(
     """
     check_kinds(models)
     id_type = StringType() if csv_dir else DoubleType()
-    csv_dir = csv_dir or _restored_files(spark, data_dir)
+    csv_dir = csv_dir or _restored_files(spark, data_dir, bundled=True)
     header = _header(spark, csv_dir)
     names = csv_files.column_names(header)
     schema = StructType([StructField(n, id_type if n == "id" else DoubleType()) for n in names])
@@ -141,7 +141,7 @@ def _report_statuses(spark: SparkSession, counts: Mapping[str, int], path: str |
     write_table(table, path or new_folder(spark, "record-statuses"))
 
 
-def _restored_files(spark: SparkSession, data_dir: str) -> str:
+def _restored_files(spark: SparkSession, data_dir: str, *, bundled: bool = False) -> str:
     folder = new_folder(spark, "trial-csv")
-    csv_files.restore_files(read_table(spark, data_dir, "trial_lines"), folder)
+    csv_files.restore_files(read_table(spark, data_dir, "trial_lines"), folder, bundled=bundled)
     return folder

@@ -8,7 +8,7 @@ fields are cast only if they all have exactly the form of their type.
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
@@ -26,6 +26,8 @@ _QUOTED = r'(?s)\A"(.*)"\z'
 _LINES_PER_PART = 1_000_000
 _FEWEST_SHELVES = 48
 _RESTORED = "restored"
+_BUNDLE = "bundle"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Keeps Spark from reading a restored file's name as a number or a date.
 _NAME_PREFIX = "file-"
@@ -122,11 +124,14 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
+def restore_files(lines: DataFrame, folder: str, *, bundled: bool = False) -> None:
     """Write an archive of ``file_name``, ``line_no`` and ``line_text`` out as CSV files.
 
     Each file becomes a subfolder. A long one is written in parts, by many tasks, and every part
     starts with the file's header.
+
+    Many small files cost more to create, list and open than to read. If ``bundled``, files with the
+    same header are written end to end instead, which keeps all their lines but not their names.
     """
     lines = lines.select("file_name", "line_no", "line_text")
     body = lines.where(F.col("line_no") > 1).withColumn(
@@ -140,14 +145,23 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     heads = headers.select("file_name", F.lit(1).alias("line_no"), "line_text", parts)
     # Spark lists a wide folder with one task per entry, so the files are grouped on shelves.
     n_shelves = max(_FEWEST_SHELVES, lines.sparkSession.sparkContext.defaultParallelism)
-    (
+    shelved = (
         body.unionByName(heads)
         .withColumn("shelf", F.pmod(F.xxhash64("file_name"), F.lit(n_shelves)))
-        .withColumn(_RESTORED, F.concat(F.lit(_NAME_PREFIX), "file_name"))
         .repartition("shelf", "part")
-        .sortWithinPartitions("shelf", _RESTORED, "part", "line_no")
-        .select("shelf", _RESTORED, "line_text")
-        .write.partitionBy("shelf", _RESTORED)
+    )
+    subfolder, name = _RESTORED, F.concat(F.lit(_NAME_PREFIX), "file_name")
+    if bundled:
+        from_the_top = Window.partitionBy("shelf", "part", "file_name").orderBy("line_no")
+        header = F.first("line_text").over(from_the_top)
+        # Readers drop a byte order mark only at the very start, so a file with one stays apart.
+        apart = F.when(header.startswith(_BYTE_ORDER_MARK), F.col("file_name"))
+        subfolder, name = _BUNDLE, F.xxhash64(header, apart)
+    (
+        shelved.withColumn(subfolder, name)
+        .sortWithinPartitions("shelf", subfolder, "file_name", "part", "line_no")
+        .select("shelf", subfolder, "line_text")
+        .write.partitionBy("shelf", subfolder)
         .text(folder)
     )
 
