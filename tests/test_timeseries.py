@@ -11,7 +11,7 @@ from tests import textbook_series as textbook
 from tests.support import Tables, assert_same_rows, named_cases, physical_plan
 from weighbridge.functions import lag_regression
 from weighbridge.functions.distributions import DICKEY_FULLER, ENGLE_GRANGER, f_tail
-from weighbridge.operators.timeseries import causality, stationarity
+from weighbridge.operators.timeseries import causality, forecasts, stationarity
 from weighbridge.operators.timeseries.panel import Panel
 from weighbridge.plans import discount, discount_sql, timeseries, timeseries_sql
 from weighbridge.session import BLOCK_ROWS, MIN_RANGE_ROWS
@@ -208,3 +208,37 @@ def test_probabilities_match_published_critical_values(spark):
 
 def test_fixed_lag_statistics_stay_in_the_jvm(spark, sample):
     assert "Python" not in physical_plan(timeseries.ts_granger(spark, sample.path))
+
+
+def random_walks(size: int) -> pd.DataFrame:
+    changes = np.random.default_rng(size).normal(size=(size, 2))
+    return pd.DataFrame(changes, columns=["y", "x"]).cumsum()
+
+
+def test_a_backtest_packs_each_point_once_and_keeps_odd_series(spark, as_if_large, monkeypatch):
+    walks = {1: random_walks(120), 2: random_walks(36), 3: random_walks(5)}
+    rows = [(key, *point) for key, walk in walks.items() for point in walk.itertuples()]
+    rows += [(None, *point) for point in random_walks(60).itertuples()]
+    rows += [(1, 500, None, 1.0), (1, 501, np.nan, 1.0), (2, None, 9.0, 9.0), (4, 0, None, None)]
+    readings = [(number, *row) for number, row in enumerate(rows)] * 2
+    schema = "reading_id long, series_id long, ts long, y double, x double"
+
+    packed, blocks = [], Panel.blocks
+
+    def counting_blocks(panel: Panel, depth: int):
+        packed.append(panel.points.count())
+        return blocks(panel, depth)
+
+    monkeypatch.setattr(Panel, "blocks", counting_blocks)
+    result = forecasts.backtest(Panel.from_readings(small_table(spark, readings, schema)))
+    assert packed == [len(rows)]
+
+    # The point without a time is only counted, and so is the series without a key.
+    expected = [
+        (key, held_out, name, n_history + (key == 2), *errors)
+        for key, walk in walks.items()
+        for held_out, name, n_history, *errors in backtest_rows(walk)
+    ]
+    for (key, n), held_out, name in itertools.product([(None, 60), (4, 0)], (7, 14, 21), "yx"):
+        expected.append((key, held_out, name, max(n - held_out, 0), None, None, None))
+    assert_close(result.collect(), expected)

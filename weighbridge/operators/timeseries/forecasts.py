Pack each series once in ts_forecast_backtest

Symptom: ts_forecast_backtest shuffled 226 MB for 23 MB of readings.
Evidence: Points were copied for each held-out count before being packed into blocks (4,365,865 rows, 93 MB), and shuffled again by series to find the last ones.
Fix: Pack the points once, and slice the histories and last points out of those blocks where they lie. The per-series table of cut-off times is no longer broadcast; only blocks of long series are looked up.
Effect: at 1 GB of input CPU 1648 -> 1340 s, shuffle 2.48 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 268 -> 244 MB; at 6 GB of input CPU 6703 -> 4220 s, shuffle 20.06 -> 9.18 GB, spill 0.17 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 22 -> 27 s, peak JVM execution memory of a task 541 -> 436 MB; with hot keys, at 1 GB of input CPU 1444 -> 1274 s, shuffle 2.21 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 268 -> 244 MB.

@@ -18,9 +18,15 @@ from weighbridge.operators.timeseries.panel import VARIABLES, Blocks, Panel, dif
 from weighbridge.sources.workspace import checkpointed
 
 
-def forecast(panel: Panel, steps: int = 7, alpha: float = 0.05, max_order: int = 3) -> DataFrame:
-    """Forecast each pair that ``causality`` finds a model for, in the original units."""
-    keys, blocks = list(panel.keys), stored_blocks(panel, alpha, max_order)
+def forecast(
+    panel: Panel | Blocks, steps: int = 7, alpha: float = 0.05, max_order: int = 3
+) -> DataFrame:
+    """Forecast each pair that ``causality`` finds a model for, in the original units.
+
+    The panel may come already packed, by ``stored_blocks`` with the same settings.
+    """
+    blocks = panel if isinstance(panel, Blocks) else stored_blocks(panel, alpha, max_order)
+    keys = list(blocks.keys)
     start = [F.slice(f"last_{name}", 1, F.col("order") + 1).alias(name) for name in VARIABLES]
     models = (
         _rules(blocks, alpha, max_order)
@@ -33,7 +39,13 @@ def forecast(panel: Panel, steps: int = 7, alpha: float = 0.05, max_order: int =
     )
 
 
-def backtest(panel: Panel, held_out: Sequence[int] = (7, 14, 21), steps: int = 7) -> DataFrame:
+def backtest(
+    panel: Panel,
+    held_out: Sequence[int] = (7, 14, 21),
+    steps: int = 7,
+    alpha: float = 0.05,
+    max_order: int = 3,
+) -> DataFrame:
     """Per series, number of ``held_out`` last points and ``variable``, the error of ``forecast``.
 
     The model is chosen and fitted on the ``n_history`` earlier points alone. ``mae`` is its mean
@@ -44,26 +56,27 @@ def backtest(panel: Panel, held_out: Sequence[int] = (7, 14, 21), steps: int = 7
         raise ValueError("Hold out at least as many points as are forecast.")
     keys, case = list(panel.keys), [*panel.keys, "held_out"]
     points = checkpointed(panel.points)
-    is_complete = all_present(VARIABLES)
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("ts")))
-    tails = (
-        points.where(is_complete)
-        .withColumn("age", age)
-        .where(F.col("age") <= max(held_out) + 1)
+    blocks = _with_later_counts(stored_blocks(Panel.of(points, keys), alpha, max_order))
+    each_held_out = F.explode(F.lit(sorted(set(held_out))))
+
+    # A point without a time is in no block and no model, but counts towards ``n_history``.
+    undated = points.where(F.col("ts").isNull() & all_present(VARIABLES))
+    cases = (
+        blocks.frame.select(*keys, "n_own", _among_last(max(held_out) + 1).alias("tail"))
+        .unionByName(undated.select(*keys, F.lit(1).alias("n_own")), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("ts", *VARIABLES)), asc=False).alias("tail"))
-    )
-    cases = checkpointed(
-        points.groupBy(*keys)
-        .agg(F.count_if(is_complete).alias("n"))
-        .join(tails, keys, "left")
-        .withColumn("held_out", F.explode(F.lit(sorted(set(held_out)))))
+        .agg(
+            F.sum("n_own").alias("n"),
+            F.sort_array(F.flatten(F.collect_list("tail")), asc=False).alias("tail"),
+        )
+        .withColumn("held_out", each_held_out)
+        # Newest first: the points to forecast, then the last one of the history.
+        .withColumn("tail", F.slice("tail", F.col("held_out") - steps + 1, steps + 1))
     )
 
-    last = F.get("tail", "held_out")
-    histories = lookup(points, cases.select(*case, last["ts"].alias("until")), keys, spread_by="ts")
-    forecasts = forecast(Panel.of(histories.where("ts <= until"), case), steps)
-    actual = F.when(F.col("step").isNotNull(), F.get("tail", F.col("held_out") - F.col("step")))
+    forecasts = forecast(_histories(blocks, each_held_out), steps, alpha, max_order)
+    last = F.get("tail", steps)
+    actual = F.when(F.col("step").isNotNull(), F.get("tail", steps - F.col("step")))
 
     def errors(name: str) -> Column:
         return F.struct(
@@ -121,6 +134,43 @@ def impulse_response(
     return paths.select(*keys, "step", "model_type", *if_fitted)
 
 
+def _with_later_counts(blocks: Blocks) -> Blocks:
+    """Store the blocks with ``n_later``, the number of points that follow each in its series.
+
+    Only the blocks of long series are followed by any, so only they are in the table to look up.
+    """
+    block = [*blocks.keys, "block_id"]
+    sizes = blocks.frame.where("n_own > 0").select(*block, "n_own", F.array_max("ts").alias("end"))
+    newest_first = Window.partitionBy(*blocks.keys).orderBy(F.desc("end"))
+    n_later = F.sum("n_own").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    followed = checkpointed(sizes.select(*block, n_later.alias("n_later")).where("n_later > 0"))
+    counted = lookup(blocks.frame, followed, block, spread_by="block_id", how="left")
+    return Blocks(counted.fillna(0, "n_later"), blocks.keys, blocks.depth).stored()
+
+
+def _n_among_last(count: Column) -> Column:
+    """On a block with ``n_later``: how many of its own points are among its series' last ones."""
+    return F.least(F.greatest(count - F.col("n_later"), F.lit(0)), F.col("n_own")).cast("int")
+
+
+def _among_last(count: int) -> Column:
+    """On a block with ``n_later``: its own points that are among its series' last ones."""
+    size = _n_among_last(F.lit(count))
+    return F.when(size > 0, F.slice(F.arrays_zip("ts", *VARIABLES), -size, size))
+
+
+def _histories(blocks: Blocks, held_out: Column) -> Blocks:
+    """The blocks of each series without its last ``held_out`` points, cut short where they lie."""
+    size = F.col("n_context") + F.col("n_own")
+    frame = (
+        blocks.frame.withColumn("held_out", held_out)
+        .withColumn("n_own", F.col("n_own") - _n_among_last(F.col("held_out")))
+        .where("n_own > 0")
+        .withColumns({name: F.slice(name, 1, size) for name in ("ts", *VARIABLES)})
+    )
+    return Blocks(frame.drop("n_later"), (*blocks.keys, "held_out"), blocks.depth)
+
+
 def _rules(blocks: Blocks, alpha: float, max_order: int) -> DataFrame:
     """Per modelled series, both equations, the ``order`` they describe and shock moments."""
     is_vec = F.col("model_type") == ERROR_CORRECTION
