@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pytest
 import regex
 import xxhash
 from pyspark.sql import functions as F
@@ -43,7 +44,11 @@ def brute_force(rows):
         yield doc_id, [chained_hash(*signed), *(chained_hash(*s) if s else None for s in subsets)]
 
 
-def test_equals_brute_force_whether_or_not_the_lexicon_is_broadcast(spark, request):
+@pytest.mark.parametrize("n_listed", [100, 100_000])
+def test_equals_brute_force_whether_or_not_the_lexicon_is_broadcast(
+    spark, request, monkeypatch, n_listed
+):
+    monkeypatch.setattr(imatch, "MAX_LISTED_TERMS", n_listed)
     odd = [*enumerate(ODD_TEXTS, 500), (None, "a b"), (None, "c"), (7, prose(-1, 20_000))]
     rows, clashes = [*CORPUS, *odd, *[CORPUS[0]] * 100], ["term", "doc", "key_0"]
     docs = with_clashes(documents(spark, rows), [*clashes, "signatures"])
@@ -56,6 +61,27 @@ def test_equals_brute_force_whether_or_not_the_lexicon_is_broadcast(spark, reque
     assert_same_rows(imatch.signatures(docs, lexicon).collect(), expected)
 
 
+def test_the_commonest_terms_are_not_regrouped_row_by_row(spark, monkeypatch):
+    joined, lookup = [], imatch.lookup
+
+    def recording_lookup(*arguments):
+        marked = lookup(*arguments)
+        joined.append({term for (term,) in marked.select("kept").dropna().collect()})
+        return marked
+
+    monkeypatch.setattr(imatch, "lookup", recording_lookup)
+    docs = documents(spark, CORPUS)
+    lexicon = imatch.build_lexicon(docs)
+    expected = imatch.signatures(docs, lexicon).collect()
+    assert not joined[-1]
+
+    monkeypatch.setattr(imatch, "MAX_LISTED_TERMS", 100)
+    assert_same_rows(imatch.signatures(docs, lexicon).collect(), expected)
+    commonest_first = sorted((-count, term) for term, count in lexicon.collect())
+    assert joined[-1] == {term for _, term in commonest_first[100:]}
+    assert_same_rows(imatch.signatures(docs, lexicon.select("term")).collect(), expected)
+
+
 def test_likeness_falls_as_texts_grow_apart(spark):
     words, other = prose(1000, 1_000).split(), prose(1001, 1_000).split()
     variants = [

Match common terms inside the row in imatch_fingerprints

Symptom: imatch_fingerprints spilled 208 MB on 0.10 GB of documents.
Evidence: All of it came from the stage that signs texts. Every lexicon match became a row, and the aggregate that regroups them sorted those rows; the largest task held 455 MB of execution memory.
Fix: Filter each text's term array against the 32,768 commonest lexicon terms, and join and regroup only the rest. A text carries all its terms only if it may have too few matches. build_lexicon now also returns each term's count. Signatures are unchanged.
Effect: at 0.6 GB of input CPU 1203 -> 846 s, shuffle 0.77 -> 0.77 GB, spill 1.78 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 76 -> 51 s, peak JVM execution memory of a task 150 -> 150 MB; at 6 GB of input CPU 9016 -> 7805 s, shuffle 7.44 -> 7.44 GB, spill 20.71 -> 0.00 GB, read 18.16 -> 18.16 GB, longest task 100 -> 70 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 0.6 GB of input CPU 572 -> 539 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -21,6 +21,9 @@ from weighbridge.sources.workspace import checkpointed
 # The share of the lexicon in each subset; it halves from one to the fifth next.
 SUBSET_SHARES = tuple(0.5 ** (number / 5) for number in range(1, 49))
 
+# Literals slow planning and are copied into every task, so only this many terms are in the plan.
+MAX_LISTED_TERMS = 32_768
+
 
 def terms(text: Column) -> Column:
     """The hashes of a text's distinct terms: its runs of letters and digits, in lower case."""
@@ -31,12 +34,13 @@ def terms(text: Column) -> Column:
 def build_lexicon(docs: DataFrame, min_idf: float = 3.0, max_idf: float = 9.0) -> DataFrame:
     """Each ``term`` whose ``ln(rows / rows with the term)`` is in the band, over all rows.
 
-    ``max_idf`` bounds the size: at most ``e ** max_idf`` times the mean number of terms in a text.
+    ``count`` is the number of rows with the term. ``max_idf`` bounds the size: at most
+    ``e ** max_idf`` times the mean number of terms in a text.
     """
     n_rows = docs.count()
     frequencies = docs.select(F.explode(terms(whole_text())).alias("term")).groupBy("term").count()
     in_band = F.col("count").between(n_rows * math.exp(-max_idf), n_rows * math.exp(-min_idf))
-    return checkpointed(frequencies.where(in_band).select("term"))
+    return checkpointed(frequencies.where(in_band))
 
 
 def signatures(
@@ -59,10 +63,17 @@ def signatures(
     rows = docs.select(
         F.xxhash64(whole_text()).alias("text_hash"),
         *[named(key).alias(name) for key, name in zip(keys, key_names, strict=True)],
-        F.struct(F.struct(*others).alias("row"), terms(whole_text()).alias("terms")).alias("doc"),
+        F.struct(*others).alias("row"),
+        terms(whole_text()).alias("terms"),
     )
-    # Zipping pads with nulls, so only the row of a text's first term carries the document.
-    zipped = F.arrays_zip(F.col("doc.terms").alias("term"), F.array("doc").alias("doc"))
+    # Every term that the join finds is a row that the task must sort to put its text together
+    # again. The commonest terms make most of the matches, so those are found without leaving it.
+    rows = rows.withColumn("common", _among_commonest("terms", lexicon))
+    if_too_few = F.when(F.size("common") < min_terms, F.col("terms"))
+    doc = F.struct("row", "common", if_too_few.alias("terms"))
+    # Zipping pads with nulls, so only the first row of a text carries the document.
+    rest = F.array_except("terms", "common")
+    zipped = F.arrays_zip(rest.alias("term"), F.array(doc).alias("doc"))
     marked = lookup(
         rows.select("text_hash", *key_names, F.inline(zipped)),
         lexicon.select("term", F.col("term").alias("kept")),
@@ -74,6 +85,7 @@ def signatures(
         marked.where("kept IS NOT NULL OR doc IS NOT NULL")
         .groupBy("text_hash", *key_names)
         .agg(F.first("doc", ignorenulls=True).alias("doc"), F.collect_set("kept").alias("kept"))
+        .withColumn("kept", F.concat("doc.common", "kept"))
     )
     signed = F.when(F.size("kept") >= min_terms, F.col("kept")).otherwise(F.col("doc.terms"))
     result = gathered.withColumn("terms", F.sort_array(signed)).select(
@@ -95,6 +107,14 @@ def as_text(signatures: Column) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda s: F.hex(s)), "-", ""))
 
 
+def _among_commonest(name: str, lexicon: DataFrame) -> Column:
+    """The terms in an array column that are among the lexicon's ``MAX_LISTED_TERMS`` commonest."""
+    by_count = [F.desc("count")] if "count" in lexicon.columns else []
+    commonest = lexicon.orderBy(*by_count, "term").limit(MAX_LISTED_TERMS)
+    (listed,) = commonest.agg(F.collect_list("term")).first()
+    return F.expr(f"filter({name}, term -> term IN ({', '.join(map(str, listed)) or 'NULL'}))")
+
+
 def _hash_subsets(sorted_terms: Column, shares: Sequence[float]) -> Column:
     def subset(number: int, share: float) -> Column:
         highest = int(share * 2**64) - 2**63 - 1
